@@ -1,13 +1,68 @@
 """Building small frames and comparing results."""
 
+import importlib
+import inspect
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
+
+import tillworks
+from tillworks.schemas import INT, LONG, MONEY, RAW_TABLES, REPORT_INVENTORY, REPORT_PRODUCTS, TEXT, schema_of
+
+SCHEMAS = {
+    **RAW_TABLES,
+    "report_products": REPORT_PRODUCTS,
+    "report_inventory": REPORT_INVENTORY,
+    "report_sales": schema_of(
+        sale_id=LONG,
+        sale_date=TEXT,
+        product_id=TEXT,
+        store_name=TEXT,
+        channel=TEXT,
+        quantity=INT,
+        unit_price=MONEY,
+        gross_profit_aed=MONEY,
+        discount_pct=DecimalType(5, 4),
+    ),
+}
+
+
+def all_queries() -> dict[str, Callable]:
+    """The public functions of a session and a data folder in all ``queries`` modules."""
+    packages = sorted(path.parent.name for path in Path(tillworks.__file__).parent.glob("*/queries.py"))
+    return {
+        name: function
+        for module in (importlib.import_module(f"tillworks.{package}.queries") for package in packages)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "data_dir" in inspect.signature(function).parameters
+    }
+
+
+def order_row(row_id: int, **values) -> dict:
+    """A faultless raw order row, except for the values given."""
+    return {
+        "row_id": row_id,
+        "order_id": f"O{row_id}",
+        "order_time": "2025-12-01 10:00:00",
+        "product_id": "P1",
+        "store_id": "S1",
+        "qty": 1,
+        "selling_price_aed": 10,
+        "discount_pct": 0,
+        "payment_status": "Paid",
+        "return_flag": 0,
+        "city_raw": "Arden",
+        "load_date": "2025-12-01",
+        **values,
+    }
 
 
 def arrow_table(schema: StructType, rows: list) -> pa.Table:
@@ -28,6 +83,13 @@ def frame(spark: SparkSession, schema: StructType | str, rows: list) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_folder(folder: Path, **rows: list) -> str:
+    """Write all ten tables as Parquet, each with the rows given for it or with none."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with decimals as floats and dates and times as text."""
     result = result.select(*columns) if columns else result
@@ -65,6 +127,11 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_near_expectation(count: int, trials: int, probability: float) -> None:
+    """A count of random events is within five standard deviations of what is expected."""
+    assert abs(count - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability)) + 3
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's columns and rows."""
     expected = run_sql(statement, data_dir)

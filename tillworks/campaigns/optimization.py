@@ -12,14 +12,15 @@ pass. No pass can break a limit, so the plan is feasible wherever it stops.
 """
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.campaigns.projection import DISCOUNT_LEVELS, MARGIN_FLOOR, Scenario, campaign_days
-from tillworks.campaigns.scopes import match_campaigns
-from tillworks.functions.amounts import clamp, discounted_price, or_zero, ratio, total
+from tillworks.campaigns.scopes import SCOPE, match_campaigns
+from tillworks.functions import evaluate_once
+from tillworks.functions.amounts import discounted_price, or_zero, ratio, total
 from tillworks.operators.frames import append_rows
 from tillworks.operators.groups import first_per_key, lookup_table
 from tillworks.schemas import PAIR
@@ -36,33 +37,64 @@ _TIERS_PER_E_FOLD = 100
 
 # Keeps floating-point sums on the safe side of a limit.
 _SAFETY = 1 - 1e-9
+_NEGLIGIBLE = 1e-6
 
 
-def _outcome(scenario: Scenario, points: Column, margin_floor: float) -> dict[str, Column]:
-    """What a line yields at a level if it has the pair's remaining stock to itself; all 0 at a null level."""
-    demand = F.col("base_units") * scenario.response(points) / 100
-    units = F.when(points.isNotNull(), clamp(F.least(demand, "stock_left"), low=0))
-    price = discounted_price("base_price_aed", points).cast("double")
-    amounts = {
-        "units": units,
-        "spend": units * (F.col("base_price_aed") - price),
-        "profit": units * (price - F.col("unit_cost_aed")),
-        "deficit": units * clamp(F.col("unit_cost_aed") - price * (1 - margin_floor), low=0),
-    }
-    return {name: F.coalesce(amount, F.lit(0.0)) for name, amount in amounts.items()}
+def _ladders(scenario: Scenario, stock: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Every step that would add profit given enough stock, with the line's demand and price ``before`` and ``after``.
 
-
-def _steps(scenario: Scenario, lines: DataFrame, levels: Sequence[int], margin_floor: float) -> DataFrame:
-    """The steps that add profit, with the units, spend and margin deficit that each of them adds."""
-    ladder = [
+    Whether it would depends on the product alone, so the others are dropped before pairs meet campaigns.
+    """
+    rungs = [
         F.struct(F.lit(step).alias("step"), F.lit(below).cast("int").alias("below"), F.lit(points).alias("points"))
-        for step, (below, points) in enumerate(zip([None, *sorted(levels)], sorted(levels)), start=1)
+        for step, (below, points) in enumerate(pairwise([None, *sorted(levels)]), start=1)
     ]
-    before, after = (_outcome(scenario, F.col(level), margin_floor) for level in ("below", "points"))
-    efficiency = F.col("profit") / F.greatest("spend", F.lit(1e-12))
+
+    def terms(points: str) -> Column:
+        response = F.coalesce(scenario.response(F.col(points)).cast("double") / 100, F.lit(0.0))
+        price = F.coalesce(discounted_price("base_price_aed", points).cast("double"), F.lit(0.0))
+        return F.struct((F.col("sold_units") / scenario.demand.days * response).alias("daily"), price.alias("price"))
+
+    def daily_profit(side: str) -> Column:
+        return F.col(f"{side}.daily") * (F.col(f"{side}.price") - F.col("cost"))
+
+    offers = (
+        scenario.pairs(stock)
+        .where(F.isnotnull("unit_cost_aed") & (F.col("sold_units") > 0))
+        .select("*", F.inline(F.array(*rungs)))
+        .select(
+            *PAIR,
+            *SCOPE,
+            "step",
+            "points",
+            F.col("base_price_aed").cast("double").alias("list_price"),
+            F.col("unit_cost_aed").cast("double").alias("cost"),
+            F.coalesce("stock_on_hand", F.lit(float("inf"))).alias("stock_left"),
+            evaluate_once(terms("below")).alias("before"),
+            evaluate_once(terms("points")).alias("after"),
+        )
+        .where(daily_profit("after") > daily_profit("before"))
+    )
+    matched = match_campaigns(scenario.campaigns.drop("discount_pct"), offers)
+    return matched.select("campaign_id", campaign_days().alias("days"), *offers.drop(*SCOPE).columns)
+
+
+def _steps(ladders: DataFrame, margin_floor: float) -> DataFrame:
+    """The units, spend, profit and margin deficit that each step adds if its line has the stock left to itself."""
+
+    def outcome(side: str) -> dict[str, Column]:
+        units, price = F.least(F.col(f"{side}.daily") * F.col("days"), "stock_left"), F.col(f"{side}.price")
+        return {
+            "units": units,
+            "spend": units * (F.col("list_price") - price),
+            "profit": units * (price - F.col("cost")),
+            "deficit": units * F.greatest(F.col("cost") - price * (1 - margin_floor), F.lit(0.0)),
+        }
+
+    before, after = outcome("before"), outcome("after")
+    efficiency = F.col("profit") / F.greatest("spend", F.lit(_NEGLIGIBLE))
     return (
-        lines.select("*", F.inline(F.array(*ladder)))
-        .withColumns({name: after[name] - before[name] for name in after})
+        ladders.withColumns({name: after[name] - before[name] for name in after})
         .where(F.col("profit") > 0)
         .withColumns({"thin": F.col("deficit") > 0, "tier": F.floor(F.log(efficiency) * _TIERS_PER_E_FOLD)})
     )
@@ -91,7 +123,7 @@ def _fund(steps: DataFrame, allowances: DataFrame) -> DataFrame:
             F.least(F.lit(1.0), fitting("spend", "budget_left"), fitting("deficit", "surplus")).alias("share"),
             F.round(ratio(F.sum("spend").over(campaign), "budget_left"), 6).alias("pressure"),
         )
-        .where(F.col("share") > 1e-6)
+        .where(F.col("share") > _NEGLIGIBLE)
     )
 
 
@@ -107,30 +139,30 @@ def _allot(funded: DataFrame) -> DataFrame:
     reached = (
         funded.where((F.col("step") == 1) | (F.col("share") == 1))
         .withColumn("granted", granted)
-        .where(F.when(F.col("step") == 1, F.col("granted") > 1e-6).otherwise(F.col("granted") >= wanted * _SAFETY))
+        .where(F.col("granted") >= F.when(F.col("step") == 1, _NEGLIGIBLE).otherwise(wanted * _SAFETY))
         .withColumns({"units": F.sum("granted").over(climbed), "steps_taken": F.count("*").over(climbed)})
         .where(F.col("steps_taken") == F.col("step"))
     )
-    units, price = F.col("units"), discounted_price("base_price_aed", "points")
+    units, price = F.col("units"), F.col("after.price")
     return first_per_key(reached, _LINE, [F.desc("step")]).select(
         *_LINE,
         F.col("points").cast("double").alias("discount_pct"),
         price.alias("price_aed"),
         units,
         (units * price).alias("revenue_aed"),
-        (units * (F.col("base_price_aed") - price)).alias("spend_aed"),
-        (units * (price - F.col("unit_cost_aed"))).alias("profit_aed"),
+        (units * (F.col("list_price") - price)).alias("spend_aed"),
+        (units * (price - F.col("cost"))).alias("profit_aed"),
     )
 
 
-def _still_open(lines: DataFrame, planned: DataFrame) -> DataFrame:
-    """The lines that a pass did not plan and whose pair has stock left."""
+def _still_open(ladders: DataFrame, planned: DataFrame) -> DataFrame:
+    """The steps of lines that a pass did not plan and whose pair has stock left."""
     taken = planned.groupBy(*PAIR).agg(F.sum("units").alias("taken"))
     return (
-        lines.join(planned, _LINE, "left_anti")
+        ladders.join(planned, _LINE, "left_anti")
         .join(taken, PAIR, "left")
         .withColumn("stock_left", F.col("stock_left") - or_zero("taken"))
-        .where(F.col("stock_left") > 1e-6)
+        .where(F.col("stock_left") > _NEGLIGIBLE)
         .drop("taken")
     )
 
@@ -159,22 +191,14 @@ def plan_discounts(
 
     Products without a cost have no known profit and are left out. A pair without a known stock is not limited.
     """
-    lines = checkpoint(
-        match_campaigns(scenario.campaigns, scenario.pairs(stock).where(F.isnotnull("unit_cost_aed"))).select(
-            *_LINE,
-            "base_price_aed",
-            "unit_cost_aed",
-            (F.col("sold_units") * campaign_days() / scenario.demand.days).alias("base_units"),
-            F.coalesce("stock_on_hand", F.lit(float("inf"))).alias("stock_left"),
-        )
-    )
+    ladders = checkpoint(_ladders(scenario, stock, levels))
     plan, profit = [], 0.0
     for number in count(1):
-        steps = _steps(scenario, lines, levels, margin_floor)
+        steps = _steps(ladders, margin_floor)
         funding = lookup_table(_fund(steps, _allowances(scenario.campaigns, plan, margin_floor)))
         plan.append(scratch_table(_allot(steps.join(funding, ["campaign_id", "thin", "tier"]))))
         gain = plan[-1].agg(total("profit_aed")).first()[0]
         profit += gain
         if gain <= profit * MIN_GAIN:
             return append_rows(*plan)
-        lines = loop_checkpoint(_still_open(lines, plan[-1]), number)
+        ladders = loop_checkpoint(_still_open(ladders, plan[-1]), number)

@@ -96,4 +96,4 @@ def optimize_discount_plan(
 ) -> DataFrame:
     """A discount and a quota per campaign, product and store that keep all budgets, the floor and the stock."""
     scenario = _scenario(spark, data_dir, elasticity)
-    return to_report(plan_discounts(scenario, _stock(spark, data_dir), margin_floor=margin_floor))
+    return plan_discounts(scenario, _stock(spark, data_dir), margin_floor=margin_floor)

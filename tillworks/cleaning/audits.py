@@ -12,6 +12,7 @@ from tillworks.functions.amounts import discounted_price, total
 from tillworks.functions.labels import ALL, payment_status
 from tillworks.functions.times import minutes_between, parse_time
 from tillworks.operators.frames import append_rows
+from tillworks.schemas import TEXT
 
 # The fields in which the copies of an order should agree.
 ORDER_FIELDS = [
@@ -86,7 +87,9 @@ def duplicate_conflicts(sales: DataFrame) -> DataFrame:
     """Per repeated order: its copies, the minutes between the valid ones, and the fields that disagree."""
 
     def disagrees(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        # Text is compared by its 64-bit hash: a fixed-width value lets Spark aggregate without sorting the feed.
+        value = F.xxhash64(name) if sales.schema[name].dataType == TEXT else F.col(name)
+        return (F.min(value) != F.max(value)) | F.count(name).between(1, F.count("*") - 1)
 
     valid_copies = F.count("placed_at")
     span = minutes_between(F.min("placed_at"), F.max("placed_at"))
@@ -182,14 +185,15 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     Each column is read on its own and counted in its own type; only its distinct values are turned into text.
     """
-    counts = append_rows(
-        *[
-            table.groupBy(F.col(name).alias("value"))
-            .count()
-            .select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
-            for name in table.columns
-        ]
+
+    def value_counts(name: str) -> DataFrame:
+        counted = table.groupBy(F.col(name).alias("value")).count()
+        return counted.select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
+
+    every_column = table.sparkSession.range(1).select(
+        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("count")
     )
+    counts = append_rows(every_column, *map(value_counts, table.columns))
     value, rows = F.col("value"), F.col("count")
     return counts.groupBy("column_name").agg(
         total(F.when(value.isNull(), rows)).alias("null_count"),

@@ -44,16 +44,14 @@ def _standardized(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns(features)
 
 
-def _distances(centres: list[Point]) -> Column:
-    """The squared distance to each centre. As one array literal, new centres need no new generated code."""
-    coordinates = F.lit([value for centre in centres for value in centre])
-    squares = [F.pow(F.col(_FEATURES[at % 3]) - coordinates[at], 2) for at in range(3 * len(centres))]
-    return F.array(*[a + b + c for a, b, c in zip(squares[::3], squares[1::3], squares[2::3])])
+def _nearest(centres: list[Point]) -> Column:
+    """The squared ``distance`` to a product's nearest centre, and that centre's number as ``segment``."""
 
+    def candidate(centre: Column, number: Column) -> Column:
+        distance = sum(F.pow(centre[at] - F.col(name), 2) for at, name in enumerate(_FEATURES))
+        return F.struct(distance.alias("distance"), number.alias("segment"))
 
-def _nearest(centres: list[Point]) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array_min(F.transform(F.lit(list(map(list, centres))), candidate))
 
 
 def _means(points: DataFrame, segment: Column, before: Column) -> tuple[list[Point], int]:
@@ -69,7 +67,7 @@ def _refill(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
     """Replace the centres of empty segments by the points farthest from any centre, while there are such."""
     centres = list(dict.fromkeys(centres))
     while len(centres) < k:
-        gap, *farthest = points.agg(F.max(F.struct(F.array_min(_distances(centres)), *_FEATURES))).first()[0]
+        gap, *farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], *_FEATURES))).first()[0]
         if gap == 0:
             break
         centres.append(tuple(map(float, farthest)))
@@ -85,12 +83,14 @@ def segment_products(orders: DataFrame, k: int = SEGMENTS) -> DataFrame:
     points = checkpoint(ranked)
     segment = F.floor((F.col("rank") - 1) * k / count)
     means, _ = _means(points, segment, segment)
-    from_centres = False
+    centres = []
     while True:
+        # ``segment`` can be final if it came from centres that all kept some points, and no centre can be added.
+        complete = len(means) == len(centres)
         centres = _refill(points, means, k)
-        complete = centres == means
-        reassigned = _nearest(centres)
+        complete = complete and centres == means
+        reassigned = _nearest(centres)["segment"]
         means, moved = _means(points, reassigned, segment)
-        if from_centres and complete and moved <= count * UNSETTLED_SHARE:
+        if complete and moved <= count * UNSETTLED_SHARE:
             return points.select(*profiles.columns, segment.alias("segment"))
-        segment, from_centres = reassigned, True
+        segment = reassigned

@@ -45,12 +45,10 @@ def running_totals(
         *[F.sum(name).over(Window.partitionBy()).alias(f"{name}_overall") for name in amounts],
     )
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(f"_{name}_offset") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    running = [(F.col(f"_{name}_offset") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
     # The offsets have one row per shuffle partition.
-    return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumns(running)
-        .drop("_range", *[f"_{name}_offset" for name in amounts])
+    return ranged.join(F.broadcast(offsets), "_range").select(
+        *frame.columns, *running, *[f"{name}_overall" for name in amounts]
     )
 
 

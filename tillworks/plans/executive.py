@@ -11,10 +11,9 @@ from tillworks.cleaning.publishing import report_sales
 from tillworks.functions.amounts import ratio, total
 from tillworks.functions.labels import ALL
 from tillworks.functions.times import to_day
-from tillworks.operators.frames import append_rows, to_report
-from tillworks.sources.scratch import scratch_folder
+from tillworks.operators.frames import append_rows
 from tillworks.sources.storage import exists, touch
-from tillworks.sources.tables import read_table, read_tables, write_table
+from tillworks.sources.tables import read_table, write_table
 
 
 def _stage(spark: SparkSession, run_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -37,19 +36,15 @@ def executive_view(sales: DataFrame) -> DataFrame:
     return periods.withColumn("avg_discount_pct", ratio(F.col("discount_pct") * 100, "orders")).drop("discount_pct")
 
 
-def raw_to_executive_view(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Clean the orders, publish the sales among them, and report on those.
+def run_to_executive_view(sales: DataFrame, products: DataFrame, run_dir: str) -> DataFrame:
+    """Store the clean orders and the published sales in ``run_dir``, and report on the latter.
 
-    ``run_dir`` belongs to one run on one state of the data. Pass it again to resume that run after a stop.
+    The folder belongs to one run on one state of the data: whatever is finished in it is taken as it is.
     """
-    run_dir = run_dir or scratch_folder(spark, "executive")
-
-    def clean() -> DataFrame:
-        return clean_orders(*read_tables(spark, data_dir, "sales_raw", "products_raw"))
+    spark = sales.sparkSession
+    orders = _stage(spark, run_dir, "clean_sales", lambda: clean_orders(sales, products))
 
     def publish() -> DataFrame:
-        orders = _stage(spark, run_dir, "clean_sales", clean)
-        costs = repair_unit_cost(read_table(spark, data_dir, "products_raw"))
-        return report_sales(with_product(orders, costs, "unit_cost_aed"))
+        return report_sales(with_product(orders, repair_unit_cost(products), "unit_cost_aed"))
 
-    return to_report(executive_view(_stage(spark, run_dir, "published_sales", publish)))
+    return executive_view(_stage(spark, run_dir, "published_sales", publish))

@@ -10,11 +10,8 @@ from tillworks import schemas
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import append_rows
 from tillworks.sources.csv_tables import read_csv, write_tables
-from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import read_tables
 from tillworks.synthetic import market, tables
 from tillworks.synthetic.faults import Injector, corrupt_orders
-from tillworks.synthetic.queries import count_orders
 
 
 @dataclass(frozen=True)
@@ -71,12 +68,3 @@ def generate_dataset(
     """
     paths = write_tables(spark, dirty_tables(tables.store_grid(spark) if stores is None else stores, size, seed), out_dir)
     return append_rows(*[_describe(spark, name, path) for name, path in paths.items()])
-
-
-def generate_retail_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``generate_dataset`` as a stand-in for real tables: as many products and orders, and the same store labels."""
-    products, sales, stores = read_tables(spark, data_dir, "products_raw", "sales_raw", "stores")
-    size = DatasetSize(products=products.count(), orders=count_orders(sales))
-    return generate_dataset(spark, out_dir or scratch_folder(spark, "dataset"), seed, size, tables.store_grid_like(stores))

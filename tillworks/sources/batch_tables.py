@@ -58,13 +58,14 @@ class BatchTable:
             rows.to(self.schema).write.mode("overwrite").parquet(self._path(len(applied)))
             touch(self.spark, f"{self.folder}/_applied/{len(applied):010d}-{quote(batch, safe='')}")
 
-    def write_unseen(self, batch: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def write_unseen(self, batch: str, rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
         """Add the rows whose key no earlier batch had, and return them, also if the batch is already applied.
 
-        The lookup is quickest if the first key column grows with time.
+        Earlier batches are searched only within the range that the first key column has in ``source``, the
+        input from which ``rows`` were worked out.
         """
         if self.applied():
-            rows = rows.join(_within_range(self.read(), rows, key[0]), list(key), "left_anti")
+            rows = rows.join(_within_range(self.read(), source, key[0]), list(key), "left_anti")
         self.write(batch, rows)
         return self.read_batch(batch)
 

@@ -64,7 +64,7 @@ class CleanOrders(InboxJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.orders.write_unseen(batch, orders, ["order_id"]),
+            lambda: self.orders.write_unseen(batch, orders, ["order_id"], source=rows),
             lambda: self.quarantine.write(batch, invalid),
         )
 
@@ -88,7 +88,7 @@ class CampaignSpend(InboxJob):
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         valid, _ = quarantine_bad_timestamps(rows)
-        new_orders = self.seen.write_unseen(batch, _first_arrivals(valid), ["order_id"])
+        new_orders = self.seen.write_unseen(batch, _first_arrivals(valid), ["order_id"], source=rows)
         sold = new_orders.where(is_sale()).withColumn("order_day", to_day("order_time"))
         self.totals.add(batch, daily_spend(self.campaigns, with_scope(sold, self.products, self.stores)))
 

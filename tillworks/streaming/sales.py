@@ -32,7 +32,8 @@ class HourlyRevenue(InboxJob):
         lines = drop_undated(prepare_sales(rows)).where(F.col("channel").isNotNull())
         lines = lines.withColumn("hour_start", to_hour("sale_date"))
         sales = lines.where(F.col("sale_id").isNotNull()).select(*_SLOT, "sale_id").distinct()
-        orders = self.seen.write_unseen(batch, sales, sales.columns).groupBy(*_SLOT).agg(F.count("*").alias("orders"))
+        new_sales = self.seen.write_unseen(batch, sales, ["sale_id", *_SLOT], source=rows)
+        orders = new_sales.groupBy(*_SLOT).agg(F.count("*").alias("orders"))
         sums = lines.groupBy(*_SLOT).agg(F.count("*").alias("line_count"), total_revenue(lines), total_gross_profit(lines))
         self.totals.add(batch, sums.unionByName(orders, allowMissingColumns=True))
 

@@ -14,6 +14,7 @@ from tillworks.functions.amounts import ratio
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import append_rows, overwrite_where
 from tillworks.schemas import SNAPSHOT_KEY
+from tillworks.sources.scratch import checkpoint
 from tillworks.synthetic.faults import FAULTS, Injector, corrupt_orders
 
 # The column whose true value each fault destroys.
@@ -38,20 +39,31 @@ def _restored(examined: DataFrame, faults: Mapping[str, str]) -> dict[str, Colum
 
 
 def _tally(table_name: str, examined: DataFrame, restored: Mapping[str, Column]) -> DataFrame:
-    def counts(fault: str) -> Column:
-        injected, logged = F.array_contains(FAULTS, fault), has_issue(fault)
-        return F.struct(
+    outcomes = [
+        F.struct(
             F.lit(fault).alias("fault"),
+            F.array_contains(FAULTS, fault).alias("injected"),
+            has_issue(fault).alias("logged"),
+            is_restored.alias("restored"),
+        )
+        for fault, is_restored in restored.items()
+    ]
+    rows = examined.select(is_kept(examined).alias("kept"), F.inline(F.array(*outcomes)))
+    every_fault = examined.sparkSession.range(1).select(F.explode(F.lit(list(restored))).alias("fault"))
+    injected, logged = F.col("injected"), F.col("logged")
+    return (
+        rows.where(injected | logged)
+        .unionByName(every_fault, allowMissingColumns=True)
+        .groupBy(F.lit(table_name).alias("table_name"), "fault")
+        .agg(
             F.count_if(injected).alias("injected"),
             F.count_if(injected & logged).alias("found"),
             F.count_if(injected & ~logged).alias("missed"),
-            F.count_if(injected & ~logged & ~is_kept(examined)).alias("missed_on_dropped_rows"),
-            F.count_if(injected & restored[fault]).alias("restored"),
+            F.count_if(injected & ~logged & ~F.col("kept")).alias("missed_on_dropped_rows"),
+            F.count_if(injected & F.col("restored")).alias("restored"),
             F.count_if(logged & ~injected).alias("false_alarms"),
         )
-
-    tallies = examined.agg(F.array(*map(counts, restored)).alias("tallies"))
-    return tallies.select(F.lit(table_name).alias("table_name"), F.inline("tallies"))
+    )
 
 
 def score_cleaner(
@@ -77,6 +89,8 @@ def score_cleaner(
         F.array_append(FAULTS, "city_variant"),
     )
 
+    # Cleaning reads these two several times, so they are generated once and stored.
+    dirty_products, dirty_orders = checkpoint(dirty_products), checkpoint(dirty_orders)
     costs = repair_unit_cost(dirty_products)
     stock = repair_counts(dirty_stock, rules)
     sales = examine_orders(dirty_orders, dirty_products, aliases, rules)

@@ -1,11 +1,12 @@
 """Fault-free tables of any size. A seed gives the same rows on any cluster and under any partitioning."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions import ColumnOrName, as_column
+from tillworks.functions import ColumnOrName, as_column, evaluate_once
 from tillworks.functions.amounts import clamp, discounted_price, exact, round_money
 from tillworks.functions.draws import DEFAULT_SEED, Draws
 from tillworks.functions.labels import ALL, fold, format_id
@@ -27,14 +28,6 @@ def _numbers(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(1, n + 1, numPartitions=max(spark.sparkContext.defaultParallelism, n // ROWS_PER_TASK))
 
 
-def _grid_of(axes: Sequence[DataFrame]) -> DataFrame:
-    grid = axes[0]
-    for axis in axes[1:]:
-        grid = with_every_member(grid, axis)
-    stores, _ = number_rows(checkpoint(grid), grid.columns, "number")
-    return stores.withColumn("store_id", format_id("S", 3, "number")).select(*STORES.names)
-
-
 def store_grid(
     spark: SparkSession,
     cities: Sequence[str] = market.CITIES,
@@ -42,17 +35,17 @@ def store_grid(
     fulfillment_types: Sequence[str] = market.FULFILLMENT_TYPES,
 ) -> DataFrame:
     """One store per combination, numbered in the order of the lists with fulfillment varying fastest."""
-    return _grid_of(
-        [
-            spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(values))).alias(f"{name}_no", name))
-            for name, values in zip(_STORE_AXES, (cities, channels, fulfillment_types))
-        ]
-    )
+    labels, stride = {}, 1
+    for name, values in zip(reversed(_STORE_AXES), (fulfillment_types, channels, cities)):
+        labels[name] = F.lit(list(values))[F.floor((F.col("id") - 1) / stride) % len(values)]
+        stride *= len(values)
+    return spark.range(1, stride + 1, numPartitions=1).withColumns({"store_id": format_id("S", 3, "id"), **labels}).to(STORES)
 
 
 def store_grid_like(stores: DataFrame) -> DataFrame:
-    """One store per combination of the labels of existing stores, numbered in alphabetical order."""
-    return _grid_of([stores.select(name).distinct() for name in _STORE_AXES])
+    """``store_grid`` over the cities, channels and fulfillment types of existing stores, in alphabetical order."""
+    labels = stores.agg(*[F.sort_array(F.collect_set(name)) for name in _STORE_AXES]).first()
+    return store_grid(stores.sparkSession, *labels)
 
 
 def city_spellings(stores: DataFrame) -> DataFrame:
@@ -73,14 +66,15 @@ def generate_products(spark: SparkSession, n: int, seed: int = DEFAULT_SEED) ->
     draws = Draws(["id"], seed)
 
     def priced_at(level: market.PriceLevel) -> Column:
-        return clamp(draws.log_normal("price", level.mu, market.PRICE_SIGMA), level.lowest, level.highest)
+        return clamp(F.col("relative_price") * math.exp(level.mu), level.lowest, level.highest)
 
     price = priced_at(market.EVERYDAY_PRICE_LEVEL)
     for category, level in market.PRICE_LEVELS.items():
         price = F.when(F.col("category") == category, priced_at(level)).otherwise(price)
     return (
         _numbers(spark, n)
-        .withColumn("category", draws.weighted("category", market.CATEGORY_SHARES))
+        .withColumn("category", evaluate_once(draws.weighted("category", market.CATEGORY_SHARES)))
+        .withColumn("relative_price", evaluate_once(draws.log_normal("price", 0, market.PRICE_SIGMA)))
         .withColumn("base_price_aed", price.cast(MONEY))
         .withColumns(
             {
