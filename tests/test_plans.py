@@ -1,6 +1,7 @@
 """The end-to-end jobs and the command line."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
@@ -57,6 +58,15 @@ def test_cleaning_names_what_is_missing_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "clean").exists()
 
 
+def test_an_unreadable_value_is_an_error_only_where_none_may_be_missing(spark, tmp_path):
+    header = "snapshot_date,product_id,store_id,stock_on_hand,reorder_point,lead_time_days\n"
+    (tmp_path / "inventory_snapshot.csv").write_text(header + "2025-12-01,P1,S1,many,few,2\n")
+    snapshots = read_raw(spark, str(tmp_path), "inventory_snapshot")
+    assert rows_of(snapshots, "stock_on_hand", "lead_time_days") == [(None, 2)]
+    with pytest.raises(SparkRuntimeException, match="inventory_snapshot.reorder_point"):
+        snapshots.collect()
+
+
 def test_a_resumed_run_does_not_clean_again(spark, awkward_dir, tmp_path):
     def stop(*_):
         raise RuntimeError("made-up stop")

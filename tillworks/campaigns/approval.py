@@ -28,7 +28,7 @@ def _claims(scenario: Scenario, stock: DataFrame) -> DataFrame:
         "start_date",
         *PAIR,
         want.alias("want"),
-        (F.col("stock_on_hand").cast("long") * scenario.scale).alias("stock"),
+        scenario.scaled_stock().alias("stock"),
     )
 
 

@@ -64,6 +64,10 @@ class Scenario:
             "costed_revenue": F.when(F.isnotnull("unit_cost_aed"), units * price),
         }
 
+    def scaled_stock(self) -> Column:
+        """A pair's stock, comparable with scaled units."""
+        return F.col("stock_on_hand").cast("long") * self.scale
+
     def unscaled(self, name: str) -> Column:
         """A scaled sum as a plain number, 0 if there is none."""
         return ratio(or_zero(name), F.lit(self.scale)).alias(name)
@@ -91,7 +95,7 @@ def check_campaign_constraints(scenario: Scenario, stock: DataFrame, margin_floo
     Pairs without a known stock cannot fall short; they are counted in ``unknown_stock_pairs``.
     """
     amounts = scenario.scaled_amounts(campaign_days())
-    amounts["short_units"] = clamp(amounts["units"] - F.col("stock_on_hand").cast("long") * scenario.scale, low=0)
+    amounts["short_units"] = clamp(amounts["units"] - scenario.scaled_stock(), low=0)
     amounts["unknown_stock_pairs"] = F.isnull("stock_on_hand").cast("int")
     totals = match_campaigns(scenario.campaigns, scenario.pairs(stock)).groupBy("campaign_id").agg(*sums_of(amounts))
     return scenario.campaigns.join(totals, "campaign_id", "left").select(

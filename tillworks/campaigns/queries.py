@@ -11,6 +11,7 @@ from tillworks.campaigns.approval import approve_in_turn
 from tillworks.campaigns.optimization import plan_discounts
 from tillworks.campaigns.projection import ELASTICITY, MARGIN_FLOOR, Scenario
 from tillworks.campaigns.scopes import with_scope
+from tillworks.campaigns.what_if import Promotion, what_if
 from tillworks.cleaning.orders import dedup_orders, is_sale, paid_orders
 from tillworks.cleaning.stock import current_stock
 from tillworks.inventory.demand import measure_demand
@@ -75,6 +76,17 @@ def evaluate_campaigns(
     return projection.check_campaign_constraints(scenario, _stock(spark, data_dir), margin_floor)
 
 
+def promotion_what_if(
+    spark: SparkSession,
+    data_dir: str,
+    promotion: Promotion = Promotion(),
+    elasticity: float = ELASTICITY,
+    margin_floor: float = MARGIN_FLOOR,
+) -> DataFrame:
+    """What one promotion would earn, and by how much it would break each limit, in every possible scope."""
+    return what_if(_scenario(spark, data_dir, elasticity), _stock(spark, data_dir), promotion, margin_floor)
+
+
 def campaign_discount_sweep(
     spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY, margin_floor: float = MARGIN_FLOOR
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.labels import matching_choices
+from tillworks.operators.frames import under_every_choice
 
 SCOPE = ["city", "channel", "category"]
 
@@ -24,8 +24,7 @@ def match_campaigns(campaigns: DataFrame, facts: DataFrame, day: str | None = No
     this is a hash join; comparing with wildcards directly would test every fact against every campaign.
     """
     keys = {name: f"_scope_{name}" for name in SCOPE}
-    for name, key in keys.items():
-        facts = facts.withColumn(key, F.explode(matching_choices(name)))
+    lookups = facts.withColumns({key: F.col(name) for name, key in keys.items()})
     terms = campaigns.withColumnsRenamed({**keys, "discount_pct": "points"})
-    matched = facts.join(terms, list(keys.values())).drop(*keys.values())
+    matched = under_every_choice(lookups, list(keys.values())).join(terms, list(keys.values())).drop(*keys.values())
     return matched if day is None else matched.where(F.col(day).between(F.col("start_date"), F.col("end_date")))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillworks.cleaning.orders import capped_qty, dedup_orders, is_price_outlier, is_sale, with_city, with_product
 from tillworks.cleaning.rules import DEFAULT_RULES, CleaningRules
-from tillworks.functions.amounts import discounted_price, total
-from tillworks.functions.labels import ALL, payment_status
+from tillworks.functions.amounts import discounted_price, or_zero, ratio, total
+from tillworks.functions.labels import ALL, fold, payment_status
 from tillworks.functions.times import minutes_between, parse_time
 from tillworks.operators.frames import append_rows
 from tillworks.schemas import TEXT
@@ -67,19 +67,15 @@ def revenue_bridge(sales: DataFrame, products: DataFrame, rules: CleaningRules =
         F.sum(F.when(F.col("sold"), capped_qty(rules) * price)).alias("capped"),
         F.sum(F.when(F.col("sold"), capped_qty(rules) * repaired)).alias("clean"),
     )
-
-    def left_after(step: str) -> Column:
-        return F.coalesce(step, F.lit(0))
-
     return received.join(kept, "store_id", "left").select(
         "store_id",
         "raw_aed",
-        (F.col("raw_aed") - left_after("timed")).alias("bad_time_aed"),
-        (left_after("timed") - left_after("distinct")).alias("duplicate_aed"),
-        (left_after("distinct") - left_after("paid")).alias("unpaid_aed"),
-        (left_after("paid") - left_after("capped")).alias("qty_cap_aed"),
-        (left_after("capped") - left_after("clean")).alias("price_fix_aed"),
-        left_after("clean").alias("clean_aed"),
+        (F.col("raw_aed") - or_zero("timed")).alias("bad_time_aed"),
+        (or_zero("timed") - or_zero("distinct")).alias("duplicate_aed"),
+        (or_zero("distinct") - or_zero("paid")).alias("unpaid_aed"),
+        (or_zero("paid") - or_zero("capped")).alias("qty_cap_aed"),
+        (or_zero("capped") - or_zero("clean")).alias("price_fix_aed"),
+        or_zero("clean").alias("clean_aed"),
     )
 
 
@@ -123,6 +119,31 @@ def label_variants(sales: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def suggest_city_aliases(sales: DataFrame, stores: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each spelling without an alias, the city whose stores get most of its rows, ties by name.
+
+    Buyers mostly order in their own city. A high ``city_share`` together with a low ``edit_distance`` to the city's
+    name marks a misspelling worth adding.
+    """
+    typed = sales.groupBy("city_raw", "store_id").count().withColumn("spelling", fold("city_raw"))
+    votes = (
+        typed.where(F.col("spelling") != "")
+        .join(aliases, "spelling", "left_anti")
+        .join(stores, "store_id")
+        .groupBy("spelling", "city")
+        .agg(F.sum("count").alias("votes"))
+    )
+    return (
+        votes.groupBy("spelling")
+        .agg(
+            F.min_by("city", F.struct(-F.col("votes"), "city")).alias("city"),
+            F.sum("votes").alias("row_count"),
+            ratio(F.max("votes"), F.sum("votes")).alias("city_share"),
+        )
+        .withColumn("edit_distance", F.levenshtein("spelling", fold("city")))
+    )
+
+
 def lookup_base_price(sales: DataFrame, products: DataFrame, strict: bool = False) -> DataFrame:
     """Add each row's ``base_price_aed``. A repeated product id is an error, since it would multiply rows.
 

@@ -110,6 +110,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_variants(*read_tables(spark, data_dir, "sales_raw", "city_aliases"))
 
 
+def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates for the alias table: each unrecognized spelling with the city that its orders point to."""
+    return audits.suggest_city_aliases(*read_tables(spark, data_dir, "sales_raw", "stores", "city_aliases"))
+
+
 def audit_order_prices(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The order rows that are mispriced or have no product. If ``strict``, an unknown product is an error."""
     sales, products = read_tables(spark, data_dir, "sales_raw", "products_raw")

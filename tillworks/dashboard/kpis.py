@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.dashboard.filters import FACETS
 from tillworks.dashboard.prepare import weighted
 from tillworks.functions.amounts import divide_to_cents, format_amount, ratio, total
-from tillworks.functions.labels import matching_choices
 from tillworks.functions.times import to_day
-from tillworks.operators.frames import require_columns
+from tillworks.operators.frames import require_columns, under_every_choice
 from tillworks.schemas import DATE, MONEY
 
 
@@ -81,18 +80,12 @@ def kpi_cube(sales: DataFrame) -> DataFrame:
     """
     facets = list(FACETS.values())
     require_columns(sales, [*facets, "sale_id"], "the KPI cube")
-
-    def selections(cells: DataFrame) -> DataFrame:
-        for facet in facets:
-            cells = cells.withColumn(facet, F.explode(matching_choices(facet)))
-        return cells
-
     percent, lines = _discount_parts(sales)
     cells = sales.groupBy(*facets).agg(
         total_revenue(sales), total_gross_profit(sales), percent.alias("percent"), lines.alias("lines")
     )
     sums = (
-        selections(cells)
+        under_every_choice(cells, facets)
         .groupBy(*facets)
         .agg(
             total_revenue(cells),
@@ -101,7 +94,7 @@ def kpi_cube(sales: DataFrame) -> DataFrame:
         )
     )
     visits = sales.where(F.col("sale_id").isNotNull()).select("sale_id", *facets).distinct()
-    orders = selections(visits.repartition("sale_id")).distinct().groupBy(*facets).count()
+    orders = under_every_choice(visits.repartition("sale_id"), facets).distinct().groupBy(*facets).count()
     return sums.join(orders, facets, "left").select(
         *facets, "revenue_aed", "gross_profit_aed", F.coalesce("count", F.lit(0)).alias("orders"), "avg_discount_pct"
     )

@@ -78,6 +78,11 @@ def stock_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.stock_by_store(read_table(spark, data_dir, "report_inventory"))
 
 
+def stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by units on hand."""
+    return charts.stock_by_category(read_table(spark, data_dir, "report_inventory"))
+
+
 def stock_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by units on hand, with their share of all stock."""
     return charts.stock_share_by_category(read_table(spark, data_dir, "report_inventory"))

@@ -1,7 +1,5 @@
-SELECT *,
-       CASE WHEN on_hand_units >= 0 THEN on_hand_units / nullif(sum(greatest(on_hand_units, 0)) OVER (), 0) END AS unit_share,
-       (row_number() OVER (ORDER BY on_hand_units DESC, category))::INTEGER AS sort_no
-FROM (
-    SELECT category, coalesce(sum(on_hand_units), 0)::BIGINT AS on_hand_units
-    FROM report_inventory WHERE category IS NOT NULL GROUP BY category
-)
+-- uses: stock_by_category
+SELECT category, on_hand_units,
+       if(on_hand_units < 0, NULL, on_hand_units / nullif(sum(greatest(on_hand_units, 0)) OVER (), 0)) AS unit_share,
+       sort_no
+FROM stock_by_category

@@ -15,6 +15,11 @@ def store_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_report(revenue.store_revenue_trend(prepare_sales(read_table(spark, data_dir, "report_sales"))))
 
 
+def unusual_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store reported far fewer or more sale lines than on its other such weekdays."""
+    return revenue.unusual_store_days(prepare_sales(read_table(spark, data_dir, "report_sales")))
+
+
 def top_products_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-earning product names in every store and month."""
     sales, products = read_tables(spark, data_dir, "report_sales", "report_products")

@@ -14,6 +14,10 @@ from tillworks.sources.scratch import checkpoint
 
 WEEK = 7
 
+# The customary limit for scores based on the median absolute deviation (MAD), and the MAD's scale for normal data.
+UNUSUAL_SCORE = 3.5
+_DEVIATIONS_PER_MAD = 1.4826
+
 # A product is in class A or B while the products before it hold less than this share of revenue.
 CLASS_A_SHARE = 0.80
 CLASS_B_SHARE = 0.95
@@ -23,29 +27,50 @@ def _in_stores(sales: DataFrame) -> DataFrame:
     return drop_undated(sales).where(F.col("store_name").isNotNull())
 
 
-def store_revenue_trend(sales: DataFrame) -> DataFrame:
-    """Every store's revenue on every day of the period, with its seven-day total and that total's growth."""
+def _store_days(sales: DataFrame) -> DataFrame:
+    """Every store's ``line_count`` and revenue on every day from the first sale of any store to the last."""
     daily = checkpoint(
-        _in_stores(sales).groupBy("store_name", to_day("sale_date").alias("sale_day")).agg(total_revenue(sales))
+        _in_stores(sales)
+        .groupBy("store_name", to_day("sale_date").alias("sale_day"))
+        .agg(F.count("*").alias("line_count"), total_revenue(sales))
     )
-    period = daily.agg(F.struct(F.min("sale_day").alias("first"), F.max("sale_day").alias("last"))).scalar()
-    calendar = (
-        daily.select("store_name")
-        .distinct()
-        .withColumn("period", period)
-        .select("store_name", date_spine("period.first", "period.last").alias("sale_day"))
+    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("sale_day"), F.max("sale_day")).first())
+    calendar = daily.select("store_name").distinct().withColumn("sale_day", date_spine(first, last))
+    return calendar.join(daily, calendar.columns, "left").select(
+        *calendar.columns, or_zero("line_count"), or_zero("revenue_aed")
     )
+
+
+def store_revenue_trend(sales: DataFrame) -> DataFrame:
+    """Every store's revenue on every day of the period, with its seven-day total and that total's growth."""
     by_day = Window.partitionBy("store_name").orderBy("sale_day")
     week = F.when(F.row_number().over(by_day) >= WEEK, F.sum("revenue_aed").over(by_day.rowsBetween(1 - WEEK, 0)))
     week_before = F.lag("week_revenue_aed", WEEK).over(by_day)
     return (
-        calendar.join(daily, ["store_name", "sale_day"], "left")
-        .select("store_name", "sale_day", or_zero("revenue_aed"))
-        .withColumn("week_revenue_aed", week)
+        _store_days(sales)
+        .select("store_name", "sale_day", "revenue_aed", week.alias("week_revenue_aed"))
         .withColumn("week_growth", ratio(F.col("week_revenue_aed") - week_before, week_before))
     )
 
 
+def unusual_store_days(sales: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+    """The days on which a store has far fewer or more lines than usual, as when a load is missing or doubled.
+
+    Usual is the store's median for the weekday. The ``score`` counts deviations from it, which are estimated from
+    the store's median absolute residual so that the faulty days cannot hide themselves, and are never taken to be
+    smaller than chance alone would make them.
+    """
+    residual = F.col("line_count") - F.col("usual_lines")
+    spread = F.median(F.abs(residual)).over(Window.partitionBy("store_name")) * _DEVIATIONS_PER_MAD
+    return (
+        _store_days(sales)
+        .withColumn("usual_lines", F.median("line_count").over(Window.partitionBy("store_name", F.weekday("sale_day"))))
+        .withColumn("score", residual / F.greatest(spread, F.sqrt("usual_lines"), F.lit(1)))
+        .where(F.abs("score") >= threshold)
+        .drop("revenue_aed")
+    )
+
+
 def top_products_per_store(sales: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` product names with the most revenue in every store and month."""
     period = ["store_name", "sale_month"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.cleaning.orders import with_product
 from tillworks.functions.amounts import or_zero, ratio, total
 from tillworks.inventory.demand import Demand
 from tillworks.schemas import PAIR
@@ -28,6 +29,25 @@ def stock_risk(stock: DataFrame, demand: Demand) -> DataFrame:
     )
 
 
+def risk_drivers(risk: DataFrame, products: DataFrame) -> DataFrame:
+    """``stock_risk`` per store and category: how many pairs are at risk for which reason, and the demand, in units
+    and at list price, that would go unmet if all were reordered today."""
+    low, slow = F.col("at_reorder_point"), F.col("cover_below_lead")
+    unmet = F.when(slow, F.col("daily_demand") * F.col("lead_time_days") - F.col("stock_on_hand"))
+    return (
+        with_product(risk, products, "category", "base_price_aed")
+        .groupBy("store_id", "category")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(low & ~slow).alias("only_at_reorder_point"),
+            F.count_if(slow & ~low).alias("only_cover_below_lead"),
+            F.count_if(low & slow).alias("both_drivers"),
+            total(unmet).alias("units_at_risk"),
+            total(unmet * F.col("base_price_aed")).alias("revenue_at_risk_aed"),
+        )
+    )
+
+
 def stock_valuation(stock: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Per store and category: stock at list price and at cost, and the units never ordered in that store."""
     ordered = sales.select(*PAIR).distinct().withColumn("ordered", F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.cleaning.orders import dedup_orders, paid_orders
 from tillworks.cleaning.stock import current_stock
-from tillworks.inventory import history, position
+from tillworks.inventory import history, position, replenishment
 from tillworks.inventory.demand import measure_demand
 from tillworks.operators.frames import to_report
 from tillworks.sources.tables import read_table, read_tables
@@ -16,6 +16,25 @@ def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return position.stock_risk(current_stock(snapshots), measure_demand(paid_orders(sales)))
 
 
+def stock_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stock risk lies: its drivers and the revenue at stake per store and category."""
+    return position.risk_drivers(stock_risk(spark, data_dir), read_table(spark, data_dir, "products_raw"))
+
+
+def review_reorder_points(
+    spark: SparkSession, data_dir: str, service_level: float = replenishment.SERVICE_LEVEL
+) -> DataFrame:
+    """The reorder point that each pair's demand and lead time call for, beside the one in force."""
+    snapshots, sales = read_tables(spark, data_dir, "inventory_snapshot", "sales_raw")
+    return replenishment.review_reorder_points(current_stock(snapshots), paid_orders(sales), service_level)
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that each pair is estimated to have lost on days with an empty shelf."""
+    snapshots, sales, products = read_tables(spark, data_dir, "inventory_snapshot", "sales_raw", "products_raw")
+    return replenishment.lost_sales(snapshots, paid_orders(sales), products)
+
+
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of current stock per store and category, and how much of it has never sold there."""
     snapshots, products, sales = read_tables(spark, data_dir, "inventory_snapshot", "products_raw", "sales_raw")

@@ -40,7 +40,7 @@ def backtest_demand(orders: DataFrame, campaigns: DataFrame, horizon: int = HORI
     cutoff = last - timedelta(days=horizon)
     known = F.col("order_day") <= cutoff
     established = daily.where(F.col("first_sale") <= cutoff)
-    panel = checkpoint(_with_features(dense_panel(established, _SERIES, first, last), campaigns, cutoff))
+    panel = checkpoint(_with_features(dense_panel(established, _SERIES, min(first, cutoff), last), campaigns, cutoff))
     fit = fit_poisson(panel.where(known), _SERIES, CALENDAR_FEATURES + 1)
 
     series = Window.partitionBy(*_SERIES)

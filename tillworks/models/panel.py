@@ -47,8 +47,13 @@ class PoissonFit(NamedTuple):
 
 
 def period_of(daily: DataFrame) -> tuple[date, date]:
-    """The first and last ``order_day``. Without rows there is no series, and any day will do."""
-    first, last = daily.agg(F.min("order_day"), F.max("order_day")).first()
+    """The first and last ``order_day`` to learn from. Without rows there is no series, and any day will do.
+
+    The earliest hundredth of the rows is passed over, or one misdated order would put years of zeros before the
+    real history and pass for a steep trend.
+    """
+    start = F.expr("date_from_unix_date(int(percentile_disc(0.01) WITHIN GROUP (ORDER BY unix_date(order_day))))")
+    first, last = daily.agg(start, F.max("order_day")).first()
     return (first, last) if first else (date.today(), date.today())
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillworks.functions.labels import matching_choices
+
 
 def select_existing(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Those of the wanted columns that the frame has, in the wanted order."""
@@ -35,3 +37,10 @@ def to_report(frame: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles for charts and spreadsheets, once all exact arithmetic is done."""
     decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
     return frame.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def under_every_choice(frame: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Repeat each row for every selection that it passes: each label as it is, unless null, and as All."""
+    for label in labels:
+        frame = frame.withColumn(label, F.explode(matching_choices(label)))
+    return frame

@@ -15,7 +15,7 @@ from tillworks.dashboard.loading import publish_input
 from tillworks.operators.frames import append_rows, require_columns, select_existing
 from tillworks.operators.groups import lookup_table
 from tillworks.operators.ranking import running_totals
-from tillworks.schemas import LOADER_COLUMNS, RAW_TABLES
+from tillworks.schemas import LOADER_COLUMNS, MAY_BE_MISSING, RAW_TABLES
 from tillworks.sources.csv_tables import csv_path, read_first_existing, write_csv
 from tillworks.sources.scratch import checkpoint
 from tillworks.sources.tables import read_tables, side_by_side, write_table
@@ -34,12 +34,23 @@ def clean_folder(data_dir: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw CSV table with its declared types. The error names a missing file or missing columns."""
+    """Read a raw CSV table with its declared types.
+
+    A missing file or column is named in an error at once. A missing or unreadable value in a column that cannot
+    do without one fails the job that comes across it.
+    """
     file_names = [name, "products"] if name == "products_raw" else [name]
     schema = RAW_TABLES[name]
     table = read_first_existing(spark, [csv_path(data_dir, each) for each in file_names], schema, verbatim=True)
     require_columns(table, [column for column in schema.names if column not in LOADER_COLUMNS], name)
-    return select_existing(table, schema.names)
+    table = select_existing(table, schema.names)
+    return table.withColumns(
+        {
+            column: F.coalesce(column, F.raise_error(f"A value of {name}.{column} is missing or unreadable"))
+            for column in table.columns
+            if column not in MAY_BE_MISSING.get(name, [])
+        }
+    )
 
 
 def _with_row_ids(sales: DataFrame) -> DataFrame:

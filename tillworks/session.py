@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than building the plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -27,7 +27,7 @@ def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame
     The bounds reach the Parquet scan, which skips row groups by their statistics. A lookup by order id or by
     hour thus reads the recent part of a table, not its whole history.
     """
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(lowest, highest))
 
 
@@ -64,7 +64,8 @@ class BatchTable:
         Earlier batches are searched only within the range that the first key column has in ``source``, the
         input from which ``rows`` were worked out.
         """
-        if self.applied():
+        applied = self.applied()
+        if applied and batch not in applied:
             rows = rows.join(_within_range(self.read(), source, key[0]), list(key), "left_anti")
         self.write(batch, rows)
         return self.read_batch(batch)
@@ -112,8 +113,11 @@ class KeyedTable(BatchTable):
         ``updates`` has the table's columns and any number of rows per key. ``combine`` gives, for each column
         outside the key, its aggregate over a key's updates and its stored row.
         """
+        applied = self.applied()
+        if batch in applied:
+            return
         rows = updates.to(self.schema)
-        if self.applied():
+        if applied:
             stored = _within_range(self._versions(), rows, self.key[0]) if self.clustered else self._versions()
             touched = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
             rows = rows.unionByName(self._newest(touched))

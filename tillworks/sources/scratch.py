@@ -3,10 +3,13 @@
 import functools
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETUP = threading.Lock()
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -15,13 +18,15 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder. The session is also told to checkpoint there, unless it already has a place."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or _local_folder().name)
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    with _SETUP:
+        if context.getCheckpointDir() is None:
+            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(configured or _local_folder().name)
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
