@@ -1,9 +1,6 @@
 """Building small frames and comparing results."""
 
-import importlib
-import inspect
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -13,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-import tillworks
 from tillworks.schemas import INT, LONG, MONEY, RAW_TABLES, REPORT_INVENTORY, REPORT_PRODUCTS, TEXT, schema_of
 
 SCHEMAS = {
@@ -34,18 +30,6 @@ SCHEMAS = {
 }
 
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of a session and a data folder in all ``queries`` modules."""
-    packages = sorted(path.parent.name for path in Path(tillworks.__file__).parent.glob("*/queries.py"))
-    return {
-        name: function
-        for module in (importlib.import_module(f"tillworks.{package}.queries") for package in packages)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-        if "data_dir" in inspect.signature(function).parameters
-    }
-
-
 def order_row(row_id: int, **values) -> dict:
     """A faultless raw order row, except for the values given."""
     return {

@@ -74,7 +74,8 @@ def test_every_raw_row_is_either_stored_or_quarantined(spark, awkward_dir, tmp_p
 def test_cleaning_clean_data_changes_nothing(spark, small_dir):
     sales, products, snapshots = read_tables(spark, small_dir, "sales_raw", "products_raw", "inventory_snapshot")
     once = orders.clean_orders(sales, products)
-    assert rows_of(orders.clean_orders(once.withColumn("order_time", format_time("order_time")), products)) == rows_of(once)
+    twice = orders.clean_orders(once.withColumn("order_time", format_time("order_time")), products)
+    assert rows_of(twice) == rows_of(once)
     again = {
         "products_raw": repair_unit_cost(kept_products(repair_unit_cost(products))),
         "inventory_snapshot": repair_stock(kept_snapshots(repair_stock(snapshots))),

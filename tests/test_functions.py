@@ -22,7 +22,8 @@ def evaluate(spark, schema: str, inputs: list, expression) -> list:
 
 def test_discounted_price_rounds_half_cents_up(spark):
     cases = [("0.25", 50), ("10.15", 10), ("9.99", 0), ("9.99", 100), ("9.99", None)]
-    prices = evaluate(spark, "base decimal(12,2), points decimal(5,2)", cases, amounts.discounted_price("base", "points"))
+    price = amounts.discounted_price("base", "points")
+    prices = evaluate(spark, "base decimal(12,2), points decimal(5,2)", cases, price)
     assert prices == [0.13, 9.14, 9.99, 0.0, None]
 
 
@@ -33,7 +34,8 @@ def test_divide_to_cents_rounds_only_once(spark):
 
 
 def test_clamp_keeps_null_and_can_truncate(spark):
-    assert evaluate(spark, "x double", [-3, 4.9, 99, None], amounts.clamp("x", 0, 12, truncate=True)) == [0, 4, 12, None]
+    clamped = amounts.clamp("x", 0, 12, truncate=True)
+    assert evaluate(spark, "x double", [-3, 4.9, 99, None], clamped) == [0, 4, 12, None]
 
 
 def test_ratio_reaches_is_exact_and_minds_the_sign(spark):
@@ -91,7 +93,8 @@ def test_payment_status_ignores_case_and_outer_spaces_only(spark):
 
 def test_fields_read_back_what_a_csv_writer_wrote(spark, tmp_path):
     rng = random.Random(3)
-    records = [["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(rng.randint(2, 5))] for _ in range(300)]
+    texts = ["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(1000)]
+    records = [rng.sample(texts, rng.randint(2, 5)) for _ in range(300)]
     with open(tmp_path / "records.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows(records)
     lines = (tmp_path / "records.csv").read_text(encoding="utf-8").splitlines()

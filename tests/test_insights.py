@@ -57,7 +57,8 @@ def test_estimated_percentiles_are_real_prices_of_nearly_the_right_rank(spark, r
     assert {row.category: row.row_count for row in estimates} == {name: len(values) for name, values in prices.items()}
     for row in estimates:
         for name, fraction in sketches.PRICE_PERCENTILES.items():
-            first, last = bisect_left(prices[row.category], row[name]) + 1, bisect_right(prices[row.category], row[name])
+            ranked = prices[row.category]
+            first, last = bisect_left(ranked, row[name]) + 1, bisect_right(ranked, row[name])
             slack = 0.001 * row.row_count + 1
             assert first <= last and first - slack <= fraction * row.row_count <= last + slack
 

@@ -62,7 +62,10 @@ def test_reloading_a_day_leaves_the_files_of_other_days_alone(spark, tmp_path):
     load("2025-12-01", "02/12/2025 09:30", "2025-12-02 10:00:00")
     first_day = set(tmp_path.glob("*/sale_day=2025-12-01/*"))
     stored = load("2025-12-02 11:00:00")
-    assert rows_of(day_totals(stored), "first_sale", "line_count") == [("2025-12-01 00:00:00", 1), ("2025-12-02 11:00:00", 1)]
+    assert rows_of(day_totals(stored), "first_sale", "line_count") == [
+        ("2025-12-01 00:00:00", 1),
+        ("2025-12-02 11:00:00", 1),
+    ]
     assert first_day and first_day == set(tmp_path.glob("*/sale_day=2025-12-01/*"))
 
 

@@ -38,7 +38,8 @@ def test_the_forecast_beats_repeating_last_week(spark, request, folder):
     expected = {(*key[:2], day) for key in sold if key[2] < week[-1] for day in week}
     assert {row[:3]: row.actual_units for row in forecast} == {key: sold.get(key, 0) for key in expected}
     assert all(row.forecast_units >= 0 for row in forecast)
-    naive = sum(abs(row.actual_units - sold.get((*row[:2], row.forecast_day - timedelta(days=7)), 0)) for row in forecast)
+    week_later = {(store, category, day + timedelta(days=7)): units for (store, category, day), units in sold.items()}
+    naive = sum(abs(row.actual_units - week_later.get(row[:3], 0)) for row in forecast)
     assert sum(abs(row.actual_units - row.forecast_units) for row in forecast) < 0.9 * naive
 
 
@@ -58,7 +59,9 @@ def test_uplift_recovers_planted_effects_despite_weekdays_trend_and_overlap(spar
     orders = []
     for city, level in {"A": 400, "B": 250, "C": 300}.items():
         for day in range(42):
-            active = [lift for scope, start, end, lift in planted.values() if scope in (city, "All") and start <= day <= end]
+            active = [
+                lift for scope, start, end, lift in planted.values() if scope in (city, "All") and start <= day <= end
+            ]
             mean = level * (1.4 if day % 7 >= 5 else 1) * 1.01**day * np.prod(active)
             orders += [(city, "App", None, first + timedelta(days=day), 1)] * rng.poisson(mean)
     campaigns = [
@@ -69,7 +72,8 @@ def test_uplift_recovers_planted_effects_despite_weekdays_trend_and_overlap(spar
         frame(spark, CAMPAIGN_PLAN, campaigns),
         frame(spark, "city string, channel string, category string, order_day date, qty int", orders),
     ).collect()
-    assert {row.campaign_id: row.significant for row in estimates} == {"strong": True, "overlapping": True, "useless": False}
+    significant = {row.campaign_id: row.significant for row in estimates}
+    assert significant == {"strong": True, "overlapping": True, "useless": False}
     for row in estimates:
         lift = planted[row.campaign_id][-1]
         assert row.uplift == pytest.approx(lift - 1, abs=0.06)
@@ -96,14 +100,16 @@ def test_return_scores_beat_the_category_rate(spark, medium_dir):
 def test_return_scores_use_neither_the_answer_nor_the_payment_status(spark, awkward_dir):
     sales, products, stores = read_tables(spark, awkward_dir, "sales_raw", "products_raw", "stores")
     orders = dedup_orders(sales)
-    altered = overwrite_where(orders, "return_flag", in_last_week(orders), F.lit(1)).drop("payment_status").repartition(5)
+    altered = overwrite_where(orders, "return_flag", in_last_week(orders), F.lit(1))
+    altered = altered.drop("payment_status").repartition(5)
     before, after = (rows_of(score_returns(each, products, stores).drop("returned")) for each in (orders, altered))
     assert before == after and all(0 < probability < 1 for _, probability in before)
 
 
 def test_without_earlier_orders_every_score_is_a_half(spark, awkward_dir):
     sales, products, stores = read_tables(spark, awkward_dir, "sales_raw", "products_raw", "stores")
-    assert set(rows_of(score_returns(dedup_orders(sales), products, stores, days=1000), "return_probability")) == {(0.5,)}
+    scores = score_returns(dedup_orders(sales), products, stores, days=1000)
+    assert set(rows_of(scores, "return_probability")) == {(0.5,)}
 
 
 def test_segments_are_settled_and_tighter_than_popularity_quartiles(spark, medium_dir):
@@ -113,7 +119,8 @@ def test_segments_are_settled_and_tighter_than_popularity_quartiles(spark, mediu
     everyone = np.arange(len(points))
 
     def distances(labels: np.ndarray) -> np.ndarray:
-        return np.column_stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(4)])
+        means = [points[labels == label].mean(axis=0) for label in range(4)]
+        return np.column_stack([((points - mean) ** 2).sum(axis=1) for mean in means])
 
     segments, quartiles = products.segment.to_numpy(), everyone * 4 // len(points)
     assert set(segments) == {0, 1, 2, 3}

@@ -39,7 +39,8 @@ def test_quantiles_interpolate_at_half_ranks(spark):
 def test_running_totals_continue_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
-    rows = sorted(((at, rng.choice([5, 5, 5, rng.randrange(50)])) for at in range(400)), key=lambda row: (-row[1], row[0]))
+    rows = [(at, rng.choice([5, 5, 5, rng.randrange(50)])) for at in range(400)]
+    rows.sort(key=lambda row: (-row[1], row[0]))
     result = ranking.running_totals(frame(spark, "id int, x int", rows), [F.desc("x"), "id"], {"upto": F.col("x")})
     sums = list(accumulate(x for _, x in rows))
     assert_same_rows(result.collect(), [(*row, upto, sums[-1]) for row, upto in zip(rows, sums)])

@@ -8,10 +8,11 @@ from tests.support import assert_matches_sql, rows_of
 from tillworks import cli
 from tillworks.operators.frames import to_report
 from tillworks.plans import executive
-from tillworks.plans.clean import clean_dataset, read_raw
+from tillworks.plans.clean import clean_dataset
 from tillworks.plans.queries import generate_retail_dataset, raw_to_executive_view
 from tillworks.schemas import LONG, schema_of
 from tillworks.sources.csv_tables import read_csv, write_tables
+from tillworks.sources.raw_feed import read_raw
 from tillworks.sources.tables import read_table
 from tillworks.sql_statements import load_statement
 
@@ -93,12 +94,13 @@ def test_the_commands_lead_from_generated_data_to_the_dashboard(spark, tmp_path)
     assert row_ids == [(number,) for number in range(1, read_raw(spark, data, "sales_raw").count() + 1)]
     sold = orders.where("payment_status = 'Paid' AND return_flag = 0")
     expected = sold.agg(F.count("*"), F.sum(F.expr("qty * selling_price_aed")), F.avg("discount_pct")).first()
-    assert [page["kpi", name] for name in ("orders", "revenue", "avg_discount")] == pytest.approx(list(map(float, expected)))
+    shown = [page["kpi", name] for name in ("orders", "revenue", "avg_discount")]
+    assert shown == pytest.approx(list(map(float, expected)))
     assert {panel for panel, _ in page} == {"kpi", "daily", "category", "top_product", "stock_store", "stock_category"}
 
 
 def test_any_query_runs_from_the_command_line(spark, small_dir, capsys):
-    cli.main(["query", "dashboard.stock_by_store", small_dir])
+    cli.main(["query", "stock_by_store", small_dir])
     assert "on_hand_units" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        cli.main(["query", "dashboard.nothing", small_dir])
+        cli.main(["query", "read_table", small_dir])

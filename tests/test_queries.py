@@ -4,8 +4,9 @@ from functools import partial
 
 import pytest
 
-from tests.support import all_queries, assert_matches_sql
-from tillworks.sources.tables import side_by_side
+from tests.support import assert_matches_sql
+from tillworks.cli import all_queries
+from tillworks.sources.concurrency import side_by_side
 from tillworks.sql_statements import has_statement, load_statement
 
 QUERIES = all_queries()

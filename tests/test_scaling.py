@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import all_queries, frame
+from tests.support import frame
 from tillworks.cleaning.orders import with_product
+from tillworks.cli import all_queries
 from tillworks.operators.groups import with_group_totals
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.batch_tables import BatchTable

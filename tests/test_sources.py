@@ -4,7 +4,6 @@ import random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tillworks.schemas import INT, LONG, REPORT_PRODUCTS, TEXT, schema_of

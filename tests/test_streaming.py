@@ -66,12 +66,17 @@ def test_the_first_valid_arrival_of_an_order_is_appended_once(places, products,
 
 
 def test_campaign_spend_counts_every_order_once(spark, places, products, stores):
-    campaigns = [(name, "2025-12-01", "2025-12-01", "All", "App", "All", 10, limit) for name, limit in (("A", 5), ("B", 4))]
+    terms = ("2025-12-01", "2025-12-01", "All", "App", "All", 10)
+    campaigns = [("A", *terms, 5), ("B", *terms, 4)]
     job = CampaignSpend(*places, frame(spark, CAMPAIGN_PLAN, campaigns), products, stores)
     run_with_crash(
         job,
         [order_row(1, selling_price_aed=8), order_row(2, payment_status="Failed")],
-        [order_row(3, order_id="O2", selling_price_aed=1), order_row(4, selling_price_aed=7), order_row(5, order_id="O1")],
+        [
+            order_row(3, order_id="O2", selling_price_aed=1),
+            order_row(4, selling_price_aed=7),
+            order_row(5, order_id="O1"),
+        ],
     )
     assert rows_of(job.result()) == [("A", 2, 5, False), ("B", 2, 5, True)]
 
@@ -101,7 +106,10 @@ def test_a_sale_that_spans_deliveries_is_one_order(places):
             (4, "2025-03-09 02:00:00", None, 1, 5, 1),
         ],
     )
-    assert rows_of(job.result()) == [("2025-03-09 02:00:00", "App", 4, 2, 25, 4), ("2025-12-01 09:00:00", "App", 1, 1, 0, 0)]
+    assert rows_of(job.result()) == [
+        ("2025-03-09 02:00:00", "App", 4, 2, 25, 4),
+        ("2025-12-01 09:00:00", "App", 1, 1, 0, 0),
+    ]
 
 
 def snapshots(stock_by_day: dict) -> list[tuple]:

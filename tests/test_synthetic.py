@@ -31,7 +31,11 @@ def evenly(values) -> dict:
 def test_the_default_grid_numbers_stores_in_list_order(spark):
     stores = rows_of(tables.store_grid(spark))
     assert len({store[1:] for store in stores}) == 18
-    assert stores[:3] == [("S001", "Dubai", "App", "Own"), ("S002", "Dubai", "App", "3PL"), ("S003", "Dubai", "Web", "Own")]
+    assert stores[:3] == [
+        ("S001", "Dubai", "App", "Own"),
+        ("S002", "Dubai", "App", "3PL"),
+        ("S003", "Dubai", "Web", "Own"),
+    ]
     assert stores[-1] == ("S018", "Sharjah", "Marketplace", "3PL")
 
 
@@ -39,7 +43,8 @@ def test_products(spark):
     products = tables.generate_products(spark, 20_000).toPandas()
     price, cost = products.base_price_aed.astype(float), products.unit_cost_aed.astype(float)
     assert set(products.product_id) == {f"P{number:04d}" for number in range(1, 20_001)}
-    assert_shares(products.category, {"Electronics": 0.22, "Grocery": 0.28, "Fashion": 0.18, "Home": 0.18, "Beauty": 0.14})
+    categories = {"Electronics": 0.22, "Grocery": 0.28, "Fashion": 0.18, "Home": 0.18, "Beauty": 0.14}
+    assert_shares(products.category, categories)
     assert_shares(products.launch_flag, {"New": 0.18, "Regular": 0.82})
     assert products.brand.nunique() == 23
     assert cost.between(price * 0.5 - 0.005, price * 0.82 + 0.005).all()
@@ -93,7 +98,8 @@ def test_cost_faults(spark, tmp_path):
     before = write_table(tables.generate_products(spark, 20_000), str(tmp_path), "products_raw").toPandas()
     after = queries.inject_cost_faults(spark, str(tmp_path)).toPandas()
     spared, raised = after[after.fault.isna()], after[after.fault == "cost_above_price"]
-    assert (spared.unit_cost_aed == spared.product_id.map(before.set_index("product_id").unit_cost_aed.map(float))).all()
+    true_costs = before.set_index("product_id").unit_cost_aed.map(float)
+    assert (spared.unit_cost_aed == spared.product_id.map(true_costs)).all()
     assert (raised.unit_cost_aed / raised.base_price_aed).between(1.045, 1.255).all()
     assert_near_expectation(len(raised), len(after), 0.01)
     assert (after.unit_cost_aed.isna() == (after.fault == "missing_cost")).all()
@@ -148,7 +154,8 @@ def test_the_sample_is_half_of_every_group_and_depends_on_the_seed(spark, medium
     assert len(sample) == sample.row_id.nunique() == len(everything) // 2
     for column in ("store_id", "load_date", "product_id"):
         chosen = Counter(sample[column])
-        assert all(abs(chosen[value] - n / 2) <= 3 * math.sqrt(n) + 3 for value, n in Counter(everything[column]).items())
+        for value, n in Counter(everything[column]).items():
+            assert abs(chosen[value] - n / 2) <= 3 * math.sqrt(n) + 3
     assert set(queries.sample_orders_exact(spark, medium_dir, seed=7).toPandas().row_id) != set(sample.row_id)
 
 

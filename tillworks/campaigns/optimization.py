@@ -6,9 +6,10 @@ margin at or above the floor, and the quotas of all campaigns within each pair's
 
 That is a knapsack problem with a variable for every line, so it is solved greedily. A line is split into
 *steps*: joining at the lowest level, then each move one level deeper. A campaign funds steps in order of profit
-per unit of spend, which is optimal for a single budget. A pair's stock then goes first to the campaigns with the
-least use for it elsewhere. Money that was reserved for stock that went to others is offered again in the next
-pass. No pass can break a limit, so the plan is feasible wherever it stops.
+per unit of spend, which is optimal for a single budget. A pair's stock then goes first to the campaigns with
+money to spare, since the others can spend theirs on other pairs. Money that was reserved for stock that went to
+others is offered again in the next pass. No pass can break a limit, so the plan is feasible wherever it stops,
+though it is not proven to be the best.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Campaign reports and plans over a folder of Parquet tables."""
+"""Campaign reports and plans over a folder of tables."""
 
 from dataclasses import replace
 from datetime import date

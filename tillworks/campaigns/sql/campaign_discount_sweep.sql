@@ -9,7 +9,8 @@ WITH offers AS (
 ), totals AS (
     SELECT campaign_id, level AS points, coalesce(sum(units * price), 0) AS revenue_aed,
            coalesce(sum(units * (base_price_aed - price)), 0) AS spend_aed,
-           sum(units * (price - unit_cost_aed)) / nullif(sum(units * price) FILTER (unit_cost_aed IS NOT NULL), 0) AS margin,
+           sum(units * (price - unit_cost_aed)) / nullif(sum(units * price) FILTER (unit_cost_aed IS NOT NULL), 0)
+               AS margin,
            round(spend_aed, 7) <= promo_budget_aed AND coalesce(round(margin, 12) >= 0.10, false) AS feasible
     FROM offers GROUP BY campaign_id, level, promo_budget_aed
 )

@@ -7,7 +7,8 @@ WITH offers AS (
     LEFT JOIN current_stock USING (product_id, store_id)
 )
 SELECT coalesce(o.city, 'All') AS city, coalesce(o.channel, 'All') AS channel, coalesce(o.category, 'All') AS category,
-       sum(promoted) AS units, sum(promoted * price) AS revenue_aed, sum(promoted * (base_price_aed - price)) AS spend_aed,
+       sum(promoted) AS units, sum(promoted * price) AS revenue_aed,
+       sum(promoted * (base_price_aed - price)) AS spend_aed,
        coalesce(sum(promoted * (price - unit_cost_aed) - usual_units * (base_price_aed - unit_cost_aed)), 0)
            AS extra_profit_aed,
        sum(promoted * (price - unit_cost_aed)) / nullif(sum(promoted * price) FILTER (unit_cost_aed IS NOT NULL), 0)

@@ -20,7 +20,9 @@ class Promotion:
     budget_aed: float = 50_000
 
 
-def what_if(scenario: Scenario, stock: DataFrame, promotion: Promotion, margin_floor: float = MARGIN_FLOOR) -> DataFrame:
+def what_if(
+    scenario: Scenario, stock: DataFrame, promotion: Promotion, margin_floor: float = MARGIN_FLOOR
+) -> DataFrame:
     """Per city, channel and category with sales, All included: the promotion's outcome and the size of each breach.
 
     ``extra_profit_aed`` compares with selling at the base price for the same days, and is negative where the

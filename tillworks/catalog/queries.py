@@ -1,4 +1,4 @@
-"""Catalog reports over a folder of Parquet tables."""
+"""Catalog reports over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,6 +6,7 @@ SELECT *,
             WHEN length(barcode) < 13 THEN 'padded'
             ELSE 'valid' END AS status
 FROM (
-    SELECT product_id, barcode, if(regexp_full_match(barcode, '[0-9]{11,13}'), lpad(barcode, 13, '0'), NULL) AS barcode13
+    SELECT product_id, barcode, if(regexp_full_match(barcode, '[0-9]{11,13}'), lpad(barcode, 13, '0'), NULL)
+               AS barcode13
     FROM report_products
 )

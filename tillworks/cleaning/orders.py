@@ -62,6 +62,11 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFra
     return rows.join(products.select("product_id", *columns), "product_id", "left")
 
 
+def count_orders(sales: DataFrame) -> int:
+    """The number of distinct order ids in a raw feed, valid or not."""
+    return sales.select("order_id").distinct().count()
+
+
 def _timestamp_fault() -> Column:
     return F.when(F.col("order_time") != "", "bad_timestamp").otherwise("missing_timestamp")
 

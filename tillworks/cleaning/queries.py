@@ -1,4 +1,4 @@
-"""Cleaning jobs and audits over a folder of Parquet tables.
+"""Cleaning jobs and audits over a folder of tables.
 
 Jobs that store tables take an ``out_dir``; without one they write to a new folder in the shared scratch space.
 """
@@ -11,9 +11,10 @@ from tillworks.cleaning.products import kept_products, repair_unit_cost
 from tillworks.cleaning.stock import kept_snapshots, repair_stock
 from tillworks.dashboard.loading import publish_input
 from tillworks.operators.frames import to_report
+from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.csv_tables import read_csv, write_csv
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import read_table, read_tables, side_by_side, write_table
+from tillworks.sources.tables import read_table, read_tables, write_table
 
 
 def _examined_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

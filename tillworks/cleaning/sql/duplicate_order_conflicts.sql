@@ -1,7 +1,8 @@
 -- uses: timed_order_rows
 -- Wrapping a value in a list makes null count as a value of its own.
 SELECT order_id, count(*) AS copies, count(placed_at) AS valid_copies,
-       CASE WHEN count(placed_at) > 1 THEN date_diff('second', min(placed_at), max(placed_at)) // 60 END AS minutes_apart,
+       CASE WHEN count(placed_at) > 1 THEN date_diff('second', min(placed_at), max(placed_at)) // 60 END
+           AS minutes_apart,
        concat_ws(',',
            if(count(DISTINCT [product_id]) > 1, 'product_id', NULL),
            if(count(DISTINCT [store_id]) > 1, 'store_id', NULL),

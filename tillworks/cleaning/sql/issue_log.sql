@@ -18,7 +18,8 @@ WITH order_issues (record_key, row_id, column_name, issue_type, raw_value, clean
     UNION ALL
     SELECT order_id, row_id, 'qty', 'qty_outlier', qty::VARCHAR, '12', 'fixed' FROM repaired_orders WHERE qty > 12
     UNION ALL
-    SELECT order_id, row_id, 'selling_price_aed', 'price_outlier', selling_price_aed::VARCHAR, clean_price::VARCHAR, 'fixed'
+    SELECT order_id, row_id, 'selling_price_aed', 'price_outlier', selling_price_aed::VARCHAR, clean_price::VARCHAR,
+           'fixed'
     FROM repaired_orders WHERE selling_price_aed > 2 * base_price_aed
 )
 SELECT 'sales_raw' AS table_name, * FROM order_issues
@@ -28,6 +29,7 @@ SELECT 'products_raw', product_id, NULL, 'unit_cost_aed', if(unit_cost_aed IS NU
 FROM repaired_products WHERE cost_source <> 'given'
 UNION ALL
 SELECT 'inventory_snapshot', concat_ws('|', snapshot_date, product_id, store_id), NULL, 'stock_on_hand',
-       if(stock_on_hand < 0, 'negative_stock', 'extreme_stock'), stock_on_hand::VARCHAR, if(stock_on_hand < 0, '0', NULL),
+       if(stock_on_hand < 0, 'negative_stock', 'extreme_stock'), stock_on_hand::VARCHAR,
+       if(stock_on_hand < 0, '0', NULL),
        'fixed'
 FROM (SELECT DISTINCT * FROM inventory_snapshot) WHERE stock_on_hand NOT BETWEEN 0 AND 9998

@@ -10,6 +10,7 @@ WITH votes AS (
 -- DuckDB measures the distance in bytes, so each character is first replaced by a one-byte stand-in.
 SELECT *,
        levenshtein(array_to_string([chr(32 + instr(lower(city), c)::INTEGER) FOR c IN string_split(spelling, '')], ''),
-                   array_to_string([chr(32 + instr(lower(city), c)::INTEGER) FOR c IN string_split(lower(city), '')], ''))::INTEGER
+                   array_to_string([chr(32 + instr(lower(city), c)::INTEGER)
+                       FOR c IN string_split(lower(city), '')], ''))::INTEGER
            AS edit_distance
 FROM winners

@@ -2,14 +2,17 @@
 
 import argparse
 import importlib
+import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+import tillworks
 from tillworks.dashboard.filters import FACETS, Filters
 from tillworks.dashboard.loading import load_retail
-from tillworks.dashboard.view import Dashboard
+from tillworks.dashboard.view import Dashboard, in_reading_order
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.plans.clean import clean_dataset, publish_dataset
 from tillworks.plans.generate import DatasetSize, generate_dataset
@@ -36,19 +39,22 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     inputs = load_retail(spark, args.root)
     filters = Filters(args.start, args.end, args.store, args.category, args.channel)
-    return Dashboard(inputs.sales, inputs.products, filters).panels(inputs.inventory)
+    return in_reading_order(Dashboard(inputs.sales, inputs.products, filters).panels(inputs.inventory))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return args.query(spark, args.data_dir)
+    return all_queries()[args.name](spark, args.data_dir)
 
 
-def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    package, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"tillworks.{package}.queries"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module, by name."""
+    modules = [found.name for found in pkgutil.walk_packages(tillworks.__path__, "tillworks.")]
+    return {
+        name: function
+        for module in (importlib.import_module(path) for path in modules if path.endswith(".queries"))
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         dashboard.add_argument(f"--{facet}")
 
     query = command("query", _query, "run one query on a folder of tables")
-    query.add_argument("query", type=_query_named, help="package and name, such as inventory.stock_risk")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder of tables")
 
     for report in (dashboard, query):

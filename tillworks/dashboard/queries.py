@@ -1,4 +1,4 @@
-"""The dashboard's views over a folder of Parquet tables."""
+"""The dashboard's views over a folder of tables."""
 
 from dataclasses import replace
 from datetime import date

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tillworks.dashboard import charts, kpis
 from tillworks.dashboard.filters import Filters, filter_choices, filter_date_range, filter_options
 from tillworks.dashboard.prepare import enrich_sales, prepare_sales, weigh_sales
+from tillworks.functions.times import to_day
 from tillworks.operators.frames import append_rows, select_existing
 
+PANELS = ("kpi", "daily", "category", "top_product", "stock_store", "stock_category")
 KPI_LABELS = ("revenue", "gross_profit", "orders", "avg_discount")
 
 
@@ -54,14 +56,15 @@ class Dashboard:
         return charts.top_products(self._product_revenue, k)
 
     def panels(self, inventory: DataFrame) -> DataFrame:
-        """The whole page as rows of ``panel``, ``label`` and ``amount``.
+        """The whole page as rows of ``panel``, ``label`` and ``amount``, in no order.
 
         Stock is never filtered. A panel whose columns are absent is left out.
         """
         figures = self._selected.agg(*[kpi.cast("double") for kpi in kpis.headline(self._selected)])
         panels = {"kpi": figures.toDF(*KPI_LABELS).unpivot([], list(KPI_LABELS), "label", "amount")}
         if "sale_date" in self.sales.columns:
-            panels["daily"] = self.daily_revenue()
+            by_day = self._selected.withColumn("sale_day", to_day("sale_date"))
+            panels["daily"] = charts.totals_by(by_day, "sale_day", "revenue_aed")
         if "category" in self._product_revenue.columns:
             panels["category"] = charts.totals_by(self._product_revenue, "category", "revenue_aed")
         if "product" in self._product_revenue.columns:
@@ -92,6 +95,14 @@ class Dashboard:
         return filter_choices(enrich_sales(revenue, self.products), self.filters)
 
 
+def in_reading_order(page: DataFrame) -> DataFrame:
+    """The rows of ``Dashboard.panels`` as the page shows them: KPIs, days in order of time, then bars by size."""
+    panel = F.col("panel")
+    kpi_place = F.when(panel == "kpi", F.array_position(F.lit(list(KPI_LABELS)), F.col("label")))
+    size = F.when(panel != "daily", F.col("amount"))
+    return page.orderBy(F.array_position(F.lit(list(PANELS)), panel), kpi_place, size.desc(), "label")
+
+
 def _as_panel(name: str, chart: DataFrame) -> DataFrame:
     label, amount = chart.columns[:2]
     return chart.select(

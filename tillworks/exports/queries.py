@@ -1,4 +1,4 @@
-"""Jobs on the archive of branch exports, ``sales_csv_lines``, in a folder of Parquet tables.
+"""Jobs on the archive of branch exports, ``sales_csv_lines``, in a folder of tables.
 
 Files and reports go to ``out_dir``, or without one to a new folder in the shared scratch space.
 """

@@ -92,7 +92,11 @@ def infer_schemas(exports: Exports) -> DataFrame:
         .select(*EXPORT, F.posexplode("fields").alias("place", "field"))
         .withColumn("value", field_value(F.col("field")))
         .groupBy(*EXPORT, "place")
-        .agg(F.count(value).alias("value_count"), F.count_if(value.isNull()).alias("null_count"), F.max(width).alias("width"))
+        .agg(
+            F.count(value).alias("value_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.max(width).alias("width"),
+        )
     )
     layouts = exports.headers.select(*EXPORT, "columns").distinct()
     return (

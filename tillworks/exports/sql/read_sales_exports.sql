@@ -3,7 +3,8 @@ WITH typed AS (
     SELECT *,
            [if(regexp_full_match(cell, '-?\d+'), cell, NULL) FOR cell IN cells] AS integers,
            [if(regexp_full_match(cell, '-?\d+(\.\d+)?'), try_cast(cell AS DOUBLE), NULL) FOR cell IN cells] AS numbers,
-           [if(regexp_full_match(cell, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND cell >= '0001', cell, NULL) FOR cell IN cells]
+           [if(regexp_full_match(cell, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND cell >= '0001', cell, NULL)
+               FOR cell IN cells]
                AS times
     FROM export_records
 )

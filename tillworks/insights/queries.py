@@ -1,4 +1,4 @@
-"""Sales analyses over a folder of Parquet tables."""
+"""Sales analyses over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

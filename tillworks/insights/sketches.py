@@ -31,7 +31,11 @@ def daily_summaries(sales: DataFrame) -> DataFrame:
     return (
         drop_undated(sales)
         .groupBy("store_name", to_day("sale_date").alias("sale_day"))
-        .agg(F.count("*").alias("line_count"), sketch("sale_id").alias("orders"), sketch("product_id").alias("products"))
+        .agg(
+            F.count("*").alias("line_count"),
+            sketch("sale_id").alias("orders"),
+            sketch("product_id").alias("products"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ WITH days AS (
 )
 SELECT *,
        (line_count - usual_lines)
-           / greatest(1.4826 * median(abs(line_count - usual_lines)) OVER (PARTITION BY store_name), sqrt(usual_lines), 1)
+           / greatest(1.4826 * median(abs(line_count - usual_lines)) OVER (PARTITION BY store_name),
+               sqrt(usual_lines), 1)
            AS score
 FROM days QUALIFY abs(score) >= 3.5

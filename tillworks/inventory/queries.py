@@ -1,4 +1,4 @@
-"""Stock reports over a folder of Parquet tables."""
+"""Stock reports over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

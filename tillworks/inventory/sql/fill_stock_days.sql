@@ -1,7 +1,8 @@
 -- uses: clean_inventory
 WITH calendar AS (
     SELECT product_id, store_id,
-           unnest(generate_series(min(snapshot_date), (SELECT max(snapshot_date) FROM clean_inventory), INTERVAL 1 DAY))::DATE
+           unnest(generate_series(min(snapshot_date), (SELECT max(snapshot_date) FROM clean_inventory),
+               INTERVAL 1 DAY))::DATE
                AS snapshot_date
     FROM clean_inventory GROUP BY product_id, store_id
 )

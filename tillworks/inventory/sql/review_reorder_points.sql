@@ -8,7 +8,8 @@ WITH calendar AS (
     GROUP BY ALL
 )
 SELECT product_id, store_id, avg(units) AS daily_demand, stddev_pop(units) AS daily_deviation, reorder_point,
-       greatest(ceil(daily_demand * lead_time_days + 1.6448536269514715 * daily_deviation * sqrt(lead_time_days)), 0)::BIGINT
+       greatest(ceil(daily_demand * lead_time_days + 1.6448536269514715 * daily_deviation * sqrt(lead_time_days)),
+           0)::BIGINT
            AS needed_reorder_point,
        needed_reorder_point > 0 AND stock_on_hand <= needed_reorder_point AS order_now
 FROM daily JOIN current_stock USING (product_id, store_id)

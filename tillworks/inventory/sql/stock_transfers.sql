@@ -1,7 +1,8 @@
 -- uses: current_stock
 -- A donor gives a receiver as much as their stretches of the running totals overlap.
 WITH stretches AS (
-    SELECT product_id, city, store_id, stock_on_hand > reorder_point AS gives, abs(stock_on_hand - reorder_point) AS gap,
+    SELECT product_id, city, store_id, stock_on_hand > reorder_point AS gives,
+           abs(stock_on_hand - reorder_point) AS gap,
            sum(gap) OVER (PARTITION BY product_id, city, gives ORDER BY gap DESC, store_id) AS upto
     FROM current_stock JOIN stores USING (store_id)
 )

@@ -1,4 +1,4 @@
-"""Loading jobs over a folder of Parquet tables."""
+"""Loading jobs over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillworks.loads import restatements
 from tillworks.loads.sales_by_day import day_totals, replace_days, split_by_date
 from tillworks.operators.frames import to_report
+from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.scratch import scratch_folder
-from tillworks.sources.tables import read_table, side_by_side, write_table
+from tillworks.sources.tables import read_table, write_table
 
 
 def store_sales_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

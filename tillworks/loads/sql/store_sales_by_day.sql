@@ -2,7 +2,8 @@
 WITH dated AS (
     SELECT revenue,
            CASE WHEN regexp_full_match(sale_date, '\d{4}-\d\d-\d\d') THEN try_strptime(sale_date, '%Y-%m-%d')
-                WHEN regexp_full_match(sale_date, '\d\d/\d\d/\d{4} \d\d:\d\d') THEN try_strptime(sale_date, '%d/%m/%Y %H:%M')
+                WHEN regexp_full_match(sale_date, '\d\d/\d\d/\d{4} \d\d:\d\d')
+                    THEN try_strptime(sale_date, '%d/%m/%Y %H:%M')
                 ELSE sold_at END AS moment
     FROM sale_lines
 )

@@ -10,7 +10,7 @@ from tillworks.cleaning.orders import quarantine_bad_timestamps
 from tillworks.cleaning.stock import known_stock
 from tillworks.schemas import DATE, INT, LONG, MONEY, PAIR, SALES_RAW, TEXT, TIME, schema_of
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
-from tillworks.sources.tables import side_by_side
+from tillworks.sources.concurrency import side_by_side
 
 QUARANTINED_ORDERS = StructType([*SALES_RAW, StructField(DROP_REASON, TEXT)])
 

@@ -1,4 +1,4 @@
-"""Models fitted on a folder of Parquet tables."""
+"""Models fitted on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,13 +12,12 @@ from tillworks.cleaning.products import kept_products, repair_unit_cost
 from tillworks.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tillworks.cleaning.stock import kept_snapshots, repair_stock
 from tillworks.dashboard.loading import publish_input
-from tillworks.operators.frames import append_rows, require_columns, select_existing
-from tillworks.operators.groups import lookup_table
-from tillworks.operators.ranking import running_totals
-from tillworks.schemas import LOADER_COLUMNS, MAY_BE_MISSING, RAW_TABLES
-from tillworks.sources.csv_tables import csv_path, read_first_existing, write_csv
+from tillworks.operators.frames import append_rows
+from tillworks.sources.concurrency import side_by_side
+from tillworks.sources.csv_tables import write_csv
+from tillworks.sources.raw_feed import read_raw
 from tillworks.sources.scratch import checkpoint
-from tillworks.sources.tables import read_tables, side_by_side, write_table
+from tillworks.sources.tables import read_tables, write_table
 
 # For each raw table, the name of its clean table and how that follows from the examined rows.
 _CLEAN_TABLES = {
@@ -33,37 +32,6 @@ def clean_folder(data_dir: str) -> str:
     return f"{data_dir}/clean"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw CSV table with its declared types.
-
-    A missing file or column is named in an error at once. A missing or unreadable value in a column that cannot
-    do without one fails the job that comes across it.
-    """
-    file_names = [name, "products"] if name == "products_raw" else [name]
-    schema = RAW_TABLES[name]
-    table = read_first_existing(spark, [csv_path(data_dir, each) for each in file_names], schema, verbatim=True)
-    require_columns(table, [column for column in schema.names if column not in LOADER_COLUMNS], name)
-    table = select_existing(table, schema.names)
-    return table.withColumns(
-        {
-            column: F.coalesce(column, F.raise_error(f"A value of {name}.{column} is missing or unreadable"))
-            for column in table.columns
-            if column not in MAY_BE_MISSING.get(name, [])
-        }
-    )
-
-
-def _with_row_ids(sales: DataFrame) -> DataFrame:
-    """Number rows that came without a ``row_id`` by file name and place in the file, the same on every run."""
-    if "row_id" in sales.columns:
-        return sales
-    rows = checkpoint(sales.withColumns({"file": F.input_file_name(), "place": F.monotonically_increasing_id()}))
-    files = rows.groupBy("file").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
-    ends = lookup_table(running_totals(files, ["file"], {"last_row_id": F.col("rows")}))
-    row_id = F.col("last_row_id") - F.col("last_place") + F.col("place")
-    return rows.join(ends, "file").select(row_id.alias("row_id"), *sales.columns)
-
-
 def clean_dataset(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean the products, orders and snapshots in ``data_dir``, and account for every raw row.
 
@@ -75,7 +43,7 @@ def clean_dataset(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
     stored = side_by_side(
         spark,
         lambda: checkpoint(repair_unit_cost(products)),
-        lambda: checkpoint(examine_orders(_with_row_ids(sales), products, aliases, rules)),
+        lambda: checkpoint(examine_orders(sales, products, aliases, rules)),
         lambda: checkpoint(repair_stock(snapshots, rules)),
     )
     examined = dict(zip(_CLEAN_TABLES, stored))

@@ -28,9 +28,8 @@ def _stage(spark: SparkSession, run_dir: str, name: str, build: Callable[[], Dat
 
 def executive_view(sales: DataFrame) -> DataFrame:
     """The four KPIs per day and for the ``period`` All, from published sales with one line per order."""
-    daily = sales.groupBy(to_day("sale_date").alias("period")).agg(
-        F.count("*").alias("orders"), *[total(name).alias(name) for name in ("revenue_aed", "gross_profit_aed", "discount_pct")]
-    )
+    sums = [total(name).alias(name) for name in ("revenue_aed", "gross_profit_aed", "discount_pct")]
+    daily = sales.groupBy(to_day("sale_date").alias("period")).agg(F.count("*").alias("orders"), *sums)
     overall = daily.agg(F.lit(ALL).alias("period"), *[total(name).alias(name) for name in daily.columns[1:]])
     periods = append_rows(daily.withColumn("period", F.col("period").cast("string")), overall)
     return periods.withColumn("avg_discount_pct", ratio(F.col("discount_pct") * 100, "orders")).drop("discount_pct")

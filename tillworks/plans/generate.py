@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tillworks import schemas
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import append_rows
+from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.csv_tables import read_csv, write_tables
 from tillworks.synthetic import market, tables
 from tillworks.synthetic.faults import Injector, corrupt_orders
@@ -24,23 +25,32 @@ class DatasetSize:
     campaigns: int = 10
 
 
+def _as_sent(table: DataFrame, schema: StructType) -> DataFrame:
+    return table.select(*[name for name in schema.names if name not in schemas.LOADER_COLUMNS])
+
+
 def dirty_tables(stores: DataFrame, size: DatasetSize, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """The five tables with all eleven faults, in the columns that a source system would send."""
-    products = tables.generate_products(stores.sparkSession, size.products, seed)
-    orders = tables.generate_orders(products, stores, size.orders, seed, size.days)
-    snapshots = tables.generate_stock_snapshots(products, stores, seed, size.days)
+    spark = stores.sparkSession
+    products = tables.generate_products(spark, size.products, seed)
 
-    def as_sent(table: DataFrame, schema: StructType) -> DataFrame:
-        return table.select(*[name for name in schema.names if name not in schemas.LOADER_COLUMNS])
+    def orders() -> DataFrame:
+        faultless = tables.generate_orders(products, stores, size.orders, seed, size.days)
+        return corrupt_orders(faultless, tables.city_spellings(stores), seed)
 
+    def snapshots() -> DataFrame:
+        faultless = tables.generate_stock_snapshots(products, stores, seed, size.days)
+        return Injector(schemas.SNAPSHOT_KEY, seed).corrupt_stock(faultless)
+
+    sales, stock, campaigns = side_by_side(
+        spark, orders, snapshots, lambda: tables.generate_campaigns(stores, products, size.campaigns, seed)
+    )
     return {
-        "products": as_sent(Injector(["product_id"], seed).corrupt_costs(products), schemas.PRODUCTS_RAW),
+        "products": _as_sent(Injector(["product_id"], seed).corrupt_costs(products), schemas.PRODUCTS_RAW),
         "stores": stores,
-        "sales_raw": as_sent(corrupt_orders(orders, tables.city_spellings(stores), seed), schemas.SALES_RAW),
-        "inventory_snapshot": as_sent(
-            Injector(schemas.SNAPSHOT_KEY, seed).corrupt_stock(snapshots), schemas.INVENTORY_SNAPSHOT
-        ),
-        "campaign_plan": tables.generate_campaigns(stores, products, size.campaigns, seed),
+        "sales_raw": _as_sent(sales, schemas.SALES_RAW),
+        "inventory_snapshot": _as_sent(stock, schemas.INVENTORY_SNAPSHOT),
+        "campaign_plan": campaigns,
     }
 
 
@@ -66,5 +76,6 @@ def generate_dataset(
 
     Returns each table's header, rows and distinct keys as read back from the files.
     """
-    paths = write_tables(spark, dirty_tables(tables.store_grid(spark) if stores is None else stores, size, seed), out_dir)
+    stores = tables.store_grid(spark) if stores is None else stores
+    paths = write_tables(spark, dirty_tables(stores, size, seed), out_dir)
     return append_rows(*[_describe(spark, name, path) for name, path in paths.items()])

@@ -5,13 +5,13 @@ They write to the folder given, or without one to a new folder in the shared scr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.cleaning.orders import count_orders
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import to_report
 from tillworks.plans.executive import run_to_executive_view
 from tillworks.plans.generate import DatasetSize, generate_dataset
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_tables
-from tillworks.synthetic.queries import count_orders
 from tillworks.synthetic.tables import store_grid_like
 
 

@@ -135,3 +135,5 @@ REPORT_SALES = schema_of(
 )
 
 REPORT_INVENTORY = schema_of(product_id=TEXT, store_name=TEXT, category=TEXT, on_hand_units=INT)
+
+REPORT_TABLES = {"report_products": REPORT_PRODUCTS, "report_sales": REPORT_SALES, "report_inventory": REPORT_INVENTORY}

@@ -107,6 +107,12 @@ class KeyedTable(BatchTable):
         """The table's current rows."""
         return self._newest(self._versions())
 
+    def write(self, batch: str, rows: DataFrame) -> None:
+        """Insert or replace rows by key, unless the batch is already applied."""
+        super().write(batch, rows)
+        if self.compact_after and len(self._live_versions()) > self.compact_after:
+            self.compact()
+
     def merge(self, batch: str, updates: DataFrame, combine: Mapping[str, Column]) -> None:
         """Fold ``updates`` into the stored rows of their keys, unless the batch is already applied.
 
@@ -122,8 +128,6 @@ class KeyedTable(BatchTable):
             touched = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
             rows = rows.unionByName(self._newest(touched))
         self.write(batch, rows.groupBy(*self.key).agg(*[value.alias(name) for name, value in combine.items()]))
-        if self.compact_after and len(self._live_versions()) > self.compact_after:
-            self.compact()
 
     def add(self, batch: str, amounts: DataFrame) -> None:
         """``merge`` for a table of running totals: every column outside the key is added up."""

@@ -10,8 +10,8 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 from tillworks.functions.fields import null_if_missing, parse_integer
 from tillworks.functions.times import ISO_TIME
 from tillworks.schemas import LONG, TEXT, schema_of
+from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.storage import first_existing
-from tillworks.sources.tables import side_by_side
 
 # A file whose values may hold line breaks is read by one task, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 2_000_000

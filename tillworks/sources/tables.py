@@ -1,23 +1,27 @@
-"""Typed tables, each stored as ``<folder>/<name>.parquet``."""
+"""The tables of a folder by name. A table is ``<name>.parquet``, or as a source delivered it, ``<name>.csv``."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.schemas import RAW_TABLES
+from tillworks.schemas import RAW_TABLES, REPORT_TABLES
+from tillworks.sources.csv_tables import csv_path, read_csv
+from tillworks.sources.raw_feed import raw_paths, read_raw
+from tillworks.sources.storage import first_existing
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where the table of that name is stored."""
+    """Where the typed table of that name is stored."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table. Raw tables have a declared schema; any other has the columns that its files hold."""
-    reader = spark.read.schema(RAW_TABLES[name]) if name in RAW_TABLES else spark.read
-    return reader.parquet(table_path(folder, name))
+    typed = table_path(folder, name)
+    if name in RAW_TABLES:
+        if first_existing(spark, [typed, *raw_paths(folder, name)]) == typed:
+            return spark.read.schema(RAW_TABLES[name]).parquet(typed)
+        return read_raw(spark, folder, name)
+    path = first_existing(spark, [typed, csv_path(folder, name)])
+    return spark.read.parquet(path) if path == typed else read_csv(spark, path, REPORT_TABLES.get(name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -26,13 +30,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of its earlier version, and return a scan of what was stored."""
+    """Store a typed table in place of its earlier version, and return a scan of what was stored."""
     frame.write.mode("overwrite").parquet(table_path(folder, name))
     return frame.sparkSession.read.schema(frame.schema).parquet(table_path(folder, name))
-
-
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent writes at once, so that none leaves the cluster idle, and return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-# Tables of totals are small and change with every micro-batch, so they are compacted after this many.
+# Totals and states change with every micro-batch, so their tables are compacted after this many.
 COMPACT_AFTER = 20
 
 

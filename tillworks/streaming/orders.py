@@ -23,7 +23,7 @@ from tillworks.loads.upserts import QUARANTINED_ORDERS
 from tillworks.operators.groups import first_per_key
 from tillworks.schemas import DATE, INT, LONG, MONEY, MONEY_TOTAL, SALES_RAW, TEXT, TIME, schema_of
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
-from tillworks.sources.tables import side_by_side
+from tillworks.sources.concurrency import side_by_side
 from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
 
 # A store's feed raises an alert when more than this share of a day's rows is faulty.

@@ -10,7 +10,9 @@ from tillworks.schemas import INT, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, schema_
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
 from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
 
-SALE_LINES = schema_of(sale_id=LONG, sale_date=TEXT, channel=TEXT, quantity=INT, unit_price=MONEY, gross_profit_aed=MONEY)
+SALE_LINES = schema_of(
+    sale_id=LONG, sale_date=TEXT, channel=TEXT, quantity=INT, unit_price=MONEY, gross_profit_aed=MONEY
+)
 
 _SLOT = dict(hour_start=TIME, channel=TEXT)
 
@@ -34,7 +36,9 @@ class HourlyRevenue(InboxJob):
         sales = lines.where(F.col("sale_id").isNotNull()).select(*_SLOT, "sale_id").distinct()
         new_sales = self.seen.write_unseen(batch, sales, ["sale_id", *_SLOT], source=rows)
         orders = new_sales.groupBy(*_SLOT).agg(F.count("*").alias("orders"))
-        sums = lines.groupBy(*_SLOT).agg(F.count("*").alias("line_count"), total_revenue(lines), total_gross_profit(lines))
+        sums = lines.groupBy(*_SLOT).agg(
+            F.count("*").alias("line_count"), total_revenue(lines), total_gross_profit(lines)
+        )
         self.totals.add(batch, sums.unionByName(orders, allowMissingColumns=True))
 
     def result(self) -> DataFrame:

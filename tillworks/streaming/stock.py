@@ -6,38 +6,40 @@ from pyspark.sql import functions as F
 from tillworks.cleaning.stock import distinct_snapshots
 from tillworks.inventory.history import by_date
 from tillworks.schemas import DATE, INT, INVENTORY_SNAPSHOT, PAIR, TEXT, schema_of
-from tillworks.sources.batch_tables import BatchTable
-from tillworks.streaming.inbox import InboxJob
+from tillworks.sources.batch_tables import BatchTable, KeyedTable
+from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
 
 ALERTS = schema_of(product_id=TEXT, store_id=TEXT, snapshot_date=DATE, alert=TEXT, stock_on_hand=INT, reorder_point=INT)
 
+_STATES = schema_of(product_id=TEXT, store_id=TEXT, alerted_on=DATE, last_alert=TEXT)
+
 
 class LowStockAlerts(InboxJob):
     """Appends ``low`` when a pair's known stock falls to its reorder point, and ``recovered`` when it is above again.
 
-    Snapshots are expected in order of date. A pair's state is its latest alert, so state and output are stored
-    in one step and cannot drift apart. Snapshots from before that alert are ignored.
+    Snapshots are expected in order of date. A pair's state is its latest alert, and snapshots from before that
+    alert are ignored.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, INVENTORY_SNAPSHOT)
         self.alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
+        self.states = KeyedTable(spark, f"{folder}/states", _STATES, PAIR, compact_after=COMPACT_AFTER)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         day = F.col("snapshot_date")
-        states = self.alerts.read().groupBy(*PAIR).agg(
-            F.max(day).alias("alerted_on"), F.max_by(F.col("alert") == "low", day).alias("alerted_low")
-        )
-        is_low = F.col("stock_on_hand") <= F.col("reorder_point")
         changes = (
             distinct_snapshots(rows)
             .where(F.col("stock_on_hand").isNotNull())
-            .join(states, PAIR, "left")
+            .join(self.states.read(), PAIR, "left")
             .where(F.isnull("alerted_on") | (day > F.col("alerted_on")))
-            .withColumn("was_low", F.coalesce(F.lag(is_low).over(by_date()), "alerted_low", F.lit(False)))
-            .where(is_low != F.col("was_low"))
+            .withColumn("alert", F.when(F.col("stock_on_hand") <= F.col("reorder_point"), "low").otherwise("recovered"))
+            .withColumn("before", F.coalesce(F.lag("alert").over(by_date()), "last_alert", F.lit("recovered")))
+            .where(F.col("alert") != F.col("before"))
         )
-        self.alerts.write(batch, changes.withColumn("alert", F.when(is_low, "low").otherwise("recovered")))
+        self.alerts.write(batch, changes)
+        raised = self.alerts.read_batch(batch).groupBy(*PAIR)
+        self.states.write(batch, raised.agg(F.max(day).alias("alerted_on"), F.max_by("alert", day).alias("last_alert")))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,8 +1,9 @@
-"""Test data modelled on a folder of Parquet tables: stand-ins of the same size, corrupted copies and samples."""
+"""Test data modelled on a folder of tables: stand-ins of the same size, corrupted copies and samples."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.cleaning.orders import count_orders
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import to_report
 from tillworks.operators.sampling import sample_share
@@ -13,11 +14,6 @@ from tillworks.synthetic.faults import FAULTS, Injector, last_fault
 from tillworks.synthetic.scoring import score_cleaner
 
 
-def count_orders(sales: DataFrame) -> int:
-    """The number of distinct orders in a raw feed."""
-    return sales.select("order_id").distinct().count()
-
-
 def generate_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A fault-free catalog with as many products as the real one."""
     return to_report(tables.generate_products(spark, read_table(spark, data_dir, "products_raw").count(), seed))

@@ -12,10 +12,8 @@ from tillworks.functions.draws import DEFAULT_SEED, Draws
 from tillworks.functions.labels import ALL, fold, format_id
 from tillworks.functions.times import date_spine, format_time, shift_time
 from tillworks.operators.grids import with_every_member, with_random_member
-from tillworks.operators.ranking import number_rows
 from tillworks.operators.sampling import sample_share
 from tillworks.schemas import CAMPAIGN_PLAN, MONEY, POINTS, PRODUCTS_RAW, SNAPSHOT_KEY, STORES, TIME
-from tillworks.sources.scratch import checkpoint
 from tillworks.synthetic import market
 
 ROWS_PER_TASK = 2_000_000
@@ -39,7 +37,8 @@ def store_grid(
     for name, values in zip(reversed(_STORE_AXES), (fulfillment_types, channels, cities)):
         labels[name] = F.lit(list(values))[F.floor((F.col("id") - 1) / stride) % len(values)]
         stride *= len(values)
-    return spark.range(1, stride + 1, numPartitions=1).withColumns({"store_id": format_id("S", 3, "id"), **labels}).to(STORES)
+    numbers = spark.range(1, stride + 1, numPartitions=1)
+    return numbers.withColumns({"store_id": format_id("S", 3, "id"), **labels}).to(STORES)
 
 
 def store_grid_like(stores: DataFrame) -> DataFrame:
