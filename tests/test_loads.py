@@ -35,7 +35,7 @@ def test_a_late_earlier_copy_replaces_its_order_and_a_replay_changes_nothing(spa
         ("B", 2, 2, "2025-12-01", "2025-12-02"),
     ]
     assert rows_of(book.quarantine.read(), "row_id", "reason") == [(3, "bad_timestamp")]
-    assert book.table.applied() == ["monday", "tuesday"]
+    assert [book.table.version_of(name) for name in loads] == [0, 1]
 
 
 def test_loads_in_reverse_order_give_the_orders_of_the_whole_feed(spark, awkward_dir, tmp_path):

@@ -74,7 +74,7 @@ def test_a_batch_takes_effect_once_and_only_when_complete(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
     table.write("next", frame(spark, COUNTS, [("b", 2)]))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
-    assert table.applied() == ["2025/12-01", "next"]
+    assert [table.version_of(batch) for batch in ("2025/12-01", "next", "01", "*")] == [0, 1, None, None]
 
 
 def test_a_merge_stores_only_the_keys_it_touches(spark, tmp_path):

@@ -7,7 +7,7 @@ delivered again is skipped. A table has one writer at a time.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from pyspark.sql.types import StructField, StructType
 from tillworks.functions.amounts import total
 from tillworks.operators.groups import first_per_key
 from tillworks.schemas import INT
-from tillworks.sources.storage import list_names, touch
+from tillworks.sources.storage import last_name, touch
 
-_COMPACTION = "@compaction-"
+_COMPACTION = "~compaction-"
+_DIGITS = 10
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -39,9 +40,9 @@ class BatchTable:
     folder: str
     schema: StructType
 
-    def applied(self) -> list[str]:
-        """Names of the batches that have taken effect, oldest first."""
-        return [unquote(entry.split("-", 1)[1]) for entry in list_names(self.spark, f"{self.folder}/_applied")]
+    def version_of(self, batch: str) -> int | None:
+        """The version of the table that a batch made, counting from 0, or None if it is not applied."""
+        return self._last_version(quote(batch, safe=""))
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -49,14 +50,14 @@ class BatchTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one applied batch wrote."""
-        return self.spark.read.schema(self.schema).parquet(self._path(self.applied().index(batch)))
+        return self.spark.read.schema(self.schema).parquet(self._path(self.version_of(batch)))
 
     def write(self, batch: str, rows: DataFrame) -> None:
         """Add a batch, unless one of that name is already applied."""
-        applied = self.applied()
-        if batch not in applied:
-            rows.to(self.schema).write.mode("overwrite").parquet(self._path(len(applied)))
-            touch(self.spark, f"{self.folder}/_applied/{len(applied):010d}-{quote(batch, safe='')}")
+        if self.version_of(batch) is None:
+            version = self._live_versions().stop
+            rows.to(self.schema).write.mode("overwrite").parquet(self._path(version))
+            touch(self.spark, f"{self.folder}/_applied/{version:0{_DIGITS}d}-{quote(batch, safe='')}")
 
     def write_unseen(self, batch: str, rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
         """Add the rows whose key no earlier batch had, and return them, also if the batch is already applied.
@@ -64,23 +65,25 @@ class BatchTable:
         Earlier batches are searched only within the range that the first key column has in ``source``, the
         input from which ``rows`` were worked out.
         """
-        applied = self.applied()
-        if applied and batch not in applied:
+        if self._live_versions():
             rows = rows.join(_within_range(self.read(), source, key[0]), list(key), "left_anti")
         self.write(batch, rows)
         return self.read_batch(batch)
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that ``read`` no longer opens the earlier ones."""
-        self.write(f"{_COMPACTION}{len(self.applied())}", self.read())
+        self.write(f"{_COMPACTION}{self._live_versions().stop}", self.read())
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
+    def _last_version(self, batch_pattern: str) -> int | None:
+        record = last_name(self.spark, f"{self.folder}/_applied", f"{'?' * _DIGITS}-{batch_pattern}")
+        return int(record[:_DIGITS]) if record else None
+
     def _live_versions(self) -> range:
-        applied = self.applied()
-        compactions = [version for version, batch in enumerate(applied) if batch.startswith(_COMPACTION)]
-        return range(max(compactions, default=0), len(applied))
+        latest = self._last_version("*")
+        return range(0) if latest is None else range(self._last_version(f"{_COMPACTION}*") or 0, latest + 1)
 
     def _versions(self) -> DataFrame:
         """All rows written since the last compaction, with the ``version`` of the batch that wrote them."""
@@ -119,11 +122,10 @@ class KeyedTable(BatchTable):
         ``updates`` has the table's columns and any number of rows per key. ``combine`` gives, for each column
         outside the key, its aggregate over a key's updates and its stored row.
         """
-        applied = self.applied()
-        if batch in applied:
+        if self.version_of(batch) is not None:
             return
         rows = updates.to(self.schema)
-        if applied:
+        if self._live_versions():
             stored = _within_range(self._versions(), rows, self.key[0]) if self.clustered else self._versions()
             touched = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
             rows = rows.unionByName(self._newest(touched))

@@ -86,7 +86,8 @@ def read_first_existing(
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Store a table as CSV in place of its earlier version, and return its path.
 
-    Inner quotes are doubled and outer spaces kept. Null is written as nothing and empty text as ``""``.
+    Inner quotes are doubled and outer spaces kept. Null is written as nothing and empty text as ``""``. Any text
+    reads back unchanged, except that Spark's CSV reader can lose NUL characters.
     """
     frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).option("timestampNTZFormat", ISO_TIME).csv(
         csv_path(folder, name),

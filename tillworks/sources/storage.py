@@ -3,6 +3,7 @@
 They go through the session's Hadoop configuration, so they work on every file system that Spark can read.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -27,15 +28,12 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     raise FileNotFoundError(f"No input at any of: {', '.join(paths)}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is not there."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    # Fetched as one text, since every call into the JVM costs as much as listing hundreds of names.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location)))
-    return sorted(path.rsplit("/", 1)[1] for path in hadoop.util.StringUtils.join("\n\n", paths).split("\n\n") if path)
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def touch(spark: SparkSession, path: str) -> None:
