@@ -43,15 +43,11 @@ def first_issue(examined: DataFrame) -> Column:
     return F.coalesce(*[F.when(has_issue(issue_type), issue_type) for issue_type in issue_types(examined)])
 
 
-def _record(rows: DataFrame, issue_type: str, column: str, broken: Column, value: Column, action: str):
-    entry = F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(issue_type).alias("issue_type"),
-        F.col(column).cast("string").alias("raw_value"),
-        value.cast("string").alias("clean_value"),
-        F.lit(action).alias("action"),
-    )
-    return rows.withColumn(_PREFIX + issue_type, F.when(broken, entry))
+def _record(rows: DataFrame, issue_type: str, column: str, broken: Column, value: Column, action: str) -> DataFrame:
+    """Rows hold only the two values. What is the same for all of a rule's rows is metadata of its column."""
+    values = F.struct(F.col(column).cast("string").alias("raw_value"), value.cast("string").alias("clean_value"))
+    rule = {"column_name": column, "action": action}
+    return rows.select("*", F.when(broken, values).alias(_PREFIX + issue_type, metadata=rule))
 
 
 def record_drop(rows: DataFrame, issue_type: str, column: str, broken: Column) -> DataFrame:
@@ -71,19 +67,31 @@ def fix(rows: DataFrame, issue_type: str, column: str, broken: Column, value: Co
     return overwrite_where(noted, column, broken & is_kept(rows), value)
 
 
+def _log_entry(examined: DataFrame, issue_type: str) -> Column:
+    rule, values = examined.schema[_PREFIX + issue_type].metadata, F.col(_PREFIX + issue_type)
+    entry = F.struct(
+        F.lit(rule["column_name"]).alias("column_name"),
+        F.lit(issue_type).alias("issue_type"),
+        values["raw_value"].alias("raw_value"),
+        values["clean_value"].alias("clean_value"),
+        F.lit(rule["action"]).alias("action"),
+    )
+    return F.when(has_issue(issue_type), entry)
+
+
 def issue_log(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per record and broken rule, from examined tables by the name of their raw table."""
 
     def log(name: str, examined: DataFrame) -> DataFrame:
-        issues = F.array(*[_PREFIX + issue_type for issue_type in issue_types(examined)])
+        entries = F.array(*[_log_entry(examined, issue_type) for issue_type in issue_types(examined)])
         return (
-            examined.withColumn("issue", F.explode(issues))
-            .where(F.col("issue").isNotNull())
+            examined.withColumn("entry", F.explode(entries))
+            .where(F.col("entry").isNotNull())
             .select(
                 F.lit(name).alias("table_name"),
                 F.concat_ws("|", *RECORD_KEYS[name]).alias("record_key"),
                 (F.col("row_id") if "row_id" in examined.columns else F.lit(None)).cast("long").alias("row_id"),
-                "issue.*",
+                "entry.*",
             )
         )
 

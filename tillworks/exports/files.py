@@ -53,19 +53,16 @@ class Exports:
     def select(self, *names: str) -> DataFrame:
         """The well-formed data lines with the text of the named columns, null where a file lacks one."""
         places = {name: F.array_position("columns", name).cast("int") - 1 for name in names}
-        values = {name: field_value(F.get("fields", F.col(name))) for name in names}
-        return self._split(self.headers.withColumns(places)).where(_is_well_formed()).withColumns(values)
+        records = self._split(self.headers.withColumns(places)).where(_is_well_formed())
+        picked = records.select(*EXPORT, "columns", *[F.get("fields", F.col(name)).alias(name) for name in names])
+        unquoted = picked.withColumns({name: unquote(F.col(name)) for name in names})
+        return unquoted.withColumns({name: null_if_missing(name) for name in names})
 
     def _split(self, headers: DataFrame) -> DataFrame:
         data = self.lines.join(headers, list(self.key)).where(self.is_data)
         return data.withColumn("fields", evaluate_once(split_fields("line_text")))
 
 
-def field_value(field: Column) -> Column:
-    """The text of one of a record's ``fields``, null if it stands for a missing value."""
-    return null_if_missing(unquote(field))
-
-
 def _is_well_formed() -> Column:
     return F.coalesce(F.array_size("fields") == F.array_size("columns"), F.lit(False))
 

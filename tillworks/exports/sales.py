@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillworks.dashboard.loading import INPUT_PATHS
 from tillworks.dashboard.prepare import PRICE_COLUMNS
-from tillworks.exports.files import EXPORT, Exports, field_value
+from tillworks.exports.files import EXPORT, Exports
 from tillworks.functions.amounts import or_zero
-from tillworks.functions.fields import is_decimal, is_integer, parse_integer, parse_number
+from tillworks.functions.fields import is_decimal, is_integer, null_if_missing, parse_integer, parse_number, unquote
 from tillworks.functions.times import parse_time
 from tillworks.operators.groups import first_per_key
 
@@ -90,7 +90,8 @@ def infer_schemas(exports: Exports) -> DataFrame:
     seen = (
         exports.records()
         .select(*EXPORT, F.posexplode("fields").alias("place", "field"))
-        .withColumn("value", field_value(F.col("field")))
+        .withColumn("text", unquote(F.col("field")))
+        .withColumn("value", null_if_missing("text"))
         .groupBy(*EXPORT, "place")
         .agg(
             F.count(value).alias("value_count"),

@@ -56,16 +56,16 @@ def store_revenue_trend(sales: DataFrame) -> DataFrame:
 def unusual_store_days(sales: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """The days on which a store has far fewer or more lines than usual, as when a load is missing or doubled.
 
-    Usual is the store's median for the weekday. The ``score`` counts deviations from it, which are estimated from
-    the store's median absolute residual so that the faulty days cannot hide themselves, and are never taken to be
-    smaller than chance alone would make them.
+    Usual is the store's median for the weekday. The ``score`` counts deviations from it between square roots, on
+    which scale chance alone moves a count of any size by about a half. The deviation is estimated from the store's
+    median absolute residual, so that the faulty days cannot hide themselves.
     """
-    residual = F.col("line_count") - F.col("usual_lines")
+    residual = F.sqrt("line_count") - F.sqrt("usual_lines")
     spread = F.median(F.abs(residual)).over(Window.partitionBy("store_name")) * _DEVIATIONS_PER_MAD
     return (
         _store_days(sales)
         .withColumn("usual_lines", F.median("line_count").over(Window.partitionBy("store_name", F.weekday("sale_day"))))
-        .withColumn("score", residual / F.greatest(spread, F.sqrt("usual_lines"), F.lit(1)))
+        .withColumn("score", residual / F.greatest(spread, F.lit(0.5)))
         .where(F.abs("score") >= threshold)
         .drop("revenue_aed")
     )
@@ -74,12 +74,14 @@ def unusual_store_days(sales: DataFrame, threshold: float = UNUSUAL_SCORE) -> Da
 def top_products_per_store(sales: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` product names with the most revenue in every store and month."""
     period = ["store_name", "sale_month"]
-    lines = weigh_sales(_in_stores(sales), products, ["product"]).where(F.col("product").isNotNull())
-    revenue = (
-        lines.withColumn("sale_month", F.trunc(to_day("sale_date"), "month"))
-        .groupBy(*period, "product")
-        .agg(total_revenue(lines))
+    by_id = (
+        _in_stores(sales)
+        .withColumn("sale_month", F.trunc(to_day("sale_date"), "month"))
+        .groupBy(*period, "product_id")
+        .agg(total_revenue(sales))
     )
+    named = weigh_sales(by_id, products, ["product"]).where(F.col("product").isNotNull())
+    revenue = named.groupBy(*period, "product").agg(total_revenue(named))
     best = top_per_key(revenue, period, [F.desc("revenue_aed"), "product"], k)
     return best.select(*period, "sort_no", "product", "revenue_aed")
 

@@ -6,9 +6,7 @@ WITH days AS (
     LEFT JOIN (SELECT *, sold_at::DATE AS sale_day FROM sale_lines) USING (store_name, sale_day)
     GROUP BY store_name, sale_day
 )
-SELECT *,
-       (line_count - usual_lines)
-           / greatest(1.4826 * median(abs(line_count - usual_lines)) OVER (PARTITION BY store_name),
-               sqrt(usual_lines), 1)
-           AS score
-FROM days QUALIFY abs(score) >= 3.5
+SELECT * EXCLUDE (residual),
+       residual / greatest(1.4826 * median(abs(residual)) OVER (PARTITION BY store_name), 0.5) AS score
+FROM (SELECT *, sqrt(line_count) - sqrt(usual_lines) AS residual FROM days)
+QUALIFY abs(score) >= 3.5
