@@ -7,9 +7,9 @@ import pytest
 from tests.support import assert_same_rows, frame, rows_of
 from tillworks.catalog.prices import price_distribution, price_outliers
 from tillworks.dashboard import charts, kpis
-from tillworks.dashboard.filters import Filters
+from tillworks.dashboard.filters import Filters, filter_sales
 from tillworks.dashboard.loading import load_retail
-from tillworks.dashboard.prepare import derive_revenue, enrich_sales
+from tillworks.dashboard.prepare import derive_revenue, enrich_sales, prepare_sales
 from tillworks.dashboard.view import Dashboard
 from tillworks.sources.tables import read_tables
 
@@ -91,6 +91,7 @@ def test_top_products_merge_ids_by_name_and_arrive_in_order(spark, catalog):
 def test_views_equal_the_operators_on_the_enriched_lines(spark, awkward_dir):
     sales, products = read_tables(spark, awkward_dir, "report_sales", "report_products")
     view = Dashboard(sales, products, Filters(start=date(2025, 11, 14), category="Larder", channel="App"))
+    assert rows_of(view.lines()) == rows_of(filter_sales(enrich_sales(prepare_sales(sales), products), view.filters))
     assert_same_rows(view.kpis().collect(), kpis.kpi_summary(view.lines()).collect())
     assert view.daily_revenue().collect() == charts.daily_revenue(view.lines()).collect()
     assert view.top_products().collect() == charts.top_products(view.lines()).collect()
@@ -118,8 +119,11 @@ def test_inputs_load_from_their_fallback_names(spark, tmp_path):
     (tmp_path / "inventory.csv").write_text("store_name,on_hand_units\nX,5\n")
     with pytest.raises(FileNotFoundError, match="data/clean/sales_clean.csv.*clean_sales.csv.*/sales.csv"):
         load_retail(spark, str(tmp_path))
-    (tmp_path / "sales.csv").write_text("product_id,quantity,price,sale_date\n1,2,1.25,2025-12-01 10:00:00\nNA,1,3,x\n")
+    lines = ["product_id,quantity,price,sale_date", "1,2,1.25,2025-12-01 10:00:00", "NA,1,3,2025-12-02"]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
     assert rows_of(load_retail(spark, str(tmp_path)).enriched_sales(), "sale_date", "revenue_aed", "category") == [
         ("2025-12-01 10:00:00", 2.5, "Home"),
         (None, 3, None),
     ]
+    by_day = load_retail(spark, str(tmp_path), ["yyyy-MM-dd"])
+    assert rows_of(by_day.sales, "sale_date") == [("2025-12-02 00:00:00",), (None,)]

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tillworks.schemas import INT, LONG, REPORT_PRODUCTS, TEXT, schema_of
+from tillworks.sources import csv_tables
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
 from tillworks.sources.csv_tables import read_csv, read_first_existing, write_csv, write_tables
 from tillworks.sources.scratch import scratch_folder
@@ -48,6 +49,17 @@ def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), schema_of(n=INT))) == [(3,), (30,), (None,)]
 
 
+@pytest.mark.parametrize(("last_value", "is_split"), [("plain", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, settings, monkeypatch, last_value, is_split):
+    monkeypatch.setattr(csv_tables, "LARGE_FILE_BYTES", 1000)
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    path = tmp_path / "table.csv"
+    path.write_text("key,n\n" + '"a ""b""",1\n' * 400 + f'"{last_value}",2\n')
+    table = read_csv(spark, str(path), COUNTS)
+    assert rows_of(table) == [('a "b"', 1)] * 400 + [(last_value, 2)]
+    assert (table.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_only_the_first_existing_path_is_read(spark, tmp_path):
     paths = [str(tmp_path / f"{name}.csv") for name in "abc"]
     with pytest.raises(FileNotFoundError, match="a.csv.*b.csv.*c.csv"):

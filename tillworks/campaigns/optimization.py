@@ -32,12 +32,14 @@ MIN_GAIN = 0.002
 
 _LINE = ["campaign_id", *PAIR]
 
-# Steps whose profit per unit of spend differs by less than a percent are funded together. A campaign then sorts
-# a few hundred tiers and not its lines, of which it may have most of all there are.
+# Steps whose profit per unit of spend differs by less than a percent are funded together. Only these tiers, a few
+# hundred per campaign, are sorted; a chain-wide campaign has too many lines for one task.
 _TIERS_PER_E_FOLD = 100
 
 # Keeps floating-point sums on the safe side of a limit.
 _SAFETY = 1 - 1e-9
+
+# Smaller quotas, shares and leftovers are rounding noise.
 _NEGLIGIBLE = 1e-6
 
 

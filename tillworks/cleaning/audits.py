@@ -206,21 +206,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     Each column is read on its own and counted in its own type; only its distinct values are turned into text.
     """
-
-    def value_counts(name: str) -> DataFrame:
-        counted = table.groupBy(F.col(name).alias("value")).count()
-        return counted.select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "count")
-
-    every_column = table.sparkSession.range(1).select(
-        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("count")
-    )
-    counts = append_rows(every_column, *map(value_counts, table.columns))
-    value, rows = F.col("value"), F.col("count")
-    return counts.groupBy("column_name").agg(
+    value, rows = F.col("value").cast("string"), F.col("count")
+    figures = [
         total(F.when(value.isNull(), rows)).alias("null_count"),
         total(F.when(F.trim(value) == "", rows)).alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
-        F.min(F.when(value.isNotNull(), F.struct(-rows, value)))["value"].alias("top_value"),
-        F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_count"),
-    )
+        F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))).alias("top_value"),
+        F.coalesce(F.max(F.when(value.isNotNull(), rows)), F.lit(0)).alias("top_count"),
+    ]
+
+    def profile(name: str) -> DataFrame:
+        return table.groupBy(F.col(name).alias("value")).count().agg(F.lit(name).alias("column_name"), *figures)
+
+    return append_rows(*map(profile, table.columns))

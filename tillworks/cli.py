@@ -14,6 +14,7 @@ from tillworks.dashboard.filters import FACETS, Filters
 from tillworks.dashboard.loading import load_retail
 from tillworks.dashboard.view import Dashboard, in_reading_order
 from tillworks.functions.draws import DEFAULT_SEED
+from tillworks.functions.times import ISO_TIME
 from tillworks.plans.clean import clean_dataset, publish_dataset
 from tillworks.plans.generate import DatasetSize, generate_dataset
 from tillworks.session import build_session
@@ -37,7 +38,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    inputs = load_retail(spark, args.root)
+    inputs = load_retail(spark, args.root, [ISO_TIME, *args.date_format])
     filters = Filters(args.start, args.end, args.store, args.category, args.channel)
     return in_reading_order(Dashboard(inputs.sales, inputs.products, filters).panels(inputs.inventory))
 
@@ -85,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
         dashboard.add_argument(f"--{bound}", type=date.fromisoformat, metavar="YYYY-MM-DD")
     for facet in FACETS:
         dashboard.add_argument(f"--{facet}")
+    dashboard.add_argument(
+        "--date-format", action="append", default=[], help="a further way to write sale dates, such as yyyy-MM-dd"
+    )
 
     query = command("query", _query, "run one query on a folder of tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -71,6 +71,11 @@ def filter_choices(sales: DataFrame, filters: Filters) -> DataFrame:
     return filter_channel(filter_category(filter_store(sales, filters.store), filters.category), filters.channel)
 
 
+def filter_sales(sales: DataFrame, filters: Filters) -> DataFrame:
+    """Apply a whole selection to lines that are already enriched."""
+    return filter_choices(filter_date_range(sales, filters.start, filters.end), filters)
+
+
 def filter_options(sales: DataFrame, filters: Filters) -> DataFrame:
     """The values on offer per facet, sorted and numbered. Each facet sees only the choices before it.
 

@@ -1,11 +1,13 @@
 """Where the dashboard's three CSV inputs are, and how they are read."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.dashboard.prepare import enrich_sales, prepare_sales
+from tillworks.functions.times import ISO_TIME
 from tillworks.schemas import REPORT_INVENTORY, REPORT_PRODUCTS, REPORT_SALES
 from tillworks.sources.csv_tables import read_first_existing, write_csv
 
@@ -29,8 +31,10 @@ class DashboardInputs(NamedTuple):
         return enrich_sales(self.sales, self.products)
 
 
-def load_retail(spark: SparkSession, root: str, sales_types: StructType = REPORT_SALES) -> DashboardInputs:
-    """Read each input from the first of its paths that exists under ``root``."""
+def load_retail(
+    spark: SparkSession, root: str, date_formats: Sequence[str] = (ISO_TIME,), sales_types: StructType = REPORT_SALES
+) -> DashboardInputs:
+    """Read each input from the first of its paths that exists under ``root``; the error lists all of them."""
 
     def read(name: str, types: StructType) -> DataFrame:
         return read_first_existing(spark, [f"{root}/{path}" for path in INPUT_PATHS[name]], types)
@@ -38,7 +42,7 @@ def load_retail(spark: SparkSession, root: str, sales_types: StructType = REPORT
     return DashboardInputs(
         products=read("products", REPORT_PRODUCTS),
         inventory=read("inventory", REPORT_INVENTORY),
-        sales=prepare_sales(read("sales", sales_types)),
+        sales=prepare_sales(read("sales", sales_types), date_formats),
     )
 
 

@@ -71,12 +71,14 @@ def enrich_sales(
 def weigh_sales(sales: DataFrame, products: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """``enrich_sales`` for aggregates: a line that would be repeated carries a weight instead.
 
-    An id that is frequent among both lines and catalog rows then cannot multiply the rows to aggregate.
+    An id that is frequent among both lines and catalog rows then cannot multiply the rows to aggregate. Without
+    attributes, only the catalog's few repeated ids are joined.
     """
     catalog = _catalog_for(sales, products, attributes)
     if catalog is None:
         return sales
-    return _join_catalog(sales, catalog.groupBy(*catalog.columns).agg(F.count("*").alias(_WEIGHT)))
+    weights = catalog.groupBy(*catalog.columns).agg(F.count("*").alias(_WEIGHT))
+    return _join_catalog(sales, weights if len(catalog.columns) > 1 else weights.where(F.col(_WEIGHT) > 1))
 
 
 def weighted(sales: DataFrame, amount: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.dashboard import charts, kpis
 from tillworks.dashboard.filters import Filters, filter_choices, filter_date_range, filter_options
 from tillworks.dashboard.prepare import enrich_sales, prepare_sales, weigh_sales
+from tillworks.functions.labels import ALL
 from tillworks.functions.times import to_day
 from tillworks.operators.frames import append_rows, select_existing
 
@@ -84,6 +85,8 @@ class Dashboard:
 
     @cached_property
     def _selected(self) -> DataFrame:
+        if self.filters.category in (None, ALL):
+            return filter_choices(weigh_sales(self._in_period, self.products), self.filters)
         return filter_choices(self._categorized, self.filters)
 
     @cached_property

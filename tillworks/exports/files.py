@@ -68,9 +68,10 @@ def _is_well_formed() -> Column:
 
 
 def _first_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each file's header, which is its first line that is not empty."""
-    first = first_per_key(lines, key, [F.col("line_text") == "", "line_no"])
-    columns = F.transform(split_fields("line_text"), unquote).alias("columns")
+    """Each file's header, its first line that is not empty. A file of empty lines is listed without columns."""
+    is_empty = F.col("line_text") == ""
+    first = first_per_key(lines, key, [is_empty, "line_no"])
+    columns = F.when(~is_empty, F.transform(split_fields("line_text"), unquote)).alias("columns")
     return first.select(*key, F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text"), columns)
 
 

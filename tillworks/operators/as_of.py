@@ -14,13 +14,14 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], at: str,
     time. ``rows`` is read twice. Repeated history rows multiply nothing.
     """
     values = [since, *[name for name in history.columns if name not in (*key, since)]]
-    known = history.select(*key, F.col(since).alias(at), F.struct(*values).alias("_known"))
+    known = history.withColumn(at, F.col(since))
     asked = rows.select(*key, at, F.lit(True).alias("_asked"))
+    latest = F.last(F.when(F.isnotnull(since), F.struct(*values)), ignorenulls=True)
     answers = (
         known.unionByName(asked, allowMissingColumns=True)
         .groupBy(*key, at)
-        .agg(F.max("_known").alias("_known"), F.max("_asked").alias("_asked"))
-        .withColumn("_known", F.last("_known", ignorenulls=True).over(Window.partitionBy(*key).orderBy(at)))
+        .agg(*[F.max_by(name, since).alias(name) for name in values], F.max("_asked").alias("_asked"))
+        .withColumn("_known", latest.over(Window.partitionBy(*key).orderBy(at)))
         .where(F.col("_asked") & F.col("_known").isNotNull())
         .select(*key, at, "_known.*")
     )

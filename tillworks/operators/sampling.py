@@ -20,43 +20,47 @@ RANKED_ROWS = 100_000
 _HISTOGRAM_BITS = 13
 
 
-def _histogram(frame: DataFrame, ticket: Column, start: int, shift: int) -> list[tuple[int, int]]:
-    """The first ticket and row count of each of the 8,192 stretches of ``2 ** shift`` tickets from ``start``."""
-    within = frame.where(ticket.between(start, start + (1 << shift + _HISTOGRAM_BITS) - 1))
-    stretches = within.groupBy(F.shiftright(ticket, shift)).count().collect()
-    return sorted((stretch << shift, rows) for stretch, rows in stretches)
-
-
 def _lowest_tickets(
-    frame: DataFrame, size_for: Callable[[int], int], key: Sequence[str], seed: int
+    frame: DataFrame, eligible: Column, size_for: Callable[[int], int], key: Sequence[str], seed: int
 ) -> DataFrame:
     ticket = Draws(key, seed).bits("sample")
+
+    def holding(start: int, width: int) -> DataFrame:
+        # The ticket is tested first, since it is cheap and rules out most rows.
+        return frame.where(ticket.between(start, start + width - 1) & eligible)
+
+    def histogram(start: int, shift: int) -> list[tuple[int, int]]:
+        """The first ticket and the rows of each of the 8,192 stretches of ``2 ** shift`` tickets from ``start``."""
+        stretches = holding(start, 1 << (shift + _HISTOGRAM_BITS)).groupBy(F.shiftright(ticket, shift)).count()
+        return sorted((stretch << shift, rows) for stretch, rows in stretches.collect())
+
     shift = DRAW_BITS - _HISTOGRAM_BITS
-    histogram = _histogram(frame, ticket, 0, shift)
-    population = sum(rows for _, rows in histogram)
+    stretches = histogram(0, shift)
+    population = sum(rows for _, rows in stretches)
     missing = size_for(population)
     if not 0 <= missing <= population:
         raise ValueError(f"Cannot sample {missing} of {population} rows")
     if missing == 0:
         return frame.limit(0)
     while True:
-        for start, rows in histogram:
+        for start, rows in stretches:
             if rows >= missing:
                 break
             missing -= rows
         if rows <= RANKED_ROWS or shift == 0:
-            break
+            return holding(0, start).unionByName(holding(start, 1 << shift).orderBy(ticket, *key).limit(missing))
         shift -= _HISTOGRAM_BITS
-        histogram = _histogram(frame, ticket, start, shift)
-    last = frame.where(ticket.between(start, start + (1 << shift) - 1)).orderBy(ticket, *key).limit(missing)
-    return frame.where(ticket < start).unionByName(last)
+        stretches = histogram(start, shift)
 
 
 def sample_exact(frame: DataFrame, n: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows, each equally likely. ``key`` must identify a row."""
-    return _lowest_tickets(frame, lambda population: n, key, seed)
+    return _lowest_tickets(frame, F.lit(True), lambda population: n, key, seed)
 
 
-def sample_share(frame: DataFrame, share: float, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly that share of the rows, rounded down, each equally likely. ``key`` must identify a row."""
-    return _lowest_tickets(frame, lambda population: math.floor(population * Fraction(str(share))), key, seed)
+def sample_share(
+    frame: DataFrame, share: float, key: Sequence[str], seed: int = DEFAULT_SEED, among: Column | None = None
+) -> DataFrame:
+    """Exactly that share, rounded down, of all rows or of those that meet ``among``. ``key`` must identify a row."""
+    eligible = F.lit(True) if among is None else among
+    return _lowest_tickets(frame, eligible, lambda population: math.floor(population * Fraction(str(share))), key, seed)

@@ -11,10 +11,11 @@ from tillworks.functions.fields import null_if_missing, parse_integer
 from tillworks.functions.times import ISO_TIME
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.storage import first_existing
+from tillworks.sources.storage import first_existing, total_bytes
 
 # A file whose values may hold line breaks is read by one task, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 2_000_000
+LARGE_FILE_BYTES = 512 * 2**20
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -54,22 +55,23 @@ def infer_types(text: DataFrame) -> StructType:
     return schema_of(**{name: kinds[found] for name, found in zip(text.columns, widest)})
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: StructType | None = None,
-    *,
-    verbatim: bool = False,
-    multiline: bool = True,
-) -> DataFrame:
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and may be cut at any line because no quoted value spans two."""
+    if total_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return False
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, types: StructType | None = None, *, verbatim: bool = False) -> DataFrame:
     """Read a CSV table and type its columns by name, wherever they stand.
 
-    Columns that ``types`` does not name stay text, and values that do not fit their type become null.
-    Without ``types``, an extra pass infers them. Empty text, NA, N/A, null and NaN are read as null unless
-    ``verbatim`` is set. Turn ``multiline`` off to split a single large file without line breaks in values
-    over many tasks.
+    Columns that ``types`` does not name stay text, and values that do not fit their type become null. Without
+    ``types``, an extra pass infers them. Empty text, NA, N/A, null and NaN are read as null unless ``verbatim``.
     """
-    text = spark.read.csv(path, multiLine=multiline, nullValue=_NEVER_WRITTEN, enforceSchema=False, **_DIALECT)
+    whole_files = not _can_split(spark, path)
+    text = spark.read.csv(path, multiLine=whole_files, nullValue=_NEVER_WRITTEN, enforceSchema=False, **_DIALECT)
     if not verbatim:
         text = text.select(*[null_if_missing(_named(name)).alias(name) for name in text.columns])
     wanted = {field.name: field.dataType for field in (infer_types(text) if types is None else types)}
@@ -77,10 +79,10 @@ def read_csv(
 
 
 def read_first_existing(
-    spark: SparkSession, paths: Sequence[str], types: StructType | None = None, **options: bool
+    spark: SparkSession, paths: Sequence[str], types: StructType | None = None, *, verbatim: bool = False
 ) -> DataFrame:
     """Read the first of the paths that exists, and only that one, as ``read_csv`` does."""
-    return read_csv(spark, first_existing(spark, paths), types, **options)
+    return read_csv(spark, first_existing(spark, paths), types, verbatim=verbatim)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:

@@ -28,6 +28,12 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     raise FileNotFoundError(f"No input at any of: {', '.join(paths)}")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

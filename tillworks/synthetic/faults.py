@@ -73,7 +73,7 @@ class Injector:
         orders = _tracked(orders)
         placed_at = parse_time("order_time")
         share = self._share("duplicate_order", rate)
-        repeated = sample_share(orders.where(placed_at.isNotNull()), share, self.key, self.seed)
+        repeated = sample_share(orders, share, self.key, self.seed, among=placed_at.isNotNull())
         later = shift_time(placed_at, self._draws.integer("delay", *DELAY_MINUTES), "MINUTE")
         copies = repeated.withColumns(
             {"order_time": format_time(later), FAULTS: F.array_append(FAULTS, "duplicate_order")}
