@@ -7,16 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillworks.campaigns.scopes import with_scope
 from tillworks.cleaning.orders import dedup_orders, paid_orders
 from tillworks.models import queries
+from tillworks.models.elasticity import fit_elasticity
 from tillworks.models.forecast import backtest_demand
 from tillworks.models.returns import score_returns
 from tillworks.models.segments import segment_products
 from tillworks.models.uplift import estimate_uplift
 from tillworks.operators.frames import overwrite_where
-from tillworks.schemas import CAMPAIGN_PLAN
+from tillworks.schemas import CAMPAIGN_PLAN, PRODUCTS_RAW
 from tillworks.sources.tables import read_tables
 from tillworks.sql_statements import load_statement
 
@@ -80,6 +81,23 @@ def test_uplift_recovers_planted_effects_despite_weekdays_trend_and_overlap(spar
         assert row.extra_units_low < row.actual_units * (1 - 1 / lift) < row.extra_units_high
 
 
+def test_elasticity_comes_from_the_least_squares_line(spark):
+    points, qty = [0, 0, 10, 25, 25, 12.5], [1, 2, 2, 5, 3, 12]
+    rows = [("fitted", *order) for order in zip(points, qty)] + [("fitted", None, 9), ("fitted", 5, 13)]
+    rows += [("one discount", 10, 1), ("one discount", 10, 2), ("through zero", 10, 1), ("through zero", 30, 3)]
+    orders = frame(spark, "product_id string, discount_pct decimal(5,2), qty int", rows)
+    products = frame(spark, PRODUCTS_RAW, [{"product_id": name, "category": name} for name in {row[0] for row in rows}])
+    slope, intercept = map(float, np.polyfit(np.array(points) / 100, qty, 1))
+    assert_same_rows(
+        fit_elasticity(orders, products).collect(),
+        [
+            ("fitted", 6, intercept, slope, slope / intercept),
+            ("one discount", 2, None, None, None),
+            ("through zero", 2, 0.0, 10.0, None),
+        ],
+    )
+
+
 def log_loss(returned, probability) -> float:
     return -np.log(np.where(returned, probability, 1 - probability)).mean()
 

@@ -1,17 +1,17 @@
--- uses: pair_demand, campaign_pairs
--- Sums are floating point here, so they are rounded before they are compared with a limit.
-WITH offers AS (
-    SELECT campaign_id, c.promo_budget_aed, level, base_price_aed, unit_cost_aed,
-           sold * campaign_days * (100 + 1.5 * level) / (100 * history_days) AS units,
+-- uses: campaign_offers
+WITH trials AS (
+    SELECT campaign_id, c.promo_budget_aed, level, base_price_aed, unit_cost_aed, scale,
+           sold * campaign_days * (100 + 1.5 * level) AS volume,
            round(base_price_aed * (100 - level) * 0.01, 2) AS price
     FROM (SELECT *, unnest([5, 10, 15, 20, 25, 30]) AS level FROM campaign_plan) c
-    LEFT JOIN (SELECT * FROM pair_demand JOIN campaign_pairs USING (product_id, store_id)) USING (campaign_id)
+    LEFT JOIN campaign_offers USING (campaign_id)
 ), totals AS (
-    SELECT campaign_id, level AS points, coalesce(sum(units * price), 0) AS revenue_aed,
-           coalesce(sum(units * (base_price_aed - price)), 0) AS spend_aed,
-           sum(units * (price - unit_cost_aed)) / nullif(sum(units * price) FILTER (unit_cost_aed IS NOT NULL), 0)
-               AS margin,
-           round(spend_aed, 7) <= promo_budget_aed AND coalesce(round(margin, 12) >= 0.10, false) AS feasible
-    FROM offers GROUP BY campaign_id, level, promo_budget_aed
+    SELECT campaign_id, level AS points,
+           coalesce(sum(volume * price) / scale, 0) AS revenue_aed,
+           coalesce(sum(volume * (base_price_aed - price)) / scale, 0) AS spend_aed,
+           sum(volume * (price - unit_cost_aed))
+               / nullif(sum(volume * price) FILTER (unit_cost_aed IS NOT NULL), 0) AS margin,
+           spend_aed <= promo_budget_aed AND coalesce(margin >= 0.10, false) AS feasible
+    FROM trials GROUP BY campaign_id, level, promo_budget_aed, scale
 )
 SELECT *, feasible AND points = max(points) OVER (PARTITION BY campaign_id, feasible) AS is_deepest FROM totals

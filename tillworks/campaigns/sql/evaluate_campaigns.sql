@@ -1,16 +1,16 @@
--- uses: project_campaigns, current_stock
--- Sums are floating point here, so they are rounded before they are compared with a limit.
-WITH totals AS (
-    SELECT campaign_id, promo_budget_aed, coalesce(sum(p.units), 0) AS units,
-           coalesce(sum(p.revenue_aed), 0) AS revenue_aed, coalesce(sum(p.spend_aed), 0) AS spend_aed,
-           sum(profit_aed) / nullif(sum(p.revenue_aed) FILTER (profit_aed IS NOT NULL), 0) AS margin,
-           sum(greatest(p.units - stock_on_hand, 0)) AS short_units,
-           count(p.units) - count(stock_on_hand) AS unknown_stock_pairs
-    FROM campaign_plan
-    LEFT JOIN project_campaigns p USING (campaign_id)
-    LEFT JOIN current_stock USING (product_id, store_id)
-    GROUP BY campaign_id, promo_budget_aed
-)
-SELECT * EXCLUDE (promo_budget_aed), round(spend_aed, 7) <= promo_budget_aed AS budget_ok,
-       coalesce(round(margin, 12) >= 0.10, false) AS margin_ok, short_units = 0 AS stock_ok
-FROM totals
+-- uses: campaign_offers, current_stock
+SELECT campaign_id,
+       coalesce(sum(volume) / scale, 0) AS units,
+       coalesce(sum(volume * price) / scale, 0) AS revenue_aed,
+       coalesce(sum(volume * (base_price_aed - price)) / scale, 0) AS spend_aed,
+       sum(volume * (price - unit_cost_aed))
+           / nullif(sum(volume * price) FILTER (unit_cost_aed IS NOT NULL), 0) AS margin,
+       coalesce(sum(greatest(volume - stock_on_hand * scale, 0)) / scale, 0) AS short_units,
+       count(volume) - count(stock_on_hand) AS unknown_stock_pairs,
+       spend_aed <= c.promo_budget_aed AS budget_ok,
+       coalesce(margin >= 0.10, false) AS margin_ok,
+       short_units = 0 AS stock_ok
+FROM campaign_plan c
+LEFT JOIN campaign_offers USING (campaign_id)
+LEFT JOIN current_stock USING (product_id, store_id)
+GROUP BY campaign_id, c.promo_budget_aed, scale

@@ -1,8 +1,5 @@
--- uses: pair_demand, campaign_pairs
-SELECT campaign_id, product_id, store_id, units, price::DOUBLE AS price_aed, units * price AS revenue_aed,
-       units * (base_price_aed - price) AS spend_aed, units * (price - unit_cost_aed) AS profit_aed
-FROM (
-    SELECT *, sold * campaign_days * (100 + 1.5 * points) / (100 * history_days) AS units,
-           round(base_price_aed * (100 - points) * 0.01, 2) AS price
-    FROM pair_demand JOIN campaign_pairs USING (product_id, store_id)
-)
+-- uses: campaign_offers
+SELECT campaign_id, product_id, store_id, volume / scale AS units, price::DOUBLE AS price_aed,
+       volume * price / scale AS revenue_aed, volume * (base_price_aed - price) / scale AS spend_aed,
+       volume * (price - unit_cost_aed) / scale AS profit_aed
+FROM campaign_offers

@@ -12,7 +12,7 @@ from tillworks.functions.amounts import discounted_price, or_zero, ratio, total
 from tillworks.functions.labels import ALL, fold, payment_status
 from tillworks.functions.times import minutes_between, parse_time
 from tillworks.operators.frames import append_rows
-from tillworks.schemas import TEXT
+from tillworks.operators.groups import with_group_totals
 
 # The fields in which the copies of an order should agree.
 ORDER_FIELDS = [
@@ -83,22 +83,21 @@ def duplicate_conflicts(sales: DataFrame) -> DataFrame:
     """Per repeated order: its copies, the minutes between the valid ones, and the fields that disagree."""
 
     def disagrees(name: str) -> Column:
-        # Text is compared by its 64-bit hash: a fixed-width value lets Spark aggregate without sorting the feed.
-        value = F.xxhash64(name) if sales.schema[name].dataType == TEXT else F.col(name)
-        return (F.min(value) != F.max(value)) | F.count(name).between(1, F.count("*") - 1)
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
+    repeated = F.col("copies") > 1
     valid_copies = F.count("placed_at")
     span = minutes_between(F.min("placed_at"), F.max("placed_at"))
     return (
-        sales.withColumn("placed_at", parse_time("order_time"))
-        .groupBy("order_id")
+        with_group_totals(sales, ["order_id"], {"copies": F.count("*")}, having=repeated, spread_by=["row_id"])
+        .where(repeated)
+        .withColumn("placed_at", parse_time("order_time"))
+        .groupBy("order_id", "copies")
         .agg(
-            F.count("*").alias("copies"),
             valid_copies.alias("valid_copies"),
             F.when(valid_copies > 1, span).alias("minutes_apart"),
             F.concat_ws(",", *[F.when(disagrees(name), name) for name in ORDER_FIELDS]).alias("conflicts"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

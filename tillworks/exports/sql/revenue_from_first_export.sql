@@ -14,12 +14,12 @@ WITH chosen AS (
     SELECT folder, file_name, revenue_basis, count(cells) AS line_count,
            if(has_ids, count(DISTINCT cells[list_position(names, 'sale_id')]), count(cells)) AS orders,
            coalesce(sum(numbers[list_position(names, nullif(revenue_basis, 'none'))]
-                        * if(revenue_basis = 'revenue_aed', 1, numbers[list_position(names, 'quantity')])), 0)
-                            AS revenue_aed,
-           coalesce(sum(numbers[list_position(names, 'gross_profit_aed')]), 0) AS gross_profit_aed
+                        * if(revenue_basis = 'revenue_aed', 1, numbers[list_position(names, 'quantity')])), 0)::DOUBLE
+               AS revenue_aed,
+           coalesce(sum(numbers[list_position(names, 'gross_profit_aed')]), 0)::DOUBLE AS gross_profit_aed
     FROM chosen LEFT JOIN (
-        SELECT *, [if(regexp_full_match(cell, '-?\d+(\.\d+)?'), try_cast(cell AS DOUBLE), NULL) FOR cell IN cells]
-                   AS numbers
+        SELECT *, [if(regexp_full_match(cell, '-?\d+(\.\d+)?'), try_cast(cell AS DECIMAL(19, 4)), NULL)
+                   FOR cell IN cells] AS numbers
         FROM export_records
     ) USING (folder, file_name)
     GROUP BY folder, file_name, revenue_basis, has_ids

@@ -71,7 +71,7 @@ def basket_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     )
     all_baskets = items.agg(F.count_distinct("sale_id")).scalar()
     popularity = lookup_table(items.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-    confidence = F.col("count") / F.col("baskets_a")
+    shared, with_a = F.col("count").cast("double"), F.col("baskets_a").cast("double")
     return (
         _shared_baskets(items, min_baskets)
         .where(F.col("count") >= min_baskets)
@@ -80,7 +80,7 @@ def basket_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
         .select(
             *_PAIR,
             F.col("count").alias("baskets"),
-            confidence.alias("confidence"),
-            (confidence * all_baskets / F.col("baskets_b")).alias("lift"),
+            (shared / with_a).alias("confidence"),
+            (shared * all_baskets / (with_a * F.col("baskets_b"))).alias("lift"),
         )
     )

@@ -9,13 +9,12 @@ from tillworks.inventory.demand import Demand
 from tillworks.schemas import PAIR
 
 
-def stock_risk(stock: DataFrame, demand: Demand) -> DataFrame:
-    """Days of cover per pair, and two reasons for concern: stock at the reorder point, and too little of it to
-    last until a delivery."""
+def _assessed(stock: DataFrame, demand: Demand) -> DataFrame:
+    """Pairs with their two risk drivers. ``shortfall`` is the lead time's demand beyond the stock, in exact whole
+    numbers because it is multiplied by the days of history."""
     sold = or_zero("sold_units")
     stock_days = F.col("stock_on_hand").cast("long") * demand.days
-    at_reorder_point = F.col("stock_on_hand") <= F.col("reorder_point")
-    cover_below_lead = (sold > 0) & (stock_days < sold * F.col("lead_time_days"))
+    shortfall = sold * F.col("lead_time_days") - stock_days
     return stock.join(demand.pairs, PAIR, "left").select(
         *PAIR,
         "stock_on_hand",
@@ -23,27 +22,34 @@ def stock_risk(stock: DataFrame, demand: Demand) -> DataFrame:
         "lead_time_days",
         (sold / demand.days).alias("daily_demand"),
         F.when(sold > 0, ratio(stock_days, sold)).alias("days_of_cover"),
-        at_reorder_point.alias("at_reorder_point"),
-        cover_below_lead.alias("cover_below_lead"),
-        (at_reorder_point | cover_below_lead).alias("at_risk"),
+        (F.col("stock_on_hand") <= F.col("reorder_point")).alias("at_reorder_point"),
+        ((sold > 0) & (shortfall > 0)).alias("cover_below_lead"),
+        shortfall.alias("shortfall"),
     )
 
 
-def risk_drivers(risk: DataFrame, products: DataFrame) -> DataFrame:
+def stock_risk(stock: DataFrame, demand: Demand) -> DataFrame:
+    """Days of cover per pair, and two reasons for concern: stock at the reorder point, and too little of it to
+    last until a delivery."""
+    at_risk = F.col("at_reorder_point") | F.col("cover_below_lead")
+    return _assessed(stock, demand).drop("shortfall").withColumn("at_risk", at_risk)
+
+
+def risk_drivers(stock: DataFrame, demand: Demand, products: DataFrame) -> DataFrame:
     """``stock_risk`` per store and category: how many pairs are at risk for which reason, and the demand, in units
     and at list price, that would go unmet if all were reordered today."""
     low, slow = F.col("at_reorder_point"), F.col("cover_below_lead")
-    unmet = F.when(slow, F.col("daily_demand") * F.col("lead_time_days") - F.col("stock_on_hand"))
+    unmet, days = F.when(slow, F.col("shortfall")), F.lit(demand.days)
     return (
-        with_product(risk, products, "category", "base_price_aed")
+        with_product(_assessed(stock, demand), products, "category", "base_price_aed")
         .groupBy("store_id", "category")
         .agg(
             F.count("*").alias("pairs"),
             F.count_if(low & ~slow).alias("only_at_reorder_point"),
             F.count_if(slow & ~low).alias("only_cover_below_lead"),
             F.count_if(low & slow).alias("both_drivers"),
-            total(unmet).alias("units_at_risk"),
-            total(unmet * F.col("base_price_aed")).alias("revenue_at_risk_aed"),
+            ratio(total(unmet), days).alias("units_at_risk"),
+            ratio(total(unmet * F.col("base_price_aed")), days).alias("revenue_at_risk_aed"),
         )
     )
 

@@ -18,7 +18,8 @@ def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stock risk lies: its drivers and the revenue at stake per store and category."""
-    return position.risk_drivers(stock_risk(spark, data_dir), read_table(spark, data_dir, "products_raw"))
+    snapshots, sales, products = read_tables(spark, data_dir, "inventory_snapshot", "sales_raw", "products_raw")
+    return position.risk_drivers(current_stock(snapshots), measure_demand(paid_orders(sales)), products)
 
 
 def review_reorder_points(

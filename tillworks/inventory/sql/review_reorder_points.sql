@@ -7,7 +7,8 @@ WITH calendar AS (
     LEFT JOIN paid_orders USING (product_id, store_id, order_day)
     GROUP BY ALL
 )
-SELECT product_id, store_id, avg(units) AS daily_demand, stddev_pop(units) AS daily_deviation, reorder_point,
+SELECT product_id, store_id, sum(units) / count(*) AS daily_demand,
+       sqrt(count(*) * sum(units * units) - sum(units) * sum(units)) / count(*) AS daily_deviation, reorder_point,
        greatest(ceil(daily_demand * lead_time_days + 1.6448536269514715 * daily_deviation * sqrt(lead_time_days)),
            0)::BIGINT
            AS needed_reorder_point,
