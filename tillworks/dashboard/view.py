@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.dashboard import charts, kpis
-from tillworks.dashboard.filters import Filters, filter_choices, filter_date_range, filter_options
+from tillworks.dashboard.filters import FACETS, Filters, filter_choices, filter_date_range, filter_options
 from tillworks.dashboard.prepare import enrich_sales, prepare_sales, weigh_sales
 from tillworks.functions.labels import ALL
 from tillworks.functions.times import to_day
@@ -34,7 +34,8 @@ class Dashboard:
 
     def options(self) -> DataFrame:
         """The stores, categories and channels on offer."""
-        return filter_options(self._categorized, self.filters)
+        combinations = select_existing(self._in_period, ["product_id", *FACETS.values()]).distinct()
+        return filter_options(weigh_sales(combinations, self.products, ["category"]), self.filters)
 
     def kpis(self) -> DataFrame:
         """The headline figures."""

@@ -2,20 +2,26 @@
 
 In each pass every node merges into whichever of itself and its neighbours has the lowest hash. That removes
 a fixed share of the nodes on average, whatever the graph's shape, so even a long chain takes a logarithmic
-number of passes, and each pass works only on the links that are left.
+number of passes, and each pass works only on the links that are left. The first pass goes by the nodes' own
+order instead, which collapses at once a star of any size around its lowest node.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.sources.scratch import checkpoint, loop_checkpoint
 
 
-def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    """For each linked ``node``, the ``target`` that it merges into."""
-    a, b = (F.struct(F.xxhash64(end, F.lit(salt)).alias("draw"), F.col(end).alias("id")) for end in "ab")
+def _merge_targets(links: DataFrame, number: int) -> DataFrame:
+    """For each linked ``node``, the ``target`` that it merges into in the pass of that number."""
+
+    def ranked(end: str) -> Column:
+        draw = F.lit(0) if number == 1 else F.xxhash64(end, F.lit(number))
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    a, b = ranked("a"), ranked("b")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["id"].alias("target"))
 

@@ -1,5 +1,6 @@
 """From raw orders to the executives' figures, in stages that a restart does not repeat."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,14 @@ from tillworks.operators.frames import append_rows
 from tillworks.sources.storage import exists, touch
 from tillworks.sources.tables import read_table, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def _stage(spark: SparkSession, run_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The stage's stored table. It is built unless an earlier attempt at this run got to the end of it."""
     finished = f"{run_dir}/_finished/{name}"
     if exists(spark, finished):
+        _log.info("Stage %s is already finished in %s", name, run_dir)
         return read_table(spark, run_dir, name)
     stored = write_table(build(), run_dir, name)
     touch(spark, finished)

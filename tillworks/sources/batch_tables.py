@@ -5,6 +5,7 @@ recorded batches only. A job that stops halfway therefore leaves the table as it
 delivered again is skipped. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -18,6 +19,8 @@ from tillworks.operators.groups import first_per_key
 from tillworks.schemas import INT
 from tillworks.sources.storage import last_name, touch
 
+_log = logging.getLogger(__name__)
+
 _COMPACTION = "~compaction-"
 _DIGITS = 10
 
@@ -58,6 +61,7 @@ class BatchTable:
             version = self._live_versions().stop
             rows.to(self.schema).write.mode("overwrite").parquet(self._path(version))
             touch(self.spark, f"{self.folder}/_applied/{version:0{_DIGITS}d}-{quote(batch, safe='')}")
+            _log.info("Batch %s is version %d of %s", batch, version, self.folder)
 
     def write_unseen(self, batch: str, rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
         """Add the rows whose key no earlier batch had, and return them, also if the batch is already applied.
