@@ -54,6 +54,14 @@ def test_the_forecast_never_sees_the_week_it_forecasts(spark, awkward_dir):
     assert before == after and all(row[-1] >= 0 for row in before)
 
 
+def test_one_misdated_order_does_not_bend_the_forecast(spark):
+    days = [date(1999, 1, 1)] + [date(2025, 11, 3) + timedelta(days=day) for day in range(42)]
+    rows = [(f"S{store}", "A", "App", "Toys", day, 10) for day in days for store in range(1 if day.year < 2025 else 5)]
+    schema = "store_id string, city string, channel string, category string, order_day date, qty int"
+    forecast = backtest_demand(frame(spark, schema, rows), frame(spark, CAMPAIGN_PLAN, []))
+    assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 35)
+
+
 def test_uplift_recovers_planted_effects_despite_weekdays_trend_and_overlap(spark):
     rng, first = np.random.default_rng(1), date(2025, 11, 3)
     planted = {"strong": ("A", 10, 19, 1.5), "overlapping": ("All", 15, 24, 1.2), "useless": ("B", 33, 41, 1.0)}

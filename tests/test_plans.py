@@ -99,8 +99,10 @@ def test_the_commands_lead_from_generated_data_to_the_dashboard(spark, tmp_path)
     assert {panel for panel, _ in page} == {"kpi", "daily", "category", "top_product", "stock_store", "stock_category"}
 
 
-def test_any_query_runs_from_the_command_line(spark, small_dir, capsys):
+def test_any_query_runs_from_the_command_line(spark, small_dir, capsys, tmp_path):
     cli.main(["query", "stock_by_store", small_dir])
     assert "on_hand_units" in capsys.readouterr().out
+    cli.main(["query", "clean_inventory", small_dir, "--save-to", str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == {"inventory.parquet", "result.csv"}
     with pytest.raises(SystemExit):
         cli.main(["query", "read_table", small_dir])

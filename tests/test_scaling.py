@@ -73,6 +73,12 @@ def test_wildcards_grids_and_ranges_need_neither_nested_loops_nor_python(spark,
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(QUERIES[name](spark, small_dir)))
 
 
+def test_a_pass_over_generated_orders_joins_only_the_dimensions_it_uses(spark, small_dir, plan_of):
+    orders = QUERIES["generate_orders"](spark, small_dir)
+    assert "Join" not in plan_of(orders.select("order_id", "order_time"))
+    assert plan_of(orders).count("BroadcastHashJoin") == 2
+
+
 def test_a_best_sellers_rows_are_split_when_the_catalog_is_shuffled(spark, skewed, settings):
     settings(
         {

@@ -44,7 +44,9 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    folders = {name: args.save_to for name in ("out_dir", "run_dir") if name in inspect.signature(query).parameters}
+    return query(spark, args.data_dir, **folders)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of tables")
 
     for report in (dashboard, query):
-        report.add_argument("--save-to", metavar="FOLDER", help="write all rows to FOLDER/result.csv")
+        report.add_argument("--save-to", metavar="FOLDER", help="write result.csv, and any stored tables, to FOLDER")
     return parser
 
 

@@ -19,9 +19,11 @@ def _numbered(dimension: DataFrame) -> tuple[DataFrame, int]:
 
 
 def with_random_member(rows: DataFrame, dimension: DataFrame, draws: Draws, tag: str) -> DataFrame:
-    """Add the columns of one uniformly drawn member of the dimension. An empty dimension leaves no rows."""
+    """Add the columns of one uniformly drawn member of the dimension; they are null if it is empty."""
     members, last = _numbered(dimension)
-    return rows.withColumn("_member", draws.integer(tag, 1, last)).join(members, "_member").drop("_member")
+    # Knowing the numbers to be distinct, Spark leaves this join out of passes that use none of its columns.
+    distinct = members.dropDuplicates(["_member"])
+    return rows.withColumn("_member", draws.integer(tag, 1, last)).join(distinct, "_member", "left").drop("_member")
 
 
 def with_every_member(rows: DataFrame, dimension: DataFrame) -> DataFrame:
