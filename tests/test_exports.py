@@ -30,7 +30,7 @@ def test_long_exports_are_restored_in_parts_without_changing_a_line(spark, awkwa
     monkeypatch.setattr(files, "LINES_PER_PART", 3)
     result = queries.read_sales_exports(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, load_statement("read_sales_exports"), awkward_dir)
-    assert len(list(tmp_path.glob("exports/folder=north/*clean*/part=*"))) == 5
+    assert sum("folder=north" in path and "sales_clean" in path for path in result.inputFiles()) == 5
     quarantine = read_csv(spark, str(tmp_path / "malformed_lines.csv"), schema_of(), verbatim=True)
     assert [text for (text,) in rows_of(quarantine, "line_text")] == [
         " ",

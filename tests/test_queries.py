@@ -12,7 +12,7 @@ from tillworks.sql_statements import has_statement, load_statement
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", filter(has_statement, QUERIES))
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
 def test_query_returns_what_its_statement_does(spark, small_dir, awkward_dir, empty_dir, name):
     def compare(data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), load_statement(name), data_dir)

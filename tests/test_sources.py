@@ -78,6 +78,15 @@ def test_writing_again_replaces_a_table_and_spares_its_neighbours(spark, tmp_pat
     assert (folder / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("someone_elses", ["numbers.csv", "numbers.csv/prices.txt"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, someone_elses):
+    (tmp_path / someone_elses).parent.mkdir(exist_ok=True)
+    (tmp_path / someone_elses).write_text("keep")
+    with pytest.raises(FileExistsError, match="numbers.csv"):
+        write_csv(spark.range(2), str(tmp_path), "numbers")
+    assert (tmp_path / someone_elses).read_text() == "keep"
+
+
 def test_a_batch_takes_effect_once_and_only_when_complete(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS)
     table.write("2025/12-01", frame(spark, COUNTS, [("a", 1)]))

@@ -106,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         result = args.run(build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tillworks: {error}") from error
     if args.save_to:
         print(write_csv(result, args.save_to, "result"))

@@ -81,8 +81,8 @@ def read_archive(archive: DataFrame) -> Exports:
     return Exports(headers, archive.where(F.col("line_text") != ""), EXPORT, F.col("line_no") > F.col("header_no"))
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> str:
-    """Restore archived exports to files, and return the root to give to ``read_files``.
+def unpack_archive(archive: DataFrame, root: str) -> None:
+    """Restore archived exports to files in the new folder ``root``, for ``read_files``.
 
     A long export becomes several parts that each start with the header, so no task has to write all of it.
     """
@@ -95,7 +95,6 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
         .where(F.col("line_no") > F.col("header_no"))
         .select(*EXPORT, "part", "header_no", "header_text")
     )
-    root = f"{folder}/exports"
     (
         lines.union(repeated_headers)
         .repartition(*EXPORT, "part")
@@ -103,10 +102,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
         .sortWithinPartitions(*EXPORT, "part", "line_no")
         .drop("line_no")
         .write.partitionBy(*EXPORT, "part")
-        .mode("overwrite")
         .text(root)
     )
-    return root
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Jobs on the archive of branch exports, ``sales_csv_lines``, in a folder of tables.
 
-Files and reports go to ``out_dir``, or without one to a new folder in the shared scratch space.
+The exports are restored to files in the shared scratch space. Reports go there too unless ``out_dir`` is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,23 @@ from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_table
 
 
-def _unpacked(spark: SparkSession, data_dir: str, out_dir: str) -> Exports:
-    return read_files(spark, unpack_archive(read_table(spark, data_dir, "sales_csv_lines"), out_dir))
+def _unpacked(spark: SparkSession, data_dir: str) -> Exports:
+    root = scratch_folder(spark, "exports")
+    unpack_archive(read_table(spark, data_dir, "sales_csv_lines"), root)
+    return read_files(spark, root)
 
 
 def read_sales_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the exports and read them into one typed table. Malformed lines go to ``malformed_lines.csv``."""
-    out_dir = out_dir or scratch_folder(spark, "exports")
-    exports = _unpacked(spark, data_dir, out_dir)
-    write_csv(exports.malformed(), out_dir, "malformed_lines")
+    exports = _unpacked(spark, data_dir)
+    write_csv(exports.malformed(), out_dir or scratch_folder(spark, "reports"), "malformed_lines")
     return sales.typed_sales(exports)
 
 
 def revenue_from_first_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The KPIs that each branch's dashboard shows. Branches without a sales file go to ``missing_exports.csv``."""
-    out_dir = out_dir or scratch_folder(spark, "exports")
-    exports = _unpacked(spark, data_dir, out_dir)
-    write_csv(sales.folders_without_sales(exports), out_dir, "missing_exports")
+    exports = _unpacked(spark, data_dir)
+    write_csv(sales.folders_without_sales(exports), out_dir or scratch_folder(spark, "reports"), "missing_exports")
     return to_report(sales.branch_kpis(exports))
 
 

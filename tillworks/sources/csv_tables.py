@@ -11,7 +11,7 @@ from tillworks.functions.fields import null_if_missing, parse_integer
 from tillworks.functions.times import ISO_TIME
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.storage import first_existing, total_bytes
+from tillworks.sources.storage import first_existing, replaceable, total_bytes
 
 # A file whose values may hold line breaks is read by one task, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 2_000_000
@@ -92,7 +92,7 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     reads back unchanged, except that Spark's CSV reader can lose NUL characters.
     """
     frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).option("timestampNTZFormat", ISO_TIME).csv(
-        csv_path(folder, name),
+        replaceable(frame.sparkSession, csv_path(folder, name)),
         mode="overwrite",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

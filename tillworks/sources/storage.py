@@ -34,14 +34,28 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """The entries of a folder whose names match a glob pattern, sorted by name."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    matches = file_system.globStatus(location)
+    return file_system.globStatus(location) or []
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
+    matches = _matching(spark, folder, pattern)
     return matches[-1].getPath().getName() if matches else None
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, if it is free or holds only an earlier job's output. Overwriting must not take other files along."""
+    file_system, location = _locate(spark, path)
+    written = _matching(spark, path, "{part-*,_*,.*}")
+    if file_system.isFile(location) or len(written) < len(_matching(spark, path, "*")):
+        raise FileExistsError(f"{path} was not written by a Spark job and will not be replaced")
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its folders. Fails if the file is already there."""
     file_system, location = _locate(spark, path)

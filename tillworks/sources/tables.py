@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.schemas import RAW_TABLES, REPORT_TABLES
 from tillworks.sources.csv_tables import csv_path, read_csv
 from tillworks.sources.raw_feed import raw_paths, read_raw
-from tillworks.sources.storage import first_existing
+from tillworks.sources.storage import first_existing, replaceable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,5 +31,5 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a typed table in place of its earlier version, and return a scan of what was stored."""
-    frame.write.mode("overwrite").parquet(table_path(folder, name))
+    frame.write.mode("overwrite").parquet(replaceable(frame.sparkSession, table_path(folder, name)))
     return frame.sparkSession.read.schema(frame.schema).parquet(table_path(folder, name))
