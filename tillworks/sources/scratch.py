@@ -1,14 +1,17 @@
 """Intermediate results that outlive any executor, kept in the shared folder ``spark.checkpoint.dir``."""
 
+import contextlib
 import functools
 import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.cache
@@ -40,11 +43,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: slower to write, yet compressed, prunable and of a measured size."""
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def scratch_table(frame: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: slower to write, yet compressed, prunable and of a measured size.
+
+    With ``release_shuffles``, Spark drops the shuffle files behind the table as soon as it is written, instead of at
+    some later garbage collection. That frees the executors' disks for the next step of a job.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    with _releasing_shuffles(spark) if release_shuffles else contextlib.nullcontext():
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def loop_checkpoint(frame: DataFrame, iteration: int) -> DataFrame:

@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so they work on every file s
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,16 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().getPath()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, with its folders. Fails if the file is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(content))
