@@ -1,13 +1,13 @@
 """Largest-inner-product search by multiprobe p-stable hashing (Datar et al., 2004; Lv et al., 2007).
 
 The vectors are dealt into shards of bounded size, and every block of queries visits every shard. A task maps its shard
-onto a sphere, where a larger inner product is a smaller distance (Neyshabur and Srebro, 2015), and hashes all of it into
-tables of quantized Gaussian projections. A query visits its own and the adjacent buckets of all tables, the likeliest
-first, and ranks what it finds by exact inner products. The best of each shard are then merged.
+onto a sphere, where a larger inner product is a smaller distance (Neyshabur and Srebro, 2015), and hashes all of it
+into tables of quantized Gaussian projections. A query visits its own and the adjacent buckets of all tables, the
+likeliest first, and ranks what it finds by exact inner products. The best of each shard are then merged.
 
 No number of probes is fixed. The projections of a neighbour at a given distance are normal around the query's, which
-gives each bucket's chance of holding it, and a query stops when those chances add up to the wanted recall at the distance
-of its k-th result. A query that runs out of buckets before that compares the rest of the shard directly.
+gives each bucket's chance of holding it. A query stops when those chances add up to the wanted recall at the distance
+of its k-th result, and if it runs out of buckets before that, it compares the rest of the shard directly.
 """
 
 import functools
@@ -27,8 +27,9 @@ from tillworks.sources.shipping import ship_library
 # The bucket width in distances to a typical k-th neighbour, and the perturbations considered in each table.
 _WIDTH_IN_RADII = 4.0
 _PERTURBATIONS = 128
-# The first wave of probes only has to give a usable estimate of the k-th distance.
+# The first wave of probes only has to give a usable estimate of the k-th distance. Later ones widen gradually.
 _FIRST_WAVE_RECALL = 0.5
+_RADIUS_GROWTH = 1.2
 _SMALLEST_RADIUS = 1e-6
 # Candidates are scored this many at a time, to stay within the processor's cache.
 _RERANK_STEP = 512
@@ -41,9 +42,9 @@ _NORMAL_CDF = np.array([math.erfc(-value / math.sqrt(2)) / 2 for value in _NORMA
 class Search:
     """How the index is built and searched.
 
-    ``recall`` is the estimated chance of finding a query's k-th neighbour; nearer ones are found more often, and 1 makes
-    the search exact. There are ``tables`` of ``hashes`` projections each, whose width is fitted on ``fit_rows`` vectors
-    of a shard. A task holds about ``shard_rows`` vectors and ``query_rows`` queries.
+    ``recall`` is the estimated chance of finding a query's k-th neighbour; nearer ones are found more often, and 1
+    makes the search exact. There are ``tables`` of ``hashes`` projections each, whose width is fitted on ``fit_rows``
+    vectors of a shard. A task holds about ``shard_rows`` vectors and ``query_rows`` queries.
     """
 
     recall: float = 0.93
@@ -111,8 +112,10 @@ class _Probes:
 
     def likeliest(self, radius: float, recall: float) -> np.ndarray | None:
         """The flat positions of the buckets that find a point at that distance with that chance, if any suffice."""
-        deviation = max(radius, _SMALLEST_RADIUS) / self._width
-        beyond, far_beyond = np.interp([-self._gaps / deviation, -(self._gaps + 1) / deviation], _NORMAL_GRID, _NORMAL_CDF)
+        if recall >= 1:
+            return None
+        deviations = np.array([self._gaps, self._gaps + 1]) * self._width / radius
+        beyond, far_beyond = np.interp(-deviations, _NORMAL_GRID, _NORMAL_CDF)
         stays = np.maximum(1 - sum(np.hsplit(beyond, 2)), 1e-12)
         odds = self._over_crossed_walls(np.multiply, (beyond - far_beyond) / np.tile(stays, 2))
         chances = stays.prod(axis=1)[:, None] * odds
@@ -135,11 +138,11 @@ class ShardIndex:
         sample = vectors[:: math.ceil(len(vectors) / search.fit_rows)]
         rank = min(k + 1, len(vectors))
         self._usual_radius = np.median([self._radius(row, np.partition(vectors @ row, -rank)[-rank]) for row in sample])
-        self._tables = _HashTables(points, _WIDTH_IN_RADII * max(self._usual_radius, _SMALLEST_RADIUS), search)
+        self._tables = _HashTables(points, _WIDTH_IN_RADII * self._usual_radius, search)
 
     def _radius(self, query: np.ndarray, score: float) -> float:
         """The distance on the sphere between a query and a vector that has this inner product with it."""
-        return math.sqrt(max(0, 2 - 2 * score / self._scale / math.hypot(*query)))
+        return math.sqrt(max(_SMALLEST_RADIUS**2, 2 - 2 * score / self._scale / math.hypot(*query)))
 
     def candidates(self, query: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ascending rows that the probes find, apart from those marked ``own``, and their inner products."""
@@ -155,16 +158,17 @@ class ShardIndex:
                 scores[part] = np.einsum("ij,j->i", self._vectors.take(part, axis=0), query)
 
         probes = _Probes(self._tables, np.append(query / math.hypot(*query), 0))
-        radius = self._usual_radius
-        for recall in (min(_FIRST_WAVE_RECALL, self._recall), self._recall):
-            buckets = probes.likeliest(radius, recall) if recall < 1 and radius < math.inf else None
-            if buckets is None:
-                visit(slice(None))
-                break
+        radius, recall = self._usual_radius, min(_FIRST_WAVE_RECALL, self._recall)
+        while (buckets := probes.likeliest(radius, recall)) is not None:
             visit(self._tables.members(probes.keys.ravel()[buckets]))
-            found = scores[seen & ~own]
+            found = scores[np.flatnonzero(seen & ~own)]
             enough = len(found) >= self._k
-            radius = self._radius(query, np.partition(found, -self._k)[-self._k]) if enough else math.inf
+            reached = self._radius(query, np.partition(found, -self._k)[-self._k]) if enough else math.inf
+            if recall == self._recall and reached <= radius:
+                break
+            radius, recall = min(reached, radius * _RADIUS_GROWTH), self._recall
+        else:
+            visit(slice(None))
         rows = np.flatnonzero(seen & ~own)
         return rows, scores[rows]
 
