@@ -5,6 +5,7 @@ differ in very few within one half, so it is enough to look up a small Hamming b
 complete distance of what is found. Only distinct fingerprints are searched, so exact copies cost nothing extra.
 """
 
+from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -57,8 +58,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     are fewer. A bit is set if it is set in the XXH64 of over half the shingles, repeats included; a tie leaves it 0.
     A text without words, null or empty too, has the fingerprint 0.
     """
-    hashed = apply_in_portions(docs.sparkSession, lambda texts: _fingerprints(texts, shingle_words), characters(), "long")
-    return docs.withColumn("fingerprint", hashed)
+    fingerprints = partial(_fingerprints, shingle_words=shingle_words)
+    return docs.withColumn("fingerprint", apply_in_portions(docs.sparkSession, fingerprints, characters(), "long"))
 
 
 def _ball(radius: int) -> Column:
@@ -82,7 +83,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowde
     probed = F.col("half").bitwiseXOR(F.col("mask"))
     # Of two different halves only the larger looks for the smaller.
     probes = table.withColumn("mask", F.explode(masks)).where(probed <= F.col("half"))
-    probes = probes.select(F.col("fingerprint").alias("a"), "shift", probed.alias("half"), F.bit_count("mask").alias("spent"))
+    probes = probes.select("fingerprint", "shift", probed, F.bit_count("mask")).toDF("a", "shift", "half", "spent")
     hits = checkpoint(probes.join(sizes, ["shift", "half"]).where((F.col("spent") > 0) | (F.col("size") > 1)))
 
     a, b = F.col("a"), F.col("b")
@@ -102,7 +103,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowde
 
 
 def _classes(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each keyed row's ``doc_id`` and ``fingerprint``, and as ``leader`` the key and id of its class's first document."""
+    """Each keyed row's ``doc_id`` and ``fingerprint``, and as ``leader`` the key and id of its class's first row."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("A shingle needs a word, and a distance cannot be negative")
     salt = F.pmod(F.xxhash64(*KEY), F.lit(_SALTS)).alias("salt")
