@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import Draws
-from tillworks.operators.groups import BROADCAST_ROWS
+from tillworks.operators.groups import fits_broadcast, measure
 from tillworks.operators.ranking import number_rows
 
 
 def _numbered(dimension: DataFrame) -> tuple[DataFrame, int]:
     """The members in the order of their columns, and the highest number to look for."""
-    members, count = number_rows(dimension, dimension.columns, "_member")
-    return F.broadcast(members) if count <= BROADCAST_ROWS else members, max(count, 1)
+    count, size = measure(dimension)
+    members, _ = number_rows(dimension, dimension.columns, "_member", count)
+    return F.broadcast(members) if fits_broadcast(count, size) else members, max(count, 1)
 
 
 def with_random_member(rows: DataFrame, dimension: DataFrame, draws: Draws, tag: str) -> DataFrame:

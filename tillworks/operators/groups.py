@@ -52,15 +52,26 @@ def with_group_totals(
         .agg(
             *[value.alias(name) for name, value in totals.items()],
             F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+            F.sequence(F.min("_salt"), F.max("_salt")).alias("_salt"),
         )
         .where(having)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .withColumn("_salt", F.explode("_salt"))
         .where(F.getbit("_salts", "_salt") == 1)
         .drop("_salts")
     )
     return salted.join(groups, [*key, "_salt"], "left").select(*frame.columns, *totals)
 
 
+def measure(frame: DataFrame) -> tuple[int, int]:
+    """The number of a frame's rows, and their size in bytes as JSON."""
+    return tuple(frame.agg(F.count("*"), total(F.octet_length(F.to_json(F.struct("*"))))).first())
+
+
+def fits_broadcast(rows: int, size: int) -> bool:
+    """Whether a frame of that ``measure`` may be sent to every executor."""
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Compute a frame once, and mark it for broadcasting if its measured size allows.
 
@@ -68,6 +79,4 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     before finding out otherwise. Beyond the limits the frame is returned unmarked and joined by shuffling.
     """
     stored = checkpoint(frame)
-    row_bytes = stored.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    rows, size = row_bytes.limit(BROADCAST_ROWS + 1).agg(F.count("*"), total("bytes")).first()
-    return F.broadcast(stored) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(*measure(stored.limit(BROADCAST_ROWS + 1))) else stored

@@ -52,9 +52,11 @@ def running_totals(
     )
 
 
-def number_rows(frame: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:
-    """Number the rows of a table of any size from 1, without gaps. Also returns how many there are."""
-    count = frame.count()
+def number_rows(
+    frame: DataFrame, order_by: Sequence[ColumnOrName], name: str, count: int | None = None
+) -> tuple[DataFrame, int]:
+    """Number the rows of a table of any size from 1, without gaps. Also returns their ``count``, which may be given."""
+    count = frame.count() if count is None else count
     if count <= SINGLE_TASK_ROWS:
         return frame.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long")), count
     return running_totals(frame, order_by, {name: F.lit(1)}).drop(f"{name}_overall"), count
