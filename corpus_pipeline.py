@@ -4,8 +4,8 @@ Each stage takes what the one before kept. Its result is stored as Parquet in th
 and read from there, so a lost executor never makes an earlier stage run again.
 
 All stages but the last return the columns that they were given, with ``n_chars`` updated where a text changed. Null ids
-count as the largest, repeated rows are one document, of which the near-duplicate stage keeps one row, and an empty table
-passes through every stage.
+count as the largest, repeated rows are one document, of which the near-duplicate stage keeps one row, and an empty
+table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
