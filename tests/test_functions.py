@@ -51,7 +51,7 @@ def test_format_amount_rounds_halves_away_from_zero(spark):
 
 def test_only_real_times_in_the_exact_format_parse(spark):
     valid = ["2024-02-29 23:59:59", "2025-03-09 02:30:00", "0001-01-01 00:00:00"]
-    # Made-up junk and near misses.
+    # The junk that the fault injector writes, then near misses made up for this test.
     invalid = ["not_a_time", "2024-13-45", "2023/99/99", "", None, "2025-02-29 00:00:00", "2025-01-01 00:00:0Z"]
     assert evaluate(spark, "t string", valid + invalid, times.parse_time("t")) == valid + [None] * len(invalid)
 

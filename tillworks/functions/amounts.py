@@ -21,6 +21,11 @@ def round_money(amount: ColumnOrName) -> Column:
     return F.round(amount, 2)
 
 
+def cents(amount: ColumnOrName) -> Column:
+    """A decimal of two places as a whole number of hundredths."""
+    return (as_column(amount) * 100).cast("long")
+
+
 def divide_to_cents(numerator: Column, denominator: Column) -> Column:
     """A quotient of decimals to two places, halves away from zero. The denominator must be positive.
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def to_day(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def day_literal(day: date | None) -> Column:
+    """A date as a constant. It goes as text, because PySpark cannot pass one from before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def to_hour(time: ColumnOrName) -> Column:
     """The start of a time's clock hour."""
     return shift_time(to_day(time).cast(TIME), F.hour(time), "HOUR")
