@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillworks.campaigns.scopes import with_scope
 from tillworks.cleaning.orders import dedup_orders, paid_orders
-from tillworks.models import queries
+from tillworks.models import panel, queries
+from tillworks.models.curvature import Curvature, Entries
 from tillworks.models.elasticity import fit_elasticity
 from tillworks.models.forecast import backtest_demand
 from tillworks.models.returns import score_returns
@@ -62,6 +63,68 @@ def test_one_misdated_order_does_not_bend_the_forecast(spark):
     assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 35)
 
 
+def test_a_panel_keeps_a_misdated_order_without_the_years_after_it(spark):
+    sold = [("old", "1999-01-01", 1), ("old", "2025-12-01", 2), ("new", "2025-12-02", 3), ("old", "2025-12-04", 4)]
+    daily = frame(spark, "store string, order_day date, units long", sold)
+    idle = [("old", "2025-12-02", 0), ("old", "2025-12-03", 0), ("new", "2025-12-03", 0), ("new", "2025-12-04", 0)]
+    dense = panel.dense_panel(daily, ["store"], panel.trading_periods(daily))
+    assert rows_of(dense.drop("shared")) == sorted(sold + idle)
+
+
+def steady_orders(spark, cities: int, days: int, doubled: str = "false"):
+    """One order of 5 units per city and day from the start of 2024, and of 10 where a condition on both holds."""
+    return spark.range(cities * days).selectExpr(f"id DIV {days} AS city", f"int(id % {days}) AS day").selectExpr(
+        "string(city)",
+        "'App' AS channel",
+        "'Toys' AS category",
+        "DATE '2024-01-01' + day AS order_day",
+        f"if({doubled}, 10, 5) AS qty",
+    )
+
+
+def plan_of(spark, campaigns: list[tuple]):
+    """Campaigns given as id, city, first day and number of days."""
+    day = [date(2024, 1, 1) + timedelta(number) for number in range(730)]
+    rows = [(name, day[at], day[at + days - 1], city, "All", "All", 10, 0) for name, city, at, days in campaigns]
+    return frame(spark, CAMPAIGN_PLAN, rows)
+
+
+def test_the_first_campaigns_of_two_years_keep_all_their_days(spark):
+    campaigns = plan_of(spark, [("first week", 0, 0, 7), ("fortnight", 1, 0, 14), ("no store", 9, 3, 5)])
+    estimates = estimate_uplift(campaigns, steady_orders(spark, 2, 730))
+    assert rows_of(estimates, "campaign_id", "observed_days", "actual_units", "uplift") == [
+        ("first week", 7, 35, 0),
+        ("fortnight", 14, 70, 0),
+        ("no store", 0, 0, None),
+    ]
+
+
+def test_three_thousand_campaigns_fit_without_a_matrix_of_all_by_all(spark, monkeypatch):
+    sizes, invert = [], np.linalg.inv
+    monkeypatch.setattr(np.linalg, "inv", lambda matrix: sizes.append(len(matrix)) or invert(matrix))
+    campaigns = plan_of(spark, [(f"{city}-{turn}", city, 9 * turn, 3) for city in range(100) for turn in range(30)])
+    estimates = estimate_uplift(campaigns, steady_orders(spark, 100, 270, "city % 2 = 0 AND day % 9 < 3")).collect()
+    assert len(estimates) == 3000 and max(sizes) < 800
+    # With only 30 units behind it, a doubling is pulled a little towards no effect.
+    assert all(row.uplift == pytest.approx(row.actual_units / 15 - 1, abs=0.1) for row in estimates)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(panel, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        estimate_uplift(plan_of(spark, [("C", 0, 0, 7)]), steady_orders(spark, 2, 28, "city = 0 AND day < 7"))
+
+
+def test_sparse_curvature_agrees_with_the_dense_matrix():
+    rng = np.random.default_rng(3)
+    design, levels = rng.random((40, 12)), rng.random((5, 12)) * (rng.random((5, 12)) < 0.4)
+    products, target = design.T @ design + levels.T @ levels, rng.random(12)
+    sparse = Curvature(*[Entries(*matrix.nonzero(), matrix[matrix != 0]) for matrix in (products, levels)], 1.0, 12)
+    inverse = np.linalg.inv(design.T @ design + np.eye(12))
+    assert sparse.solve(target) == pytest.approx(inverse @ target, abs=1e-6)
+    assert sparse.inverse_diagonal(3) == pytest.approx(inverse.diagonal())
+
+
 def test_uplift_recovers_planted_effects_despite_weekdays_trend_and_overlap(spark):
     rng, first = np.random.default_rng(1), date(2025, 11, 3)
     planted = {"strong": ("A", 10, 19, 1.5), "overlapping": ("All", 15, 24, 1.2), "useless": ("B", 33, 41, 1.0)}

@@ -1,6 +1,6 @@
 """Daily demand per store and category, from its own level and shared weekday, trend and discount effects."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.campaigns.scopes import SCOPE, match_campaigns
 from tillworks.cleaning.orders import capped_qty
 from tillworks.functions.amounts import clamp, or_zero, ratio
-from tillworks.models.panel import CALENDAR_FEATURES, calendar_features, dense_panel, fit_poisson, period_of
+from tillworks.models.panel import CALENDAR_FEATURES, dense_panel, fit_poisson, trading_periods
 from tillworks.sources.scratch import checkpoint
 
 HORIZON_DAYS = 7
@@ -17,12 +17,12 @@ _SERIES = ["store_id", *SCOPE]
 _CELL = [*SCOPE, "order_day"]
 
 
-def _with_features(panel: DataFrame, campaigns: DataFrame, last: date) -> DataFrame:
-    """The calendar, and the deepest discount that any campaign offers in the series' scope on the day."""
+def _with_features(panel: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add to the calendar the deepest discount that any campaign offers in the series' scope on the day."""
     running = match_campaigns(campaigns, panel.select(*_CELL).distinct(), "order_day")
     deepest = running.groupBy(*_CELL).agg(F.max("points").cast("double").alias("points"))
-    discount = F.create_map(F.lit(CALENDAR_FEATURES), clamp(or_zero("points"), 0, 100) / 100)
-    return panel.join(deepest, _CELL, "left").withColumn("features", F.map_concat(calendar_features(last), discount))
+    shared = F.array_append("shared", clamp(or_zero("points"), 0, 100) / 100)
+    return panel.join(deepest, _CELL, "left").withColumns({"shared": shared, "events": F.array().cast("array<int>")})
 
 
 def backtest_demand(orders: DataFrame, campaigns: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -36,11 +36,13 @@ def backtest_demand(orders: DataFrame, campaigns: DataFrame, horizon: int = HORI
         .agg(F.sum(capped_qty()).alias("units"))
         .withColumn("first_sale", F.min("order_day").over(Window.partitionBy(*_SERIES)))
     )
-    first, last = period_of(daily)
+    periods = trading_periods(daily)
+    last = periods[-1][1]
     cutoff = last - timedelta(days=horizon)
+    periods = [(first, min(end, cutoff)) for first, end in periods if first <= cutoff] + [(cutoff + timedelta(1), last)]
     known = F.col("order_day") <= cutoff
     established = daily.where(F.col("first_sale") <= cutoff)
-    panel = checkpoint(_with_features(dense_panel(established, _SERIES, min(first, cutoff), last), campaigns, cutoff))
+    panel = checkpoint(_with_features(dense_panel(established, _SERIES, periods), campaigns))
     fit = fit_poisson(panel.where(known), _SERIES, CALENDAR_FEATURES + 1)
 
     series = Window.partitionBy(*_SERIES)

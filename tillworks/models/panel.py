@@ -1,130 +1,172 @@
 """Poisson regression on many daily series that share their effects but each have a level of their own.
 
 The expected units of a series on a day are ``level * exp(features . coefficients)``. The levels are solved for
-within each series and so drop out (Hausman, Hall and Griliches, Econometrica 1984). A Newton step is then a
-sum over series, which tasks compute side by side, and only a matrix of features by features is solved centrally.
+within each series and so drop out (Hausman, Hall and Griliches, Econometrica 1984). A Newton step is then one
+aggregation over all rows, and what is solved centrally has an entry only for features that occur together.
 
-A *panel* has one row per series and ``order_day``, with ``units`` and ``features``, a map from feature number
-to value in which absent features are 0.
+A *panel* has one row per series and ``order_day``, with ``units``, ``shared`` and ``events``. ``shared`` lists the
+values of the few features that every row has. ``events`` lists, by their numbers from 0, those of any number of on-off
+features that are on.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import or_zero
 from tillworks.functions.times import date_spine
+from tillworks.models.curvature import Curvature, Entries
 from tillworks.sources.scratch import checkpoint
 
-# Features 0 to 6 are the weekdays and 7 is the trend; a model numbers its own from here.
+# The weekdays and the trend.
 CALENDAR_FEATURES = 8
 
-MAX_FEATURES = 2048
+# So many days in a row without any order mean that the business was closed, not that nobody wanted to buy.
+CLOSED_DAYS = 7
+
+MAX_STEPS = 100
 
 # A weak pull towards 0 that keeps the fit defined where features coincide or a series sold nothing.
 _RIDGE = 1.0
 _TOLERANCE = 1e-3
-_MAX_STEPS = 50
+
+# A row's sums are the products of its features with its weights. These numbers stand for the constant feature 1, and
+# for the weights that are not themselves features.
+_ONE = -1
+_RESIDUAL, _LEVEL, _SQUARED_ERROR, _FREE_DAYS = -1, -2, -3, -4
+
+
+def _literal(values: Sequence, data_type: str) -> Column:
+    """An array constant of any length, built in one call."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{data_type}>")
 
 
 class PoissonFit(NamedTuple):
-    """Coefficients by feature number, and standard errors that allow for more than Poisson variance."""
+    """Coefficients of the shared features and then the events, and standard errors that allow for overdispersion."""
 
     coefficients: list[float]
     standard_errors: list[float]
 
     def multiplier(self) -> Column:
         """What a panel row's features multiply its series' level by."""
-        weights = F.lit(self.coefficients)
-        return F.exp(
-            F.aggregate(F.map_entries("features"), F.lit(0.0), lambda sum_, term: sum_ + weights[term.key] * term.value)
-        )
+        weights = _literal(self.coefficients, "double")
+        shared = F.transform("shared", lambda value, number: value * weights[number])
+        events = F.transform("events", lambda number: weights[number + F.size("shared")])
+        return F.exp(F.aggregate(F.concat(shared, events), F.lit(0.0), lambda total, term: total + term))
 
+    def of_feature(self, number: Column) -> tuple[Column, Column]:
+        """A feature's coefficient and standard error."""
+        return tuple(_literal(values, "double")[number] for values in self)
 
-def period_of(daily: DataFrame) -> tuple[date, date]:
-    """The first and last ``order_day`` to learn from. Without rows there is no series, and any day will do.
 
-    The earliest hundredth of the rows is passed over, or one misdated order would put years of zeros before the
-    real history and pass for a steep trend.
-    """
-    start = F.expr("date_from_unix_date(int(percentile_disc(0.01) WITHIN GROUP (ORDER BY unix_date(order_day))))")
-    first, last = daily.agg(start, F.max("order_day")).first()
-    return (first, last) if first else (date.today(), date.today())
+def trading_periods(daily: DataFrame) -> list[tuple[date, date]]:
+    """The first and last day of each stretch between closures. Every ``order_day`` lies in one of them.
 
+    A misdated order thus adds one day to the history, not years of zeros. Without rows, any day will do.
+    """
+    periods = []
+    for day in sorted(day for (day,) in daily.select("order_day").distinct().collect()) or [date.today()]:
+        first = periods.pop()[0] if periods and (day - periods[-1][1]).days <= CLOSED_DAYS else day
+        periods.append((first, day))
+    return periods
 
-def dense_panel(daily: DataFrame, series: Sequence[str], first: date, last: date) -> DataFrame:
-    """Every series of ``daily`` on every day of the period, with 0 ``units`` where it has no row."""
-    calendar = daily.select(*series).distinct().withColumn("order_day", date_spine(F.lit(first), F.lit(last)))
-    sold = daily.where(F.col("order_day").between(first, last)).select(*series, "order_day", "units")
-    days = calendar.unionByName(sold, allowMissingColumns=True)
-    return days.groupBy(*series, "order_day").agg(F.sum(or_zero("units")).alias("units"))
 
+def dense_panel(daily: DataFrame, series: Sequence[str], periods: Sequence[tuple[date, date]]) -> DataFrame:
+    """Every series of ``daily`` on every day of the periods from its first order on, with 0 ``units`` if it has no row.
 
-def calendar_features(last: date) -> Column:
-    """A row's weekday, and its distance from ``last`` in units of four weeks."""
-    trend = F.datediff("order_day", F.lit(last)) / 28
-    return F.create_map(F.weekday("order_day"), F.lit(1.0), F.lit(CALENDAR_FEATURES - 1), trend)
+    ``shared`` holds the weekday and the trend, which counts days of the periods back from the last, in fours of weeks.
+    """
+    ages = np.cumsum([0, *((last - first).days + 1 for first, last in reversed(periods))]).tolist()
+    stretches = [{"first": first, "last": last, "age": age} for (first, last), age in zip(reversed(periods), ages)]
+    calendar = (
+        daily.groupBy(*series)
+        .agg(F.min("order_day").alias("opened"))
+        .select("*", F.inline(_literal(stretches, "struct<first: date, last: date, age: int>")))
+        .withColumn("order_day", date_spine(F.greatest("first", "opened"), "last"))
+        .select(*series, "order_day", ((F.datediff("order_day", "last") - F.col("age")) / 28).alias("trend"))
+    )
+    days = calendar.unionByName(daily.select(*series, "order_day", "units"), allowMissingColumns=True)
+    weekdays = [(F.weekday("order_day") == weekday).cast("double") for weekday in range(7)]
+    return days.groupBy(*series, "order_day").agg(
+        F.sum(or_zero("units")).alias("units"), F.array(*weekdays, F.max("trend")).alias("shared")
+    )
 
 
-def _newton_sums(series: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _outer_products(shared: int) -> list[dict[str, Column]]:
+    """Columns, in stages, that lead from a row's ``multiplier`` to two maps, its ``features`` and its ``weights``."""
+    series, share = Window.partitionBy("series"), F.col("share")
+    expected = share * F.col("total")
+    residual = F.col("units") - expected
+    # Centring the shared features within a series takes its level out of every sum that involves one of them.
+    centred = [F.col("shared")[at] - F.sum(share * F.col("shared")[at]).over(series) for at in range(shared)]
+    features = F.map_from_arrays(
+        F.concat(F.lit(list(range(shared))), F.transform("events", lambda event: event + shared)),
+        F.concat("centred", F.array_repeat(F.lit(1.0), F.size("events"))),
+    )
+    others = F.map_from_arrays(
+        F.lit([_RESIDUAL, _LEVEL, _SQUARED_ERROR, _FREE_DAYS]),
+        F.array(residual, share * F.sqrt("total"), residual * residual / expected, 1 - share),
+    )
+    return [
+        {"share": F.col("multiplier") / F.sum("multiplier").over(series)},
+        {"centred": F.array(*centred)},
+        {"features": features},
+        {
+            "weights": F.map_concat(F.transform_values("features", lambda _, value: value * expected), others),
+            "features": F.map_concat("features", F.create_map(F.lit(_ONE), F.lit(1.0))),
+        },
+    ]
+
+
+def _newton_sums(rows: DataFrame, shared: int, size: int) -> tuple[np.ndarray, Curvature, float]:
     """The gradient and curvature of the log likelihood, and the dispersion of the residuals."""
-    size = len(coefficients)
-
-    def add_up(batches):
-        gradient, curvature, residuals = np.zeros(size), np.zeros((size, size)), np.zeros(2)
-        for batch in batches:
-            for units, lengths, numbers, values in batch.itertuples(index=False):
-                used, columns = np.unique(numbers, return_inverse=True)
-                design = np.zeros((len(units), len(used)))
-                design[np.repeat(np.arange(len(units)), lengths), columns] = values
-                expected = np.exp(design @ coefficients[used])
-                expected *= units.sum() / expected.sum()
-                design -= expected @ design / expected.sum()
-                gradient[used] += (units - expected) @ design
-                curvature[np.ix_(used, used)] += (design.T * expected) @ design
-                residuals += [((units - expected) ** 2 / expected).sum(), len(units) - 1]
-        sums = np.concatenate([residuals, gradient, curvature.ravel()])
-        yield pd.DataFrame({"slot": np.flatnonzero(sums), "value": sums[sums != 0]})
-
-    sums = np.zeros(2 + size + size * size)
-    for slot, value in series.mapInPandas(add_up, "slot long, value double").groupBy("slot").sum("value").collect():
-        sums[slot] = value
-    squares, degrees_of_freedom = sums[0], sums[1] - size
-    return sums[2 : 2 + size], sums[2 + size :].reshape(size, size), max(squares / max(degrees_of_freedom, 1), 1)
-
-
-def fit_poisson(panel: DataFrame, series: Sequence[str], feature_count: int) -> PoissonFit:
-    """Fit the coefficients of features 0 to ``feature_count - 1``. A task needs one series' days at a time."""
-    if feature_count > MAX_FEATURES:
-        raise ValueError(f"{feature_count} features are more than {MAX_FEATURES}; fit shorter periods")
-    day = F.struct(
-        "order_day",
-        F.greatest("units", F.lit(0.0)).alias("units"),
-        F.size("features").alias("lengths"),
-        F.map_keys("features").alias("numbers"),
-        F.map_values("features").alias("values"),
+    sums = (
+        rows.selectExpr("series", "weights", "explode_outer(features) AS (feature, value)")
+        .selectExpr("series", "feature", "value", "explode_outer(weights) AS (against, weight)")
+        .where(f"against != {_LEVEL} OR feature >= {shared}")
+        .groupBy("feature", "against", F.expr(f"if(against = {_LEVEL}, series, 0)"))
+        .agg(F.expr("sum(value * weight)"))
+    )
+    feature, against, series, value = (column.to_numpy() for column in sums.toArrow().columns)
+    pairs, levels = (feature >= 0) & (against >= 0), against == _LEVEL
+    gradient = (feature >= 0) & (against == _RESIDUAL)
+    curvature = Curvature(
+        Entries(against[pairs], feature[pairs], value[pairs]),
+        Entries(np.unique(series[levels], return_inverse=True)[1], feature[levels], value[levels]),
+        _RIDGE,
+        size,
     )
-    packed = checkpoint(
-        panel.groupBy(*series)
-        .agg(F.array_sort(F.collect_list(day)).alias("days"))
-        .where(F.array_max("days.units") > 0)
-        .select("days.units", "days.lengths", F.flatten("days.numbers"), F.flatten("days.values"))
-        .toDF("units", "lengths", "numbers", "values")
+    squares, free_days = (value[(feature == _ONE) & (against == kind)].sum() for kind in (_SQUARED_ERROR, _FREE_DAYS))
+    return np.bincount(feature[gradient], value[gradient], size), curvature, max(squares / max(free_days - size, 1), 1)
+
+
+def fit_poisson(panel: DataFrame, series: Sequence[str], shared: int, events: int = 0) -> PoissonFit:
+    """Fit so many shared features and events, or raise ``ArithmeticError`` if the fit does not converge.
+
+    Events should be numbered in order of time, since each one's standard error allows for those numbered near it.
+    """
+    rows = checkpoint(
+        panel.select(F.xxhash64(F.to_json(F.struct(*series))).alias("series"), "units", "shared", "events")
+        .withColumn("units", F.greatest("units", F.lit(0.0)))
+        .withColumn("total", F.sum("units").over(Window.partitionBy("series")))
+        .where(F.col("total") > 0)
     )
-    coefficients = np.zeros(feature_count)
-    for _ in range(_MAX_STEPS):
-        gradient, curvature, dispersion = _newton_sums(packed, coefficients)
-        covariance = np.linalg.inv(curvature + _RIDGE * np.eye(feature_count))
-        step = covariance @ (gradient - _RIDGE * coefficients)
+    coefficients, stages = np.zeros(shared + events), _outer_products(shared)
+    for _ in range(MAX_STEPS):
+        fitted = rows.withColumn("multiplier", PoissonFit(coefficients.tolist(), []).multiplier())
+        for columns in stages:
+            fitted = fitted.withColumns(columns)
+        gradient, curvature, dispersion = _newton_sums(fitted, shared, len(coefficients))
+        step = curvature.solve(gradient - _RIDGE * coefficients)
         length = np.abs(step).max()
         coefficients = coefficients + step / max(length, 1)
         if length < _TOLERANCE:
-            break
-    # Rounding hides the last bits, which depend on the order in which tasks finish.
-    errors = np.sqrt(np.diag(covariance) * dispersion)
-    return PoissonFit(coefficients.round(6).tolist(), errors.round(6).tolist())
+            errors = np.sqrt(curvature.inverse_diagonal(shared) * dispersion)
+            # Rounding hides the last bits, which depend on the order in which tasks finish.
+            return PoissonFit(coefficients.round(6).tolist(), errors.round(6).tolist())
+    raise ArithmeticError(f"The fit did not converge in {MAX_STEPS} steps")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks.campaigns.scopes import SCOPE, match_campaigns
 from tillworks.cleaning.orders import capped_qty
-from tillworks.models.panel import CALENDAR_FEATURES, calendar_features, dense_panel, fit_poisson, period_of
+from tillworks.functions.amounts import or_zero
+from tillworks.models.panel import CALENDAR_FEATURES, dense_panel, fit_poisson, trading_periods
 from tillworks.operators.ranking import number_rows
 from tillworks.sources.scratch import checkpoint
 
@@ -14,45 +15,38 @@ _Z_95 = 1.96
 
 
 def estimate_uplift(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per campaign that ran during the orders: the relative ``uplift`` and ``extra_units`` that it caused.
+    """Per campaign that began by the last order: the relative ``uplift`` and ``extra_units`` that it caused.
 
     One regression explains the daily units of every city, channel and category, with a factor for each campaign
     running there on that day. Overlapping campaigns are told apart by the days and scopes that they do not
     share; where those are few, the 95% interval from ``extra_units_low`` to ``extra_units_high`` is wide.
+    A campaign whose scope was not trading while it ran has no ``observed_days`` and null estimates.
     ``orders`` carry their scope (see ``with_scope``).
     """
     daily = checkpoint(orders.groupBy(*SCOPE, "order_day").agg(F.sum(capped_qty()).alias("units")))
-    first, last = period_of(daily)
-    panel = checkpoint(dense_panel(daily, SCOPE, first, last))
-    past = campaigns.where((F.col("start_date") <= last) & (F.col("end_date") >= first))
-    numbered, count = number_rows(past, ["campaign_id"], "number")
-    feature = (F.col("number") + CALENDAR_FEATURES - 1).cast("int").alias("feature")
-    covered = match_campaigns(numbered, panel, "order_day").select(*panel.columns, "campaign_id", feature)
-
-    running = F.collect_list("feature")
-    factors = F.map_from_arrays(running, F.array_repeat(F.lit(1.0), F.size(running)))
-    explained = (
-        panel.unionByName(covered, allowMissingColumns=True)
-        .groupBy(*panel.columns)
-        .agg(F.map_concat(calendar_features(last), factors).alias("features"))
-    )
-    fit = fit_poisson(explained, SCOPE, CALENDAR_FEATURES + count)
-    effect, error = (F.lit(values)[F.col("feature")] for values in fit)
+    periods = trading_periods(daily)
+    panel = checkpoint(dense_panel(daily, SCOPE, periods))
+    past = campaigns.where(F.col("start_date") <= F.least("end_date", F.lit(periods[-1][1])))
+    numbered, count = number_rows(past, ["start_date", "campaign_id"], "event")
+    numbered = checkpoint(numbered.withColumn("event", (F.col("event") - 1).cast("int")))
+    covered = match_campaigns(numbered, panel, "order_day").select(*panel.columns, "event")
+    explained = panel.unionByName(covered, allowMissingColumns=True).groupBy(*panel.columns)
+    fit = fit_poisson(explained.agg(F.collect_list("event").alias("events")), SCOPE, CALENDAR_FEATURES, count)
+    effect, error = fit.of_feature(F.when(F.isnotnull("observed_days"), F.col("event") + CALENDAR_FEATURES))
 
     def caused(log_factor: Column) -> Column:
         return F.col("actual_units") * -F.expm1(-log_factor)
 
-    return (
-        covered.groupBy("campaign_id", "feature")
-        .agg(F.count_distinct("order_day").alias("observed_days"), F.sum("units").alias("actual_units"))
-        .select(
-            "campaign_id",
-            "observed_days",
-            "actual_units",
-            F.expm1(effect).alias("uplift"),
-            caused(effect).alias("extra_units"),
-            caused(effect - _Z_95 * error).alias("extra_units_low"),
-            caused(effect + _Z_95 * error).alias("extra_units_high"),
-            (F.abs(effect) > _Z_95 * error).alias("significant"),
-        )
+    observed = covered.groupBy("event").agg(
+        F.count_distinct("order_day").alias("observed_days"), F.sum("units").alias("actual_units")
+    )
+    return numbered.join(observed, "event", "left").select(
+        "campaign_id",
+        or_zero("observed_days"),
+        or_zero("actual_units"),
+        F.expm1(effect).alias("uplift"),
+        caused(effect).alias("extra_units"),
+        caused(effect - _Z_95 * error).alias("extra_units_low"),
+        caused(effect + _Z_95 * error).alias("extra_units_high"),
+        F.coalesce(F.abs(effect) > _Z_95 * error, F.lit(False)).alias("significant"),
     )
