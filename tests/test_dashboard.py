@@ -9,6 +9,7 @@ from tillworks.catalog.prices import price_distribution, price_outliers
 from tillworks.dashboard import charts, kpis
 from tillworks.dashboard.filters import Filters, filter_sales
 from tillworks.dashboard.loading import load_retail
+from tillworks.dashboard.page import load_page
 from tillworks.dashboard.prepare import derive_revenue, enrich_sales, prepare_sales
 from tillworks.dashboard.view import Dashboard
 from tillworks.sources.tables import read_tables
@@ -123,7 +124,26 @@ def test_inputs_load_from_their_fallback_names(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("\n".join(lines))
     assert rows_of(load_retail(spark, str(tmp_path)).enriched_sales(), "sale_date", "revenue_aed", "category") == [
         ("2025-12-01 10:00:00", 2.5, "Home"),
-        (None, 3, None),
+        ("2025-12-02 00:00:00", 3, None),
     ]
     by_day = load_retail(spark, str(tmp_path), ["yyyy-MM-dd"])
     assert rows_of(by_day.sales, "sale_date") == [("2025-12-02 00:00:00",), (None,)]
+
+
+def test_a_page_reads_plain_dates_fractional_quantities_and_prices_below_a_cent(spark, tmp_path):
+    (tmp_path / "products.csv").write_text('product_id,product,category,price_aed\n1,"Two\nlines",Home,0.125\n')
+    (tmp_path / "inventory.csv").write_text("store_name,on_hand_units\nX,0.5\n")
+    lines = ["2025-12-01,1,1,999,X", "2025-12-02,1,1000,0.125,X", "2025-12-03 08:00:00,9,1.5,10,Y"]
+    (tmp_path / "sales.csv").write_text("\n".join(["sale_date,product_id,quantity,unit_price,store_name", *lines]))
+    page = load_page(spark, str(tmp_path), Filters(start=date(2025, 12, 2)))
+    assert page["panels"].collect() == [
+        *[("kpi", *kpi) for kpi in (("revenue", 140), ("gross_profit", 0), ("orders", 2), ("avg_discount", 0))],
+        ("daily", "2025-12-02", 125),
+        ("daily", "2025-12-03", 15),
+        ("category", "Home", 125),
+        ("top_product", "Two\nlines", 125),
+        ("stock_store", "X", 0.5),
+    ]
+    assert page["options"].collect() == [("category", "Home", 125), ("store", "X", 125), ("store", "Y", 15)]
+    assert page["inventory_preview"].collect() == [(1, "X", 0.5)]
+    assert page["box_plot"].collect() == [("Home", 1, *[0.125] * 7)]

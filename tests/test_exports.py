@@ -3,7 +3,7 @@
 from tests.support import assert_matches_sql, rows_of
 from tillworks.exports import files, queries, sales
 from tillworks.schemas import schema_of
-from tillworks.sources.csv_tables import read_csv
+from tillworks.sources.csv_tables import AS_WRITTEN, read_csv
 from tillworks.sql_statements import load_statement
 
 
@@ -31,7 +31,7 @@ def test_long_exports_are_restored_in_parts_without_changing_a_line(spark, awkwa
     result = queries.read_sales_exports(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, load_statement("read_sales_exports"), awkward_dir)
     assert sum("folder=north" in path and "sales_clean" in path for path in result.inputFiles()) == 5
-    quarantine = read_csv(spark, str(tmp_path / "malformed_lines.csv"), schema_of(), verbatim=True)
+    quarantine = read_csv(spark, str(tmp_path / "malformed_lines.csv"), schema_of(), AS_WRITTEN)
     assert [text for (text,) in rows_of(quarantine, "line_text")] == [
         " ",
         '2,"closed"early,1,1,1,x,y',

@@ -1,17 +1,20 @@
 """The end-to-end jobs and the command line."""
 
+import csv
+from itertools import chain
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import SCHEMAS, assert_matches_sql, rows_of
 from tillworks import cli
 from tillworks.operators.frames import to_report
 from tillworks.plans import executive
-from tillworks.plans.clean import clean_dataset
+from tillworks.plans.clean import clean_dataset, cleaned_orders
 from tillworks.plans.queries import generate_retail_dataset, raw_to_executive_view
 from tillworks.schemas import LONG, schema_of
-from tillworks.sources.csv_tables import read_csv, write_tables
+from tillworks.sources.csv_tables import AS_WRITTEN, read_csv, write_tables
 from tillworks.sources.raw_feed import read_raw
 from tillworks.sources.tables import read_table
 from tillworks.sql_statements import load_statement
@@ -40,13 +43,13 @@ def test_a_generated_data_set_mirrors_the_real_one_and_its_keys_resolve(spark, s
 
 def test_cleaning_a_csv_folder_twice_leaves_exactly_the_clean_tables(spark, awkward_dir, tmp_path):
     write_tables(spark, {name: read_table(spark, awkward_dir, name) for name in RAW_TABLES}, str(tmp_path))
-    clean_dataset(spark, str(tmp_path))
-    accounts = clean_dataset(spark, str(tmp_path)).collect()
+    clean_dataset(spark, str(tmp_path), form=AS_WRITTEN)
+    accounts = clean_dataset(spark, str(tmp_path), form=AS_WRITTEN).collect()
     assert len(accounts) == 3 and all(row.rows_in == row.rows_dropped + row.rows_out for row in accounts)
     for table in ("sales", "inventory"):
         stored = read_table(spark, str(tmp_path / "clean"), table)
         assert_matches_sql(to_report(stored), load_statement(f"clean_{table}"), awkward_dir)
-    log = read_csv(spark, str(tmp_path / "clean" / "issues.csv"), schema_of(row_id=LONG), verbatim=True)
+    log = read_csv(spark, str(tmp_path / "clean" / "issues.csv"), schema_of(row_id=LONG), AS_WRITTEN)
     assert_matches_sql(log, load_statement("issue_log"), awkward_dir)
 
 
@@ -61,11 +64,32 @@ def test_cleaning_names_what_is_missing_before_it_writes(spark, tmp_path):
 
 def test_an_unreadable_value_is_an_error_only_where_none_may_be_missing(spark, tmp_path):
     header = "snapshot_date,product_id,store_id,stock_on_hand,reorder_point,lead_time_days\n"
-    (tmp_path / "inventory_snapshot.csv").write_text(header + "2025-12-01,P1,S1,many,few,2\n")
+    (tmp_path / "inventory_snapshot.csv").write_text(header + "2025-12-01,P1,S1,many,5,2\n")
     snapshots = read_raw(spark, str(tmp_path), "inventory_snapshot")
     assert rows_of(snapshots, "stock_on_hand", "lead_time_days") == [(None, 2)]
+    (tmp_path / "inventory_snapshot.csv").write_text(header + "2025-12-01,P1,S1,many,few,2\n")
     with pytest.raises(SparkRuntimeException, match="inventory_snapshot.reorder_point"):
-        snapshots.collect()
+        read_raw(spark, str(tmp_path), "inventory_snapshot")
+
+
+def test_a_folder_without_row_ids_or_aliases_is_cleaned_and_every_dropped_line_is_logged(spark, tmp_path):
+    # Made-up rows: a tie in time, an identical copy, a bad time, no id, and a deliberately unclosed quote.
+    sales = [f"A,2025-12-01 10:00:00,P1,S1,{qty},10,0,paid,0, ARDEN" for qty in (10, 9, 9)]
+    sales += ["A,junk,P1,S1,1,10,0,Paid,0,Arden", "NA,2025-12-01 10:00:00,P1,S1,1,10,0,Paid,0,Arden"]
+    sales += ["B,2025-12-02 10:00:00,N/A,S1,30,10,0,Paid,0,Ardenn", 'C,"2025-12-02 10:00:00,P1,S1,1,10,0,Paid,0,Arden']
+    files = {"sales_raw": sales, "stores": ["S1,Arden,App,Own"], "products_raw": [], "inventory_snapshot": []}
+    for name, lines in files.items():
+        header = ",".join(column for column in SCHEMAS[name].names if column not in ("row_id", "load_date"))
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]))
+    assert rows_of(clean_dataset(spark, str(tmp_path)))[-1] == ("sales_raw", 7, 5, 2, 2)
+    assert rows_of(cleaned_orders(spark, str(tmp_path)), "order_id", "product_id", "qty", "city", "dropped_rows") == [
+        ("A", "P1", 9, "Arden", 3),
+        ("B", None, 12, None, 0),
+    ]
+    log = read_csv(spark, str(tmp_path / "clean" / "issues.csv")).where("action = 'dropped'")
+    assert [issue for (issue,) in rows_of(log, "issue_type")] == [
+        "bad_timestamp", "duplicate_order", "duplicate_order", "missing_order_id", "unclosed_quote",
+    ]
 
 
 def test_a_resumed_run_does_not_clean_again(spark, awkward_dir, tmp_path):
@@ -81,27 +105,38 @@ def test_a_resumed_run_does_not_clean_again(spark, awkward_dir, tmp_path):
     assert_matches_sql(resumed, load_statement("raw_to_executive_view"), awkward_dir)
 
 
+def csv_rows(path) -> list[dict]:
+    return list(csv.DictReader(path.read_text().splitlines()))
+
+
 def test_the_commands_lead_from_generated_data_to_the_dashboard(spark, tmp_path):
     root, data = str(tmp_path), str(tmp_path / "data")
     cli.main(["generate", data, "--products", "20", "--orders", "2000", "--days", "3"])
     cli.main(["clean", data])
     cli.main(["publish", data, root])
     cli.main(["dashboard", root, "--channel", "All", "--end", "2025-12-03", "--save-to", root])
-    page = {(panel, label): amount for panel, label, amount in rows_of(read_csv(spark, f"{root}/result.csv"))}
+    cli.main(["query", "kpi_summary", root, "--end", "2025-12-03", "--save-to", root])
+    page = {path.stem: list(chain(*map(csv_rows, path.glob("part-*")))) for path in tmp_path.glob("*.csv")}
+    kpis = {row["label"]: float(row["amount"]) for row in page["kpi"]}
 
     orders, quarantine = (read_table(spark, f"{data}/clean", name) for name in ("sales", "quarantine"))
     row_ids = sorted(rows_of(orders, "row_id") + rows_of(quarantine, "row_id"))
     assert row_ids == [(number,) for number in range(1, read_raw(spark, data, "sales_raw").count() + 1)]
     sold = orders.where("payment_status = 'Paid' AND return_flag = 0")
     expected = sold.agg(F.count("*"), F.sum(F.expr("qty * selling_price_aed")), F.avg("discount_pct")).first()
-    shown = [page["kpi", name] for name in ("orders", "revenue", "avg_discount")]
-    assert shown == pytest.approx(list(map(float, expected)))
-    assert {panel for panel, _ in page} == {"kpi", "daily", "category", "top_product", "stock_store", "stock_category"}
+    assert [kpis[name] for name in ("orders", "revenue", "avg_discount")] == pytest.approx(list(map(float, expected)))
+    assert float(page["result"][0]["revenue_aed"]) == kpis["revenue"]
+    sizes = {"daily": 3, "top_product": 10, "stock_store": 18, "inventory_preview": 30, "catalog_preview": 20}
+    assert {name: len(page[name]) for name in sizes} == sizes
+    assert all(page[name] for name in ("category", "stock_category", "options", "box_plot"))
+    assert "price_outliers" in page
 
 
 def test_any_query_runs_from_the_command_line(spark, small_dir, capsys, tmp_path):
     cli.main(["query", "stock_by_store", small_dir])
     assert "on_hand_units" in capsys.readouterr().out
+    cli.main(["query", "daily_revenue", small_dir, "--start", "2025-12-01", "--end", "2025-12-02"])
+    assert capsys.readouterr().out.count("|2025-") == 2
     cli.main(["query", "clean_inventory", small_dir, "--save-to", str(tmp_path)])
     assert {path.name for path in tmp_path.iterdir()} == {"inventory.parquet", "result.csv"}
     with pytest.raises(SystemExit):

@@ -6,10 +6,12 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillworks.cli import all_queries
+from tillworks.dashboard import saved_views
 from tillworks.sources.concurrency import side_by_side
 from tillworks.sql_statements import has_statement, load_statement
 
-QUERIES = all_queries()
+SAVED_VIEWS = [saved_views.peak_season_panels, saved_views.flagship_larder_lines, saved_views.flagship_larder_options]
+QUERIES = all_queries() | {view.__name__: view for view in SAVED_VIEWS}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])

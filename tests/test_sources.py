@@ -4,12 +4,21 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows_of
 from tillworks.schemas import INT, LONG, REPORT_PRODUCTS, TEXT, schema_of
-from tillworks.sources import csv_tables
+from tillworks.sources import batch_tables
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
-from tillworks.sources.csv_tables import read_csv, read_first_existing, write_csv, write_tables
+from tillworks.sources.csv_tables import (
+    AS_WRITTEN,
+    CsvFormat,
+    read_csv,
+    read_first_existing,
+    scan_csv,
+    write_csv,
+    write_tables,
+)
 from tillworks.sources.scratch import scratch_folder
 
 COUNTS = schema_of(key=TEXT, n=LONG)
@@ -24,7 +33,10 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
 
     table = frame(spark, "a string, n int, b string", [(text(), at, text()) for at in range(3000)] + [(None,) * 3])
     path = write_csv(table, str(tmp_path), "texts")
-    assert rows_of(read_csv(spark, path, table.schema, verbatim=True)) == rows_of(table)
+    assert rows_of(read_csv(spark, path, table.schema, AS_WRITTEN)) == rows_of(table)
+    single_lines = table.where("NOT concat_ws('', a, b) RLIKE '[\\r\\n]'")
+    path = write_csv(single_lines, str(tmp_path), "lines")
+    assert rows_of(read_csv(spark, path, table.schema, CsvFormat(verbatim=True))) == rows_of(single_lines)
 
 
 def test_columns_are_typed_by_name_and_missing_tokens_are_null(spark, tmp_path):
@@ -49,17 +61,27 @@ def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), schema_of(n=INT))) == [(3,), (30,), (None,)]
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [("plain", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, settings, monkeypatch, last_value, is_split):
-    monkeypatch.setattr(csv_tables, "LARGE_FILE_BYTES", 1000)
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+@pytest.mark.parametrize(("split_bytes", "is_split"), [("100m", False), ("1000", True)])
+def test_a_file_gives_the_same_rows_in_one_split_and_in_many(spark, tmp_path, settings, split_bytes, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
     path = tmp_path / "table.csv"
-    path.write_text("key,n\n" + '"a ""b""",1\n' * 400 + f'"{last_value}",2\n')
-    table = read_csv(spark, str(path), COUNTS)
-    assert rows_of(table) == [('a "b"', 1)] * 400 + [(last_value, 2)]
+    # Made-up lines, two of them deliberately broken.
+    path.write_text('\ufeff"key",n\n' + '"a ""b""",1\n12" pan,2\n   \n"unclosed,3\n"x"y,4\nkey,n\nshort\n' * 100)
+    table = scan_csv(spark, str(path), COUNTS)
+    whole = [('12" pan', 2, None), ('a "b"', 1, None), ("key", None, None), ("short", None, None)]
+    broken = [(None, None, '"unclosed,3'), (None, None, '"x"y,4')]
+    assert rows_of(table) == [row for row in whole + broken for _ in range(100)]
     assert (table.rdd.getNumPartitions() > 1) == is_split
 
 
+def test_a_value_spans_lines_only_where_the_caller_says_so(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text('key,n\n"two\nlines",2\n')
+    assert rows_of(read_csv(spark, str(path), COUNTS, CsvFormat(multiline=True))) == [("two\nlines", 2)]
+    with pytest.raises(SparkRuntimeException, match="Unclosed quote"):
+        read_csv(spark, str(path), COUNTS).where("n > 0").count()
+
+
 def test_only_the_first_existing_path_is_read(spark, tmp_path):
     paths = [str(tmp_path / f"{name}.csv") for name in "abc"]
     with pytest.raises(FileNotFoundError, match="a.csv.*b.csv.*c.csv"):
@@ -91,7 +113,7 @@ def test_a_batch_takes_effect_once_and_only_when_complete(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS)
     table.write("2025/12-01", frame(spark, COUNTS, [("a", 1)]))
     table.write("2025/12-01", frame(spark, COUNTS, [("again", 1)]))
-    frame(spark, COUNTS, [("left by a stopped job", 1)]).write.parquet(str(tmp_path / "version=1"))
+    frame(spark, COUNTS, [("left by a stopped job", 1)]).write.parquet(str(tmp_path / "batches" / "version=1"))
     assert rows_of(table.read()) == [("a", 1)]
     table.write("next", frame(spark, COUNTS, [("b", 2)]))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
@@ -99,7 +121,7 @@ def test_a_batch_takes_effect_once_and_only_when_complete(spark, tmp_path):
 
 
 def test_a_merge_stores_only_the_keys_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], clustered=True)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
     table.add("1", frame(spark, COUNTS, [("a", 1), ("b", 1), ("b", 1), ("c", 1)]))
     table.add("2", frame(spark, COUNTS, [("a", 10), ("c", 10), ("d", 10)]))
     assert rows_of(table.read_batch("2")) == [("a", 11), ("c", 11), ("d", 10)]
@@ -107,11 +129,29 @@ def test_a_merge_stores_only_the_keys_it_touches(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_the_record_of_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], compact_after=2)
-    for batch in "1231":
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], fan_in=2)
+    for batch in "123142":
         table.add(batch, frame(spark, COUNTS, [("all", 1), (batch, 1)]))
-    assert rows_of(table.read()) == [("1", 1), ("2", 1), ("3", 1), ("all", 3)]
-    assert all("version=3" in path for path in table.read().inputFiles())
+    assert rows_of(table.read()) == [("1", 1), ("2", 1), ("3", 1), ("4", 1), ("all", 4)]
+    assert all("merged/version=3" in path for path in table.read().inputFiles())
+
+
+def test_a_batch_that_stops_just_before_it_is_recorded_leaves_no_trace(spark, tmp_path):
+    table, touch = BatchTable(spark, str(tmp_path), COUNTS, fan_in=2), batch_tables.touch
+
+    def touch_until_the_record(spark, path):
+        if "_applied" in path:
+            raise RuntimeError("made-up stop")
+        touch(spark, path)
+
+    table.write("first", frame(spark, COUNTS, [("a", 1)]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(batch_tables, "touch", touch_until_the_record)
+        table.write("stopped", frame(spark, COUNTS, [("b", 1)]))
+    table.write("other", frame(spark, COUNTS, [("c", 1)]))
+    assert table.version_of("stopped") is None and rows_of(table.read()) == [("a", 1), ("c", 1)]
+    table.write("stopped", frame(spark, COUNTS, [("b", 1)]))
+    assert table.version_of("stopped") == 2 and rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):

@@ -137,3 +137,11 @@ def test_a_running_stream_picks_up_new_files(places):
     finally:
         running.stop()
     assert rows_of(job.result(), "alert") == [("low",), ("recovered",)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(places):
+    job = LowStockAlerts(*places)
+    deliver(job, snapshots({1: 0}))
+    deliver(job, snapshots({2: 50}))
+    job.catch_up(batch_bytes=1)
+    assert job.alerts.version_of("1") is not None and rows_of(job.result(), "alert") == [("low",), ("recovered",)]

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import listings, prices
-from tillworks.dashboard.charts import preview
+from tillworks.dashboard import charts
 from tillworks.operators.frames import to_report
-from tillworks.schemas import REPORT_PRODUCTS
-from tillworks.sources.csv_tables import read_csv, write_csv
+from tillworks.sources.csv_tables import CsvFormat, read_csv, write_csv
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_table
 
-PREVIEW_ROWS = 50
 
-
-def catalog_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+def catalog_preview(spark: SparkSession, data_dir: str, n: int = charts.CATALOG_PREVIEW_ROWS) -> DataFrame:
     """The first catalog rows by product id, in a stable order."""
-    return to_report(preview(read_table(spark, data_dir, "report_products"), "product_id", n))
+    return to_report(charts.catalog_preview(read_table(spark, data_dir, "report_products"), n))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +41,4 @@ def export_catalog_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write ``catalog.csv`` to ``out_dir`` or the scratch space, and return what a recipient reads from it."""
     catalog = read_table(spark, data_dir, "report_products")
     path = write_csv(catalog, out_dir or scratch_folder(spark, "export"), "catalog")
-    return to_report(read_csv(spark, path, REPORT_PRODUCTS))
+    return to_report(read_csv(spark, path, catalog.schema, CsvFormat(multiline=True)))

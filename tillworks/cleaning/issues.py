@@ -98,6 +98,16 @@ def issue_log(tables: Mapping[str, DataFrame]) -> DataFrame:
     return append_rows(*[log(name, examined) for name, examined in tables.items()])
 
 
+def broken_line_log(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Entries for the ``issue_log`` from the lines of each raw table that could not be split into fields."""
+    return append_rows(*[lines.withColumn("table_name", F.lit(name)) for name, lines in tables.items()]).select(
+        "table_name",
+        F.lit("unclosed_quote").alias("issue_type"),
+        F.col("line_text").alias("raw_value"),
+        F.lit("dropped").alias("action"),
+    )
+
+
 def _raw_row_count(examined: DataFrame) -> Column:
     return total(RAW_ROWS) if RAW_ROWS in examined.columns else F.count("*")
 

@@ -17,6 +17,8 @@ from tillworks.operators.frames import select_existing
 from tillworks.operators.groups import first_per_key, with_group_totals
 from tillworks.schemas import SALES_RAW
 
+MISSING_ORDER_ID = "missing_order_id"
+
 CLEAN_ORDER_COLUMNS = [
     "order_id",
     "row_id",
@@ -105,11 +107,20 @@ def mark_dropped(sales: DataFrame) -> DataFrame:
         having=F.col("copies") > 1,
         spread_by=["row_id"],
     )
-    reason = F.when(~valid, _timestamp_fault()).when(F.col("row_id") != F.col("kept_row_id"), "duplicate_order")
-    kept_row_id = F.coalesce("kept_row_id", F.when(valid, F.col("row_id")))
+    reason = (
+        F.when(~valid, _timestamp_fault())
+        .when(F.isnull("order_id"), MISSING_ORDER_ID)
+        .when(F.col("row_id") != F.col("kept_row_id"), "duplicate_order")
+    )
+    kept_row_id = F.coalesce("kept_row_id", F.when(valid & F.isnotnull("order_id"), F.col("row_id")))
     return rows.withColumns({DROP_REASON: reason, "kept_row_id": kept_row_id}).drop("copies")
 
 
+def store_city_aliases(stores: DataFrame) -> DataFrame:
+    """An alias table for a feed that has none: the stores' own cities, in any case and with any outer spaces."""
+    return stores.groupBy(fold("city").alias("spelling")).agg(F.min("city").alias("city"))
+
+
 def with_city(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the ``city`` that ``city_raw`` is a spelling of, null if it is none."""
     spellings = aliases.select("spelling", "city")
@@ -161,16 +172,23 @@ def repair_orders(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     )
 
 
-def examine_orders(
-    sales: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
+def examine_marked(
+    marked: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every raw row with its issues. Kept rows are repaired, and dropped ones stay as they came."""
-    rows = with_product(mark_dropped(sales), products, "base_price_aed")
+    """The rows of ``mark_dropped`` with their issues. Kept rows are repaired, and dropped ones stay as they came."""
+    rows = with_product(marked, products, "base_price_aed")
     rows = record_drop(rows, "bad_timestamp", "order_time", F.isnull("placed_at"))
     rows = record_drop(rows, "duplicate_order", "order_id", F.col(DROP_REASON) == "duplicate_order")
     return repair_orders(normalize_city(rows, aliases), rules)
 
 
+def examine_orders(
+    sales: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """``examine_marked`` from the raw rows."""
+    return examine_marked(mark_dropped(sales), products, aliases, rules)
+
+
 def kept_orders(examined: DataFrame) -> DataFrame:
     """The clean orders among the rows of ``examine_orders``."""
     kept = examined.where(is_kept(examined))

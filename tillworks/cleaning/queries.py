@@ -9,11 +9,11 @@ from tillworks.cleaning import audits, issues, orders, publishing
 from tillworks.cleaning.price_limits import price_limits
 from tillworks.cleaning.products import kept_products, repair_unit_cost
 from tillworks.cleaning.stock import kept_snapshots, repair_stock
-from tillworks.dashboard.loading import publish_input
 from tillworks.operators.frames import to_report
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.csv_tables import read_csv, write_csv
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.csv_tables import AS_WRITTEN, read_csv, write_csv
+from tillworks.sources.published import publish_input
+from tillworks.sources.scratch import checkpoint, scratch_folder
 from tillworks.sources.tables import read_table, read_tables, write_table
 
 
@@ -32,10 +32,11 @@ def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store one typed and repaired row per order as ``sales``, and the dropped rows as ``quarantine``."""
     sales, products, aliases = read_tables(spark, data_dir, "sales_raw", "products_raw", "city_aliases")
     out_dir = out_dir or scratch_folder(spark, "clean")
+    marked = checkpoint(orders.mark_dropped(sales))
     stored, _ = side_by_side(
         spark,
-        lambda: write_table(orders.clean_orders(sales, products, aliases), out_dir, "sales"),
-        lambda: write_table(orders.dropped_orders(orders.mark_dropped(sales)), out_dir, "quarantine"),
+        lambda: write_table(orders.kept_orders(orders.examine_marked(marked, products, aliases)), out_dir, "sales"),
+        lambda: write_table(orders.dropped_orders(marked), out_dir, "quarantine"),
     )
     return to_report(stored)
 
@@ -64,7 +65,7 @@ def issue_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Write ``issues.csv``, with the old and new value of every record and broken rule, and return it."""
     log = issues.issue_log(_examined_tables(spark, data_dir))
     path = write_csv(log, out_dir or scratch_folder(spark, "clean"), "issues")
-    return read_csv(spark, path, log.schema, verbatim=True)
+    return read_csv(spark, path, log.schema, AS_WRITTEN)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def publish_report_sales(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     lines = publishing.report_sales(orders.repair_orders(costed), stores)
     path = publish_input(lines, out_dir or scratch_folder(spark, "dashboard"), "sales")
-    return to_report(read_csv(spark, path, lines.schema, verbatim=True))
+    return to_report(read_csv(spark, path, lines.schema, AS_WRITTEN))
 
 
 def publish_report_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def publish_report_inventory(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: publish_input(stock, out_dir, "inventory"),
         lambda: publish_input(publishing.report_products(repair_unit_cost(products)), out_dir, "products"),
     )
-    return read_csv(spark, path, stock.schema, verbatim=True)
+    return read_csv(spark, path, stock.schema, AS_WRITTEN)
 
 
 def dirty_vs_clean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,60 +1,98 @@
-"""The command line: generate, clean and publish a data set, show its dashboard, or run any query."""
+"""The command line: generate, clean and publish a data set, show its dashboard, or run any retail query."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillworks
-from tillworks.dashboard.filters import FACETS, Filters
-from tillworks.dashboard.loading import load_retail
-from tillworks.dashboard.view import Dashboard, in_reading_order
+from tillworks.dashboard.filters import Filters
+from tillworks.dashboard.loading import DATE_FORMATS
+from tillworks.dashboard.page import load_page
+from tillworks.dashboard.view import PANELS, in_reading_order
 from tillworks.functions.draws import DEFAULT_SEED
-from tillworks.functions.times import ISO_TIME
 from tillworks.plans.clean import clean_dataset, publish_dataset
 from tillworks.plans.generate import DatasetSize, generate_dataset
 from tillworks.session import build_session
-from tillworks.sources.csv_tables import write_csv
-from tillworks.synthetic.tables import city_aliases, store_grid
+from tillworks.sources.csv_tables import CsvFormat, write_tables
+from tillworks.sources.published import INPUT_PATHS, MULTILINE_INPUTS
+from tillworks.sources.scratch import checkpoint
 
-SHOWN_ROWS = 200
+QUERY_PACKAGES = (
+    "campaigns", "catalog", "cleaning", "dashboard", "exports", "insights", "inventory", "loads", "models", "plans",
+    "synthetic",
+)
+SHOWN_ROWS = 1000
 
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_OUTPUT_FOLDERS = ("out_dir", "run_dir")
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    write_csv(city_aliases(store_grid(spark)), args.data_dir, "city_aliases")
-    return generate_dataset(spark, args.data_dir, args.seed, DatasetSize(args.products, args.orders, args.days))
+Results = Mapping[str, DataFrame]
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return clean_dataset(spark, args.data_dir)
+def _parameters(target: Callable) -> list[inspect.Parameter]:
+    """The optional parameters of a function or dataclass."""
+    return [each for each in inspect.signature(target).parameters.values() if each.default is not each.empty]
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(*publish_dataset(spark, args.data_dir, args.root), sep="\n")
+def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
+    """Offer each optional parameter as an option, and a dataclass by its fields."""
+    for parameter in _parameters(target):
+        flag = "--" + parameter.name.replace("_", "-")
+        kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        if dataclasses.is_dataclass(kind):
+            _add_options(parser, kind)
+        elif kind is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        else:
+            parser.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help="default: %(default)s")
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    inputs = load_retail(spark, args.root, [ISO_TIME, *args.date_format])
-    filters = Filters(args.start, args.end, args.store, args.category, args.channel)
-    return in_reading_order(Dashboard(inputs.sales, inputs.products, filters).panels(inputs.inventory))
+def _options(args: argparse.Namespace, target: Callable) -> dict:
+    """The values of the options that ``_add_options`` offered, as keyword arguments."""
+    return {
+        each.name: each.annotation(**_options(args, each.annotation))
+        if dataclasses.is_dataclass(each.annotation)
+        else getattr(args, each.name)
+        for each in _parameters(target)
+    }
+
+
+def _generate(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return {"written": generate_dataset(spark, args.data_dir, args.seed, DatasetSize(**_options(args, DatasetSize)))}
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> Results:
+    return {"rows": clean_dataset(spark, args.data_dir, **_options(args, clean_dataset))}
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    query = all_queries()[args.name]
-    folders = {name: args.save_to for name in ("out_dir", "run_dir") if name in inspect.signature(query).parameters}
-    return query(spark, args.data_dir, **folders)
+def _publish(spark: SparkSession, args: argparse.Namespace) -> Results:
+    print(*publish_dataset(spark, args.data_dir, args.root, CsvFormat(**_options(args, CsvFormat))), sep="\n")
+    return {}
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Results:
+    loading = {"date_formats": [*DATE_FORMATS, *args.date_format], "multiline": args.multiline}
+    page = load_page(spark, args.root, Filters(**_options(args, Filters)), **loading)
+    panels = checkpoint(page.pop("panels"))
+    return {name: in_reading_order(panels.where(panels.panel == name)).drop("panel") for name in PANELS} | page
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
+    options = _options(args, args.query)
+    options |= {name: options[name] or args.save_to for name in _OUTPUT_FOLDERS if name in options}
+    return {"result": args.query(spark, args.data_dir, **options)}
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = [found.name for found in pkgutil.walk_packages(tillworks.__path__, "tillworks.")]
+    """The public functions of every retail package's ``queries`` module, by name."""
     return {
         name: function
-        for module in (importlib.import_module(path) for path in modules if path.endswith(".queries"))
+        for module in (importlib.import_module(f"tillworks.{package}.queries") for package in QUERY_PACKAGES)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -62,53 +100,60 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
+    parser.set_defaults(save_to=None, shown_rows=SHOWN_ROWS)
     commands = parser.add_subparsers(required=True)
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--save-to", metavar="FOLDER", help="write all rows as CSV, and any stored tables, to FOLDER")
+    report.add_argument("--shown-rows", type=int, default=SHOWN_ROWS, help="rows to print of each table")
 
-    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose)
-        options.set_defaults(run=run, save_to=None)
+    def command(group, name: str, run: Callable, purpose: str, *parents) -> argparse.ArgumentParser:
+        options = group.add_parser(name, help=purpose.replace("%", "%%"), description=purpose, parents=parents)
+        options.set_defaults(run=run)
         return options
 
-    generate = command("generate", _generate, "write a deliberately dirty data set as CSV")
+    generate = command(commands, "generate", _generate, "write a deliberately dirty data set as CSV")
     generate.add_argument("data_dir", help="folder to write the raw tables to")
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for size in ("products", "orders", "days"):
-        generate.add_argument(f"--{size}", type=int, default=getattr(DatasetSize, size))
+    _add_options(generate, DatasetSize)
 
-    clean = command("clean", _clean, "write clean tables and an issue log to DATA_DIR/clean")
+    clean = command(commands, "clean", _clean, "write clean tables and an issue log to DATA_DIR/clean")
     clean.add_argument("data_dir", help="folder of raw CSV tables")
+    _add_options(clean, clean_dataset)
 
-    publish = command("publish", _publish, "write the dashboard's inputs from a cleaned folder")
+    publish = command(commands, "publish", _publish, "write the dashboard's inputs from a cleaned folder")
     publish.add_argument("data_dir", help="folder that has been cleaned")
     publish.add_argument("root", help="folder under which the dashboard looks for its inputs")
+    _add_options(publish, CsvFormat)
 
-    dashboard = command("dashboard", _dashboard, "compute the KPIs and panels for one selection")
+    dashboard = command(commands, "dashboard", _dashboard, "compute the whole page for one selection", report)
     dashboard.add_argument("root", help="folder under which the dashboard's inputs are")
-    for bound in ("start", "end"):
-        dashboard.add_argument(f"--{bound}", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    for facet in FACETS:
-        dashboard.add_argument(f"--{facet}")
+    _add_options(dashboard, Filters)
+    dashboard.add_argument("--date-format", action="append", default=[], help="a further format, such as dd/MM/yyyy")
     dashboard.add_argument(
-        "--date-format", action="append", default=[], help="a further way to write sale dates, such as yyyy-MM-dd"
+        "--multiline", nargs="*", choices=INPUT_PATHS, default=MULTILINE_INPUTS, help="inputs whose values span lines"
     )
 
-    query = command("query", _query, "run one query on a folder of tables")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir", help="folder of tables")
-
-    for report in (dashboard, query):
-        report.add_argument("--save-to", metavar="FOLDER", help="write result.csv, and any stored tables, to FOLDER")
+    queries = commands.add_parser("query", help="run one query on a folder of tables")
+    names = queries.add_subparsers(required=True, metavar="name")
+    for name, function in sorted(all_queries().items()):
+        query = command(names, name, _query, inspect.getdoc(function).splitlines()[0], report)
+        query.set_defaults(query=function)
+        query.add_argument("data_dir", help="folder of tables")
+        _add_options(query, function)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show the first rows of its result or save all of them."""
+    """Run one command, and print each of its tables or save them."""
     args = _parser().parse_args(argv)
+    spark = build_session()
     try:
-        result = args.run(build_session(), args)
+        results = args.run(spark, args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tillworks: {error}") from error
     if args.save_to:
-        print(write_csv(result, args.save_to, "result"))
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        print(*write_tables(spark, results, args.save_to).values(), sep="\n")
+        return
+    for name, result in results.items():
+        print(name)
+        result.show(args.shown_rows, truncate=False)

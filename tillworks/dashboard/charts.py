@@ -11,6 +11,7 @@ from tillworks.operators.ranking import first_rows, sort_by_measure
 
 TOP_PRODUCTS = 10
 INVENTORY_PREVIEW_ROWS = 30
+CATALOG_PREVIEW_ROWS = 50
 
 
 def totals_by(rows: DataFrame, label: str, measure: str) -> DataFrame:
@@ -62,3 +63,8 @@ def preview(table: DataFrame, leading: str, n: int) -> DataFrame:
 def inventory_preview(inventory: DataFrame, n: int = INVENTORY_PREVIEW_ROWS) -> DataFrame:
     """The first stock rows by store."""
     return preview(inventory, "store_name", n)
+
+
+def catalog_preview(products: DataFrame, n: int = CATALOG_PREVIEW_ROWS) -> DataFrame:
+    """The first catalog rows by product id."""
+    return preview(products, "product_id", n)

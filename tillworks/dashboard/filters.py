@@ -1,14 +1,15 @@
 """The dashboard's filters: a date range, then a store, a category and a channel."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.dashboard.prepare import drop_undated
+from tillworks.dashboard.prepare import drop_undated, parse_sale_date
 from tillworks.functions.labels import ALL
 from tillworks.functions.times import to_day
+from tillworks.schemas import TEXT
 
 # Each facet's column, in the order in which the choices narrow one another.
 FACETS = {"store": "store_name", "category": "category", "channel": "channel"}
@@ -32,12 +33,20 @@ def filter_date_range(
 
     If no line at all has a valid date, dates cannot filter and every line stays. Finding out runs a job that
     ends at the first valid date; ``strict`` skips it and always filters.
+
+    Dates that are still text are parsed as ISO times. Such text sorts by time, so it is first compared with the bounds
+    as it is. That reaches the Parquet scan, and lines outside the range are neither read nor parsed.
     """
     if "sale_date" not in sales.columns:
         return sales
-    dated = drop_undated(sales)
-    if not strict and dated.isEmpty():
-        return sales
+    if not strict and drop_undated(parse_sale_date(sales)).isEmpty():
+        return parse_sale_date(sales)
+    if sales.schema["sale_date"].dataType == TEXT:
+        if start is not None:
+            sales = sales.where(F.col("sale_date") >= start.isoformat())
+        if end is not None and end < date.max:
+            sales = sales.where(F.col("sale_date") < (end + timedelta(days=1)).isoformat())
+    dated = drop_undated(parse_sale_date(sales))
     if start is not None:
         dated = dated.where(to_day("sale_date") >= start)
     if end is not None:
@@ -76,16 +85,21 @@ def filter_sales(sales: DataFrame, filters: Filters) -> DataFrame:
     return filter_choices(filter_date_range(sales, filters.start, filters.end), filters)
 
 
-def filter_options(sales: DataFrame, filters: Filters) -> DataFrame:
-    """The values on offer per facet, sorted and numbered. Each facet sees only the choices before it.
-
-    ``sales`` are the lines of the chosen dates. All facets come from one pass over them.
-    """
+def under_each_option(sales: DataFrame, filters: Filters) -> DataFrame:
+    """Repeat each line with its ``option_value`` for every ``facet`` whose earlier choices it meets."""
     offers = []
     still_selected = F.lit(True)
     for facet, column in FACETS.items():
         value = F.when(still_selected, F.col(column)) if column in sales.columns else F.lit(None)
         offers.append(F.struct(F.lit(facet).alias("facet"), value.cast("string").alias("option_value")))
         still_selected &= _matches(sales, facet, getattr(filters, facet))
-    options = sales.select(F.inline(F.array(*offers))).where(F.col("option_value").isNotNull()).distinct()
+    return sales.select("*", F.inline(F.array(*offers))).where(F.col("option_value").isNotNull())
+
+
+def filter_options(sales: DataFrame, filters: Filters) -> DataFrame:
+    """The values on offer per facet, sorted and numbered. Each facet sees only the choices before it.
+
+    ``sales`` are the lines of the chosen dates. All facets come from one pass over them.
+    """
+    options = under_each_option(sales, filters).select("facet", "option_value").distinct()
     return options.withColumn("sort_no", F.row_number().over(Window.partitionBy("facet").orderBy("option_value")))

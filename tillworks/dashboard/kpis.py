@@ -32,7 +32,7 @@ def order_count(sales: DataFrame) -> Column:
     return total(weighted(sales, F.lit(1))).alias("orders")
 
 
-def _discount_parts(sales: DataFrame) -> tuple[Column, Column]:
+def discount_parts(sales: DataFrame) -> tuple[Column, Column]:
     """The summed discounts in percent, and the number of lines that state one."""
     if "discount_pct" not in sales.columns:
         return F.lit(0), F.lit(1)
@@ -42,7 +42,7 @@ def _discount_parts(sales: DataFrame) -> tuple[Column, Column]:
 
 def avg_discount(sales: DataFrame) -> Column:
     """The mean discount per line in percent; null if no line states one, and 0 without the column."""
-    return ratio(*_discount_parts(sales)).alias("avg_discount_pct")
+    return ratio(*discount_parts(sales)).alias("avg_discount_pct")
 
 
 def headline(sales: DataFrame) -> list[Column]:
@@ -58,7 +58,7 @@ def date_bounds(sales: DataFrame) -> list[Column]:
 
 def format_kpis(sales: DataFrame) -> list[Column]:
     """The headline figures as display text, rounded from their exact values."""
-    percent, lines = _discount_parts(sales)
+    percent, lines = discount_parts(sales)
     return [
         format_amount(total_revenue(sales)).alias("revenue_text"),
         format_amount(total_gross_profit(sales)).alias("profit_text"),
@@ -80,7 +80,7 @@ def kpi_cube(sales: DataFrame) -> DataFrame:
     """
     facets = list(FACETS.values())
     require_columns(sales, [*facets, "sale_id"], "the KPI cube")
-    percent, lines = _discount_parts(sales)
+    percent, lines = discount_parts(sales)
     cells = sales.groupBy(*facets).agg(
         total_revenue(sales), total_gross_profit(sales), percent.alias("percent"), lines.alias("lines")
     )

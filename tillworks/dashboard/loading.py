@@ -1,22 +1,16 @@
-"""Where the dashboard's three CSV inputs are, and how they are read."""
+"""Loading the dashboard's three CSV inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.dashboard.prepare import enrich_sales, prepare_sales
-from tillworks.functions.times import ISO_TIME
-from tillworks.schemas import REPORT_INVENTORY, REPORT_PRODUCTS, REPORT_SALES
-from tillworks.sources.csv_tables import read_first_existing, write_csv
+from tillworks.functions.times import ISO_DATE, ISO_TIME
+from tillworks.sources.published import MULTILINE_INPUTS, read_input
 
-# The paths under which each input is looked for, in order of preference.
-INPUT_PATHS = {
-    "products": ("data/clean/products_clean.csv", "products_clean.csv", "clean_product.csv", "products.csv"),
-    "inventory": ("data/clean/inventory_clean.csv", "inventory_clean.csv", "clean_inventory.csv", "inventory.csv"),
-    "sales": ("data/clean/sales_clean.csv", "sales_clean.csv", "clean_sales.csv", "sales.csv"),
-}
+DATE_FORMATS = (ISO_TIME, ISO_DATE)
 
 
 class DashboardInputs(NamedTuple):
@@ -32,20 +26,19 @@ class DashboardInputs(NamedTuple):
 
 
 def load_retail(
-    spark: SparkSession, root: str, date_formats: Sequence[str] = (ISO_TIME,), sales_types: StructType = REPORT_SALES
+    spark: SparkSession,
+    root: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    sales_types: StructType | None = None,
+    multiline: Collection[str] = MULTILINE_INPUTS,
 ) -> DashboardInputs:
-    """Read each input from the first of its paths that exists under ``root``; the error lists all of them."""
-
-    def read(name: str, types: StructType) -> DataFrame:
-        return read_first_existing(spark, [f"{root}/{path}" for path in INPUT_PATHS[name]], types)
+    """Read each input from the first of its paths that exists under ``root``; the error lists all of them.
 
+    Numbers keep six decimal places unless ``sales_types`` says otherwise. ``multiline`` names the inputs whose values
+    may hold line breaks.
+    """
     return DashboardInputs(
-        products=read("products", REPORT_PRODUCTS),
-        inventory=read("inventory", REPORT_INVENTORY),
-        sales=prepare_sales(read("sales", sales_types), date_formats),
+        products=read_input(spark, root, "products", multiline),
+        inventory=read_input(spark, root, "inventory", multiline),
+        sales=prepare_sales(read_input(spark, root, "sales", multiline, sales_types), date_formats),
     )
-
-
-def publish_input(table: DataFrame, root: str, name: str) -> str:
-    """Write one of the inputs to its preferred path, in place of its earlier version, and return that path."""
-    return write_csv(table, root, INPUT_PATHS[name][0].removesuffix(".csv"))

@@ -1,8 +1,5 @@
 """The dashboard's views over a folder of tables."""
 
-from dataclasses import replace
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.dashboard import charts
@@ -11,10 +8,7 @@ from tillworks.dashboard.view import Dashboard
 from tillworks.operators.frames import select_existing, to_report
 from tillworks.sources.tables import read_table, read_tables
 
-# Saved selections that the views open with.
 EVERYTHING = Filters()
-PEAK_SEASON_APP = Filters(start=date(2025, 11, 15), end=date(2025, 12, 15), channel="App")
-FLAGSHIP_LARDER = replace(PEAK_SEASON_APP, store="Lantern Quay", category="Larder")
 
 LINE_COLUMNS = [
     "sale_id",
@@ -33,7 +27,7 @@ def _dashboard(spark: SparkSession, data_dir: str, filters: Filters) -> Dashboar
     return Dashboard(*read_tables(spark, data_dir, "report_sales", "report_products"), filters)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, filters: Filters = PEAK_SEASON_APP) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The KPIs and every sales and stock panel for one selection."""
     return _dashboard(spark, data_dir, filters).panels(read_table(spark, data_dir, "report_inventory"))
 
@@ -48,12 +42,12 @@ def kpi_cube(spark: SparkSession, data_dir: str, filters: Filters = EVERYTHING)
     return to_report(_dashboard(spark, data_dir, filters).kpi_cube())
 
 
-def filter_sales(spark: SparkSession, data_dir: str, filters: Filters = FLAGSHIP_LARDER) -> DataFrame:
+def filter_sales(spark: SparkSession, data_dir: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The sale lines of one selection, with category and product name."""
     return to_report(select_existing(_dashboard(spark, data_dir, filters).lines(), LINE_COLUMNS))
 
 
-def filter_options(spark: SparkSession, data_dir: str, filters: Filters = FLAGSHIP_LARDER) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The entries of the store, category and channel lists, each narrowed by the choices before it."""
     return _dashboard(spark, data_dir, filters).options()
 

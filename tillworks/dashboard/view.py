@@ -3,15 +3,24 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.dashboard import charts, kpis
-from tillworks.dashboard.filters import FACETS, Filters, filter_choices, filter_date_range, filter_options
-from tillworks.dashboard.prepare import enrich_sales, prepare_sales, weigh_sales
+from tillworks.dashboard.filters import (
+    FACETS,
+    Filters,
+    filter_choices,
+    filter_date_range,
+    filter_options,
+    under_each_option,
+)
+from tillworks.dashboard.prepare import derive_revenue, enrich_sales, weigh_sales
+from tillworks.functions.amounts import ratio, total
 from tillworks.functions.labels import ALL
 from tillworks.functions.times import to_day
 from tillworks.operators.frames import append_rows, select_existing
+from tillworks.operators.groups import top_per_key
 
 PANELS = ("kpi", "daily", "category", "top_product", "stock_store", "stock_category")
 KPI_LABELS = ("revenue", "gross_profit", "orders", "avg_discount")
@@ -37,6 +46,13 @@ class Dashboard:
         combinations = select_existing(self._in_period, ["product_id", *FACETS.values()]).distinct()
         return filter_options(weigh_sales(combinations, self.products, ["category"]), self.filters)
 
+    def option_revenue(self) -> DataFrame:
+        """The same choices, each with the revenue that it would leave after the choices before it."""
+        lines = self._in_period
+        cells = lines.groupBy(*select_existing(lines, ["product_id", *FACETS.values()]).columns)
+        offers = under_each_option(enrich_sales(cells.agg(kpis.total_revenue(lines)), self.products), self.filters)
+        return offers.groupBy("facet", "option_value").agg(kpis.total_revenue(offers))
+
     def kpis(self) -> DataFrame:
         """The headline figures."""
         return kpis.kpi_summary(self._selected)
@@ -60,25 +76,54 @@ class Dashboard:
     def panels(self, inventory: DataFrame) -> DataFrame:
         """The whole page as rows of ``panel``, ``label`` and ``amount``, in no order.
 
-        Stock is never filtered. A panel whose columns are absent is left out.
+        Stock is never filtered. A panel whose columns are absent is left out. The lines are read twice: for all sums,
+        and by their ids alone for the distinct orders.
         """
-        figures = self._selected.agg(*[kpi.cast("double") for kpi in kpis.headline(self._selected)])
-        panels = {"kpi": figures.toDF(*KPI_LABELS).unpivot([], list(KPI_LABELS), "label", "amount")}
-        if "sale_date" in self.sales.columns:
-            by_day = self._selected.withColumn("sale_day", to_day("sale_date"))
-            panels["daily"] = charts.totals_by(by_day, "sale_day", "revenue_aed")
-        if "category" in self._product_revenue.columns:
-            panels["category"] = charts.totals_by(self._product_revenue, "category", "revenue_aed")
-        if "product" in self._product_revenue.columns:
-            panels["top_product"] = self.top_products()
+        orders = self._selected.agg(F.lit("orders").alias("label"), kpis.order_count(self._selected))
+        panels = {"kpi": orders}
         for panel, label in (("stock_store", "store_name"), ("stock_category", "category")):
             if {label, "on_hand_units"} <= set(inventory.columns):
                 panels[panel] = charts.totals_by(inventory, label, "on_hand_units")
-        return append_rows(*[_as_panel(name, rows) for name, rows in panels.items()])
+        return append_rows(self._summed_panels(), *[_as_panel(name, rows) for name, rows in panels.items()])
+
+    def _summed_panels(self) -> DataFrame:
+        """Every figure that is a sum over lines. They are summed per day and product, and those sums roll up."""
+        lines = filter_choices(self._in_period, self.filters)
+        if "sale_date" in lines.columns:
+            lines = lines.withColumn("sale_day", to_day("sale_date"))
+        labels = {"daily": "sale_day", "category": "category", "top_product": "product"}
+        parts = [kpis.total_revenue(lines), kpis.total_gross_profit(lines), *kpis.discount_parts(lines)]
+        sums = dict(zip(["revenue", "gross_profit", "percent", "stated"], parts))
+        by_cell = lines.groupBy(*select_existing(lines, ["product_id", *labels.values()]).columns)
+        cells = by_cell.agg(*[value.alias(name) for name, value in sums.items()])
+        cells = filter_choices(enrich_sales(cells, self.products), self.filters)
+
+        def bar(panel: str, label: Column) -> Column:
+            return F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"))
+
+        bars = [bar(panel, F.col(label)) for panel, label in labels.items() if label in cells.columns]
+        # The sums over no lines make sure of the KPIs when nothing is selected.
+        nothing = lines.limit(0).agg(F.lit("kpi").alias("panel"), F.lit(ALL).alias("label"), *sums.values())
+        totals = (
+            cells.select(F.inline(F.array(bar("kpi", F.lit(ALL)), *bars)), *sums)
+            .where(F.col("label").isNotNull())
+            .union(nothing)
+            .groupBy("panel", "label")
+            .agg(*[total(name).alias(name) for name in sums])
+        )
+        # Only products compete for places; every other bar is a group of its own.
+        ranked = totals.withColumn("group", F.when(F.col("panel") != "top_product", F.col("label")))
+        shown = top_per_key(ranked, ["panel", "group"], [F.desc("revenue"), "label"], charts.TOP_PRODUCTS)
+        revenue, profit = (F.col(name).cast("double") for name in ("revenue", "gross_profit"))
+        figures = F.map_from_arrays(
+            F.lit(["revenue", "gross_profit", "avg_discount"]), F.array(revenue, profit, ratio("percent", "stated"))
+        )
+        amounts = F.when(F.col("panel") == "kpi", figures).otherwise(F.create_map("label", revenue))
+        return shown.select("panel", F.explode(amounts)).toDF("panel", "label", "amount")
 
     @cached_property
     def _in_period(self) -> DataFrame:
-        return filter_date_range(prepare_sales(self.sales), self.filters.start, self.filters.end)
+        return derive_revenue(filter_date_range(self.sales, self.filters.start, self.filters.end))
 
     @cached_property
     def _categorized(self) -> DataFrame:

@@ -25,6 +25,9 @@ LINES_PER_PART = 500_000
 # Spark's name for the partition of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Lines that repeat a header are restored in lots of this many, so that no row grows with a file.
+_REPEATS_PER_ROW = 10_000
+
 
 @dataclass(frozen=True, eq=False)
 class Exports:
@@ -139,12 +142,14 @@ def read_files(spark: SparkSession, root: str) -> Exports:
 
     # Lines have no stable numbers, so a header is recognized by its text. Any further lines like it are data.
     like_header = F.col("line_text") == F.col("header_text")
+    still_due = F.least(F.col("count") - F.col("done"), F.lit(_REPEATS_PER_ROW))
     repeats = (
         lines.join(headers, "path")
         .where(like_header)
         .groupBy("path", "line_text")
         .count()
-        .select("path", "line_text", F.explode(F.array_repeat(F.lit(True), (F.col("count") - 1).cast("int"))))
+        .withColumn("done", F.explode(F.sequence(F.lit(1), "count", F.lit(_REPEATS_PER_ROW))))
+        .select("path", "line_text", F.explode(F.array_repeat(F.lit(True), still_due.cast("int"))))
         .toDF(*lines.columns)
     )
     return Exports(headers, append_rows(lines, repeats), ["path"], F.col("repeat") | ~like_header)

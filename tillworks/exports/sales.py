@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.dashboard.loading import INPUT_PATHS
 from tillworks.dashboard.prepare import PRICE_COLUMNS
 from tillworks.exports.files import EXPORT, Exports
 from tillworks.functions.amounts import or_zero
 from tillworks.functions.fields import is_decimal, is_integer, null_if_missing, parse_integer, parse_number, unquote
 from tillworks.functions.times import parse_time
 from tillworks.operators.groups import first_per_key
+from tillworks.sources.published import INPUT_PATHS
 
 SALES_FILE_NAMES = INPUT_PATHS["sales"]
 

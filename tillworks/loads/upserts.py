@@ -42,7 +42,7 @@ class OrderBook:
     """One row per order: its earliest valid copy so far, how many copies came, and when."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/orders", STORED_ORDERS, ["order_id"], clustered=True)
+        self.table = KeyedTable(spark, f"{folder}/orders", STORED_ORDERS, ["order_id"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED_ORDERS)
 
     def apply(self, batch: str, sales: DataFrame) -> None:
@@ -69,7 +69,7 @@ class StockPosition:
     """One row per product and store: its latest policy and its latest known count."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/stock_position", STOCK_POSITION, PAIR, compact_after=7)
+        self.table = KeyedTable(spark, f"{folder}/stock_position", STOCK_POSITION, PAIR)
 
     def apply(self, batch: str, snapshots: DataFrame) -> None:
         """Merge raw snapshots. Older ones never overwrite newer ones, nor an unknown count a known one."""

@@ -5,24 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.cleaning import publishing
-from tillworks.cleaning.issues import issue_log, row_accounts
-from tillworks.cleaning.orders import dropped_orders, examine_orders, kept_orders, with_product
+from tillworks.cleaning import orders, publishing
+from tillworks.cleaning.issues import DROP_REASON, broken_line_log, issue_log, record_drop, row_accounts
 from tillworks.cleaning.products import kept_products, repair_unit_cost
 from tillworks.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tillworks.cleaning.stock import kept_snapshots, repair_stock
-from tillworks.dashboard.loading import publish_input
-from tillworks.operators.frames import append_rows
+from tillworks.functions.amounts import or_zero, total
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.csv_tables import write_csv
-from tillworks.sources.raw_feed import read_raw
+from tillworks.sources.csv_tables import CsvFormat, csv_path, write_csv
+from tillworks.sources.published import publish_input
+from tillworks.sources.raw_feed import read_raw, receive, scan_raw
 from tillworks.sources.scratch import checkpoint
+from tillworks.sources.storage import exists
 from tillworks.sources.tables import read_tables, write_table
 
 # For each raw table, the name of its clean table and how that follows from the examined rows.
 _CLEAN_TABLES = {
     "products_raw": ("products", kept_products),
-    "sales_raw": ("sales", kept_orders),
+    "sales_raw": ("sales", orders.kept_orders),
     "inventory_snapshot": ("inventory", kept_snapshots),
 }
 
@@ -32,18 +32,37 @@ def clean_folder(data_dir: str) -> str:
     return f"{data_dir}/clean"
 
 
-def clean_dataset(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def _aliases(spark: SparkSession, data_dir: str, form: CsvFormat) -> DataFrame:
+    if exists(spark, csv_path(data_dir, "city_aliases")):
+        return read_raw(spark, data_dir, "city_aliases", form)
+    return orders.store_city_aliases(read_raw(spark, data_dir, "stores", form))
+
+
+def clean_dataset(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, form: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Clean the products, orders and snapshots in ``data_dir``, and account for every raw row.
 
+    Cities are matched with ``city_aliases.csv`` if it is there, and otherwise with those in ``stores.csv``. Each table
+    is parsed once. A line with an unclosed quote, or an order row without an id, is dropped and logged like any other.
+
     The folder ``clean`` within it receives the typed tables ``products``, ``sales``, ``inventory`` and
     ``quarantine``, and the log ``issues.csv``. All inputs are checked and examined before anything is written, and
     every output replaces its earlier version whole, so a stopped run is mended by running again.
     """
-    products, sales, snapshots, aliases = (read_raw(spark, data_dir, name) for name in (*_CLEAN_TABLES, "city_aliases"))
+    parsing = [partial(receive, scan_raw(spark, data_dir, name, form), name) for name in _CLEAN_TABLES]
+    *deliveries, aliases = side_by_side(spark, *parsing, partial(_aliases, spark, data_dir, form))
+    products, sales, snapshots = (delivery.rows for delivery in deliveries)
+    broken = broken_line_log({name: delivery.broken_lines for name, delivery in zip(_CLEAN_TABLES, deliveries)})
+
+    def examine_sales() -> DataFrame:
+        rows = orders.examine_orders(sales, products, aliases, rules)
+        return record_drop(rows, orders.MISSING_ORDER_ID, "order_id", F.col(DROP_REASON) == orders.MISSING_ORDER_ID)
+
     stored = side_by_side(
         spark,
         lambda: checkpoint(repair_unit_cost(products)),
-        lambda: checkpoint(examine_orders(sales, products, aliases, rules)),
+        lambda: checkpoint(examine_sales()),
         lambda: checkpoint(repair_stock(snapshots, rules)),
     )
     examined = dict(zip(_CLEAN_TABLES, stored))
@@ -57,20 +76,30 @@ def clean_dataset(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
     *written_rows, _, _ = side_by_side(
         spark,
         *[partial(write_clean, table_name) for table_name in examined],
-        lambda: write_table(dropped_orders(examined["sales_raw"]), out_dir, "quarantine"),
-        lambda: write_csv(issue_log(examined), out_dir, "issues"),
+        lambda: write_table(orders.dropped_orders(examined["sales_raw"]), out_dir, "quarantine"),
+        lambda: write_csv(issue_log(examined).unionByName(broken, allowMissingColumns=True), out_dir, "issues"),
     )
-    accounts = row_accounts(examined).join(append_rows(*written_rows), "table_name")
-    return accounts.select("table_name", "rows_in", "rows_dropped", "rows_out", "rows_fixed")
+    accounts = row_accounts(examined)
+    for counts in (broken.selectExpr("table_name", "1 AS rows_in", "1 AS rows_dropped"), *written_rows):
+        accounts = accounts.unionByName(counts, allowMissingColumns=True)
+    sums = [total(name).alias(name) for name in ("rows_in", "rows_dropped", "rows_out", "rows_fixed")]
+    return accounts.groupBy("table_name").agg(*sums)
+
+
+def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean orders that ``clean_dataset`` wrote, each with the number of its other rows, which were dropped."""
+    sales, quarantine = read_tables(spark, clean_folder(data_dir), "sales", "quarantine")
+    dropped = quarantine.groupBy("order_id").agg(F.count("*").alias("dropped_rows"))
+    return sales.join(dropped, "order_id", "left").select(*sales.columns, or_zero("dropped_rows"))
 
 
-def publish_dataset(spark: SparkSession, data_dir: str, root: str) -> list[str]:
+def publish_dataset(spark: SparkSession, data_dir: str, root: str, form: CsvFormat = CsvFormat()) -> list[str]:
     """Write the dashboard's three inputs under ``root`` from a cleaned data folder, and return their paths."""
-    orders, products, snapshots = read_tables(spark, clean_folder(data_dir), "sales", "products", "inventory")
-    stores = read_raw(spark, data_dir, "stores")
+    sales, products, snapshots = read_tables(spark, clean_folder(data_dir), "sales", "products", "inventory")
+    stores = read_raw(spark, data_dir, "stores", form)
     inputs = {
         "products": publishing.report_products(products),
         "inventory": publishing.report_inventory(snapshots, products, stores),
-        "sales": publishing.report_sales(with_product(orders, products, "unit_cost_aed"), stores),
+        "sales": publishing.report_sales(orders.with_product(sales, products, "unit_cost_aed"), stores),
     }
     return side_by_side(spark, *[partial(publish_input, table, root, name) for name, table in inputs.items()])

@@ -10,7 +10,7 @@ from tillworks import schemas
 from tillworks.functions.draws import DEFAULT_SEED
 from tillworks.operators.frames import append_rows
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.csv_tables import read_csv, write_tables
+from tillworks.sources.csv_tables import AS_WRITTEN, read_csv, write_tables
 from tillworks.synthetic import market, tables
 from tillworks.synthetic.faults import Injector, corrupt_orders
 
@@ -55,7 +55,7 @@ def dirty_tables(stores: DataFrame, size: DatasetSize, seed: int = DEFAULT_SEED)
 
 
 def _describe(spark: SparkSession, name: str, path: str) -> DataFrame:
-    written = read_csv(spark, path, StructType(), verbatim=True)
+    written = read_csv(spark, path, StructType(), AS_WRITTEN)
     key = schemas.SNAPSHOT_KEY if name == "inventory_snapshot" else written.columns[:1]
     return written.agg(
         F.lit(name).alias("table_name"),

@@ -78,10 +78,10 @@ SALES_RAW = schema_of(
 # Columns of ``sales_raw`` that are added on arrival and that source systems do not send.
 LOADER_COLUMNS = ["row_id", "load_date"]
 
-# The columns of the raw feed that may lack a value. Cleaning has no way to make up for a gap in any other.
+# The numbers of the raw feed that may be missing. Cleaning has no way to make up for any other number or date.
 MAY_BE_MISSING = {
-    "products_raw": ["category", "brand", "unit_cost_aed"],
-    "sales_raw": ["order_time", "discount_pct", "payment_status", "city_raw"],
+    "products_raw": ["unit_cost_aed"],
+    "sales_raw": ["discount_pct"],
     "inventory_snapshot": ["stock_on_hand"],
 }
 

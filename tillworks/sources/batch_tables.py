@@ -3,9 +3,14 @@
 A batch is written to a folder of its own and then recorded by an empty file in ``_applied``. Readers see
 recorded batches only. A job that stops halfway therefore leaves the table as it was, and a batch that is
 delivered again is skipped. A table has one writer at a time.
+
+Every ``fan_in`` batches are also merged into one run sorted by key, every ``fan_in`` such runs into a larger one, and
+so on. After n batches a reader opens about log n runs, and each row has been rewritten about log n times. Which runs
+those are follows from n alone, so no step lists the table's history.
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -17,108 +22,147 @@ from pyspark.sql.types import StructField, StructType
 from tillworks.functions.amounts import total
 from tillworks.operators.groups import first_per_key
 from tillworks.schemas import INT
-from tillworks.sources.storage import last_name, touch
+from tillworks.sources.storage import exists, names_in, touch
 
 _log = logging.getLogger(__name__)
 
-_COMPACTION = "~compaction-"
-_DIGITS = 10
+FAN_IN = 8
+
+# A lookup reads whole Parquet pages, and asks for at most one range of keys between two neighbouring fences.
+PAGE_ROWS = 1000
+_FENCES = 128
+
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction; a chain of that length would overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
-def _within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Stored rows between a batch's lowest and highest value of a column.
 
-    The bounds reach the Parquet scan, which skips row groups by their statistics. A lookup by order id or by
-    hour thus reads the recent part of a table, not its whole history.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
+def _sample_keys(keys: DataFrame) -> DataFrame:
+    """The values of lowest hash: an even sample, and the same one whether it is drawn from rows or from samples."""
+    return keys.orderBy(F.xxhash64(*keys.columns)).limit(_FENCES)
 
 
 @dataclass(frozen=True, eq=False)
 class BatchTable:
-    """A table that batches are appended to."""
+    """A table that batches are appended to. Give it the ``key`` by which rows are looked up, if they are."""
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: Sequence[str] = ()
+    fan_in: int = FAN_IN
 
     def version_of(self, batch: str) -> int | None:
         """The version of the table that a batch made, counting from 0, or None if it is not applied."""
-        return self._last_version(quote(batch, safe=""))
+        name = quote(batch, safe="")
+        for version in map(int, names_in(self.spark, f"{self.folder}/_attempts/batch-{name}")):
+            if self._is_applied(version) and exists(self.spark, f"{self._path(version)}/_batch-{name}"):
+                return version
+        return None
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._versions().drop("version")
+        return self._current(self._scan(self._runs(self._batch_count())))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one applied batch wrote."""
         return self.spark.read.schema(self.schema).parquet(self._path(self.version_of(batch)))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Stored rows with their ``version``: all whose first key column has a value of ``rows``, and few others.
+
+        A sample of the stored keys fences the table into stretches of about equal size. In each, only the range that
+        ``rows`` span is asked of the Parquet scan, which skips all other pages of the sorted runs. A stray old key thus
+        costs a page per run. Only many keys scattered over the whole table make it read the whole table.
+        """
+        runs, name = self._runs(self._batch_count()), self.key[0]
+        samples = [f"{self._path(run[-1], 'merged')}/_keys/sample" for run in runs if len(run) > 1]
+        if not samples:
+            return self._scan(runs)
+        sample = _sample_keys(self.spark.read.schema(StructType([self.schema[name]])).parquet(*samples))
+        key, fences = F.col(name), F.lit([fence for (fence,) in sample.collect()])
+        spans = rows.groupBy(F.size(F.filter(fences, lambda fence: fence <= key))).agg(F.min(key), F.max(key))
+        return self._scan(runs).where(_any_of([key.between(low, high) for _, low, high in spans.collect()]))
+
     def write(self, batch: str, rows: DataFrame) -> None:
         """Add a batch, unless one of that name is already applied."""
-        if self.version_of(batch) is None:
-            version = self._live_versions().stop
-            rows.to(self.schema).write.mode("overwrite").parquet(self._path(version))
-            touch(self.spark, f"{self.folder}/_applied/{version:0{_DIGITS}d}-{quote(batch, safe='')}")
-            _log.info("Batch %s is version %d of %s", batch, version, self.folder)
-
-    def write_unseen(self, batch: str, rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
+        if self.version_of(batch) is not None:
+            return
+        version, name = self._batch_count(), quote(batch, safe="")
+        rows.to(self.schema).write.mode("overwrite").parquet(self._path(version))
+        self._merge_runs(version)
+        touch(self.spark, f"{self._path(version)}/_batch-{name}")
+        if not exists(self.spark, attempt := f"{self.folder}/_attempts/batch-{name}/{version}"):
+            touch(self.spark, attempt)
+        touch(self.spark, f"{self.folder}/_applied/{version}")
+        _log.info("Batch %s is version %d of %s", batch, version, self.folder)
+
+    def write_unseen(self, batch: str, rows: DataFrame, source: DataFrame) -> DataFrame:
         """Add the rows whose key no earlier batch had, and return them, also if the batch is already applied.
 
-        Earlier batches are searched only within the range that the first key column has in ``source``, the
-        input from which ``rows`` were worked out.
+        ``source`` is the input from which ``rows`` were worked out. It says more cheaply which keys to look for.
         """
-        if self._live_versions():
-            rows = rows.join(_within_range(self.read(), source, key[0]), list(key), "left_anti")
-        self.write(batch, rows)
+        if self.version_of(batch) is None:
+            self.write(batch, rows.join(self.read_near(source), list(self.key), "left_anti"))
         return self.read_batch(batch)
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one batch, so that ``read`` no longer opens the earlier ones."""
-        self.write(f"{_COMPACTION}{self._live_versions().stop}", self.read())
-
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
-
-    def _last_version(self, batch_pattern: str) -> int | None:
-        record = last_name(self.spark, f"{self.folder}/_applied", f"{'?' * _DIGITS}-{batch_pattern}")
-        return int(record[:_DIGITS]) if record else None
-
-    def _live_versions(self) -> range:
-        latest = self._last_version("*")
-        return range(0) if latest is None else range(self._last_version(f"{_COMPACTION}*") or 0, latest + 1)
-
-    def _versions(self) -> DataFrame:
-        """All rows written since the last compaction, with the ``version`` of the batch that wrote them."""
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return versions.drop("version")
+
+    def _path(self, version: int, kind: str = "batches") -> str:
+        return f"{self.folder}/{kind}/version={version}"
+
+    def _is_applied(self, version: int) -> bool:
+        return exists(self.spark, f"{self.folder}/_applied/{version}")
+
+    def _batch_count(self) -> int:
+        bound = 1
+        while self._is_applied(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=lambda version: not self._is_applied(version))
+
+    def _runs(self, count: int) -> list[range]:
+        """The versions in each run of a table with so many batches, newest run first."""
+        runs, size = [], 1
+        while count:
+            while count % (size * self.fan_in) == 0:
+                size *= self.fan_in
+            runs.append(range(count - size, count))
+            count -= size
+        return runs
+
+    def _scan(self, runs: Sequence[range]) -> DataFrame:
+        """The rows of some runs, with the last ``version`` of their run."""
         schema = StructType([*self.schema, StructField("version", INT)])
-        paths = [self._path(version) for version in self._live_versions()]
-        if not paths:
-            return self.spark.range(0).to(schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        rows = self.spark.range(0).limit(0).to(schema)
+        for kind, is_merged in (("batches", False), ("merged", True)):
+            if paths := [self._path(run[-1], kind) for run in runs if (len(run) > 1) == is_merged]:
+                reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
+                rows = rows.union(reader.parquet(*paths))
+        return rows
+
+    def _merge_runs(self, version: int) -> None:
+        """Write the run that a new version completes, if it does. No reader opens it before the version is recorded."""
+        completed = self._runs(version + 1)[0]
+        if len(completed) == 1:
+            return
+        parts = [completed[-1:], *(run for run in self._runs(version) if run.start >= completed.start)]
+        rows, path = self._scan(parts), self._path(version, "merged")
+        if self.key:
+            rows = self._current(rows.repartitionByRange(*self.key)).sortWithinPartitions(*self.key)
+        writer = rows.drop("version").write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.mode("overwrite").parquet(path)
+        if self.key:
+            keys = self.spark.read.schema(self.schema).parquet(path).select(self.key[0])
+            _sample_keys(keys).write.parquet(f"{path}/_keys/sample")
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable(BatchTable):
-    """A table with one row per ``key``. A batch stores only the rows that it changes, and the newest row counts.
-
-    Set ``clustered`` where the first key column grows with time, so that merges skip old files. Set
-    ``compact_after`` where most keys change in every batch, to compact after that many of them.
-    """
-
-    key: Sequence[str]
-    clustered: bool = False
-    compact_after: int | None = None
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._newest(self._versions())
-
-    def write(self, batch: str, rows: DataFrame) -> None:
-        """Insert or replace rows by key, unless the batch is already applied."""
-        super().write(batch, rows)
-        if self.compact_after and len(self._live_versions()) > self.compact_after:
-            self.compact()
+    """A table with one row per ``key``. A batch stores only the rows that it changes, and the newest row counts."""
 
     def merge(self, batch: str, updates: DataFrame, combine: Mapping[str, Column]) -> None:
         """Fold ``updates`` into the stored rows of their keys, unless the batch is already applied.
@@ -129,15 +173,13 @@ class KeyedTable(BatchTable):
         if self.version_of(batch) is not None:
             return
         rows = updates.to(self.schema)
-        if self._live_versions():
-            stored = _within_range(self._versions(), rows, self.key[0]) if self.clustered else self._versions()
-            touched = stored.join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
-            rows = rows.unionByName(self._newest(touched))
+        touched = self.read_near(rows).join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
+        rows = rows.unionByName(self._current(touched))
         self.write(batch, rows.groupBy(*self.key).agg(*[value.alias(name) for name, value in combine.items()]))
 
     def add(self, batch: str, amounts: DataFrame) -> None:
         """``merge`` for a table of running totals: every column outside the key is added up."""
         self.merge(batch, amounts, {name: total(name) for name in self.schema.names if name not in self.key})
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _current(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc("version")]).drop("version")

@@ -1,27 +1,52 @@
 """CSV tables with a header. A table is one file, or a folder of part files that share a header."""
 
+import csv
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
-from tillworks.functions.fields import null_if_missing, parse_integer
+from tillworks.functions import evaluate_once
+from tillworks.functions.fields import null_if_missing, parse_integer, split_fields, unquote
 from tillworks.functions.times import ISO_TIME
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.concurrency import side_by_side
-from tillworks.sources.storage import first_existing, replaceable, total_bytes
+from tillworks.sources.storage import first_existing, replaceable
 
 # A file whose values may hold line breaks is read by one task, so files are kept to a task's worth of rows.
 ROWS_PER_FILE = 2_000_000
-LARGE_FILE_BYTES = 512 * 2**20
+
+# The column in which ``scan_csv`` keeps a line that it could not split.
+BROKEN_LINE = "_broken_line"
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # Naming a text that cannot occur as the null value lets the reader tell an empty field from a quoted "".
 _NEVER_WRITTEN = chr(0xFFFF) * 4
 
+# With these options the reader only finds the lines and checks and drops each file's header.
+_WHOLE_LINES = {"header": True, "sep": chr(0xFFFF), "quote": "", "mode": "FAILFAST"}
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """What the caller knows about a CSV table. Nothing else, and never a file's size, decides how it is read.
+
+    Normally a record is one line, so that a file can be split over many tasks, and blank lines are skipped. With
+    ``multiline``, quoted values may hold line breaks, and each file is read by one task. Empty text, NA, N/A, null
+    and NaN are read as null unless ``verbatim``.
+    """
+
+    multiline: bool = False
+    verbatim: bool = False
+
+
+# Reads back exactly what ``write_csv`` wrote.
+AS_WRITTEN = CsvFormat(multiline=True, verbatim=True)
+
 
 def csv_path(folder: str, name: str) -> str:
     """Where the CSV table of that name is stored."""
@@ -55,34 +80,59 @@ def infer_types(text: DataFrame) -> StructType:
     return schema_of(**{name: kinds[found] for name, found in zip(text.columns, widest)})
 
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and may be cut at any line because no quoted value spans two."""
-    if total_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return False
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _column_names(header: str) -> list[str]:
+    """The names in a header line. As in Spark's own reader, an empty or repeated one gets its position."""
+    names = next(csv.reader([header]))
+    folded = [name.lower() for name in names]
+    unique = {name for name in names if name and folded.count(name.lower()) == 1}
+    return [name if name in unique else f"{name or '_c'}{at}" for at, name in enumerate(names)]
+
+
+def _read_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    if multiline:
+        text = spark.read.csv(path, multiLine=True, nullValue=_NEVER_WRITTEN, enforceSchema=False, **_DIALECT)
+        return text.withColumn(BROKEN_LINE, F.lit(None).cast(TEXT))
+    lines = spark.read.csv(path, enforceSchema=False, **_WHOLE_LINES)
+    if not lines.columns:
+        raise ValueError(f"{path} has no header")
+    fields = [(F.get("fields", at), name) for at, name in enumerate(_column_names(*lines.columns))]
+    split = lines.select(_named(*lines.columns).alias("line")).withColumn("fields", evaluate_once(split_fields("line")))
+    return split.select(
+        *[F.when(field != "", unquote(field)).alias(name) for field, name in fields],
+        F.when(F.isnull("fields"), F.col("line")).alias(BROKEN_LINE),
+    )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, types: StructType | None = None, form: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """``read_csv`` for jobs that quarantine: a line with an unclosed quote is kept, in ``BROKEN_LINE`` alone."""
+    text = _read_text(spark, path, form.multiline)
+    if not form.verbatim:
+        text = text.select(*[null_if_missing(_named(name)).alias(name) for name in text.columns])
+    wanted = {field.name: field.dataType for field in (infer_types(text) if types is None else types)}
+    return text.select(*[_convert(_named(name), wanted.get(name, TEXT)).alias(name) for name in text.columns])
 
 
-def read_csv(spark: SparkSession, path: str, types: StructType | None = None, *, verbatim: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: StructType | None = None, form: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Read a CSV table and type its columns by name, wherever they stand.
 
     Columns that ``types`` does not name stay text, and values that do not fit their type become null. Without
-    ``types``, an extra pass infers them. Empty text, NA, N/A, null and NaN are read as null unless ``verbatim``.
+    ``types``, an extra pass infers them. A quote within an unquoted value, as in ``12" pan``, is plain text. A quoted
+    value that is not closed on its line fails the job, unless the format is ``multiline``.
     """
-    whole_files = not _can_split(spark, path)
-    text = spark.read.csv(path, multiLine=whole_files, nullValue=_NEVER_WRITTEN, enforceSchema=False, **_DIALECT)
-    if not verbatim:
-        text = text.select(*[null_if_missing(_named(name)).alias(name) for name in text.columns])
-    wanted = {field.name: field.dataType for field in (infer_types(text) if types is None else types)}
-    return text.select(*[_convert(_named(name), wanted.get(name, TEXT)).alias(name) for name in text.columns])
+    message = F.concat(F.lit(f"Unclosed quote in {path}; read it as multiline if values span lines: "), BROKEN_LINE)
+    is_whole = F.when(F.isnotnull(BROKEN_LINE), F.raise_error(message)).otherwise(True)
+    return scan_csv(spark, path, types, form).where(is_whole).drop(BROKEN_LINE)
 
 
 def read_first_existing(
-    spark: SparkSession, paths: Sequence[str], types: StructType | None = None, *, verbatim: bool = False
+    spark: SparkSession, paths: Sequence[str], types: StructType | None = None, form: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read the first of the paths that exists, and only that one, as ``read_csv`` does."""
-    return read_csv(spark, first_existing(spark, paths), types, verbatim=verbatim)
+    return read_csv(spark, first_existing(spark, paths), types, form)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:

@@ -1,53 +1,68 @@
 """Loading the raw feed from the CSV tables that source systems deliver."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import require_columns, select_existing
-from tillworks.operators.groups import lookup_table
 from tillworks.operators.ranking import running_totals
-from tillworks.schemas import LOADER_COLUMNS, MAY_BE_MISSING, RAW_TABLES
-from tillworks.sources.csv_tables import csv_path, read_first_existing
-from tillworks.sources.scratch import checkpoint
+from tillworks.schemas import LOADER_COLUMNS, MAY_BE_MISSING, RAW_TABLES, TEXT
+from tillworks.sources.csv_tables import BROKEN_LINE, CsvFormat, csv_path, scan_csv
+from tillworks.sources.scratch import scratch_table
+from tillworks.sources.storage import first_existing
 
 # A second name under which a table is delivered.
 _ALSO_CALLED = {"products_raw": ["products"]}
 
 
+class Delivery(NamedTuple):
+    """A raw table's typed ``rows``, and as ``line_text`` the ``broken_lines`` that could not be split into fields."""
+
+    rows: DataFrame
+    broken_lines: DataFrame
+
+
 def raw_paths(folder: str, name: str) -> list[str]:
     """Where a raw CSV table is looked for, in order of preference."""
     return [csv_path(folder, file_name) for file_name in (name, *_ALSO_CALLED.get(name, []))]
 
 
 def _with_row_ids(sales: DataFrame) -> DataFrame:
-    """Number the rows from 1 by file name and place in the file, the same on every run."""
-    rows = checkpoint(sales.withColumns({"file": F.input_file_name(), "place": F.monotonically_increasing_id()}))
-    files = rows.groupBy("file").agg(F.count("*").alias("rows"), F.max("place").alias("last_place"))
-    ends = lookup_table(running_totals(files, ["file"], {"last_row_id": F.col("rows")}))
-    row_id = F.col("last_row_id") - F.col("last_place") + F.col("place")
-    return rows.join(ends, "file").select(row_id.alias("row_id"), *sales.columns)
-
+    """Number the rows from 1 in the order of their values, which depends neither on files nor on their line order."""
+    values = [F.asc_nulls_last(name) for name in sales.columns]
+    return running_totals(sales, values, {"row_id": F.lit(1)})
 
-def _with_loader_columns(sales: DataFrame) -> DataFrame:
-    """Add what a delivery lacks: the day on which a row's file arrived, and an id for the row."""
-    if "load_date" not in sales.columns:
-        sales = sales.withColumn("load_date", F.col("_metadata.file_modification_time").cast("date"))
-    return sales if "row_id" in sales.columns else _with_row_ids(sales)
 
+def scan_raw(spark: SparkSession, folder: str, name: str, form: CsvFormat = CsvFormat()) -> DataFrame:
+    """Check that a raw CSV table and its columns are there, naming any that is not, and return its ``scan_csv``.
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw CSV table into its declared schema, matching columns by name and keeping text as it is.
-
-    A missing file or column is named in an error at once. A missing or unreadable value in a column that cannot
-    do without one fails the job that comes across it.
+    A missing or unreadable number or date that a row cannot do without fails the job that comes across it.
     """
     schema = RAW_TABLES[name]
-    table = select_existing(read_first_existing(spark, raw_paths(folder, name), schema, verbatim=True), schema.names)
+    table = scan_csv(spark, first_existing(spark, raw_paths(folder, name)), schema, form)
     require_columns(table, [column for column in schema.names if column not in LOADER_COLUMNS], name)
-    checked = {
-        column: F.coalesce(column, F.raise_error(f"A value of {name}.{column} is missing or unreadable"))
-        for column in table.columns
-        if column not in MAY_BE_MISSING.get(name, [])
-    }
-    table = table.withColumns(checked)
-    return (_with_loader_columns(table) if name == "sales_raw" else table).select(*schema.names)
+    if "load_date" in schema.names and "load_date" not in table.columns:
+        table = table.withColumn("load_date", F.col("_metadata.file_modification_time").cast("date"))
+    needed = {field.name for field in schema if field.dataType != TEXT} - set(MAY_BE_MISSING.get(name, []))
+    for column in needed & set(table.columns):
+        failure = F.raise_error(f"A value of {name}.{column} is missing or unreadable")
+        table = table.withColumn(column, F.coalesce(column, F.when(F.isnull(BROKEN_LINE), failure)))
+    return select_existing(table, [*schema.names, BROKEN_LINE])
+
+
+def receive(scanned: DataFrame, name: str) -> Delivery:
+    """Parse a ``scan_raw`` once into typed Parquet, and give order rows the ids that a source system does not send."""
+    stored, columns = scratch_table(scanned), RAW_TABLES[name].names
+    rows = stored.where(F.isnull(BROKEN_LINE)).drop(BROKEN_LINE)
+    if "row_id" in columns and "row_id" not in rows.columns:
+        rows = _with_row_ids(rows)
+    return Delivery(rows.select(*columns), stored.select(F.col(BROKEN_LINE).alias("line_text")).dropna())
+
+
+def read_raw(spark: SparkSession, folder: str, name: str, form: CsvFormat = CsvFormat()) -> DataFrame:
+    """A raw CSV table in its declared schema, matched by column name. A broken line is an error."""
+    rows, broken_lines = receive(scan_raw(spark, folder, name, form), name)
+    if broken := broken_lines.first():
+        raise ValueError(f"A line of {name} has an unclosed quote: {broken.line_text[:200]}")
+    return rows

@@ -29,12 +29,6 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     raise FileNotFoundError(f"No input at any of: {', '.join(paths)}")
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     """The entries of a folder whose names match a glob pattern, sorted by name."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
@@ -42,10 +36,9 @@ def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     return file_system.globStatus(location) or []
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The alphabetically last name in a folder that matches a glob pattern, if there is one."""
-    matches = _matching(spark, folder, pattern)
-    return matches[-1].getPath().getName() if matches else None
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if there is no such folder."""
+    return [entry.getPath().getName() for entry in _matching(spark, folder, "*")]
 
 
 def replaceable(spark: SparkSession, path: str) -> str:

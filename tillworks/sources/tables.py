@@ -1,9 +1,11 @@
 """The tables of a folder by name. A table is ``<name>.parquet``, or as a source delivered it, ``<name>.csv``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.schemas import RAW_TABLES, REPORT_TABLES
-from tillworks.sources.csv_tables import csv_path, read_csv
+from tillworks.sources.csv_tables import CsvFormat, csv_path, read_csv
+from tillworks.sources.published import MULTILINE_INPUTS, input_paths, input_types
 from tillworks.sources.raw_feed import raw_paths, read_raw
 from tillworks.sources.storage import first_existing, replaceable
 
@@ -13,15 +15,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    typed, published = table_path(folder, name), name.removeprefix("report_")
+    path = first_existing(spark, [typed, csv_path(folder, name), *input_paths(folder, published)])
+    if path == typed:
+        return spark.read.parquet(path)
+    table = read_csv(spark, path, input_types(published), CsvFormat(multiline=published in MULTILINE_INPUTS))
+    if "sale_date" not in table.columns:
+        return table
+    return table.withColumn("sale_date", F.regexp_replace("sale_date", r"\A\d{4}-\d\d-\d\d\z", "$0 00:00:00"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table. Raw tables have a declared schema; any other has the columns that its files hold."""
+    """Scan a table. Raw tables have a declared schema; any other has the columns that its files hold.
+
+    The dashboard's tables are also found where they are published, and in CSV a sale date alone means its midnight.
+    """
     typed = table_path(folder, name)
+    if name in REPORT_TABLES:
+        return _read_report(spark, folder, name)
     if name in RAW_TABLES:
         if first_existing(spark, [typed, *raw_paths(folder, name)]) == typed:
             return spark.read.schema(RAW_TABLES[name]).parquet(typed)
         return read_raw(spark, folder, name)
     path = first_existing(spark, [typed, csv_path(folder, name)])
-    return spark.read.parquet(path) if path == typed else read_csv(spark, path, REPORT_TABLES.get(name))
+    return spark.read.parquet(path) if path == typed else read_csv(spark, path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

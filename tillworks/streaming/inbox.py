@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-# Totals and states change with every micro-batch, so their tables are compacted after this many.
-COMPACT_AFTER = 20
+# A backlog is worked off in micro-batches of about this much input, so that a failure repeats only one of them.
+BATCH_BYTES = 16 * 2**30
 
 
 class InboxJob(ABC):
@@ -32,11 +32,12 @@ class InboxJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last micro-batch."""
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Resume the stream. It looks for files at each ``interval``, or without one ends when it has read all."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.spark.readStream.schema(self.schema)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(self.inbox)
             .writeStream.foreachBatch(lambda rows, number: self.apply(str(number), rows))
             .option("checkpointLocation", f"{self.folder}/progress")
@@ -44,6 +45,6 @@ class InboxJob(ABC):
             .start()
         )
 
-    def catch_up(self) -> None:
+    def catch_up(self, batch_bytes: int = BATCH_BYTES) -> None:
         """Process all files that have arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        self.start(batch_bytes=batch_bytes).awaitTermination()

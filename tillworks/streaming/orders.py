@@ -24,7 +24,7 @@ from tillworks.operators.groups import first_per_key
 from tillworks.schemas import DATE, INT, LONG, MONEY, MONEY_TOTAL, SALES_RAW, TEXT, TIME, schema_of
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
 from tillworks.sources.concurrency import side_by_side
-from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
+from tillworks.streaming.inbox import InboxJob
 
 # A store's feed raises an alert when more than this share of a day's rows is faulty.
 FAULTY_SHARE = 0.1
@@ -52,7 +52,8 @@ class CleanOrders(InboxJob):
         super().__init__(spark, inbox, folder, SALES_RAW)
         self.products = products
         self.stores = stores
-        self.orders = BatchTable(spark, f"{folder}/orders", schema_of(**_ORDER, city=TEXT, channel=TEXT, category=TEXT))
+        enriched = schema_of(**_ORDER, city=TEXT, channel=TEXT, category=TEXT)
+        self.orders = BatchTable(spark, f"{folder}/orders", enriched, ["order_id"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED_ORDERS)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -64,7 +65,7 @@ class CleanOrders(InboxJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.orders.write_unseen(batch, orders, ["order_id"], source=rows),
+            lambda: self.orders.write_unseen(batch, orders, source=rows),
             lambda: self.quarantine.write(batch, invalid),
         )
 
@@ -82,13 +83,13 @@ class CampaignSpend(InboxJob):
         self.campaigns = campaigns
         self.products = products
         self.stores = stores
-        self.seen = BatchTable(spark, f"{folder}/seen_orders", schema_of(**_ORDER, return_flag=INT))
+        self.seen = BatchTable(spark, f"{folder}/seen_orders", schema_of(**_ORDER, return_flag=INT), ["order_id"])
         totals = schema_of(campaign_id=TEXT, orders=LONG, spend_aed=MONEY_TOTAL)
-        self.totals = KeyedTable(spark, f"{folder}/spend", totals, ["campaign_id"], compact_after=COMPACT_AFTER)
+        self.totals = KeyedTable(spark, f"{folder}/spend", totals, ["campaign_id"])
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         valid, _ = quarantine_bad_timestamps(rows)
-        new_orders = self.seen.write_unseen(batch, _first_arrivals(valid), ["order_id"], source=rows)
+        new_orders = self.seen.write_unseen(batch, _first_arrivals(valid), source=rows)
         sold = new_orders.where(is_sale()).withColumn("order_day", to_day("order_time"))
         self.totals.add(batch, daily_spend(self.campaigns, with_scope(sold, self.products, self.stores)))
 
@@ -116,9 +117,7 @@ class IssueRates(InboxJob):
             "late_rows": F.col("load_date") > to_day("placed_at"),
         }
         counts = schema_of(load_date=DATE, store_id=TEXT, **dict.fromkeys(self.counted, LONG))
-        self.counts = KeyedTable(
-            spark, f"{folder}/issue_counts", counts, ["load_date", "store_id"], compact_after=COMPACT_AFTER
-        )
+        self.counts = KeyedTable(spark, f"{folder}/issue_counts", counts, ["load_date", "store_id"])
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         checked = with_product(rows, self.products, "base_price_aed").withColumn("placed_at", parse_time("order_time"))

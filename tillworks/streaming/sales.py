@@ -8,7 +8,7 @@ from tillworks.dashboard.prepare import drop_undated, prepare_sales
 from tillworks.functions.times import to_hour
 from tillworks.schemas import INT, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, schema_of
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
-from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
+from tillworks.streaming.inbox import InboxJob
 
 SALE_LINES = schema_of(
     sale_id=LONG, sale_date=TEXT, channel=TEXT, quantity=INT, unit_price=MONEY, gross_profit_aed=MONEY
@@ -26,15 +26,15 @@ class HourlyRevenue(InboxJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, SALE_LINES)
-        self.seen = BatchTable(spark, f"{folder}/seen_sales", schema_of(**_SLOT, sale_id=LONG))
+        self.seen = BatchTable(spark, f"{folder}/seen_sales", schema_of(**_SLOT, sale_id=LONG), ["sale_id", *_SLOT])
         totals = schema_of(**_SLOT, line_count=LONG, orders=LONG, revenue_aed=MONEY_TOTAL, gross_profit_aed=MONEY_TOTAL)
-        self.totals = KeyedTable(spark, f"{folder}/hourly", totals, list(_SLOT), compact_after=COMPACT_AFTER)
+        self.totals = KeyedTable(spark, f"{folder}/hourly", totals, list(_SLOT))
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         lines = drop_undated(prepare_sales(rows)).where(F.col("channel").isNotNull())
         lines = lines.withColumn("hour_start", to_hour("sale_date"))
         sales = lines.where(F.col("sale_id").isNotNull()).select(*_SLOT, "sale_id").distinct()
-        new_sales = self.seen.write_unseen(batch, sales, ["sale_id", *_SLOT], source=rows)
+        new_sales = self.seen.write_unseen(batch, sales, source=rows)
         orders = new_sales.groupBy(*_SLOT).agg(F.count("*").alias("orders"))
         sums = lines.groupBy(*_SLOT).agg(
             F.count("*").alias("line_count"), total_revenue(lines), total_gross_profit(lines)

@@ -7,7 +7,7 @@ from tillworks.cleaning.stock import distinct_snapshots
 from tillworks.inventory.history import by_date
 from tillworks.schemas import DATE, INT, INVENTORY_SNAPSHOT, PAIR, TEXT, schema_of
 from tillworks.sources.batch_tables import BatchTable, KeyedTable
-from tillworks.streaming.inbox import COMPACT_AFTER, InboxJob
+from tillworks.streaming.inbox import InboxJob
 
 ALERTS = schema_of(product_id=TEXT, store_id=TEXT, snapshot_date=DATE, alert=TEXT, stock_on_hand=INT, reorder_point=INT)
 
@@ -24,7 +24,7 @@ class LowStockAlerts(InboxJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder, INVENTORY_SNAPSHOT)
         self.alerts = BatchTable(spark, f"{folder}/alerts", ALERTS)
-        self.states = KeyedTable(spark, f"{folder}/states", _STATES, PAIR, compact_after=COMPACT_AFTER)
+        self.states = KeyedTable(spark, f"{folder}/states", _STATES, PAIR)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         day = F.col("snapshot_date")
