@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, order_row, rows_of, run_sql, write_folder
 from tillworks.campaigns import queries
 from tillworks.campaigns.approval import approve_in_turn
 from tillworks.campaigns.optimization import plan_discounts
@@ -86,7 +86,7 @@ def test_approval_equals_deciding_one_campaign_at_a_time(spark, request, folder)
 @pytest.mark.parametrize(("folder", "elasticity", "floor"), [("small_dir", 6, 0.25), ("awkward_dir", 1.5, 0.1)])
 def test_a_plan_keeps_all_limits_together(spark, request, folder, elasticity, floor):
     data_dir = request.getfixturevalue(folder)
-    plan = queries.optimize_discount_plan(spark, data_dir, elasticity, floor).toPandas()
+    plan = queries.optimize_discount_plan(spark, data_dir, elasticity, floor, date(2025, 12, 20)).toPandas()
     budgets = dict(run_sql("SELECT campaign_id, promo_budget_aed FROM campaign_plan", data_dir).fetchall())
     stock = stock_by_pair(data_dir)
     assert len(plan) > 0 and not plan.duplicated(["campaign_id", "product_id", "store_id"]).any()
@@ -97,22 +97,21 @@ def test_a_plan_keeps_all_limits_together(spark, request, folder, elasticity, fl
         assert lines.units.sum() <= stock.get(pair, float("inf")) + 1e-6
 
 
-def best_whole_plan(campaigns: list[tuple], products: list[tuple], levels: list[int], elasticity: float) -> float:
-    """The most profit of any plan that promotes each line in full or not at all, found by trying them all."""
+def best_gain(campaigns: list[tuple], products: list[tuple], levels: list[int], elasticity: float) -> float:
+    """The most that any choice of one level per line gains over list prices, found by trying them all."""
     lines = list(itertools.product(campaigns, products))
     best = 0.0
-    for choice in itertools.product([None, *levels], repeat=len(lines)):
-        spend, surplus, taken, profit = Counter(), Counter(), Counter(), 0.0
+    for choice in itertools.product([0, *levels], repeat=len(lines)):
+        spend, surplus, taken, gain = Counter(), Counter(), Counter(), 0.0
         for ((campaign, *_), (product, _, base, cost, sold, _)), points in zip(lines, choice):
-            if points:
-                units, price = sold * (1 + elasticity * points / 100), base * (1 - points / 100)
-                spend[campaign] += units * (base - price)
-                surplus[campaign] += units * (price * 0.9 - cost)
-                taken[product] += units
-                profit += units * (price - cost)
+            units, price = sold * (1 + elasticity * points / 100), base * (1 - points / 100)
+            spend[campaign] += units * (base - price)
+            surplus[campaign] += units * (price * 0.9 - cost)
+            taken[product] += units
+            gain += units * (price - cost) - sold * (base - cost)
         affordable = all(spend[name] <= budget and surplus[name] >= 0 for name, *_, budget in campaigns)
         if affordable and all(stock is None or taken[name] <= stock for name, *_, stock in products):
-            best = max(best, profit)
+            best = max(best, gain)
     return best
 
 
@@ -121,15 +120,42 @@ def test_a_plan_comes_close_to_the_best_one(spark, seed):
     rng = random.Random(seed)
     campaigns = [("tight", "All", 5, 150), ("ample", "All", 5, 3000)]
     products = [
-        (f"P{number}", "a", 100, rng.randrange(20, 92), rng.randrange(5, 15), rng.choice([None, 20, 40]))
+        (f"P{number}", "a", 100, rng.randrange(20, 92), rng.randrange(5, 15), rng.choice([None, 30, 40]))
         for number in range(4)
     ]
     plan = plan_discounts(*market(spark, campaigns, products, elasticity=5), levels=[5, 15, 25])
-    profit = sum(row.profit_aed for row in plan.collect())
-    assert profit >= 0.95 * best_whole_plan(campaigns, products, [5, 15, 25], elasticity=5)
+    gain = sum(row.gain_aed for row in plan.collect())
+    assert gain >= 0.95 * best_gain(campaigns, products, [5, 15, 25], elasticity=5) > 0
 
 
-def test_without_limits_each_line_gets_its_most_profitable_discount(spark):
+def test_without_limits_each_line_gets_its_most_profitable_discount_even_if_that_is_none(spark):
     products = [("rich", "a", 100, 20, 10, None), ("lean", "a", 100, 70, 10, None), ("loss", "a", 100, 99, 10, None)]
     plan = plan_discounts(*market(spark, [("C", "All", 5, 10**6)], products, elasticity=2.5))
-    assert_same_rows(rows_of(plan, "product_id", "discount_pct", "units"), [("lean", 5, 11.25), ("rich", 20, 15.0)])
+    assert_same_rows(
+        rows_of(plan, "product_id", "discount_pct", "units", "profit_aed", "gain_aed"),
+        [("lean", 0, 10.0, 300.0, 0.0), ("rich", 20, 15.0, 900.0, 100.0)],
+    )
+
+
+def test_a_huge_unrelated_campaign_leaves_the_other_plans_unchanged(spark):
+    campaigns = [(f"small {number}", "a", 5, 40 + 25 * number) for number in range(6)]
+    products = [(f"P{number}", "a", 100, 20 + 5 * number, 2, 14 + number) for number in range(5)]
+    alone = plan_discounts(*market(spark, campaigns, products, elasticity=5))
+    beside = plan_discounts(
+        *market(spark, [*campaigns, ("huge", "b", 5, 10**9)], [*products, ("Q", "b", 100, 20, 10**6, None)], 5)
+    )
+    assert_same_rows(alone.collect(), beside.where("campaign_id != 'huge'").collect())
+    assert alone.where("gain_aed > 0").select("campaign_id").distinct().count() == 6
+
+
+def test_ended_campaigns_take_no_stock_and_running_ones_only_for_their_remaining_days(spark, tmp_path):
+    ends = {"ended": "2025-12-31", "running": "2026-01-02"}
+    folder = write_folder(
+        tmp_path,
+        stores=[("S1", "Arden", "App", "Own")],
+        products_raw=[("P1", "Toys", "Acme", 10, 5, 0, "New")],
+        sales_raw=[order_row(1, qty=3)],
+        inventory_snapshot=[("2025-12-30", "P1", "S1", 8, 2, 3)],
+        campaign_plan=[(name, "2025-12-01", end, "All", "All", "All", 10, 100) for name, end in ends.items()],
+    )
+    assert rows_of(queries.optimize_discount_plan(spark, folder), "campaign_id", "units") == [("running", 6)]

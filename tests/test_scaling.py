@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tillworks.cleaning import queries as cleaning
 from tillworks.cleaning.orders import with_product
 from tillworks.cli import all_queries
+from tillworks.dashboard import saved_views
 from tillworks.operators.groups import with_group_totals
 from tillworks.schemas import LONG, TEXT, schema_of
-from tillworks.sources.batch_tables import BatchTable
+from tillworks.sources.batch_tables import PAGE_ROWS, BatchTable
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,12 +50,32 @@ def test_orders_are_read_narrowly_and_deduplicated_on_both_sides_of_one_shuffle(
 
 
 def test_dashboard_choices_reach_the_scans(spark, small_dir, plan_of):
-    plan = plan_of(QUERIES["filter_sales"](spark, small_dir))
+    plan = plan_of(saved_views.flagship_larder_lines(spark, small_dir))
     for pushed in ("EqualTo(store_name,Lantern Quay)", "EqualTo(channel,App)", "EqualTo(category,Larder)"):
         assert pushed in plan
     assert plan.count("RLIKE") == 1
 
 
+def test_the_dashboard_reads_its_dates_of_the_sales_twice_at_most(spark, small_dir, plan_of):
+    scans = re.findall(r"FileScan.*report_sales.*", plan_of(saved_views.peak_season_panels(spark, small_dir)))
+    assert len(scans) == 2 and sum("unit_price" in scan for scan in scans) == 1
+    assert all("GreaterThanOrEqual(sale_date,2025-11-15), LessThan(sale_date,2025-12-16)" in scan for scan in scans)
+
+
+def test_crediting_orders_to_campaigns_shuffles_them_by_id_once(spark, small_dir, settings, plan_of):
+    settings(NO_BROADCASTS)
+    plan = plan_of(QUERIES["match_campaign_orders"](spark, small_dir))
+    assert plan.count("hashpartitioning(order_id") == 1 and plan.count("sales_raw.parquet") == 1
+
+
+def test_clean_orders_and_their_quarantine_come_from_one_marking(spark, small_dir, monkeypatch, plan_of):
+    written = []
+    monkeypatch.setattr(cleaning, "write_table", lambda table, *_: written.append(table) or table)
+    cleaning.clean_sales(spark, small_dir)
+    assert len(written) == 2
+    assert not any(re.search(r"hashpartitioning\(order_id|sales_raw", plan_of(table)) for table in written)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -99,17 +120,21 @@ def test_group_totals_spread_a_hot_key_even_without_adaptive_execution(skewed, s
     assert largest_task_share(counted) < 0.1
 
 
-def test_looking_for_seen_keys_pushes_the_batchs_range_into_the_scan(spark, tmp_path, monkeypatch, plan_of):
-    schema = schema_of(key=TEXT, n=LONG)
-    table = BatchTable(spark, str(tmp_path), schema)
-    table.write("1", frame(spark, schema, [("a", 1)]))
-    plans, write = [], BatchTable.write
+def rows_scanned(result) -> int:
+    """Run a frame, and count the rows that its Parquet scans decode."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
 
-    def explain_and_write(self, batch, rows):
-        plans.append(plan_of(rows))
-        write(self, batch, rows)
+def test_after_many_batches_of_unordered_keys_a_lookup_opens_few_runs_and_reads_few_rows(spark, tmp_path):
+    def keys(numbers):
+        return numbers.select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("n"))
 
-    monkeypatch.setattr(BatchTable, "write", explain_and_write)
-    arriving = frame(spark, schema, [("m", 1), ("p", 1)])
-    table.write_unseen("2", arriving, ["key"], source=arriving)
-    assert "GreaterThanOrEqual(key,m), LessThanOrEqual(key,p)" in plans[0]
+    table, size = BatchTable(spark, str(tmp_path), schema_of(key=TEXT, n=LONG), ["key"], fan_in=3), 10_000
+    for batch in range(21):
+        table.write(str(batch), keys(spark.range(batch * size, (batch + 1) * size, numPartitions=1)))
+        assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 5
+    arriving = keys(spark.range(-3, 1))
+    assert rows_scanned(table.read_near(arriving)) <= 4 * 3 * PAGE_ROWS
+    assert sorted(row.n for row in table.write_unseen("late", arriving, arriving).collect()) == [-3, -2, -1]

@@ -4,28 +4,47 @@ Coverage depends only on an order's scope and day. Except where single orders ar
 by those first, and campaigns meet a table whose size does not depend on the number of orders.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.campaigns.scopes import SCOPE, match_campaigns
 from tillworks.cleaning.orders import capped_qty
 from tillworks.functions.amounts import clamp, or_zero, ratio, sums_of
+from tillworks.functions.labels import ALL
 from tillworks.functions.times import date_spine, days_spanned
+from tillworks.operators.frames import under_every_choice
 from tillworks.sources.scratch import checkpoint
 
 _CELL = [*SCOPE, "order_day"]
 
 
-def credit_orders(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per campaign and order that it covers. ``is_best`` marks the order's deepest discount."""
-    deepest_first = Window.partitionBy("order_id").orderBy(F.desc("points"), "campaign_id")
-    return match_campaigns(campaigns, orders, "order_day").select(
-        "campaign_id",
-        "order_id",
-        "order_time",
-        "product_id",
-        "store_id",
-        (F.row_number().over(deepest_first) == 1).alias("is_best"),
+def credit_orders(campaigns: DataFrame, orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per campaign and order that it covers. ``is_best`` marks the order's deepest discount.
+
+    The campaigns that run in a city, channel and month are ranked beforehand. An order fetches that short list and
+    keeps those of its day and category, so the matches need no shuffle to be compared.
+    """
+    place, day = ["city", "channel"], F.col("order_day")
+    places = under_every_choice(stores.select(*place, F.struct(*place).alias("place")).distinct(), place)
+    offer = F.struct(-F.col("discount_pct"), "campaign_id", "start_date", "end_date", "category")
+    months = F.sequence(F.trunc("start_date", "month"), "end_date", F.expr("INTERVAL 1 MONTH"))
+    ranked = (
+        places.join(campaigns.where(F.col("start_date") <= F.col("end_date")), place)
+        .withColumn("month", F.explode(months))
+        .groupBy("place.city", "place.channel", "month")
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+    )
+
+    def covers(offer: Column) -> Column:
+        return day.between(offer["start_date"], offer["end_date"]) & offer["category"].isin(ALL, F.col("category"))
+
+    order = ["order_id", "order_time", "product_id", "store_id"]
+    return (
+        orders.withColumn("month", F.trunc(day, "month"))
+        .join(ranked, [*place, "month"])
+        .select(*order, F.posexplode_outer(F.filter("offers", covers)["campaign_id"]).alias("rank", "campaign_id"))
+        .where(F.col("rank").isNotNull())
+        .select("campaign_id", *order, (F.col("rank") == 0).alias("is_best"))
     )
 
 

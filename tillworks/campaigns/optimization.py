@@ -1,186 +1,158 @@
 """Choosing a discount per campaign, product and store for the most projected profit.
 
-A *line* is a campaign and a pair that it covers. The plan gives a line one discount level and a quota of units
-to sell at it, or leaves it out. Three limits hold together: a campaign's spend stays within its budget, its
-margin at or above the floor, and the quotas of all campaigns within each pair's stock.
-
-That is a knapsack problem with a variable for every line, so it is solved greedily. A line is split into
-*steps*: joining at the lowest level, then each move one level deeper. A campaign funds steps in order of profit
-per unit of spend, which is optimal for a single budget. A pair's stock then goes first to the campaigns with
-money to spare, since the others can spend theirs on other pairs. Money that was reserved for stock that went to
-others is offered again in the next pass. No pass can break a limit, so the plan is feasible wherever it stops,
-though it is not proven to be the best.
+A *line* is a campaign and a pair that it covers. Without a promotion it sells its usual units at list price, so 0
+points is always a choice, and a discount is given only where it earns more than that. Three limits hold together: a
+campaign's spend stays within its budget, its margin at or above the floor, and the units of all campaigns within each
+pair's stock.
+
+That is a knapsack problem with a variable for every line, so it is solved greedily. A *step* takes a line one level
+deeper. In each pass a campaign funds steps in order of gain per unit of spend, and a pair's spare stock goes first to
+the campaigns with money to spare, since the others can spend theirs on other pairs. Money that was reserved for stock
+that went to others is offered again in the next pass. A campaign retires when none of its steps fits what it has left,
+whatever the other campaigns do. The plan is feasible and cannot be extended by any step, but is not proven the best.
 """
 
 from collections.abc import Sequence
 from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.campaigns.projection import DISCOUNT_LEVELS, MARGIN_FLOOR, Scenario, campaign_days
-from tillworks.campaigns.scopes import SCOPE, match_campaigns
-from tillworks.functions import evaluate_once
-from tillworks.functions.amounts import discounted_price, or_zero, ratio, total
+from tillworks.campaigns.scopes import match_campaigns
+from tillworks.functions.amounts import clamp, discounted_price, or_zero, ratio, ratio_reaches
 from tillworks.operators.frames import append_rows
-from tillworks.operators.groups import first_per_key, lookup_table
+from tillworks.operators.groups import lookup_table
 from tillworks.schemas import PAIR
 from tillworks.sources.scratch import checkpoint, loop_checkpoint, scratch_table
 
-# Planning ends when a pass adds less than this share of the profit planned so far.
-MIN_GAIN = 0.002
-
 _LINE = ["campaign_id", *PAIR]
 
-# Steps whose profit per unit of spend differs by less than a percent are funded together. Only these tiers, a few
-# hundred per campaign, are sorted; a chain-wide campaign has too many lines for one task.
+# What a step uses of its campaign, and the column that says how much of it is left.
+_LIMITS = {"spend": "budget_left", "deficit": "surplus_left"}
+
+# Steps whose gain per unit of spend differs by less than a percent form a tier. Tiers are sorted side by side, and only
+# their sums meet; a chain-wide campaign has too many lines for one task.
 _TIERS_PER_E_FOLD = 100
 
 # Keeps floating-point sums on the safe side of a limit.
 _SAFETY = 1 - 1e-9
 
-# Smaller quotas, shares and leftovers are rounding noise.
-_NEGLIGIBLE = 1e-6
-
-
-def _ladders(scenario: Scenario, stock: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Every step that would add profit given enough stock, with the line's demand and price ``before`` and ``after``.
-
-    Whether it would depends on the product alone, so the others are dropped before pairs meet campaigns.
-    """
-    rungs = [
-        F.struct(F.lit(step).alias("step"), F.lit(below).cast("int").alias("below"), F.lit(points).alias("points"))
-        for step, (below, points) in enumerate(pairwise([None, *sorted(levels)]), start=1)
-    ]
-
-    def terms(points: str) -> Column:
-        response = F.coalesce(scenario.response(F.col(points)).cast("double") / 100, F.lit(0.0))
-        price = F.coalesce(discounted_price("base_price_aed", points).cast("double"), F.lit(0.0))
-        return F.struct((F.col("sold_units") / scenario.demand.days * response).alias("daily"), price.alias("price"))
-
-    def daily_profit(side: str) -> Column:
-        return F.col(f"{side}.daily") * (F.col(f"{side}.price") - F.col("cost"))
-
-    offers = (
-        scenario.pairs(stock)
-        .where(F.isnotnull("unit_cost_aed") & (F.col("sold_units") > 0))
-        .select("*", F.inline(F.array(*rungs)))
-        .select(
-            *PAIR,
-            *SCOPE,
-            "step",
-            "points",
-            F.col("base_price_aed").cast("double").alias("list_price"),
-            F.col("unit_cost_aed").cast("double").alias("cost"),
-            F.coalesce("stock_on_hand", F.lit(float("inf"))).alias("stock_left"),
-            evaluate_once(terms("below")).alias("before"),
-            evaluate_once(terms("points")).alias("after"),
-        )
-        .where(daily_profit("after") > daily_profit("before"))
-    )
-    matched = match_campaigns(scenario.campaigns.drop("discount_pct"), offers)
-    return matched.select("campaign_id", campaign_days().alias("days"), *offers.drop(*SCOPE).columns)
+# Smaller amounts are rounding noise.
+_NEGLIGIBLE = 1e-9
 
 
-def _steps(ladders: DataFrame, margin_floor: float) -> DataFrame:
-    """The units, spend, profit and margin deficit that each step adds if its line has the stock left to itself."""
+def _up_the_ladder() -> WindowSpec:
+    return Window.partitionBy(*_LINE).orderBy("points")
 
-    def outcome(side: str) -> dict[str, Column]:
-        units, price = F.least(F.col(f"{side}.daily") * F.col("days"), "stock_left"), F.col(f"{side}.price")
-        return {
-            "units": units,
-            "spend": units * (F.col("list_price") - price),
-            "profit": units * (price - F.col("cost")),
-            "deficit": units * F.greatest(F.col("cost") - price * (1 - margin_floor), F.lit(0.0)),
-        }
 
-    before, after = outcome("before"), outcome("after")
-    efficiency = F.col("profit") / F.greatest("spend", F.lit(_NEGLIGIBLE))
-    return (
-        ladders.withColumns({name: after[name] - before[name] for name in after})
-        .where(F.col("profit") > 0)
-        .withColumns({"thin": F.col("deficit") > 0, "tier": F.floor(F.log(efficiency) * _TIERS_PER_E_FOLD)})
+def _lines(scenario: Scenario, stock: DataFrame, margin_floor: float) -> DataFrame:
+    """Each line's ``usual`` units at list price as far as the stock lasts, and the ``spare`` stock that all leave."""
+    list_price = F.col("base_price_aed")
+    sound = ratio_reaches(list_price - F.col("unit_cost_aed"), list_price, margin_floor) & (list_price > 0)
+    pairs = scenario.pairs(stock).where(sound & (F.col("sold_units") > 0))
+    wanted = F.col("sold_units") * campaign_days() / scenario.demand.days
+    on_hand, pair = F.coalesce("stock_on_hand", F.lit(float("inf"))), Window.partitionBy(*PAIR)
+    left = on_hand - (F.sum(wanted).over(pair.orderBy("start_date", "campaign_id")) - wanted)
+    return match_campaigns(scenario.campaigns.where(campaign_days() > 0), pairs).select(
+        *_LINE,
+        "promo_budget_aed",
+        list_price,
+        F.col("unit_cost_aed").cast("double").alias("cost"),
+        clamp(F.least(wanted, left), low=0).alias("usual"),
+        (on_hand - F.sum(wanted).over(pair)).alias("spare"),
     )
 
 
-def _fund(steps: DataFrame, allowances: DataFrame) -> DataFrame:
-    """Per campaign and tier, the ``share`` of its steps that fits, and the campaign's budget ``pressure``.
-
-    Steps below the margin floor come last and may use only the surplus margin of lines already planned.
-    """
-    campaign = Window.partitionBy("campaign_id")
-    best_first = campaign.orderBy("thin", F.desc("tier"))
-
-    def fitting(cost: str, allowance: str) -> Column:
-        left = F.col(allowance) * _SAFETY - (F.sum(cost).over(best_first) - F.col(cost))
-        return ratio(left, cost)
-
+def _outcome(scenario: Scenario, points: Column) -> dict[str, Column]:
+    """What a line sells and earns at a discount."""
+    units = F.col("usual") * scenario.response(points).cast("double") / 100
+    price = discounted_price("base_price_aed", points).cast("double")
+    return {
+        "price_aed": price,
+        "units": units,
+        "revenue_aed": units * price,
+        "spend_aed": units * (F.col("base_price_aed") - price),
+        "profit_aed": units * (price - F.col("cost")),
+    }
+
+
+def _steps(scenario: Scenario, lines: DataFrame, levels: Sequence[int], margin_floor: float) -> DataFrame:
+    """The steps that gain, up to a line's first that does not, with what they use and what their campaign has."""
+    usual, before, after = (_outcome(scenario, points) for points in (F.lit(0), F.col("below"), F.col("points")))
+    allowances = lines.groupBy("campaign_id").agg(
+        (F.max("promo_budget_aed") * _SAFETY).alias("budget_left"),
+        clamp(F.sum(usual["profit_aed"] - usual["revenue_aed"] * margin_floor) * _SAFETY, low=0).alias("surplus_left"),
+    )
+    ladder = [F.struct(F.lit(a).alias("below"), F.lit(b).alias("points")) for a, b in pairwise(sorted({0, *levels}))]
+    added = {name: after[name] - before[name] for name in after}
+    efficiency = (added["profit_aed"] - _NEGLIGIBLE) / F.greatest(added["spend_aed"], F.lit(_NEGLIGIBLE))
     return (
-        steps.groupBy("campaign_id", "thin", "tier")
-        .agg(F.sum("spend").alias("spend"), F.sum("deficit").alias("deficit"))
-        .join(allowances, "campaign_id")
+        lines.where(F.col("spare") > 0)
+        .select("*", F.posexplode(F.array(*ladder)).alias("rung", "ends"))
+        .select("*", "ends.*")
         .select(
-            "campaign_id",
-            "thin",
-            "tier",
-            F.least(F.lit(1.0), fitting("spend", "budget_left"), fitting("deficit", "surplus")).alias("share"),
-            F.round(ratio(F.sum("spend").over(campaign), "budget_left"), 6).alias("pressure"),
+            *_LINE,
+            "rung",
+            "points",
+            "spare",
+            added["units"].alias("units"),
+            added["spend_aed"].alias("spend"),
+            clamp(added["revenue_aed"] * margin_floor - added["profit_aed"], low=0).alias("deficit"),
+            efficiency.alias("efficiency"),
         )
-        .where(F.col("share") > _NEGLIGIBLE)
+        .where(F.col("efficiency") > 0)
+        .withColumn("lower_steps", F.row_number().over(_up_the_ladder()) - 1)
+        .withColumn("efficiency", F.min("efficiency").over(_up_the_ladder()))
+        .where(F.col("lower_steps") == F.col("rung"))
+        .join(allowances, "campaign_id")
+        .drop("rung", "lower_steps")
     )
 
 
-def _allot(funded: DataFrame) -> DataFrame:
-    """Share out each pair's stock among its funded steps, and return the resulting plan lines.
+def _within_reach(steps: DataFrame) -> DataFrame:
+    """The steps that would fit if their line came first, numbered in ``ahead`` from the line's next one."""
+    fits = F.least(*[F.sum(used).over(_up_the_ladder()) <= F.col(left) for used, left in _LIMITS.items()])
+    fits &= F.sum("units").over(_up_the_ladder()) <= F.col("spare")
+    return steps.withColumns({"fits": fits, "ahead": F.row_number().over(_up_the_ladder())}).where("fits")
 
-    A line's first step can be taken in part, as a smaller quota. A deeper one is taken whole or not at all.
-    """
-    wanted = F.col("units") * F.col("share")
-    in_turn = Window.partitionBy(*PAIR).orderBy("step", F.asc_nulls_last("pressure"), "campaign_id")
-    granted = F.least(wanted, F.col("stock_left") - (F.sum(wanted).over(in_turn) - wanted))
-    climbed = Window.partitionBy(*_LINE).orderBy("step")
-    reached = (
-        funded.where((F.col("step") == 1) | (F.col("share") == 1))
-        .withColumn("granted", granted)
-        .where(F.col("granted") >= F.when(F.col("step") == 1, _NEGLIGIBLE).otherwise(wanted * _SAFETY))
-        .withColumns({"units": F.sum("granted").over(climbed), "steps_taken": F.count("*").over(climbed)})
-        .where(F.col("steps_taken") == F.col("step"))
-    )
-    units, price = F.col("units"), F.col("after.price")
-    return first_per_key(reached, _LINE, [F.desc("step")]).select(
-        *_LINE,
-        F.col("points").cast("double").alias("discount_pct"),
-        price.alias("price_aed"),
-        units,
-        (units * price).alias("revenue_aed"),
-        (units * (F.col("list_price") - price)).alias("spend_aed"),
-        (units * (price - F.col("cost"))).alias("profit_aed"),
+
+def _fund(steps: DataFrame) -> DataFrame:
+    """Each campaign's most efficient steps as far as its limits go, with the ``pressure`` on its budget."""
+    tiered = steps.withColumn("tier", F.floor(F.log("efficiency") * _TIERS_PER_E_FOLD))
+    campaign = Window.partitionBy("campaign_id")
+    best_first = campaign.orderBy(F.desc("tier"))
+    sums = tiered.groupBy("campaign_id", "tier").agg(*[F.sum(used).alias(used) for used in _LIMITS])
+    tiers = sums.select(
+        "campaign_id",
+        "tier",
+        F.sum("spend").over(campaign).alias("all_spend"),
+        *[(F.sum(used).over(best_first) - F.col(used)).alias(f"better_{used}") for used in _LIMITS],
     )
+    in_tier = Window.partitionBy("campaign_id", "tier").orderBy(F.desc("efficiency"), "points", *PAIR)
+    fits = [F.col(f"better_{used}") + F.sum(used).over(in_tier) <= F.col(left) for used, left in _LIMITS.items()]
+    placed = tiered.join(lookup_table(tiers), ["campaign_id", "tier"])
+    pressure = F.round(ratio("all_spend", "budget_left"), 6)
+    return placed.withColumns({"fits": F.least(*fits), "pressure": pressure}).where("fits")
 
 
-def _still_open(ladders: DataFrame, planned: DataFrame) -> DataFrame:
-    """The steps of lines that a pass did not plan and whose pair has stock left."""
-    taken = planned.groupBy(*PAIR).agg(F.sum("units").alias("taken"))
-    return (
-        ladders.join(planned, _LINE, "left_anti")
-        .join(taken, PAIR, "left")
-        .withColumn("stock_left", F.col("stock_left") - or_zero("taken"))
-        .where(F.col("stock_left") > _NEGLIGIBLE)
-        .drop("taken")
-    )
+def _allot(funded: DataFrame) -> DataFrame:
+    """The funded steps for which the stock suffices. A pair's first always does, so every pass takes a step."""
+    in_turn = Window.partitionBy(*PAIR).orderBy("ahead", F.asc_nulls_last("pressure"), "campaign_id")
+    granted = funded.withColumn("fits", F.sum("units").over(in_turn) <= F.col("spare")).where("fits")
+    return granted.select(*_LINE, "points", "units", *_LIMITS)
 
 
-def _allowances(campaigns: DataFrame, plan: Sequence[DataFrame], margin_floor: float) -> DataFrame:
-    """Each campaign's unspent budget, and the profit that its planned lines make beyond the margin floor."""
-    opening = campaigns.select(
-        "campaign_id", F.col("promo_budget_aed").cast("double").alias("budget"), F.lit(0.0).alias("surplus")
-    )
-    surplus = F.col("profit_aed") - F.col("revenue_aed") * margin_floor
-    moves = [lines.select("campaign_id", -F.col("spend_aed"), surplus).toDF(*opening.columns) for lines in plan]
+def _remaining(steps: DataFrame, taken: DataFrame) -> DataFrame:
+    """The steps that a pass did not take, with what it left of their campaigns' limits and their pairs' stock."""
+    by_campaign = taken.groupBy("campaign_id").agg(*[F.sum(used).alias(f"used_{used}") for used in _LIMITS])
     return (
-        append_rows(opening, *moves)
-        .groupBy("campaign_id")
-        .agg(F.sum("budget").alias("budget_left"), F.sum("surplus").alias("surplus"))
+        steps.join(taken, [*_LINE, "points"], "left_anti")
+        .join(taken.groupBy(*PAIR).agg(F.sum("units").alias("used_units")), PAIR, "left")
+        .join(by_campaign, "campaign_id", "left")
+        .withColumns({left: F.col(left) - or_zero(f"used_{used}") for used, left in _LIMITS.items()})
+        .withColumn("spare", F.col("spare") - or_zero("used_units"))
+        .select(*steps.columns)
     )
 
 
@@ -190,18 +162,25 @@ def plan_discounts(
     levels: Sequence[int] = DISCOUNT_LEVELS,
     margin_floor: float = MARGIN_FLOOR,
 ) -> DataFrame:
-    """One row per promoted line: its discount, price and quota of units, and their revenue, spend and profit.
+    """One row per line: its discount, which may be 0, its price and units, their revenue, spend and profit, and
+    ``gain_aed``, the profit beyond that of no promotion.
 
-    Products without a cost have no known profit and are left out. A pair without a known stock is not limited.
+    Products without a cost, or below the margin floor even at list price, are left out. Earlier campaigns get a pair's
+    stock first for their usual sales, and a pair without a known stock is not limited.
     """
-    ladders = checkpoint(_ladders(scenario, stock, levels))
-    plan, profit = [], 0.0
+    lines = scratch_table(_lines(scenario, stock, margin_floor))
+    steps = scratch_table(_within_reach(_steps(scenario, lines, levels, margin_floor)))
+    taken = [steps.select(*_LINE, "points").limit(0)]
     for number in count(1):
-        steps = _steps(ladders, margin_floor)
-        funding = lookup_table(_fund(steps, _allowances(scenario.campaigns, plan, margin_floor)))
-        plan.append(scratch_table(_allot(steps.join(funding, ["campaign_id", "thin", "tier"]))))
-        gain = plan[-1].agg(total("profit_aed")).first()[0]
-        profit += gain
-        if gain <= profit * MIN_GAIN:
-            return append_rows(*plan)
-        ladders = loop_checkpoint(_still_open(ladders, plan[-1]), number)
+        if steps.isEmpty():
+            break
+        granted = checkpoint(_allot(_fund(steps)))
+        taken.append(granted.select(*_LINE, "points"))
+        steps = loop_checkpoint(_within_reach(_remaining(steps, granted)), number)
+    deepest = append_rows(*taken).groupBy(*_LINE).agg(F.max("points").alias("points"))
+    points = F.coalesce("points", F.lit(0))
+    planned = _outcome(scenario, points)
+    planned["gain_aed"] = planned["profit_aed"] - _outcome(scenario, F.lit(0))["profit_aed"]
+    return lines.join(deepest, _LINE, "left").select(
+        *_LINE, points.cast("double").alias("discount_pct"), *[value.alias(name) for name, value in planned.items()]
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.campaigns.scopes import SCOPE, match_campaigns, with_scope
-from tillworks.functions.amounts import clamp, discounted_price, exact, or_zero, ratio, ratio_reaches, sums_of
+from tillworks.functions.amounts import PERCENT, cents, discounted_price, exact, or_zero, ratio, ratio_reaches, sums_of
 from tillworks.functions.times import days_spanned
 from tillworks.inventory.demand import Demand
 from tillworks.schemas import PAIR
@@ -94,11 +94,35 @@ def check_campaign_constraints(scenario: Scenario, stock: DataFrame, margin_floo
 
     Pairs without a known stock cannot fall short; they are counted in ``unknown_stock_pairs``.
     """
-    amounts = scenario.scaled_amounts(campaign_days())
-    amounts["short_units"] = clamp(amounts["units"] - scenario.scaled_stock(), low=0)
-    amounts["unknown_stock_pairs"] = F.isnull("stock_on_hand").cast("int")
-    totals = match_campaigns(scenario.campaigns, scenario.pairs(stock)).groupBy("campaign_id").agg(*sums_of(amounts))
-    return scenario.campaigns.join(totals, "campaign_id", "left").select(
+    # Wide decimals are slow, so a pair is multiplied only by prices in whole cents, and the sums by the rest.
+    sold, stock_on_hand, factor = F.col("sold_units"), F.col("stock_on_hand"), F.col("factor")
+    terms = scenario.campaigns.withColumns(
+        {"factor": campaign_days() * scenario.response(F.col("discount_pct")), "kept": 10_000 - cents("discount_pct")}
+    )
+    pairs = scenario.pairs(stock).withColumns({"base": cents("base_price_aed"), "cost": cents("unit_cost_aed")})
+    unrounded = F.col("base") * F.col("kept")
+    price = F.call_function("div", unrounded + F.when(unrounded < 0, -5000).otherwise(5000), F.lit(10_000))
+    is_short = stock_on_hand.isNotNull() & (sold * factor > scenario.scaled_stock())
+    money = {
+        "revenue_aed": sold * price,
+        "spend_aed": sold * (F.col("base") - price),
+        "profit_aed": sold * (price - F.col("cost")),
+        "costed_revenue": F.when(F.isnotnull("cost"), sold * price),
+    }
+    counts = {
+        "units": sold,
+        "short_sold": F.when(F.col("short"), sold),
+        "short_stock": F.when(F.col("short"), scenario.scaled_stock()),
+        "unknown_stock_pairs": stock_on_hand.isNull().cast("int"),
+    }
+    matched = match_campaigns(terms, pairs).withColumn("short", is_short)
+    totals = terms.join(matched.groupBy("campaign_id").agg(*sums_of(money | counts)), "campaign_id", "left")
+    scaled = {
+        "units": F.col("units") * factor,
+        "short_units": F.col("short_sold") * factor - F.col("short_stock"),
+        **{name: F.col(name) * factor * exact(PERCENT) for name in money},
+    }
+    return totals.withColumns(scaled).select(
         "campaign_id",
         *map(scenario.unscaled, ["units", "revenue_aed", "spend_aed"]),
         ratio("profit_aed", "costed_revenue").alias("margin"),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillworks.campaigns import actuals, projection
 from tillworks.campaigns.approval import approve_in_turn
+from tillworks.campaigns.backtest import backtest_projections
 from tillworks.campaigns.optimization import plan_discounts
 from tillworks.campaigns.projection import ELASTICITY, MARGIN_FLOOR, Scenario
 from tillworks.campaigns.scopes import with_scope
+from tillworks.campaigns.supply import plan_replenishment
 from tillworks.campaigns.what_if import Promotion, what_if
 from tillworks.cleaning.orders import dedup_orders, is_sale, paid_orders
 from tillworks.cleaning.stock import current_stock
@@ -43,7 +45,7 @@ def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_campaign_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign with the orders in its scope and dates, marking the campaign that an order is credited to."""
-    return actuals.credit_orders(*_history(spark, data_dir))
+    return actuals.credit_orders(*_history(spark, data_dir), read_table(spark, data_dir, "stores"))
 
 
 def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +106,29 @@ def approve_campaigns_on_shared_stock(
 
 
 def optimize_discount_plan(
-    spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY, margin_floor: float = MARGIN_FLOOR
+    spark: SparkSession,
+    data_dir: str,
+    elasticity: float = ELASTICITY,
+    margin_floor: float = MARGIN_FLOOR,
+    planning_day: date = PLANNING_DAY,
 ) -> DataFrame:
-    """A discount and a quota per campaign, product and store that keep all budgets, the floor and the stock."""
+    """The discount per campaign, product and store that gains most within all budgets, the floor and the stock.
+
+    Only the days from ``planning_day`` on are planned, so campaigns that have ended take no stock.
+    """
     scenario = _scenario(spark, data_dir, elasticity)
-    return plan_discounts(scenario, _stock(spark, data_dir), margin_floor=margin_floor)
+    ahead = scenario.campaigns.withColumn("start_date", F.greatest("start_date", F.lit(planning_day)))
+    return plan_discounts(replace(scenario, campaigns=ahead), _stock(spark, data_dir), margin_floor=margin_floor)
+
+
+def plan_campaign_replenishment(
+    spark: SparkSession, data_dir: str, planning_day: date = PLANNING_DAY, elasticity: float = ELASTICITY
+) -> DataFrame:
+    """What each store must order, and by which day, for its stock to last through all planned campaigns."""
+    return plan_replenishment(_scenario(spark, data_dir, elasticity), _stock(spark, data_dir), planning_day)
+
+
+def backtest_campaign_projections(spark: SparkSession, data_dir: str, elasticity: float = ELASTICITY) -> DataFrame:
+    """Each finished campaign as it would have been projected on its first day, beside what it really sold."""
+    tables = read_tables(spark, data_dir, "campaign_plan", "sales_raw", "products_raw", "stores")
+    return backtest_projections(*tables, elasticity)

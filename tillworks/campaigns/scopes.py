@@ -17,6 +17,16 @@ def with_scope(facts: DataFrame, products: DataFrame, stores: DataFrame) -> Data
     return located.join(products.select("product_id", "category", "base_price_aed", "unit_cost_aed"), "product_id")
 
 
+def with_scope_if_known(facts: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """All facts with city, channel and category. Campaigns cover only those whose store and product are ``known``."""
+    return (
+        facts.join(stores.select("store_id", "city", "channel", F.lit(True).alias("_store")), "store_id", "left")
+        .join(products.select("product_id", "category", F.lit(True).alias("_product")), "product_id", "left")
+        .withColumn("known", F.isnotnull("_store") & F.isnotnull("_product"))
+        .drop("_store", "_product")
+    )
+
+
 def match_campaigns(campaigns: DataFrame, facts: DataFrame, day: str | None = None) -> DataFrame:
     """One row per fact and campaign whose scope covers it, and whose dates hold the fact's ``day`` if given.
 

@@ -1,5 +1,7 @@
 """How each load changed the daily figures, for all loads at once and without replaying them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,37 +9,38 @@ from tillworks.cleaning.orders import is_sale, quarantine_bad_timestamps
 from tillworks.functions.times import to_day
 
 
-def _posting(row: str, sign: int) -> Column:
-    """What an order row adds to its day when it takes over, or takes away when it is replaced."""
-    order = F.col(row)
-    return F.when(
-        order["is_sale"],
-        F.struct(
-            to_day(order["order_time"]).alias("order_day"),
-            F.lit(sign).alias("orders"),
-            (order["qty"] * order["selling_price_aed"] * sign).alias("revenue"),
-        ),
-    )
+def sale_postings(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every change that a load made to the paid orders: ``load_date``, ``order_day``, a ``sign`` and the ``columns``.
 
+    Whenever a load brings an order's earliest row so far, that row is posted and the one before it reversed. The
+    postings up to any load therefore add up to the orders as they were known then. An order has at most one row per
+    load before its loads are compared, however many copies came.
+    """
 
-def restate_daily_revenue(sales: DataFrame) -> DataFrame:
-    """Per load and order day whose paid orders or unrepaired revenue it changed: the new figures and the change.
+    def posting(row: str, sign: int) -> Column:
+        return F.when(F.col(row)["is_sale"], F.col(row).withField("sign", F.lit(sign)))
 
-    Whenever a load brings an order's earliest row so far, that row is posted and the one before it reversed.
-    An order has at most one row per load by then, however many copies came.
-    """
     valid, _ = quarantine_bad_timestamps(sales)
-    row = F.struct("order_time", "row_id", is_sale().alias("is_sale"), "qty", "selling_price_aed")
     earlier_loads = Window.partitionBy("order_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy("order_day").orderBy("load_date")
     return (
         valid.groupBy("order_id", "load_date")
-        .agg(F.min(row).alias("arrived"))
+        .agg(F.min(F.struct("order_time", "row_id", is_sale().alias("is_sale"), *columns)).alias("arrived"))
         .withColumn("standing", F.min("arrived").over(earlier_loads))
         .where(F.isnull("standing") | (F.col("arrived") < F.col("standing")))
-        .select("load_date", F.inline(F.array(_posting("arrived", 1), _posting("standing", -1))))
+        .select("load_date", F.inline(F.array(posting("arrived", 1), posting("standing", -1))))
+        .where("is_sale")
+        .select("load_date", to_day("order_time").alias("order_day"), "sign", *columns)
+    )
+
+
+def restate_daily_revenue(sales: DataFrame) -> DataFrame:
+    """Per load and order day whose paid orders or unrepaired revenue it changed: the new figures and the change."""
+    revenue = F.col("qty") * F.col("selling_price_aed")
+    so_far = Window.partitionBy("order_day").orderBy("load_date")
+    return (
+        sale_postings(sales, ["qty", "selling_price_aed"])
         .groupBy("load_date", "order_day")
-        .agg(F.sum("orders").alias("orders_change"), F.sum("revenue").alias("revenue_change_aed"))
+        .agg(F.sum("sign").alias("orders_change"), F.sum(revenue * F.col("sign")).alias("revenue_change_aed"))
         .where((F.col("orders_change") != 0) | (F.col("revenue_change_aed") != 0))
         .select(
             "load_date",
