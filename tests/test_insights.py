@@ -1,7 +1,8 @@
-"""Basket counts with oversized baskets, and the error bounds of the sketches."""
+"""Unusual days, basket counts with oversized baskets, and the error bounds of the sketches."""
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,22 @@ from tillworks.insights import baskets, queries, sketches
 from tillworks.sql_statements import load_statement
 
 
+def test_missing_and_doubled_days_are_flagged_despite_a_stray_date_and_a_new_store(spark, tmp_path):
+    counts = {("old", day): 25 for day in range(70)} | {("new", day): 25 for day in range(49, 70)}
+    counts |= {("old", -365): 1, ("old", 10): 0, ("old", 20): 50, ("new", 69): 0}
+    lines = [
+        {"store_name": store, "sale_date": f"{date(2025, 10, 1) + timedelta(day)} 09:00:00"}
+        for (store, day), count in counts.items()
+        for _ in range(count)
+    ]
+    assert rows_of(queries.unusual_store_days(spark, write_folder(tmp_path, report_sales=lines)).drop("score")) == [
+        ("new", "2025-12-09", 0, 25),
+        ("old", "2024-10-01", 1, 25),
+        ("old", "2025-10-11", 0, 25),
+        ("old", "2025-10-21", 50, 25),
+    ]
+
+
 def test_pairs_are_exact_when_many_baskets_are_large(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(baskets, "BLOCK_SIZE", 4)
     rng = random.Random(8)

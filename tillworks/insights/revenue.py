@@ -7,12 +7,13 @@ from tillworks.dashboard.charts import TOP_PRODUCTS, totals_by
 from tillworks.dashboard.kpis import total_revenue
 from tillworks.dashboard.prepare import drop_undated, weigh_sales
 from tillworks.functions.amounts import exact, or_zero, ratio
-from tillworks.functions.times import date_spine, to_day
+from tillworks.functions.times import date_spine, day_literal, to_day
 from tillworks.operators.groups import top_per_key
 from tillworks.operators.ranking import running_totals
 from tillworks.sources.scratch import checkpoint
 
 WEEK = 7
+CLOSED_AFTER_DAYS = 2 * WEEK
 
 # The customary limit for scores based on the median absolute deviation (MAD), and the MAD's scale for normal data.
 UNUSUAL_SCORE = 3.5
@@ -27,18 +28,31 @@ def _in_stores(sales: DataFrame) -> DataFrame:
     return drop_undated(sales).where(F.col("store_name").isNotNull())
 
 
-def _store_days(sales: DataFrame) -> DataFrame:
-    """Every store's ``line_count`` and revenue on every day from the first sale of any store to the last."""
-    daily = checkpoint(
-        _in_stores(sales)
-        .groupBy("store_name", to_day("sale_date").alias("sale_day"))
-        .agg(F.count("*").alias("line_count"), total_revenue(sales))
+def _days_with_sales(sales: DataFrame) -> DataFrame:
+    by_day = _in_stores(sales).groupBy("store_name", to_day("sale_date").alias("sale_day"))
+    return checkpoint(by_day.agg(F.count("*").alias("line_count"), total_revenue(sales)))
+
+
+def _trading_days(sales: DataFrame, closed_after: int) -> DataFrame:
+    """Every store's ``line_count`` on its days with sales, and 0 in each silence of up to ``closed_after`` days."""
+    daily = _days_with_sales(sales).withColumnRenamed("sale_day", "sold_on")
+    sold_on, end = F.col("sold_on"), day_literal(daily.agg(F.max("sold_on")).first()[0])
+    next_sale = F.lead(sold_on).over(Window.partitionBy("store_name").orderBy(sold_on))
+    open_until = F.when(F.datediff("silent_until", sold_on) <= closed_after, F.col("silent_until")).otherwise(sold_on)
+    line_count = F.when(F.col("sale_day") == sold_on, F.col("line_count")).otherwise(0)
+    return (
+        daily.withColumn("silent_until", F.coalesce(F.date_sub(next_sale, 1), end))
+        .withColumn("sale_day", date_spine(sold_on, open_until))
+        .select("store_name", "sale_day", line_count.alias("line_count"))
     )
-    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("sale_day"), F.max("sale_day")).first())
+
+
+def _store_days(sales: DataFrame) -> DataFrame:
+    """Every store's revenue on every day from the first sale of any store to the last."""
+    daily = _days_with_sales(sales)
+    first, last = map(day_literal, daily.agg(F.min("sale_day"), F.max("sale_day")).first())
     calendar = daily.select("store_name").distinct().withColumn("sale_day", date_spine(first, last))
-    return calendar.join(daily, calendar.columns, "left").select(
-        *calendar.columns, or_zero("line_count"), or_zero("revenue_aed")
-    )
+    return calendar.join(daily, calendar.columns, "left").select(*calendar.columns, or_zero("revenue_aed"))
 
 
 def store_revenue_trend(sales: DataFrame) -> DataFrame:
@@ -53,21 +67,25 @@ def store_revenue_trend(sales: DataFrame) -> DataFrame:
     )
 
 
-def unusual_store_days(sales: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+def unusual_store_days(
+    sales: DataFrame, threshold: float = UNUSUAL_SCORE, closed_after: int = CLOSED_AFTER_DAYS
+) -> DataFrame:
     """The days on which a store has far fewer or more lines than usual, as when a load is missing or doubled.
 
     Usual is the store's median for the weekday. The ``score`` counts deviations from it between square roots, on
     which scale chance alone moves a count of any size by about a half. The deviation is estimated from the store's
     median absolute residual, so that the faulty days cannot hide themselves.
+
+    A store is judged from its first sale on, and counts as closed during a silence of more than ``closed_after`` days.
+    So neither a late opening nor a misdated line adds empty days to what is usual.
     """
     residual = F.sqrt("line_count") - F.sqrt("usual_lines")
     spread = F.median(F.abs(residual)).over(Window.partitionBy("store_name")) * _DEVIATIONS_PER_MAD
     return (
-        _store_days(sales)
+        _trading_days(sales, closed_after)
         .withColumn("usual_lines", F.median("line_count").over(Window.partitionBy("store_name", F.weekday("sale_day"))))
         .withColumn("score", residual / F.greatest(spread, F.lit(0.5)))
         .where(F.abs("score") >= threshold)
-        .drop("revenue_aed")
     )
 
 
