@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. The library itself runs on any session and changes no SQL setting."""
+"""A Spark session set up for these jobs. The library itself runs on any session."""
 
 from collections.abc import Mapping
 
