@@ -56,7 +56,7 @@ def test_large_dimensions_are_paired_like_small_ones(spark, settings, monkeypatc
     as_small = paired()
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
-    monkeypatch.setattr(grids, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 10)
     assert paired() == as_small
     assert [len(set(rows)) for rows in as_small] == [300, 180]
 
