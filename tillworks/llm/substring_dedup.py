@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, changes, flat_bytes, offsets_from, runs
@@ -20,7 +20,6 @@ from tillworks.llm.documents import KEY, keyed, text_bytes, with_results, with_t
 from tillworks.llm.passages import shared_passages
 from tillworks.llm.run_index import MAX_LETTERS, Text, match_earlier
 from tillworks.llm.spans import covered, gaps, with_merged_spans
-from tillworks.operators.groups import with_group_totals
 from tillworks.sources.scratch import scratch_table
 
 MIN_BYTES = 50
@@ -117,10 +116,9 @@ def _repeated_spans(rows: DataFrame, length: int, sizes: WorkSizes) -> DataFrame
     routed = passages.repartition("route").sortWithinPartitions("route", "place")
     match = functools.partial(_match_routes, length, sizes.index_bytes)
     findings = scratch_table(routed.mapInArrow(match, _FINDINGS), release_shuffles=True)
-    # Of a route that was split, each part has reported the windows that it had first. These now meet each other.
+    # Of a route that was split, each part has reported the windows that it had first. Those now meet, one per part.
     firsts = findings.where(F.col("undecided").isNotNull())
-    totals = {"earliest": F.min("place"), "latest": F.max("place")}
-    compared = with_group_totals(firsts, ["undecided"], totals, F.col("earliest") < F.col("latest"), spread_by=KEY)
+    compared = firsts.withColumn("earliest", F.min("place").over(Window.partitionBy("undecided")))
     matched = [findings.where(F.col("undecided").isNull()), compared.where(F.col("place") > F.col("earliest"))]
     within, across = (spans.select(*KEY, "start", "end") for spans in matched)
     return within.union(across)
