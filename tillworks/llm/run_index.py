@@ -8,57 +8,66 @@ of the run of that letter above or below, whichever agrees for longer (Boucher e
 Many small collections share one index, and all their queries take each step together as NumPy vectors.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tillworks.llm.arrays import changes, offsets_from, runs
+from tillworks.llm.arrays import changes, offsets_from, portions, runs, spread
 
 # Two ranks and a position of this many bits each fit one integer, which NumPy sorts far faster than it ranks one.
 _POSITION_BITS = 21
-MAX_LETTERS = 2**_POSITION_BITS - 256
+_POSITION_MASK = MAX_LETTERS = 2**_POSITION_BITS - 1
 
 # A letter is a byte plus one, or 0 for the end of a string.
 _ALPHABET = 257
+_ABOVE_AND_BELOW = np.array([[0], [1]])
 
 
-@dataclass(frozen=True)
 class Text:
     """Byte strings laid end to end as ``letters``. ``owners`` gives each position's string and ``ends`` their ends."""
 
-    letters: np.ndarray
-    owners: np.ndarray
-    ends: np.ndarray
-    lengths: np.ndarray
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.lengths = np.diff(offsets)
+        numbers = np.arange(len(self.lengths), dtype=np.int32)
+        self.letters = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
+        self.owners = np.repeat(numbers, self.lengths + 1)
+        self.ends = offsets[1:] + numbers
+        self.remaining = (self.ends[self.owners] - np.arange(len(self.owners))).astype(np.int32)
 
-    @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray) -> "Text":
-        """The strings between consecutive offsets."""
-        lengths = np.diff(offsets)
-        letters = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
-        numbers = np.arange(len(lengths), dtype=np.int32)
-        return cls(letters, np.repeat(numbers, lengths + 1), offsets[1:] + numbers, lengths)
+    def comparer(self, longest: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function that says for how many bytes, up to ``longest``, the strings agree from two sets of positions."""
+        padded = np.pad(self.letters.astype(np.uint8), (0, longest))
+        stretches = np.ndarray(len(self.letters), f"V{longest + 1}", padded, strides=1)
+
+        def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            differs = stretches[left][..., None].view(np.uint8) != stretches[right][..., None].view(np.uint8)
+            differs[..., longest] = True
+            return np.minimum(differs.argmax(axis=-1), np.minimum(self.remaining[left], self.remaining[right]))
+
+        return agreement
 
 
 def sort_suffixes(text: Text) -> np.ndarray:
-    """The suffix array, by prefix doubling. The end of a string sorts before any byte and before later ends."""
+    """The suffix array, by prefix doubling from four letters. Each pass sorts only the suffixes that are still tied."""
     size = len(text.letters)
     if size > MAX_LETTERS:
         raise ValueError(f"One index takes at most {MAX_LETTERS} letters")
-    ranks = text.letters.astype(np.int64) + len(text.ends)
-    ranks[text.ends] = np.arange(len(text.ends))
-    positions, depth = np.arange(size), 1
-    while True:
-        packed = ranks << 2 * _POSITION_BITS | positions
-        packed[:-depth] |= ranks[depth:] << _POSITION_BITS
+    padded = np.pad(text.letters.astype(np.int64) + 1, (0, 3))
+    keys, depth = padded[:-3] << 27 | padded[1:-2] << 18 | padded[2:-1] << 9 | padded[3:], 4
+    suffixes, ranks = np.empty(size, np.int32), np.zeros(size + 1, np.int32)
+    rows, tied = np.arange(size, dtype=np.int32), np.arange(size)
+    while len(rows):
+        packed = keys << _POSITION_BITS | tied
         packed.sort()
-        suffixes = packed & (2**_POSITION_BITS - 1)
-        distinct = changes(packed >> _POSITION_BITS)
-        if distinct.all():
-            return suffixes.astype(np.int32)
-        ranks[suffixes] = np.cumsum(distinct)
+        suffixes[rows] = tied = packed & _POSITION_MASK
+        is_first = changes(packed >> _POSITION_BITS)
+        ranks[tied] = np.maximum.accumulate(rows * is_first) + 1
+        still = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+        rows, tied = rows[still], tied[still]
+        keys = ranks[tied].astype(np.int64) << _POSITION_BITS | ranks.take(tied + depth, mode="clip")
         depth *= 2
+    return suffixes
 
 
 class RunIndex:
@@ -73,11 +82,12 @@ class RunIndex:
         # Each collection has an alphabet of its own, so a search never leaves it.
         transform = collections.astype(np.int64) * _ALPHABET + text.letters[suffixes - 1]
         bounds = runs(transform)
-        keys = transform[bounds[:-1]] * self._rows + bounds[:-1]
-        order = np.argsort(keys)
-        firsts, lasts = bounds[:-1][order], bounds[1:][order] - 1
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        order = np.sort(transform[firsts] * len(firsts) + np.arange(len(firsts))) % len(firsts)
+        firsts, lasts = firsts[order], lasts[order]
         # Runs are sorted by letter and row, between two empty ones that no search can pass.
-        self._keys = np.concatenate([[-1], keys[order], [np.iinfo(np.int64).max]])
+        self._letters = np.pad(transform[firsts], 1, constant_values=-1)
+        self._keys = np.concatenate([[-1], transform[firsts] * self._rows + firsts, [np.iinfo(np.int64).max]])
         self._lengths = np.pad(lasts - firsts + 1, 1)
         self._targets = offsets_from(self._lengths)
         self._first_samples, self._last_samples = np.pad(suffixes[firsts] - 1, 1), np.pad(suffixes[lasts] - 1, 1)
@@ -87,56 +97,75 @@ class RunIndex:
         """The number of runs, to which the size of the index is proportional."""
         return len(self._keys) - 2
 
-    def matching_statistics(self, queries: np.ndarray, collections: np.ndarray, longest: int) -> np.ndarray:
-        """For each position of the text, how many bytes from there, up to ``longest``, occur in its collection.
+    def matching_statistics(
+        self, queries: np.ndarray, collections: np.ndarray, longest: int, shortest: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield positions of the text, and how many bytes from each, up to ``longest``, occur in its collection.
 
-        ``queries`` are the numbers of the strings to look for, and ``collections`` says where. Other positions get 0.
+        ``queries`` are the numbers of non-empty strings to look for, and ``collections`` says where. A query is given
+        up once none of its remaining positions can match ``shortest`` bytes.
         """
-        text = self._text
-        stretches = sliding_window_view(np.pad(text.letters, (0, longest)), longest + 1)
-        order = np.argsort(-text.lengths[queries], kind="stable")
-        ends, lengths = text.ends[queries][order], text.lengths[queries][order]
-        alphabets = collections[order].astype(np.int64) * _ALPHABET
-        statistics = np.zeros(len(text.letters), np.int32)
+        text, agreement = self._text, self._text.comparer(longest)
+        at, unread = text.ends[queries], text.lengths[queries]
+        alphabets = collections.astype(np.int64) * _ALPHABET
         rows, matched = np.zeros((2, len(queries)), np.int64)
-        for step, live in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            at = ends[:live] - 1 - step
-            letters = alphabets[:live] + text.letters[at]
-            keys = letters * self._rows + rows[:live]
-            run = np.searchsorted(self._keys, keys, "right") - 1
+        while len(at):
+            at, unread = at - 1, unread - 1
+            letters = alphabets + text.letters[at]
+            keys = letters * self._rows + rows
+            run = self._keys.searchsorted(keys, "right") - 1
             depth = keys - self._keys[run]
-            rows, matched = self._targets[run] + depth, np.minimum(matched[:live] + 1, longest)
-            missed = np.flatnonzero(depth >= self._lengths[run])
+            rows, matched = self._targets[run] + depth, np.minimum(matched + 1, longest)
+            (missed,) = (depth >= self._lengths[run]).nonzero()
             if len(missed):
-                nearest = run[missed] + [[0], [1]]
-                samples = np.stack([self._last_samples[nearest[0]], self._first_samples[nearest[1]]])
-                differs = stretches[samples] != stretches[at[missed]]
-                differs[:, :, min(step + 1, longest)] = True
-                above, below = differs.argmax(axis=2) * (self._keys[nearest] // self._rows == letters[missed])
+                nearest = run[missed] + _ABOVE_AND_BELOW
+                samples = np.array([self._last_samples[nearest[0]], self._first_samples[nearest[1]]])
+                above, below = agreement(samples, at[missed]) * (self._letters[nearest] == letters[missed])
                 rows[missed] = self._targets[nearest[1]] - (above > below)
                 matched[missed] = np.maximum(above, below)
-            statistics[at] = matched
-        return statistics
+            yield at, matched
+            (live,) = (unread >= np.maximum(shortest - matched, 1)).nonzero()
+            if len(live) < len(at):
+                at, unread, alphabets = at[live], unread[live], alphabets[live]
+                rows, matched = rows[live], matched[live]
+
+
+class _Halving(NamedTuple):
+    """Each string's collection at one bit of the ranks, and whether it is a query or indexed there."""
+
+    collections: np.ndarray
+    is_query: np.ndarray
+    is_indexed: np.ndarray
+
+
+def _halving(groups: np.ndarray, ranks: np.ndarray, bit: int) -> _Halving:
+    collections = np.cumsum(changes(groups, ranks >> (bit + 1))) + bit * len(ranks)
+    is_query = (ranks >> bit & 1).astype(bool)
+    return _Halving(collections, is_query, ~is_query & np.isin(collections, collections[is_query]))
 
 
 def match_earlier(text: Text, groups: np.ndarray, ranks: np.ndarray, length: int) -> np.ndarray:
     """Marks the positions from which ``length`` bytes also occur in a string of the same group and a lower rank.
 
     Groups and ranks ascend, and ranks are dense from 0 within a group. At each bit of the rank, strings that have it
-    are streamed through an index of those that lack it and agree in the higher bits. Any two ranks meet at one bit,
-    so a group of n ranks takes log n passes.
+    are streamed through a collection of those that lack it and agree in the higher bits. Any two ranks meet at one
+    bit, so a string in a group of n ranks takes part log n times.
     """
     found = np.zeros(len(text.letters), bool)
     if not ranks.any():
         return found
     suffixes = sort_suffixes(text)
-    owners = text.owners[suffixes]
-    for bit in range(int(ranks.max()).bit_length()):
-        collections = np.cumsum(changes(groups, ranks >> (bit + 1)))
-        is_query = (ranks >> bit & 1).astype(bool)
-        is_indexed = ~is_query & np.isin(collections, collections[is_query])
-        rows = np.flatnonzero(is_indexed[owners])
-        packed = np.sort(collections[owners[rows]] << _POSITION_BITS | rows)
-        index = RunIndex(text, suffixes[packed & (2**_POSITION_BITS - 1)], packed >> _POSITION_BITS)
-        found |= index.matching_statistics(np.flatnonzero(is_query), collections[is_query], length) == length
+    rows = np.empty_like(suffixes)
+    rows[suffixes] = np.arange(len(suffixes))
+    starts, sizes = text.ends - text.lengths, text.lengths + 1
+    halvings = [_halving(groups, ranks, bit) for bit in range(int(ranks.max()).bit_length())]
+    for together in portions([sizes[halving.is_indexed].sum() for halving in halvings], len(suffixes)):
+        collections, is_query, is_indexed = map(np.array, zip(*halvings[together]))
+        indexed = is_indexed.nonzero()[1]
+        packed = np.repeat(collections[is_indexed] << _POSITION_BITS, sizes[indexed])
+        packed |= rows[spread(starts[indexed], sizes[indexed])]
+        packed.sort()
+        index = RunIndex(text, suffixes[packed & _POSITION_MASK], packed >> _POSITION_BITS)
+        for at, matched in index.matching_statistics(is_query.nonzero()[1], collections[is_query], length, length):
+            found[at[matched == length]] = True
     return found

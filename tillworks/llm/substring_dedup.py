@@ -61,7 +61,13 @@ def _loads(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.T
         yield waiting, unfinished
 
 
-def _findings(passages: pa.Table, rows: np.ndarray, starts, lengths, undecided: pa.Array | None = None) -> pa.RecordBatch:
+def _findings(
+    passages: pa.Table,
+    rows: np.ndarray,
+    starts: np.ndarray | int,
+    lengths: np.ndarray | int,
+    undecided: pa.Array | None = None,
+) -> pa.RecordBatch:
     """Spans of the passages in these rows, placed in their documents."""
     starts = (passages["start"].to_numpy()[rows] + starts).astype(np.int32)
     return pa.record_batch({
@@ -88,7 +94,7 @@ def _match(passages: pa.Table, unfinished: list[int], length: int) -> Iterator[p
 
     passages = passages.filter(~is_copy)
     routes, places = passages["route"].to_numpy(), passages["place"].to_numpy()
-    text = Text.of(*flat_bytes(passages["passage"].combine_chunks()))
+    text = Text(*flat_bytes(passages["passage"].combine_chunks()))
     documents, bounds = np.cumsum(changes(routes, places)), runs(routes)
     found = match_earlier(text, routes, documents - np.repeat(documents[bounds[:-1]], np.diff(bounds)), length)
     beginnings = text.ends - text.lengths
@@ -96,8 +102,8 @@ def _match(passages: pa.Table, unfinished: list[int], length: int) -> Iterator[p
     rows = text.owners[firsts]
     yield _findings(passages, rows, firsts - beginnings[rows], stops - firsts + length - 1)
 
-    unmatched = np.flatnonzero(((routes < 0) | np.isin(routes, unfinished))[text.owners] & ~found)
-    unmatched = unmatched[unmatched + length <= text.ends[text.owners[unmatched]]]
+    is_incomplete = (routes < 0) | np.isin(routes, unfinished)
+    unmatched = np.flatnonzero(is_incomplete[text.owners] & ~found & (text.remaining >= length))
     for start in range(0, len(unmatched), _WINDOWS_PER_BATCH):
         at = unmatched[start : start + _WINDOWS_PER_BATCH]
         content = (text.letters[at[:, None] + np.arange(length)] - 1).astype(np.uint8)
