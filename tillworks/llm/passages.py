@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillworks.llm.arrays import as_binaries, changes, flat_bytes, offsets_from, runs, spread
@@ -33,9 +34,11 @@ _HASH_STEP = 2**15
 # Odd multipliers with well-mixed bits, from SplitMix64.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _MAX_COUNT = 2**16 - 1
+# The low bits of a route say how often its documents are to be split in four.
+_SPLIT_BITS = 5
 
 _ANCHORS = "bucket long, block long, hashes binary"
-_PASSAGES = "route long, place long, digest long, start int, passage binary"
+_PASSAGES = "route long, place long, digest long, start int, end int, passage binary"
 
 
 class _Stretches(NamedTuple):
@@ -131,16 +134,29 @@ def _answer(bucket: pa.Table, route_docs: int) -> pa.Table:
     documents = over_anchor(np.add, _unpack(bucket["counts"], np.uint16)[0])
     routes = over_anchor(np.minimum, blocks << 16 | _unpack(bucket["spots"], np.uint16)[0])
     # Parts come in powers of four, so that neighbouring anchors of about the same frequency stay on one route.
-    hot = np.flatnonzero(documents > route_docs)
-    parts = 4 ** np.ceil(np.log2(documents[hot] / route_docs) / 2).astype(np.int64)
-    salted = _mix(_mix(routes[hot].view(np.uint64)) + (blocks[hot] % parts).view(np.uint64))
-    routes[hot] = (salted | 1 << 63).view(np.int64)
+    splits = np.ceil(np.log2(np.maximum(documents / route_docs, 1)) / 2).astype(np.int64)
+    routes = routes << _SPLIT_BITS | splits
     shared = documents > 1
     rows = offsets_from(shared)[offsets]
     answers = bucket.select(["bucket", "block"]).append_column("hashes", as_binaries(hashes[shared], rows))
     return answers.append_column("routes", as_binaries(routes[shared], rows)).filter(np.diff(rows) > 0)
 
 
+def _salted(routes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The routes, with each that is to be split replaced by the negative one of the document's part."""
+    parts = (4 ** (routes % 2**_SPLIT_BITS)).view(np.uint64)
+    salted = _mix(_mix(routes.view(np.uint64)) + _mix(places.view(np.uint64)) % parts) | 1 << 63
+    return np.where(parts > 1, salted.view(np.int64), routes)
+
+
+def later_copies(passages: pa.Array, places: np.ndarray) -> np.ndarray:
+    """Marks the passages that an earlier document has whole. Indexing them would add letters but no run or match."""
+    codes = passages.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(codes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, places)
+    return places > earliest[codes]
+
+
 def _cut_out(block: pa.Table, answers: pa.Table, window: int, buckets: int) -> pa.Table:
     """The passages of a block whose anchors were answered."""
     block = _in_key_order(block)
@@ -161,20 +177,24 @@ def _cut_out(block: pa.Table, answers: pa.Table, window: int, buckets: int) -> p
     starts = np.repeat(firsts, parts) + spread(0, parts) * _PASSAGE_WINDOWS
     ends = np.minimum(starts + _PASSAGE_WINDOWS, np.repeat(stops, parts)) + window - 1
     owners = np.searchsorted(offsets, starts, "right") - 1
-    content = map(data.tobytes().__getitem__, map(slice, starts, ends))
+    passages = pa.array(map(data.tobytes().__getitem__, map(slice, starts, ends)), pa.binary(), size=len(starts))
+    places = block["place"].to_numpy()[owners]
+    is_copy = later_copies(passages, places)
     return pa.table({
-        "route": np.repeat(routes, parts),
+        "route": np.where(is_copy, places, _salted(np.repeat(routes, parts), places)),
         **{name: block[name].take(owners) for name in KEY},
         "start": (starts - offsets[owners]).astype(np.int32),
-        "passage": pa.array(content, pa.binary(), size=len(starts)),
+        "end": (ends - offsets[owners]).astype(np.int32),
+        "passage": pc.if_else(is_copy, None, passages),
     })
 
 
 def shared_passages(rows: DataFrame, window: int, block_bytes: int, route_docs: int) -> DataFrame:
     """Passages of keyed documents that hold every window of ``window`` bytes that occurs in two of them.
 
-    Each has its ``route``, its document's key, its ``start`` there and its bytes as ``passage``. All occurrences of a
-    window are on the same route, unless more than ``route_docs`` documents have its anchor; then on negative ones.
+    Each has its ``route``, its document's key, its ``start`` and ``end`` there, and its bytes as ``passage``. All
+    occurrences of a window are on the same route, unless more than ``route_docs`` documents have its anchor; then on
+    negative ones. Only the first of a block's equal passages travels so. The others have no bytes and go by document.
     """
     ship_library(rows.sparkSession)
     blocks, count = in_blocks(rows, block_bytes)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, changes, flat_bytes, offsets_from, runs
 from tillworks.llm.documents import KEY, keyed, text_bytes, with_results, with_text
-from tillworks.llm.passages import shared_passages
+from tillworks.llm.passages import later_copies, shared_passages
 from tillworks.llm.run_index import MAX_LETTERS, Text, match_earlier
 from tillworks.llm.spans import covered, gaps, with_merged_spans
 from tillworks.sources.scratch import scratch_table
@@ -47,7 +47,7 @@ def _loads(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.T
     for batch in batches:
         waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
         routes, start = waiting["route"].to_numpy(), 0
-        offsets = offsets_from(pc.binary_length(waiting["passage"]).to_numpy() + 1)
+        offsets = offsets_from(pc.binary_length(waiting["passage"]).fill_null(0).to_numpy() + 1)
         while offsets[-1] - offsets[start] > limit:
             stop = np.searchsorted(offsets, offsets[start] + limit, "right") - 1
             if routes[stop] == routes[start]:
@@ -78,19 +78,11 @@ def _findings(
     })
 
 
-def _later_copies(passages: pa.Table) -> np.ndarray:
-    """Marks the passages that an earlier document has whole. Indexing them would add letters but no run or match."""
-    codes = passages["passage"].combine_chunks().dictionary_encode().indices.to_numpy()
-    places = passages["place"].to_numpy()
-    earliest = np.full(len(codes), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, codes, places)
-    return places > earliest[codes]
-
-
 def _match(passages: pa.Table, unfinished: list[int], length: int) -> Iterator[pa.RecordBatch]:
     """The matched spans of one load, and the unmatched windows of its incomplete routes."""
-    is_copy = _later_copies(passages)
-    yield _findings(passages, np.flatnonzero(is_copy), 0, pc.binary_length(passages["passage"]).to_numpy()[is_copy])
+    content, lengths = passages["passage"].combine_chunks(), passages["end"].to_numpy() - passages["start"].to_numpy()
+    is_copy = np.array(content.is_null()) | later_copies(content.fill_null(b""), passages["place"].to_numpy())
+    yield _findings(passages, np.flatnonzero(is_copy), 0, lengths[is_copy])
 
     passages = passages.filter(~is_copy)
     routes, places = passages["route"].to_numpy(), passages["place"].to_numpy()
