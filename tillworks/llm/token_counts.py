@@ -27,11 +27,11 @@ _SPACE_MARK = "▁"
 
 
 class UnigramCounter:
-    """Counts the pieces of the best-scoring segmentation, by the rules of SentencePiece's unigram encoder.
+    """Counts the pieces of the best segmentation, exactly as the ``tokenizers`` library's Unigram model would.
 
     Of paths with equal scores, the one whose last piece is longest wins. A character that is no piece may be passed
     as unknown. With ``byte_fallback`` it then counts one token per UTF-8 byte; without, a run of them counts one.
-    Scores add up in double precision, as in the ``tokenizers`` library.
+    SentencePiece has the same rules but adds in single precision, so it can differ once a text's score grows huge.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
