@@ -9,9 +9,11 @@ from tillworks.cleaning import queries as cleaning
 from tillworks.cleaning.orders import with_product
 from tillworks.cli import all_queries
 from tillworks.dashboard import saved_views
+from tillworks.operators import groups
 from tillworks.operators.groups import with_group_totals
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.batch_tables import PAGE_ROWS, BatchTable
+from tillworks.sources.tables import read_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,12 +70,15 @@ def test_crediting_orders_to_campaigns_shuffles_them_by_id_once(spark, small_dir
     assert plan.count("hashpartitioning(order_id") == 1 and plan.count("sales_raw.parquet") == 1
 
 
-def test_clean_orders_and_their_quarantine_come_from_one_marking(spark, small_dir, monkeypatch, plan_of):
+@pytest.mark.parametrize("broadcast_rows", [0, groups.BROADCAST_ROWS])
+def test_clean_orders_and_quarantine_come_from_one_marking(spark, small_dir, monkeypatch, plan_of, broadcast_rows):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", broadcast_rows)
     written = []
     monkeypatch.setattr(cleaning, "write_table", lambda table, *_: written.append(table) or table)
     cleaning.clean_sales(spark, small_dir)
-    assert len(written) == 2
-    assert not any(re.search(r"hashpartitioning\(order_id|sales_raw", plan_of(table)) for table in written)
+    assert sum(table.count() for table in written) == read_table(spark, small_dir, "sales_raw").count()
+    for plan in map(plan_of, written):
+        assert "hashpartitioning(order_id" not in plan and plan.count("sales_raw.parquet") == (broadcast_rows > 0)
 
 
 @pytest.mark.parametrize(

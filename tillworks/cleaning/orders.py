@@ -95,9 +95,12 @@ def paid_orders(sales: DataFrame) -> DataFrame:
     return dedup_orders(sales).where(is_sale())
 
 
-def mark_dropped(sales: DataFrame) -> DataFrame:
+def mark_dropped(sales: DataFrame, reusable: bool = False) -> DataFrame:
     """Every raw row with its parsed time ``placed_at``, the ``kept_row_id`` of its order, and a ``reason``
-    if ``dedup_orders`` drops it. Only repeated orders, a small part of the feed, are joined back."""
+    if ``dedup_orders`` drops it. Only repeated orders, a small part of the feed, are joined back.
+
+    Ask for a ``reusable`` result if several tables are made of it.
+    """
     valid = F.col("placed_at").isNotNull()
     earliest = F.min_by("row_id", F.when(valid, F.struct("placed_at", "row_id")))
     rows = with_group_totals(
@@ -106,6 +109,7 @@ def mark_dropped(sales: DataFrame) -> DataFrame:
         {"copies": F.count("*"), "kept_row_id": earliest},
         having=F.col("copies") > 1,
         spread_by=["row_id"],
+        reusable=reusable,
     )
     reason = (
         F.when(~valid, _timestamp_fault())
@@ -172,27 +176,24 @@ def repair_orders(orders: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     )
 
 
-def examine_marked(
-    marked: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
+def examine_orders(
+    sales: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows of ``mark_dropped`` with their issues. Kept rows are repaired, and dropped ones stay as they came."""
-    rows = with_product(marked, products, "base_price_aed")
+    """Every raw row with its issues. Kept rows are repaired, and dropped ones stay as they came."""
+    rows = with_product(mark_dropped(sales), products, "base_price_aed")
     rows = record_drop(rows, "bad_timestamp", "order_time", F.isnull("placed_at"))
     rows = record_drop(rows, "duplicate_order", "order_id", F.col(DROP_REASON) == "duplicate_order")
     return repair_orders(normalize_city(rows, aliases), rules)
 
 
-def examine_orders(
-    sales: DataFrame, products: DataFrame, aliases: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """``examine_marked`` from the raw rows."""
-    return examine_marked(mark_dropped(sales), products, aliases, rules)
+def kept_rows(marked: DataFrame) -> DataFrame:
+    """The rows of ``mark_dropped`` or ``examine_orders`` that stand for their orders, with ``order_time`` parsed."""
+    return marked.where(is_kept(marked)).withColumn("order_time", F.col("placed_at"))
 
 
 def kept_orders(examined: DataFrame) -> DataFrame:
     """The clean orders among the rows of ``examine_orders``."""
-    kept = examined.where(is_kept(examined))
-    return kept.withColumn("order_time", F.col("placed_at")).select(*CLEAN_ORDER_COLUMNS)
+    return kept_rows(examined).select(*CLEAN_ORDER_COLUMNS)
 
 
 def dropped_orders(marked: DataFrame) -> DataFrame:
@@ -200,9 +201,16 @@ def dropped_orders(marked: DataFrame) -> DataFrame:
     return select_existing(marked.where(~is_kept(marked)), [*SALES_RAW.names, DROP_REASON, "kept_row_id"])
 
 
+def repair_unaudited(
+    orders: DataFrame, products: DataFrame, aliases: DataFrame | None = None, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Deduplicated orders repaired without an audit trail. ``city`` is added if aliases are given."""
+    repaired = repair_orders(with_product(orders, products, "base_price_aed"), rules)
+    return select_existing(repaired if aliases is None else with_city(repaired, aliases), CLEAN_ORDER_COLUMNS)
+
+
 def clean_orders(
     sales: DataFrame, products: DataFrame, aliases: DataFrame | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows of ``kept_orders``, for jobs that need no audit trail. ``city`` is added if aliases are given."""
-    orders = repair_orders(with_product(dedup_orders(sales), products, "base_price_aed"), rules)
-    return select_existing(orders if aliases is None else with_city(orders, aliases), CLEAN_ORDER_COLUMNS)
+    """The rows of ``kept_orders`` from the raw rows, for jobs that need neither an audit trail nor a quarantine."""
+    return repair_unaudited(dedup_orders(sales), products, aliases, rules)

@@ -13,7 +13,7 @@ from tillworks.operators.frames import to_report
 from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.csv_tables import AS_WRITTEN, read_csv, write_csv
 from tillworks.sources.published import publish_input
-from tillworks.sources.scratch import checkpoint, scratch_folder
+from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_table, read_tables, write_table
 
 
@@ -32,10 +32,10 @@ def clean_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store one typed and repaired row per order as ``sales``, and the dropped rows as ``quarantine``."""
     sales, products, aliases = read_tables(spark, data_dir, "sales_raw", "products_raw", "city_aliases")
     out_dir = out_dir or scratch_folder(spark, "clean")
-    marked = checkpoint(orders.mark_dropped(sales))
+    marked = orders.mark_dropped(sales, reusable=True)
     stored, _ = side_by_side(
         spark,
-        lambda: write_table(orders.kept_orders(orders.examine_marked(marked, products, aliases)), out_dir, "sales"),
+        lambda: write_table(orders.repair_unaudited(orders.kept_rows(marked), products, aliases), out_dir, "sales"),
         lambda: write_table(orders.dropped_orders(marked), out_dir, "quarantine"),
     )
     return to_report(stored)

@@ -39,12 +39,16 @@ def with_group_totals(
     totals: Mapping[str, Column],
     having: Column,
     spread_by: Sequence[str],
+    reusable: bool = False,
 ) -> DataFrame:
     """Add to each row aggregates over its key's rows; they are null unless they meet ``having``.
 
     A window would send all rows of a key to one task. Here rows are salted by the ``spread_by`` columns, the
     aggregate notes in a bit mask which salts each key uses, and its result is copied to those salts only.
     Null keys form no group.
+
+    With ``reusable`` the work is done now, and reading the result shuffles nothing: the aggregates are stored and
+    broadcast if their measured size allows, and otherwise the joined rows are stored.
     """
     salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
     groups = (
@@ -59,7 +63,14 @@ def with_group_totals(
         .where(F.getbit("_salts", "_salt") == 1)
         .drop("_salts")
     )
-    return salted.join(groups, [*key, "_salt"], "left").select(*frame.columns, *totals)
+
+    def joined(groups: DataFrame) -> DataFrame:
+        return salted.join(groups, [*key, "_salt"], "left").select(*frame.columns, *totals)
+
+    if not reusable:
+        return joined(groups)
+    stored = checkpoint(groups)
+    return joined(F.broadcast(stored)) if _is_small(stored) else checkpoint(joined(stored))
 
 
 def measure(frame: DataFrame) -> tuple[int, int]:
@@ -72,6 +83,10 @@ def fits_broadcast(rows: int, size: int) -> bool:
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return fits_broadcast(*measure(stored.limit(BROADCAST_ROWS + 1)))
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Compute a frame once, and mark it for broadcasting if its measured size allows.
 
@@ -79,4 +94,4 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     before finding out otherwise. Beyond the limits the frame is returned unmarked and joined by shuffling.
     """
     stored = checkpoint(frame)
-    return F.broadcast(stored) if fits_broadcast(*measure(stored.limit(BROADCAST_ROWS + 1))) else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
