@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillworks.llm.arrays import Memo, as_binaries, as_lists, flat_bytes, join_lists, list_offsets, offsets_from
@@ -15,6 +16,7 @@ from tillworks.llm.arrays import Memo, as_binaries, as_lists, flat_bytes, join_l
 TOKEN = np.dtype("<u4")
 
 _WORDS_PER_CALL = 512
+_LATIN_END = 0x250
 _PROBE = "It's a  test, of\nwords.\n\n Café au lait,12 3.5 x... (y) 你好 мир \t end. "
 
 
@@ -54,15 +56,18 @@ def cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A tokenizer that does not split text where ``cut_after_words`` does is given whole texts instead of words.
+    A tokenizer that does not split text where ``cut_after_words`` does is given whole texts instead of words. If it
+    spells Latin words letter by letter, as nearly all do, those go straight to its model, which is four times as fast.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._memo = Memo(self._encode_each) if self._splits_after_words() else None
+        self._memo = Memo(self._encode_words) if self._splits_after_words() else None
+        self._spelling = self._latin_spelling()
 
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -73,11 +78,22 @@ class TextEncoder:
         def words(text: str) -> list[str]:
             return cut_after_words(pa.array([text]))[0].to_pylist()
 
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or token.single_word or len(words(token.content)) > 1 for token in added):
+        if any(token.rstrip or token.single_word or len(words(token.content)) > 1 for token in self._added):
             return False
         return self._pre_tokens(_PROBE) == list(chain.from_iterable(map(self._pre_tokens, words(_PROBE))))
 
+    def _latin_spelling(self) -> dict[int, str]:
+        """What the model is shown for a leading space and for each letter; nothing if whole words disagree."""
+        spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            match self._pre_tokens(f"a{letter}a"):
+                case [spelled]:
+                    spelling[ord(letter)] = spelled[1:-1]
+        letters = "".join(map(chr, spelling))
+        spelling[ord(" ")] = "".join(self._pre_tokens(" a"))[:-1]
+        agrees = all(self._pre_tokens(word) == [word.translate(spelling)] for word in (letters, f" {letters[::-1]}"))
+        return spelling if agrees and all(token.content.strip(f" {letters}") for token in self._added) else {}
+
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         ids, lengths = [], []
         for group in batched(strings.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
@@ -86,6 +102,18 @@ class TextEncoder:
             lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(group)).tolist()
         return as_lists(np.array(ids, TOKEN), offsets_from(lengths))
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._spelling:
+            return self._encode_each(words)
+        letters = "".join(map(chr, self._spelling)).strip()
+        is_latin = pc.match_substring_regex(words, f"^ ?[{letters}]+$").to_numpy(zero_copy_only=False)
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words.filter(is_latin).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            ends.append(len(ids))
+        encoded = pa.concat_arrays([as_lists(np.array(ids, TOKEN), ends), self._encode_each(words.filter(~is_latin))])
+        return encoded.take(np.where(is_latin, np.cumsum(is_latin), is_latin.sum() + np.cumsum(~is_latin)) - 1)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and each text's offsets among them."""
         if self._memo:
