@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, offsets_from
 from tillworks.llm.documents import KEY, characters, in_blocks, keyed
-from tillworks.llm.tasks import in_portions
+from tillworks.llm.tasks import in_portions, prepare_tasks
 from tillworks.llm.tokenizing import TextEncoder, read_vocabulary, text_encoder
-from tillworks.sources.shipping import ship_library
 
 _SEQUENCES_PER_BATCH = 128
 _PIECE_FIELDS = ("doc_id", "piece", "start", "length", "offset")
@@ -154,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packing: P
     A null or empty text is the end id alone. Every row is packed, repeated ones and those with a null id too, and
     pieces of equal length enter in the order of their ids. Other columns are ignored; an empty table gives no sequence.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     blocks, _ = in_blocks(keyed(docs), packing.block_bytes)
     rows = blocks.select("block", *KEY, F.col("doc_id").cast("long"), characters().alias("text"))
     pack = functools.partial(_pack_blocks, read_vocabulary(tokenizer_path), end_id, packing)

@@ -12,6 +12,18 @@ from tillworks.sources.shipping import ship_library
 
 PORTION_BYTES = 2 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and unless the session names a size, have Spark send Python a few portions at a time.
+
+    Spark's default batch of documents takes some hundred megabytes of buffers per task, outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 7 * PORTION_BYTES // 2)
+
 
 def _portions_of(values: pa.Array) -> Iterator[slice]:
     is_list = pa.types.is_list(values.type)
@@ -36,6 +48,6 @@ def apply_in_portions(
             for portion in _portions_of(batch):
                 yield function(batch[portion])
 
-    ship_library(spark)
+    prepare_tasks(spark)
     # The mark keeps the optimizer from copying the call into every filter and projection that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from tillworks.llm.arrays import as_binaries, offsets_from, portions
 from tillworks.llm.documents import KEY, characters, keyed
 from tillworks.llm.seekable import FrameReader, FrameWriter
-from tillworks.llm.tasks import PORTION_BYTES, in_portions
+from tillworks.llm.tasks import PORTION_BYTES, in_portions, prepare_tasks
 from tillworks.llm.tokenizing import TOKEN, TextEncoder, read_vocabulary, text_encoder
 from tillworks.operators.ranking import running_totals
 from tillworks.sources.scratch import scratch_table
-from tillworks.sources.shipping import ship_library
 from tillworks.sources.storage import exists, full_uri
 
 FILE_TOKENS = 2**26
@@ -81,7 +80,7 @@ def write_token_files(
     spark = docs.sparkSession
     if exists(spark, _manifest_path(folder)):
         raise FileExistsError(f"{folder} already holds a tokenized corpus")
-    ship_library(spark)
+    prepare_tasks(spark)
     rows = keyed(docs).select("doc_id", *KEY, "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     write = functools.partial(
         _write_range, full_uri(spark, folder), read_vocabulary(tokenizer_path), end_id, file_tokens
@@ -116,7 +115,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     Each has its ``doc_id``, ``start`` (the ids before it in the corpus), ``n_tokens`` and ``tokens`` (little-endian
     unsigned 32-bit ids). A frame that fails its checksum fails the job.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     manifest = spark.read.parquet(_manifest_path(folder))
     wanted = None if doc_ids is None else np.fromiter(doc_ids, np.int64)
     read = functools.partial(_read_files, full_uri(spark, folder), wanted)
