@@ -2,6 +2,8 @@
 
 import random
 from types import SimpleNamespace
+from urllib.parse import urlparse
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -19,7 +21,8 @@ from tillworks.sources.csv_tables import (
     write_csv,
     write_tables,
 )
-from tillworks.sources.scratch import scratch_folder
+from tillworks.sources.scratch import scratch_folder, scratch_table
+from tillworks.sources.shipping import ship_library
 
 COUNTS = schema_of(key=TEXT, n=LONG)
 
@@ -154,6 +157,21 @@ def test_a_batch_that_stops_just_before_it_is_recorded_leaves_no_trace(spark, tm
     assert table.version_of("stopped") == 2 and rows_of(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_releasing_shuffles_keeps_the_rows_and_restores_the_sessions_settings(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    stored = scratch_table(spark.range(3).repartition(2), release_shuffles=True)
+    assert rows_of(stored) == [(0,), (1,), (2,)] and spark.conf.get(setting) == before
+
+
+def test_the_library_is_shipped_once_from_the_shared_folder(spark):
+    ship_library(spark)
+    ship_library(spark)
+    (archive,) = (urlparse(path).path for path in spark.sparkContext.listFiles if "library-" in path)
+    assert archive.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert "tillworks/sources/shipping.py" in ZipFile(archive).namelist()
+
+
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert first != second and spark.conf.get("spark.checkpoint.dir") in first
