@@ -82,7 +82,10 @@ def _token_bytes(rank_file: bytes) -> pa.Array:
 
 
 class BytePairEncoder:
-    """Gives the ids of tiktoken's ``encode_ordinary``. Letters and digits are those of the ``regex`` module."""
+    """Gives the ids of tiktoken's ``encode_ordinary``.
+
+    Letters and digits are those of the ``regex`` module, which may know a newer Unicode version than tiktoken does.
+    """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self._ranks = _parse_ranks(rank_file)
@@ -197,3 +200,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         encoded.sparkSession, lambda ids: _decode(_token_bytes(rank_file), ids), F.col("token_ids"), "binary"
     )
     return encoded.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """The result of ``encode`` followed by ``decode``, from one Python process per task instead of two."""
+    rank_file = read_vocabulary(ranks_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoder(rank_file, pattern).encode(texts)
+        return pa.StructArray.from_arrays([ids, _decode(_token_bytes(rank_file), ids)], ["ids", "decoded"])
+
+    both = apply_in_portions(docs.sparkSession, there_and_back, characters(), "ids array<int>, decoded binary")
+    results = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")}
+    return docs.withColumn("token_ids", both).withColumns(results)

@@ -32,8 +32,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, a digest of their ids and one of the bytes they decode to."""
     ranks_path = ranks_path or vocabulary_path("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_documents(spark, folder), ranks_path), ranks_path)
-    return decoded.select(
+    return byte_bpe.round_trip(_documents(spark, folder), ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
