@@ -3,9 +3,13 @@
 import base64
 import hashlib
 import random
+import sys
+from collections.abc import Iterable
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -23,6 +27,10 @@ def library(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def as_rank_file(tokens: Iterable[bytes]) -> bytes:
+    return b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+
+
 def assert_same_ids(rank_file: bytes, texts: list[str], pattern: str = SPLIT_PATTERN) -> None:
     expected = list(map(library(rank_file, pattern).encode_ordinary, texts))
     assert BytePairEncoder(rank_file, pattern).encode(pa.array(texts)).to_pylist() == expected
@@ -41,12 +49,19 @@ def test_merges_follow_the_ranks_of_any_vocabulary(seed):
     # Made-up vocabularies in which a token can rank before its parts, or be reachable only as a whole piece.
     rng = random.Random(seed)
     longer = dict.fromkeys("".join(rng.choices("ab", k=rng.randint(2, 6))).encode() for _ in range(40))
-    tokens = [*(bytes([byte]) for byte in range(256)), *longer]
-    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    rank_file = as_rank_file([*(bytes([byte]) for byte in range(256)), *longer])
     texts = ["".join(rng.choices("ab", k=length)) for length in [*range(40), 500, 900] for _ in range(5)]
     assert_same_ids(rank_file, texts, r"\S+")
 
 
+def test_every_assigned_character_is_split_as_tiktoken_splits_it():
+    # A made-up vocabulary that merges any byte with a following "a" or "1", so that a wrong split changes the ids.
+    tokens = dict.fromkeys(bytes([byte]) + last for last in (b"", b"a", b"1") for byte in range(256))
+    points = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"{point}a{point}1" for point in group) for group in batched(points, 16)]
+    assert_same_ids(as_rank_file(tokens), texts)
+
+
 def test_odd_rows_survive_the_round_trip(spark):
     rows = odd_rows()
     docs = with_clashing(documents(spark, rows), "token_ids", "decoded")

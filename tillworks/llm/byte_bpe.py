@@ -25,6 +25,20 @@ from tillworks.llm.tokenizing import cut_after_words, read_vocabulary
 # The split pattern of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that the regex module knows beyond Unicode 16. To tiktoken they are unassigned.
+_RECENT_CHARACTERS = regex.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_NEVER_ASSIGNED = "￿"
+
 # The longest piece in each matrix. A row takes time in the square of its length, so longer pieces go through a heap.
 _WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
@@ -82,10 +96,7 @@ def _token_bytes(rank_file: bytes) -> pa.Array:
 
 
 class BytePairEncoder:
-    """Gives the ids of tiktoken's ``encode_ordinary``.
-
-    Letters and digits are those of the ``regex`` module, which may know a newer Unicode version than tiktoken does.
-    """
+    """Gives the ids of tiktoken's ``encode_ordinary``, whose letters and digits are those of Unicode 16."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self._ranks = _parse_ranks(rank_file)
@@ -154,8 +165,15 @@ class BytePairEncoder:
             ids[offsets[row] : offsets[row] + len(merged)] = merged
         return as_lists(ids[ids != _NONE], offsets_from(ids != _NONE)[offsets])
 
+    def _split_as_unassigned(self, string: str) -> list[str]:
+        """The pattern's matches in a string whose recent characters count as neither letters nor digits."""
+        masked = _RECENT_CHARACTERS.sub(_NEVER_ASSIGNED, string)
+        return [string[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         matches = list(map(self._pattern.findall, strings.to_numpy(zero_copy_only=False)))
+        for row in pc.indices_nonzero(pc.match_substring_regex(strings, _RECENT_CHARACTERS.pattern)).to_pylist():
+            matches[row] = self._split_as_unassigned(strings[row].as_py())
         pieces = pa.array(list(chain.from_iterable(matches)), pa.string())
         return join_lists(self._merge(pieces), offsets_from(list(map(len, matches))))
 
