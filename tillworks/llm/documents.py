@@ -1,13 +1,22 @@
 """Identifying documents, dealing them into blocks and carrying their other columns through an operator."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.groups import lookup_table
+from tillworks.operators.ranking import running_totals
+from tillworks.sources.scratch import checkpoint
+
 # The columns that identify a document and give its place in the corpus. Neither is ever null.
 KEY = ["place", "digest"]
 
+# The columns that at most LOT_ROWS rows share after ``in_lots``, however often a document is repeated.
+LOT_KEY = [*KEY, "lot"]
+LOT_ROWS = 1024
+
 _LAST_PLACE = 2**63 - 1
 _ROW_OVERHEAD_BYTES = 32
 
@@ -67,7 +76,31 @@ def with_text(docs: DataFrame, worked: DataFrame, text: Column) -> DataFrame:
     return with_results(docs, remaining, **results)
 
 
-def in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+def in_lots(rows: DataFrame) -> DataFrame:
+    """Give keyed rows a ``lot`` number from 0, which cuts the rows of one document into groups of ``LOT_ROWS``.
+
+    No hash can spread rows that agree in id and text, such as all those with neither. Where they exceed one lot, they
+    are therefore counted off in sorted ranges, in the order of their other columns. Other rows are not shuffled, and
+    no text is read unless an id is that frequent.
+    """
+
+    def crowded(*key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > LOT_ROWS)
+
+    undivided = rows.withColumn("lot", F.lit(0).cast("long"))
+    if crowded("place").isEmpty():
+        return undivided
+    crowds = running_totals(crowded(*KEY), KEY, {"through": F.col("copies")})
+    starts = lookup_table(crowds.select(*KEY, (F.col("through") - F.col("copies")).alias("earlier")))
+    # The tie-breakers are stored, so that a task that runs again sends its rows to the same ranges.
+    tie = F.struct(carried_values(rows).alias("carried"), F.monotonically_increasing_id().alias("arrival"))
+    copies = checkpoint(rows.join(starts, KEY).withColumn("tie", tie))
+    counted = running_totals(copies, [*KEY, "tie"], {"rank": F.lit(1)})
+    divided = counted.select(*rows.columns, F.expr(f"(rank - earlier - 1) div {LOT_ROWS}").alias("lot"))
+    return divided.unionByName(undivided.join(starts, KEY, "left_anti"))
+
+
+def in_blocks(rows: DataFrame, block_bytes: int, key: Sequence[str] = KEY) -> tuple[DataFrame, int]:
     """Give keyed documents a ``block`` number such that a block holds about ``block_bytes``, and count the blocks.
 
     The number is a hash of the key, so copies of a text and the documents of a large source spread evenly, and a
@@ -75,4 +108,4 @@ def in_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """
     total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES)).first()[0]
     count = math.ceil((total or 1) / block_bytes)
-    return rows.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(count))), count
+    return rows.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(count))), count

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, offsets_from
-from tillworks.llm.documents import KEY, characters, in_blocks, keyed
+from tillworks.llm.documents import KEY, LOT_KEY, characters, in_blocks, in_lots, keyed
 from tillworks.llm.tasks import in_portions, prepare_tasks
 from tillworks.llm.tokenizing import TextEncoder, read_vocabulary, text_encoder
 
@@ -154,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, packing: P
     pieces of equal length enter in the order of their ids. Other columns are ignored; an empty table gives no sequence.
     """
     prepare_tasks(docs.sparkSession)
-    blocks, _ = in_blocks(keyed(docs), packing.block_bytes)
+    blocks, _ = in_blocks(in_lots(keyed(docs.select("doc_id", "text"))), packing.block_bytes, LOT_KEY)
     rows = blocks.select("block", *KEY, F.col("doc_id").cast("long"), characters().alias("text"))
     pack = functools.partial(_pack_blocks, read_vocabulary(tokenizer_path), end_id, packing)
     return rows.repartition("block").sortWithinPartitions("block", *KEY).mapInArrow(pack, _SEQUENCES)

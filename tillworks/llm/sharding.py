@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.documents import KEY, carried_values, keyed, with_results
+from tillworks.llm.documents import LOT_KEY, carried_values, in_lots, keyed, with_results
 from tillworks.operators.ranking import running_totals
 
 DEFAULT_SEED = 42
@@ -50,10 +50,12 @@ def permute(number: Column, count: int, seed: int = DEFAULT_SEED) -> Column:
 
 def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
     """Keyed rows with a ``number`` from 0 in key order, and their count. Only the keys are sorted, not the texts."""
-    keys = running_totals(rows.groupBy(*KEY).agg(F.count("*").alias("copies")), KEY, {"through": F.col("copies")})
-    firsts = keys.select(*KEY, (F.col("through") - F.col("copies")).alias("first"))
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(carried_values(rows))) - 1
-    return rows.join(firsts, KEY).withColumn("number", F.col("first") + copy), rows.count()
+    lots = in_lots(rows)
+    sizes = lots.groupBy(*LOT_KEY).agg(F.count("*").alias("copies"))
+    keys = running_totals(sizes, LOT_KEY, {"through": F.col("copies")})
+    firsts = keys.select(*LOT_KEY, (F.col("through") - F.col("copies")).alias("first"))
+    copy = F.row_number().over(Window.partitionBy(*LOT_KEY).orderBy(carried_values(rows))) - 1
+    return lots.join(firsts, LOT_KEY).withColumn("number", F.col("first") + copy), rows.count()
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = DEFAULT_SEED) -> DataFrame:

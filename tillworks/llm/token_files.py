@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, offsets_from, portions
-from tillworks.llm.documents import KEY, characters, keyed
+from tillworks.llm.documents import LOT_KEY, characters, in_lots, keyed
 from tillworks.llm.seekable import FrameReader, FrameWriter
 from tillworks.llm.tasks import PORTION_BYTES, in_portions, prepare_tasks
 from tillworks.llm.tokenizing import TOKEN, TextEncoder, read_vocabulary, text_encoder
@@ -29,7 +29,7 @@ FILE_TOKENS = 2**26
 
 _FILE_DOCUMENTS = 250_000
 _WRITE_BUFFER_BYTES = 2**20
-_LISTING = "file string, first_id long, last_id long, first_digest long, number long, n_docs long, n_tokens long"
+_LISTING = "file string, first_id long, digest long, lot long, number long, last_id long, n_docs long, n_tokens long"
 
 
 def _manifest_path(folder: str) -> str:
@@ -61,9 +61,9 @@ def _write_range(
                 if n_tokens >= file_tokens or n_docs == _FILE_DOCUMENTS:
                     break
             writer.finish()
-        ends = {"first_id": first["place"], "last_id": last["place"], "first_digest": first["digest"]}
-        sizes = {"number": next(numbers), "n_docs": n_docs, "n_tokens": n_tokens}
-        yield pa.RecordBatch.from_pylist([{"file": name, **ends, **sizes}])
+        order = {"first_id": first["place"], "digest": first["digest"], "lot": first["lot"], "number": next(numbers)}
+        extent = {"last_id": last["place"], "n_docs": n_docs, "n_tokens": n_tokens}
+        yield pa.RecordBatch.from_pylist([{"file": name, **order, **extent}])
 
 
 def write_token_files(
@@ -81,12 +81,12 @@ def write_token_files(
     if exists(spark, _manifest_path(folder)):
         raise FileExistsError(f"{folder} already holds a tokenized corpus")
     prepare_tasks(spark)
-    rows = keyed(docs).select("doc_id", *KEY, "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    rows = in_lots(keyed(docs.select("doc_id", "text"))).repartitionByRange(*LOT_KEY).sortWithinPartitions(*LOT_KEY)
     write = functools.partial(
         _write_range, full_uri(spark, folder), read_vocabulary(tokenizer_path), end_id, file_tokens
     )
     files = scratch_table(rows.withColumn("text", characters()).mapInArrow(write, _LISTING))
-    placed = running_totals(files, ["first_id", "first_digest", "number"], {"end": F.col("n_tokens")})
+    placed = running_totals(files, ["first_id", "digest", "lot", "number"], {"end": F.col("n_tokens")})
     start = (F.col("end") - F.col("n_tokens")).alias("start")
     placed.select("file", "first_id", "last_id", "n_docs", "n_tokens", start).write.parquet(_manifest_path(folder))
 
