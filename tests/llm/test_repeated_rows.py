@@ -6,9 +6,11 @@ from itertools import accumulate
 import pytest
 
 from tests.llm.corpora import documents
-from tillworks.llm.documents import in_lots, keyed
+from tillworks.llm.documents import collapse_crowds, in_lots, keyed
+from tillworks.llm.line_dedup import find_repeated_lines
 from tillworks.llm.packing import Packing, pack_documents
 from tillworks.llm.sharding import assign_shards
+from tillworks.llm.substring_dedup import find_repeated_substrings
 from tillworks.llm.token_files import read_token_files, write_token_files
 from tillworks.llm.tokenizing import vocabulary_path
 
@@ -33,6 +35,18 @@ def test_a_frequent_id_with_different_texts_needs_one_lot(spark, small_lots):
     assert [row.lot for row in rows] == [0] * 9
 
 
+def test_only_documents_beyond_one_lot_collapse(spark, small_lots):
+    rows = collapse_crowds(keyed(documents(spark, ROWS + [(20, "few")] * 4))).collect()
+    assert Counter(row.text for row in rows) == {**{text: 1 for _, text in ROWS}, "few": 4}
+
+
+@pytest.mark.parametrize("deduplicate", [find_repeated_lines, find_repeated_substrings])
+def test_every_copy_gets_its_documents_result(spark, small_lots, deduplicate):
+    text = "The first of three lines.\nThe second of them.\nAnd here is the third."
+    results = deduplicate(documents(spark, [(1, text)] * 6 + [(2, text)] * 5 + [(3, "other")])).collect()
+    assert Counter((row.doc_id, row.kept_text) for row in results) == {(1, text): 6, (2, ""): 5, (3, "other"): 1}
+
+
 def test_shards_do_not_depend_on_the_size_of_lots(spark, monkeypatch):
     rows = [(*row, number // 2) for number, row in enumerate(ROWS)]
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.groups import lookup_table
+from tillworks.operators.groups import first_per_key, lookup_table
 from tillworks.operators.ranking import running_totals
 from tillworks.sources.scratch import checkpoint
 
@@ -76,6 +76,22 @@ def with_text(docs: DataFrame, worked: DataFrame, text: Column) -> DataFrame:
     return with_results(docs, remaining, **results)
 
 
+def _crowded(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > LOT_ROWS)
+
+
+def collapse_crowds(rows: DataFrame) -> DataFrame:
+    """The keys and texts of keyed rows, for work in which repeated rows count as one document.
+
+    A document with more than ``LOT_ROWS`` rows appears once. Each task drops its copies, and no other row is shuffled.
+    """
+    texts = rows.select(*KEY, "text")
+    if _crowded(texts, "place").isEmpty():
+        return texts
+    crowds = lookup_table(_crowded(texts, *KEY))
+    return first_per_key(texts.join(crowds, KEY, "left_semi"), KEY, KEY).union(texts.join(crowds, KEY, "left_anti"))
+
+
 def in_lots(rows: DataFrame) -> DataFrame:
     """Give keyed rows a ``lot`` number from 0, which cuts the rows of one document into groups of ``LOT_ROWS``.
 
@@ -83,14 +99,10 @@ def in_lots(rows: DataFrame) -> DataFrame:
     are therefore counted off in sorted ranges, in the order of their other columns. Other rows are not shuffled, and
     no text is read unless an id is that frequent.
     """
-
-    def crowded(*key: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > LOT_ROWS)
-
     undivided = rows.withColumn("lot", F.lit(0).cast("long"))
-    if crowded("place").isEmpty():
+    if _crowded(rows, "place").isEmpty():
         return undivided
-    crowds = running_totals(crowded(*KEY), KEY, {"through": F.col("copies")})
+    crowds = running_totals(_crowded(rows, *KEY), KEY, {"through": F.col("copies")})
     starts = lookup_table(crowds.select(*KEY, (F.col("through") - F.col("copies")).alias("earlier")))
     # The tie-breakers are stored, so that a task that runs again sends its rows to the same ranges.
     tie = F.struct(carried_values(rows).alias("carried"), F.monotonically_increasing_id().alias("arrival"))

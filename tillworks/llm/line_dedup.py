@@ -8,7 +8,7 @@ the texts are shuffled once, to meet their spans.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.documents import KEY, has_word, keyed, with_results, with_text
+from tillworks.llm.documents import KEY, collapse_crowds, has_word, keyed, with_results, with_text
 from tillworks.llm.spans import covered, gaps, with_merged_spans
 from tillworks.operators.groups import with_group_totals
 from tillworks.sources.scratch import checkpoint
@@ -51,7 +51,8 @@ def _with_kept_text(docs: DataFrame, window_lines: int) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
     rows = keyed(docs)
-    marked = _with_lines(with_merged_spans(rows, _later_occurrences(checkpoint(_windows(rows, window_lines)))))
+    windows = checkpoint(_windows(collapse_crowds(rows), window_lines))
+    marked = _with_lines(with_merged_spans(rows, _later_occurrences(windows)))
     lines, spans = F.col("lines"), F.col("spans")
     kept = F.transform(
         gaps(spans, F.size(lines)), lambda gap: F.slice(lines, gap["start"] + 1, gap["end"] - gap["start"])

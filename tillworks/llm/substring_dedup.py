@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import as_binaries, changes, flat_bytes, offsets_from, runs
-from tillworks.llm.documents import KEY, keyed, text_bytes, with_results, with_text
+from tillworks.llm.documents import KEY, collapse_crowds, keyed, text_bytes, with_results, with_text
 from tillworks.llm.passages import later_copies, shared_passages
 from tillworks.llm.run_index import MAX_LETTERS, Text, match_earlier
 from tillworks.llm.spans import covered, gaps, with_merged_spans
@@ -110,7 +110,7 @@ def _match_routes(length: int, index_bytes: int, batches: Iterator[pa.RecordBatc
 
 def _repeated_spans(rows: DataFrame, length: int, sizes: WorkSizes) -> DataFrame:
     """Possibly overlapping spans that together cover every window that an earlier document has."""
-    passages = shared_passages(rows, length, sizes.block_bytes, sizes.route_docs)
+    passages = shared_passages(collapse_crowds(rows), length, sizes.block_bytes, sizes.route_docs)
     routed = passages.repartition("route").sortWithinPartitions("route", "place")
     match = functools.partial(_match_routes, length, sizes.index_bytes)
     findings = scratch_table(routed.mapInArrow(match, _FINDINGS), release_shuffles=True)
