@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.cleaning import queries as cleaning
 from tillworks.cleaning.orders import with_product
 from tillworks.cli import all_queries
-from tillworks.dashboard import saved_views
-from tillworks.operators import groups
+from tillworks.dashboard import kpis, saved_views
+from tillworks.operators import groups, partitions
 from tillworks.operators.groups import with_group_totals
 from tillworks.schemas import LONG, TEXT, schema_of
 from tillworks.sources.batch_tables import PAGE_ROWS, BatchTable
@@ -125,6 +125,18 @@ def test_group_totals_spread_a_hot_key_even_without_adaptive_execution(skewed, s
     assert largest_task_share(counted) < 0.1
 
 
+@pytest.mark.parametrize("lines", [2_000, 8_000])
+def test_a_task_of_the_cube_expands_a_bounded_number_of_lines(spark, monkeypatch, plan_of, lines):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1_000)
+    facets = [f"CAST(id % {values} AS STRING) AS {name}" for name, values in (("store_name", 2), ("category", 5))]
+    cube = kpis.kpi_cube(spark.range(lines).selectExpr("id DIV 2 AS sale_id", *facets, "'App' AS channel"))
+    tasks = int(re.search(r"hashpartitioning\(sale_id#\w+, (\d+)\)", plan_of(cube))[1])
+    assert 8 * lines / tasks <= 1_000
+    orders = {tuple(row[:3]): row.orders for row in cube.collect()}
+    assert orders["All", "All", "All"] == orders["1", "All", "App"] == lines // 2
+    assert (orders["All", "3", "All"], orders["1", "3", "App"]) == (lines // 5, lines // 10)
+
+
 def rows_scanned(result) -> int:
     """Run a frame, and count the rows that its Parquet scans decode."""
     result.collect()

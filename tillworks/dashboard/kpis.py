@@ -8,7 +8,9 @@ from tillworks.dashboard.prepare import weighted
 from tillworks.functions.amounts import divide_to_cents, format_amount, ratio, total
 from tillworks.functions.times import to_day
 from tillworks.operators.frames import require_columns, under_every_choice
+from tillworks.operators.partitions import task_count
 from tillworks.schemas import DATE, MONEY
+from tillworks.sources.scratch import checkpoint
 
 
 def _sum_of(sales: DataFrame, name: str) -> Column:
@@ -77,13 +79,13 @@ def kpi_cube(sales: DataFrame) -> DataFrame:
 
     A plain ``cube`` would shuffle eight copies of every line for the sake of the distinct count. Here the
     sums roll up from the finest cells, and each sale's cells are expanded only once they share a partition.
+    There are as many partitions as the expanded rows need in order to stay in memory.
     """
     facets = list(FACETS.values())
     require_columns(sales, [*facets, "sale_id"], "the KPI cube")
     percent, lines = discount_parts(sales)
-    cells = sales.groupBy(*facets).agg(
-        total_revenue(sales), total_gross_profit(sales), percent.alias("percent"), lines.alias("lines")
-    )
+    parts = [total_revenue(sales), total_gross_profit(sales), percent.alias("percent"), lines.alias("lines")]
+    cells = checkpoint(sales.groupBy(*facets).agg(*parts, F.count("sale_id").alias("identified")))
     sums = (
         under_every_choice(cells, facets)
         .groupBy(*facets)
@@ -94,7 +96,8 @@ def kpi_cube(sales: DataFrame) -> DataFrame:
         )
     )
     visits = sales.where(F.col("sale_id").isNotNull()).select("sale_id", *facets).distinct()
-    orders = under_every_choice(visits.repartition("sale_id"), facets).distinct().groupBy(*facets).count()
+    tasks = task_count(sales.sparkSession, cells.agg(total("identified")).first()[0] * 2 ** len(facets))
+    orders = under_every_choice(visits.repartition(tasks, "sale_id"), facets).distinct().groupBy(*facets).count()
     return sums.join(orders, facets, "left").select(
         *facets, "revenue_aed", "gross_profit_aed", F.coalesce("count", F.lit(0)).alias("orders"), "avg_discount_pct"
     )
