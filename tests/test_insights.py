@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, rows_of, run_sql, write_folder
 from tillworks.insights import baskets, queries, sketches
+from tillworks.operators import partitions
 from tillworks.sql_statements import load_statement
 
 
@@ -48,6 +49,17 @@ def test_giant_baskets_count_without_being_paired_up(spark):
     assert rows_of(baskets.basket_pairs(lines)) == [("7", "8", 3, 1.0, 1.0)]
 
 
+@pytest.mark.parametrize("sales", [500, 2_000])
+def test_a_task_makes_a_bounded_number_of_pairs(spark, monkeypatch, settings, sales):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 4_000)
+    items = spark.range(sales * 10).selectExpr("id DIV 10 AS sale_id", "id % 10 AS product_id", "BIGINT(NULL) AS size")
+    made = [row["count"] for row in baskets._pair_up(items).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == sales * 45 and max(made) <= 2 * 4_000
+    pairs = baskets.basket_pairs(items.selectExpr("sale_id", "product_id", "1 AS quantity"))
+    assert rows_of(pairs) == [(a, b, sales, 1.0, 1.0) for a in range(10) for b in range(a + 1, 10)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_weekly_estimates_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

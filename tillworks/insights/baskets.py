@@ -12,6 +12,8 @@ that in check without losing a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.amounts import total
+from tillworks.operators import partitions
 from tillworks.operators.frames import append_rows
 from tillworks.operators.groups import lookup_table, top_per_key, with_group_totals
 from tillworks.sources.scratch import checkpoint
@@ -23,17 +25,26 @@ BLOCK_SIZE = 256
 
 _ITEM = ["sale_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
+_MEETING = ["sale_id", "block_a", "block_b"]
 
 
 def _pair_up(items: DataFrame) -> DataFrame:
-    """One row per basket and two of its items. Each join key holds about one block from either side."""
+    """One row per basket and two of its items. Each join key holds about one block from either side.
+
+    A task sorts its items and then tallies their far more numerous pairs, so both decide the number of tasks.
+    """
     blocks = F.coalesce(F.ceil(F.col("size") / BLOCK_SIZE), F.lit(1))
     meetings = items.select(
         *_ITEM, F.pmod(F.xxhash64("product_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     left = meetings.toDF("sale_id", "product_a", "block_a", "block_b")
     right = meetings.toDF("sale_id", "product_b", "block_b", "block_a")
-    paired = left.join(right, ["sale_id", "block_a", "block_b"])
+    size = F.col("count").cast("double")
+    held = items.groupBy("sale_id").count().agg(total(2 * size + size * (size - 1) / 2)).first()[0]
+    if held > partitions.ROWS_PER_TASK:
+        tasks = partitions.task_count(items.sparkSession, held)
+        left, right = left.repartition(tasks, *_MEETING), right.repartition(tasks, *_MEETING)
+    paired = left.join(right, _MEETING)
     return paired.where(F.col("product_a") < F.col("product_b")).select(*_PAIR)
 
 
