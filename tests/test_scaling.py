@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillworks.cleaning import queries as cleaning
-from tillworks.cleaning.orders import with_product
+from tillworks.cleaning.orders import mark_dropped, with_product
 from tillworks.cli import all_queries
 from tillworks.dashboard import kpis, saved_views
 from tillworks.operators import groups, partitions
@@ -155,3 +155,29 @@ def test_after_many_batches_of_unordered_keys_a_lookup_opens_few_runs_and_reads_
     arriving = keys(spark.range(-3, 1))
     assert rows_scanned(table.read_near(arriving)) <= 4 * 3 * PAGE_ROWS
     assert sorted(row.n for row in table.write_unseen("late", arriving, arriving).collect()) == [-3, -2, -1]
+
+
+def rows_shuffled(plan) -> int:
+    """The rows that the exchanges of a plan wrote, once it has run without adaptive execution."""
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_marking_copies_does_not_shuffle_the_rows_of_orders_that_came_once(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    columns = ["id AS row_id", "concat('O', id % 9900) AS order_id", "'2025-12-01 10:00:00' AS order_time"]
+    marked = mark_dropped(spark.range(10_000).selectExpr(*columns)).select("row_id", "kept_row_id", "reason")
+    expected = [(at, at % 9900, "duplicate_order" if at >= 9900 else None) for at in range(10_000)]
+    assert sorted(marked.collect()) == expected
+    # The 200 rows of repeated orders are shuffled to be grouped, and once for each side of the join.
+    assert 0 < rows_shuffled(marked._jdf.queryExecution().executedPlan()) <= 3 * 200
+
+
+@pytest.mark.parametrize("words", [1, 16, groups.FILTER_WORDS])
+def test_group_totals_among_listed_keys_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(groups, "FILTER_WORDS", words)
+    rows = spark.range(1_000).withColumn("key", F.nullif(F.col("id") % 800, F.lit(0)))
+    listed = spark.range(200).toDF("key")
+    counted = with_group_totals(rows, ["key"], {"n": F.count("*")}, F.col("n") > 1, spread_by=["id"], among=listed)
+    expected = [(at, at % 800 or None, 2 if 0 < at % 800 < 200 else None) for at in range(1_000)]
+    assert sorted(counted.collect()) == expected

@@ -6,7 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.cleaning.orders import capped_qty, dedup_orders, is_price_outlier, is_sale, with_city, with_product
+from tillworks.cleaning.orders import (
+    capped_qty,
+    dedup_orders,
+    is_price_outlier,
+    is_sale,
+    repeated_order_ids,
+    with_city,
+    with_product,
+)
 from tillworks.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tillworks.functions.amounts import discounted_price, or_zero, ratio, total
 from tillworks.functions.labels import ALL, fold, payment_status
@@ -88,9 +96,11 @@ def duplicate_conflicts(sales: DataFrame) -> DataFrame:
     repeated = F.col("copies") > 1
     valid_copies = F.count("placed_at")
     span = minutes_between(F.min("placed_at"), F.max("placed_at"))
+    counted = with_group_totals(
+        sales, ["order_id"], {"copies": F.count("*")}, repeated, spread_by=["row_id"], among=repeated_order_ids(sales)
+    )
     return (
-        with_group_totals(sales, ["order_id"], {"copies": F.count("*")}, having=repeated, spread_by=["row_id"])
-        .where(repeated)
+        counted.where(repeated)
         .withColumn("placed_at", parse_time("order_time"))
         .groupBy("order_id", "copies")
         .agg(

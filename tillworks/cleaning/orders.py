@@ -69,6 +69,12 @@ def count_orders(sales: DataFrame) -> int:
     return sales.select("order_id").distinct().count()
 
 
+def repeated_order_ids(sales: DataFrame) -> DataFrame:
+    """The ``order_id`` of every order that has more than one raw row."""
+    copies = sales.where(F.isnotnull("order_id")).groupBy("order_id").count()
+    return copies.where(F.col("count") > 1).select("order_id")
+
+
 def _timestamp_fault() -> Column:
     return F.when(F.col("order_time") != "", "bad_timestamp").otherwise("missing_timestamp")
 
@@ -97,7 +103,8 @@ def paid_orders(sales: DataFrame) -> DataFrame:
 
 def mark_dropped(sales: DataFrame, reusable: bool = False) -> DataFrame:
     """Every raw row with its parsed time ``placed_at``, the ``kept_row_id`` of its order, and a ``reason``
-    if ``dedup_orders`` drops it. Only repeated orders, a small part of the feed, are joined back.
+    if ``dedup_orders`` drops it. The repeated orders, a small part of the feed, are found now, by their ids alone, and
+    hardly any other rows are shuffled.
 
     Ask for a ``reusable`` result if several tables are made of it.
     """
@@ -110,6 +117,7 @@ def mark_dropped(sales: DataFrame, reusable: bool = False) -> DataFrame:
         having=F.col("copies") > 1,
         spread_by=["row_id"],
         reusable=reusable,
+        among=repeated_order_ids(sales),
     )
     reason = (
         F.when(~valid, _timestamp_fault())
