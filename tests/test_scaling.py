@@ -11,8 +11,9 @@ from tillworks.cli import all_queries
 from tillworks.dashboard import kpis, saved_views
 from tillworks.operators import groups, partitions
 from tillworks.operators.groups import with_group_totals
-from tillworks.schemas import LONG, TEXT, schema_of
+from tillworks.schemas import LOADER_COLUMNS, LONG, SALES_RAW, TEXT, schema_of
 from tillworks.sources.batch_tables import PAGE_ROWS, BatchTable
+from tillworks.sources.raw_feed import read_raw
 from tillworks.sources.tables import read_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -137,6 +138,18 @@ def test_a_task_of_the_cube_expands_a_bounded_number_of_lines(spark, monkeypatch
     assert (orders["All", "3", "All"], orders["1", "3", "App"]) == (lines // 5, lines // 10)
 
 
+def test_order_rows_get_their_ids_in_bounded_ranges_that_are_not_shuffled_again(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    header = ",".join(name for name in SALES_RAW.names if name not in LOADER_COLUMNS)
+    # Made-up orders, out of order and each sent twice.
+    lines = [f"O{at * 7 % 1500:04},2025-12-01 10:00:00,P1,S1,1,10,0,Paid,0,Arden" for at in range(3000)]
+    (tmp_path / "sales_raw.csv").write_text("\n".join([header, *lines]))
+    sales = read_raw(spark, str(tmp_path), "sales_raw")
+    assert largest_task_share(sales) < 0.07
+    assert not re.search("Sort .*order_id", plan_of(sales))
+    assert sorted(sales.select("row_id", "order_id").collect()) == [(at + 1, f"O{at // 2:04}") for at in range(3000)]
+
+
 def rows_scanned(result) -> int:
     """Run a frame, and count the rows that its Parquet scans decode."""
     result.collect()

@@ -11,6 +11,7 @@ from tillworks.cleaning.products import kept_products, repair_unit_cost
 from tillworks.cleaning.rules import DEFAULT_RULES, CleaningRules
 from tillworks.cleaning.stock import kept_snapshots, repair_stock
 from tillworks.functions.amounts import or_zero, total
+from tillworks.operators.groups import split_by_keys
 from tillworks.sources.concurrency import side_by_side
 from tillworks.sources.csv_tables import CsvFormat, csv_path, write_csv
 from tillworks.sources.published import publish_input
@@ -90,7 +91,9 @@ def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders that ``clean_dataset`` wrote, each with the number of its other rows, which were dropped."""
     sales, quarantine = read_tables(spark, clean_folder(data_dir), "sales", "quarantine")
     dropped = quarantine.groupBy("order_id").agg(F.count("*").alias("dropped_rows"))
-    return sales.join(dropped, "order_id", "left").select(*sales.columns, or_zero("dropped_rows"))
+    affected, others = split_by_keys(sales, quarantine.select("order_id"))
+    counted = affected.join(dropped, "order_id", "left").unionByName(others, allowMissingColumns=True)
+    return counted.select(*sales.columns, or_zero("dropped_rows"))
 
 
 def publish_dataset(spark: SparkSession, data_dir: str, root: str, form: CsvFormat = CsvFormat()) -> list[str]:
